@@ -1,38 +1,54 @@
 """Taking in text exports: validation, quarantine and typed tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.records import LINE_ORDER
 from tallyhouse.sinks.files import save_table, write_parquet
-from tallyhouse.sources.exports import QUARANTINE_SCHEMA, Layout, bad_lines, good_rows, open_export
+from tallyhouse.sources.exports import QUARANTINE_SCHEMA, Layout, bad_lines, good_rows, parse_export
+from tallyhouse.sources.text_files import numbered, read_text
 
 
 class BadLineError(ValueError):
     """A strict job met an invalid line."""
 
 
-@contextmanager
-def validated_export(
-    spark: SparkSession, input_folder: str, layout: Layout, output_folder: str, strict: bool = False
-) -> Iterator[DataFrame]:
-    """Yield the typed rows of an export after writing its bad lines to `quarantine`.
+def set_aside(parsed: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
+    """Write the bad lines of a parsed export to `quarantine`, and return its good rows.
 
     If `strict`, the first bad line raises `BadLineError` instead, before anything is written.
     """
-    with open_export(spark, input_folder, layout) as parsed:
-        rejected = bad_lines(parsed)
-        if strict and (bad := rejected.orderBy(*LINE_ORDER).first()):
-            raise BadLineError(f"{bad.path}, line {bad.line_no}: {bad.problem}: {bad.line!r}")
-        write_parquet(rejected, f"{output_folder}/quarantine")
-        yield good_rows(parsed)
+    rejected = bad_lines(parsed)
+    if strict and (bad := rejected.orderBy(*LINE_ORDER).first()):
+        raise BadLineError(f"{bad.path}, line {bad.line_no}: {bad.problem}: {bad.line!r}")
+    write_parquet(rejected, f"{output_folder}/quarantine")
+    return good_rows(parsed)
 
 
 def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:
-    """The lines that a job set aside: `(path, line_no, line, problem)`."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{output_folder}/quarantine")
+    """The lines that a batch or streaming job set aside: `(path, line_no, line, problem)`."""
+    reader = spark.read.schema(QUARANTINE_SCHEMA)
+    return reader.parquet(f"{output_folder}/quarantine", recursiveFileLookup=True)
+
+
+@contextmanager
+def validated_export(
+    spark: SparkSession,
+    input_folder: str,
+    layout: Layout,
+    output_folder: str,
+    strict: bool = False,
+    unused: Sequence[str] = (),
+) -> Iterator[DataFrame]:
+    """Read and parse an export once, `set_aside` its bad lines and yield the typed rows.
+
+    The rows are cached while the block runs, without their `unused` columns.
+    """
+    lines = parse_export(read_text(spark, input_folder), layout).drop(*unused)
+    with numbered(lines, input_folder) as parsed:
+        yield set_aside(parsed, output_folder, strict)
 
 
 def load_export(

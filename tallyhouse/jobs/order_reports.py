@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.intake import validated_export
+from tallyhouse.jobs.intake import set_aside
 from tallyhouse.operators import orders
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.files import write_csv, write_text
-from tallyhouse.sources.exports import ORDERS
+from tallyhouse.sources.exports import ORDERS, parse_export, tally_export
+from tallyhouse.sources.text_files import read_text
 
 
 def report_orders(
@@ -21,8 +22,7 @@ def report_orders(
     Returns the rows of both reports, told apart by `grain`. The years are added up from the
     months, so the orders are counted once.
     """
-    with validated_export(spark, input_folder, ORDERS, output_folder, strict) as rows:
-        months = checkpoint(orders.period_status_counts(rows, "month"))
+    months = checkpoint(_count_orders(spark, input_folder, "month", output_folder, strict))
     years = orders.add_up(months, "year")
 
     def print_to(name: str, counts: DataFrame) -> None:
@@ -45,8 +45,7 @@ def count_statuses(
     spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False
 ) -> DataFrame:
     """Write the orders per status, largest first, as CSV to `statuses`, and return them."""
-    with validated_export(spark, input_folder, ORDERS, output_folder, strict) as rows:
-        counts = orders.status_counts(rows)
+    counts = orders.status_ranking(_count_orders(spark, input_folder, "year", output_folder, strict))
     write_csv(counts.drop("position"), f"{output_folder}/statuses")
     return counts
 
@@ -58,7 +57,16 @@ def report_days(
 
     `month` is text that the date field has to contain, such as `2014-07`.
     """
-    with validated_export(spark, input_folder, ORDERS, output_folder, strict) as rows:
-        report = orders.daily_report(rows, month)
+    days = _count_orders(spark, input_folder, "day", output_folder, strict)
+    report = orders.daily_report(days, month)
     write_csv(report.drop("position"), f"{output_folder}/daily")
     return report
+
+
+def _count_orders(
+    spark: SparkSession, input_folder: str, grain: str, output_folder: str, strict: bool
+) -> DataFrame:
+    """Count orders per period and status and set bad lines aside, in one pass over the files."""
+    lines = parse_export(read_text(spark, input_folder), ORDERS)
+    tallies = tally_export(lines, input_folder, *orders.period_and_status(grain))
+    return orders.add_up(set_aside(tallies, output_folder, strict), grain)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import CHANGE_ORDER, collapse_copies, latest
+from tallyhouse.plans.lineage import cached
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
 from tallyhouse.sources.tables import ORDER_COLUMNS
 
@@ -40,7 +41,7 @@ def merge_updates(store: TableStore, updates: DataFrame) -> None:
         .where(known.isNull() | (F.struct(*CHANGE_ORDER) > known))
         .withColumn("action", action)
     )
-    with store.batch():
+    with cached(newer), store.batch():
         store.upsert(ORDERS, newer, "order_id", parts)
 
 

@@ -11,7 +11,7 @@ from tallyhouse.operators.prices import PRICE_BOUND, Price, price_list, price_st
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.files import as_one_file, write_csv, write_parquet
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.exports import PRODUCTS
+from tallyhouse.sources.exports import PRODUCT_TEXTS, PRODUCTS
 
 
 def report_prices(
@@ -23,7 +23,9 @@ def report_prices(
     a rounded mean; `by_product_decimal` is the same under longer names, with a decimal mean;
     `by_line` counts lines and has the unrounded mean.
     """
-    with validated_export(spark, input_folder, PRODUCTS, output_folder, strict) as products:
+    with validated_export(
+        spark, input_folder, PRODUCTS, output_folder, strict, unused=PRODUCT_TEXTS
+    ) as products:
         statistics = price_statistics(products, bound)
     forms = {
         "by_product": ["max_price", "tot_products", "avg_price", "min_price"],

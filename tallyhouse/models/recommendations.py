@@ -50,21 +50,22 @@ def recommend(orders: DataFrame, items: DataFrame, before: date, count: int = 10
         )
     )
     history = checkpoint(bought.select(CUSTOMER, "product_id").distinct())
-    by_rules = lookup(history, association_rules(bought), ["product_id"]).select(
-        CUSTOMER, F.col("suggested").alias("product_id"), "confidence"
-    )
     popularity = _popularity(history)
-    candidates = (
-        by_rules.unionByName(_most_popular(history, popularity, count), allowMissingColumns=True)
-        .groupBy(CUSTOMER, "product_id")
-        # Decimal sums do not depend on the order of their terms, so ties always break alike.
-        .agg(F.sum(F.col("confidence").cast("decimal(8, 7)")).alias("confidence"))
-        .join(history, [CUSTOMER, "product_id"], "left_anti")
+    shares = popularity.select(F.col("product_id").alias("suggested"), "share")
+    rules = lookup(association_rules(bought), shares, ["suggested"])
+    by_rules = lookup(history, rules, ["product_id"]).select(
+        CUSTOMER, F.col("suggested").alias("product_id"), "share", "confidence"
+    )
+    mentions = by_rules.unionByName(_most_popular(history, popularity, count), True).unionByName(
+        history.withColumn("is_owned", F.lit(True)), True
     )
+    # Decimal sums do not depend on the order of their terms, so ties always break alike.
+    score = F.max("share") + F.zeroifnull(F.sum(F.col("confidence").cast("decimal(8, 7)")))
     best_first = Window.partitionBy(CUSTOMER).orderBy(F.desc("score"), "product_id")
     return (
-        lookup(candidates, popularity.select("product_id", "share"), ["product_id"])
-        .withColumn("score", F.col("share") + F.zeroifnull("confidence"))
+        mentions.groupBy(CUSTOMER, "product_id")
+        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
+        .where(F.col("owned") == 0)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .select(CUSTOMER, F.col("position").cast("long"), "product_id", "score")
@@ -87,4 +88,4 @@ def _most_popular(history: DataFrame, popularity: DataFrame, count: int) -> Data
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ROW))))
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_ROW - 1, depth))))
     )
-    return lookup(ranks, popularity, ["rank"]).select(CUSTOMER, "product_id")
+    return lookup(ranks, popularity, ["rank"]).select(CUSTOMER, "product_id", "share")

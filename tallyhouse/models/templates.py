@@ -4,70 +4,68 @@ Lines are reduced to their shape, in which numbers are masked, and counted. All
 on distinct shapes, so a message that fills a third of the logs is one row.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.log_fields import entry_head, head_time
+from tallyhouse.operators.entries import ERROR, with_entry_fields
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
-from tallyhouse.plans.ordering import sum_before, with_running, with_sort_key
+from tallyhouse.plans.ordering import slice_by_sorting, sum_before, with_running
 
 WILDCARD = "<*>"
+FREE_TEXT = "<text>"
 CUT_LINE = "<cut line>"
-# The value of a key=value field, or a number with the punctuation of dates and times inside it.
-VARIABLE_PATTERN = r"(?<==)\S++|[0-9](?:[0-9:.\-]*[0-9])?"
-FIELD_PATTERN = r" \w+=<\*>"
+# A number with the punctuation of dates and times inside it, or the value of a key=value field.
+VARIABLE_PATTERN = r"[0-9](?:[0-9:.\-]*[0-9])?|(=)\S++"
+# What surrounds the message in a shape: the entry's head and its optional fields.
+SURROUNDING_PATTERN = r"\A<\*> <\*> [A-Z]+ \[[a-z]+\]| \w+=<\*>"
 # A shape is a cut line if it is the beginning of this many times more lines than its own.
 CUT_FACTOR = 5
+# Messages are free text if, on average, each is repeated fewer times than this.
+FREE_TEXT_REPEATS = 2
 LAST_CHARACTER = "\U0010ffff"
 
 
 def mine_templates(lines: DataFrame, min_variants: int = 5, rare_share: float = 1e-4) -> DataFrame:
-    """One row per `template`; every line counts in exactly one.
+    """One row per message `template`; every line counts in exactly one.
 
     Numbers become `<*>`, and so does a word where `min_variants` different ones occur in otherwise
-    equal lines. Optional key=value fields are left out. Lines that break off in the middle of a
-    common message are gathered under `<cut line>`, where they do not pass for rare messages.
+    equal messages. Where as many messages start alike and then hardly ever repeat, their rest
+    becomes `<text>`. Lines that break off in the middle of a common message are gathered under
+    `<cut line>`, where they do not pass for rare messages.
 
-    Each template has its `lines`, their `share` of all lines, `is_rare` if that is at most
-    `rare_share`, when it was `first_seen` and `last_seen`, and the place of its first example.
+    Each template has its `lines`, the `errors` among them, their `share` of all lines, `is_rare`
+    if that is at most `rare_share`, and when it was `first_seen` and `last_seen`.
     """
-    logged_at = head_time(entry_head(F.col("line")))
-    shape = F.regexp_replace(F.regexp_replace("line", VARIABLE_PATTERN, WILDCARD), r"\s+", " ")
-    single_lines = lines.select(
-        F.trim(shape).alias("template"),
+    single_lines = with_entry_fields(lines).select(
+        "line",
         F.lit(1).alias("lines"),
-        logged_at.alias("first_seen"),
-        logged_at.alias("last_seen"),
-        F.struct("path", "line_no").alias("example"),
+        F.col("level").eqNullSafe(ERROR).cast("int").alias("errors"),
+        F.col("logged_at").alias("first_seen"),
+        F.col("logged_at").alias("last_seen"),
     )
-    shapes = checkpoint(_regroup(single_lines, F.col("template")))
+    masked = _regroup(single_lines, F.regexp_replace("line", VARIABLE_PATTERN, f"$1{WILDCARD}"))
+    shapes = checkpoint(_regroup(masked, F.trim(F.regexp_replace("template", r"(?U)\s+", " "))))
     total = shapes.agg(F.sum("lines")).first()[0]
 
-    message = F.when(F.col("is_cut"), CUT_LINE).otherwise(
-        F.regexp_replace("template", FIELD_PATTERN, "")
+    message = F.trim(F.regexp_replace("template", SURROUNDING_PATTERN, ""))
+    whole_message = F.when(F.col("is_cut"), CUT_LINE).otherwise(message)
+    messages = checkpoint(
+        _regroup(shapes.join(_cut_marks(shapes), "template"), whole_message).withColumn(
+            "id", F.monotonically_increasing_id()
+        )
     )
-    messages = checkpoint(_regroup(shapes.join(_cut_marks(shapes), "template"), message))
-    general = messages.join(_generalised(messages, min_variants), "template")
+    templates = _regroup(messages.join(_generalised(messages, min_variants), "id"), F.col("general"))
     share = F.col("lines") / F.lit(total)
-    return _regroup(general, F.col("general")).select(
-        "template",
-        "lines",
-        share.alias("share"),
-        (share <= rare_share).alias("is_rare"),
-        "first_seen",
-        "last_seen",
-        F.col("example.path").alias("example_path"),
-        F.col("example.line_no").alias("example_line"),
-    )
+    return templates.withColumns({"share": share, "is_rare": share <= rare_share})
 
 
 def _regroup(counts: DataFrame, template: Column) -> DataFrame:
     return counts.groupBy(template.alias("template")).agg(
         F.sum("lines").alias("lines"),
+        F.sum("errors").alias("errors"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.min("example").alias("example"),
     )
 
 
@@ -82,35 +80,48 @@ def _cut_marks(shapes: DataFrame) -> DataFrame:
     bounds = shapes.select(
         template, F.stack(F.lit(2), template, lines, upper, lines * 0).alias("bound", "lines")
     )
-    summed = with_running(with_sort_key(bounds, "bound"), [], {"before": sum_before(lines)})
+    summed = with_running(slice_by_sorting(bounds, "bound"), before=sum_before(lines))
     continued = F.max("before") - F.min("before") - F.sum(lines)
-    return summed.groupBy(template).agg((continued >= CUT_FACTOR * F.sum(lines)).alias("is_cut"))
+    is_cut = (template != "") & (continued >= CUT_FACTOR * F.sum(lines))
+    return summed.groupBy(template).agg(is_cut.alias("is_cut"))
 
 
 def _generalised(messages: DataFrame, min_variants: int) -> DataFrame:
-    """The `general` form of each message, with a wildcard for each word that varies.
+    """The `general` form of each message `id`.
 
-    A word's context is the hash of all other words and their places. Combining those hashes by
-    exclusive or gives every context of a message in time linear in its length.
+    A word's `opening` is a hash of the words before it, and its `context` of all other words.
+    Combining word hashes by exclusive or gives both in time linear in the message's length.
     """
-    words = F.split("template", " ")
-    hashes = F.transform(words, lambda word, place: F.xxhash64(word, place))
-    whole = F.aggregate(hashes, F.lit(0).cast("long"), lambda left, right: left.bitwiseXOR(right))
-    placed = (
-        messages.withColumns({"whole": whole, "length": F.size(words)})
-        .select("template", "whole", "length", F.posexplode(words).alias("place", "word"))
-        .withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64("word", "place")))
+    message = Window.partitionBy("id")
+    so_far = message.orderBy("place")
+    own = F.xxhash64("word", "place")
+    words = checkpoint(
+        messages.select("id", "lines", F.posexplode(F.split("template", " ")).alias("place", "word"))
+        .withColumn("opening", F.bit_xor(own).over(so_far).bitwiseXOR(own))
+        .withColumn("context", F.bit_xor(own).over(message).bitwiseXOR(own))
     )
+    # A hash of 0 stands for no words, which is nothing that messages have in common.
     varying = (
-        placed.where(F.col("length") > 1)
+        words.where(F.col("context") != 0)
         .groupBy("context")
-        .agg(F.count("*").alias("variants"))
-        .where(F.col("variants") >= min_variants)
+        .agg((F.count("*") >= min_variants).alias("varies"))
+        .where("varies")
+    )
+    hardly_repeated = F.avg("lines") < FREE_TEXT_REPEATS
+    free = (
+        words.where(F.col("opening") != 0)
+        .groupBy("opening")
+        .agg(((F.count_distinct("word") >= min_variants) & hardly_repeated).alias("is_free"))
+        .where("is_free")
     )
-    word = F.when(F.col("variants").isNull(), F.col("word")).otherwise(WILDCARD).alias("word")
-    in_order = F.sort_array(F.collect_list(F.struct("place", word)))
+    place, free_from = F.col("place"), F.col("free_from")
+    word = F.when(F.col("varies"), WILDCARD).when(place == free_from, FREE_TEXT).otherwise(F.col("word"))
+    starts_text = F.col("is_free") & F.col("varies").isNull()
+    in_order = F.sort_array(F.collect_list(F.struct(place, word.alias("word"))))
     return (
-        lookup(placed, varying, ["context"], "left")
-        .groupBy("template")
+        lookup(lookup(words, varying, ["context"], "left"), free, ["opening"], "left")
+        .withColumn("free_from", F.min(F.when(starts_text, place)).over(message))
+        .where(free_from.isNull() | (place <= free_from))
+        .groupBy("id")
         .agg(F.array_join(in_order.word, " ").alias("general"))
     )

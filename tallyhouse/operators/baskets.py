@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import connected_components, degrees, page_rank
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 
-TILE_SIZE = 64
+TILE_SIZE = 256
 # Withholding a product from fewer baskets than allowed prunes less but stays exact.
 MAX_WITHHELD = 16
 
@@ -27,7 +27,8 @@ def pack_baskets(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """
     rows = items.select("order_id", "product_id").dropna()
     sizes = rows.groupBy("order_id").agg(F.count("*").alias("large_size"))
-    sized = lookup(rows, sizes.where(F.col("large_size") > tile_size), ["order_id"], "left")
+    large = broadcast_if_small(checkpoint(sizes.where(F.col("large_size") > tile_size)))
+    sized = lookup(rows, large, ["order_id"], "left")
     tiles = _tiles(sized, F.ceil(F.col("large_size") / tile_size), "large_size")
     return checkpoint(tiles.select("order_id", "products", "large_size"))
 
@@ -46,35 +47,10 @@ def product_counts(baskets: DataFrame) -> DataFrame:
 
 def frequent_pairs(baskets: DataFrame, min_orders: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The products `a < b` that share at least `min_orders` baskets, counted in `both_orders`."""
-    small = baskets.where(F.col("large_size").isNull())
-    large = _members(baskets.where(F.col("large_size").isNotNull()))
-    by_size = Window.partitionBy("product_id").orderBy(F.desc("large_size"), "order_id")
-    withheld = checkpoint(
-        large.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= min(min_orders - 1, MAX_WITHHELD))
-        .select("order_id", "product_id")
-    )
-    remaining = large.join(withheld, ["order_id", "product_id"], "left_anti")
-    seen = checkpoint(
-        _pairs_within(small)
-        .unionByName(_pairs_by_tile(remaining, tile_size))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("seen"))
-    )
-
-    each_side = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "partner")
-    partners = large.select("order_id", F.col("product_id").alias("partner"))
-    missed = (
-        lookup(seen.select("a", "b", each_side), withheld, ["product_id"])
-        .join(partners, ["order_id", "partner"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count_distinct("order_id").alias("missed"))
-    )
-    return (
-        seen.join(missed, ["a", "b"], "left")
-        .select("a", "b", (F.col("seen") + F.zeroifnull("missed")).alias("both_orders"))
-        .where(F.col("both_orders") >= min_orders)
-    )
+    is_small = F.col("large_size").isNull()
+    pairs, large = _pairs_within(baskets.where(is_small)), baskets.where(~is_small)
+    counts = _count_pairs(pairs) if large.isEmpty() else _count_with_large(pairs, large, min_orders, tile_size)
+    return counts.where(F.col("both_orders") >= min_orders)
 
 
 def with_product_counts(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -195,6 +171,36 @@ def _pairs_within(tiles: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(_after("products", F.col("place"))).alias("b"))
 
 
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("both_orders"))
+
+
+def _count_with_large(
+    small_pairs: DataFrame, large: DataFrame, min_orders: int, tile_size: int
+) -> DataFrame:
+    """The exact count of every pair that passes the prefix filter."""
+    members = _members(large)
+    by_size = Window.partitionBy("product_id").orderBy(F.desc("large_size"), "order_id")
+    withheld = checkpoint(
+        members.withColumn("place", F.row_number().over(by_size))
+        .where(F.col("place") <= min(min_orders - 1, MAX_WITHHELD))
+        .select("order_id", "product_id")
+    )
+    remaining = members.join(withheld, ["order_id", "product_id"], "left_anti")
+    seen = checkpoint(_count_pairs(small_pairs.unionByName(_pairs_by_tile(remaining, tile_size))))
+
+    each_side = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "partner")
+    partners = members.select("order_id", F.col("product_id").alias("partner"))
+    missed = (
+        lookup(seen.select("a", "b", each_side), withheld, ["product_id"])
+        .join(partners, ["order_id", "partner"], "left_semi")
+        .groupBy("a", "b")
+        .agg(F.count_distinct("order_id").alias("missed"))
+    )
+    both_orders = (F.col("both_orders") + F.zeroifnull("missed")).alias("both_orders")
+    return seen.join(missed, ["a", "b"], "left").select("a", "b", both_orders)
+
+
 def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
     """The pairs that remain in large baskets. Each two tiles of a basket meet in a row of their own."""
     counts = members.groupBy("order_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))

@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
+from tallyhouse.plans.joins import broadcast_if_small
 from tallyhouse.plans.lineage import checkpoint
 
 CHUNK_LINES = 4096
 # Lines meet their block in an equi-join on cells of this many line numbers.
 CELL_LINES = 128
 
+_DECIDED = "array_min(outcomes) = array_max(outcomes)"
+
 
 @dataclass(frozen=True)
 class BlockRule:
@@ -54,39 +57,27 @@ def mark_lines(lines: DataFrame, rule: BlockRule) -> DataFrame:
 
 
 def find_blocks(marked: DataFrame, rule: BlockRule, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """The blocks of marked lines as `(path, start_line, stop_line)`.
+    """The blocks of marked lines as `(path, start_line, stop_line)`, ready for `with_block`.
 
-    The body is the lines after `start_line` through `stop_line`, which need not exist.
+    The body is the lines after `start_line` through `stop_line`, which need not exist. The blocks
+    of a selective search are marked for broadcast, so that the lines need no shuffle at all.
     """
     size = max(chunk_lines, rule.max_lines)
-    first_line = F.col("chunk") * size
-    last_line = first_line + (size - 1)
-
-    def passed_on(overhang: Column) -> Column:
-        covered = F.aggregate(
-            "spans",
-            first_line - 1 + overhang,
-            lambda stop, span: F.when(span.start_line > stop, span.stop_line).otherwise(stop),
-        )
-        return F.greatest(covered - last_line, F.lit(0)).cast("int")
-
-    may_overhang = F.element_at("spans", -1).stop_line > last_line
-    outcomes = F.transform(F.sequence(F.lit(0), F.lit(rule.max_lines)), passed_on)
-    chunks = checkpoint(
-        _candidates(marked, rule, size).withColumn("outcomes", F.when(may_overhang, outcomes))
+    line_before = F.col("chunk") * size - 1
+    outcomes = _outcomes(line_before, line_before + size, rule.max_lines)
+    chunks = checkpoint(_candidates(marked, rule, size).withColumn("outcomes", outcomes))
+    undecided, block_bytes = chunks.selectExpr(
+        f"count_if(NOT {_DECIDED})", "zeroifnull(sum(size(spans) * (octet_length(path) + 32)))"
+    ).first()
+
+    passing = chunks.dropna(subset="outcomes")
+    overhangs = (_settle(passing) if undecided else passing).selectExpr(
+        "path", "chunk + 1 AS chunk", "outcomes[0] AS overhang"
     )
-
-    def open_if_free(blocks: Column, span: Column) -> Column:
-        is_free = span.start_line > F.element_at(blocks, -1).stop_line
-        return F.when(is_free, F.array_append(blocks, span)).otherwise(blocks)
-
-    covered = first_line - 1 + F.zeroifnull("overhang")
-    earlier_block = F.struct(F.lit(None).cast("long").alias("start_line"), covered.alias("stop_line"))
-    return (
-        chunks.join(_overhangs(chunks), ["path", "chunk"], "left")
-        .select("path", F.inline(F.aggregate("spans", F.array(earlier_block), open_if_free)))
-        .dropna(subset="start_line")
+    blocks = chunks.join(overhangs, ["path", "chunk"], "left").select(
+        "path", F.inline(_opened(line_before + F.zeroifnull("overhang")))
     )
+    return broadcast_if_small(blocks, block_bytes * (rule.max_lines // CELL_LINES + 2))
 
 
 def with_block(lines: DataFrame, blocks: DataFrame, how: str = "left") -> DataFrame:
@@ -145,26 +136,48 @@ def _candidates(marked: DataFrame, rule: BlockRule, size: int) -> DataFrame:
     )
 
 
-def _overhangs(chunks: DataFrame) -> DataFrame:
-    """The `overhang` of each chunk that may have one.
+def _outcomes(line_before: Column, last_line: Column, max_lines: int) -> Column:
+    """The overhang that a chunk passes on for each one it might get; null if it is always 0."""
+
+    def passed_on(overhang: Column) -> Column:
+        covered = F.aggregate(
+            "spans",
+            line_before + overhang,
+            lambda stop, span: F.when(span.start_line > stop, span.stop_line).otherwise(stop),
+        )
+        return F.greatest(covered - last_line, F.lit(0)).cast("int")
+
+    may_overhang = F.element_at("spans", -1).stop_line > last_line
+    return F.when(may_overhang, F.transform(F.sequence(F.lit(0), F.lit(max_lines)), passed_on))
+
+
+def _settle(passing: DataFrame) -> DataFrame:
+    """Narrow the `outcomes` of all chunks down to one value each.
 
     `outcomes[i]` is what a chunk passes on if the chunk `distance` before it passes on `i`. Each
     step doubles the distance, so a run of n undecided chunks takes log2(n) steps. A chunk that is
     not listed passes on 0.
     """
-    outcomes = F.col("outcomes")
-    decided = F.array_min(outcomes) == F.array_max(outcomes)
-    passing = chunks.where(outcomes.isNotNull()).select("path", "chunk", "outcomes")
+    outcomes, decided = F.col("outcomes"), F.expr(_DECIDED)
+    composed = F.transform(F.coalesce("incoming", F.lit([0])), lambda i: outcomes[i])
     distance = 1
     while not passing.where(~decided).isEmpty():
-        earlier = passing.select(
-            "path", (F.col("chunk") + distance).alias("chunk"), outcomes.alias("incoming")
-        )
-        composed = F.transform(F.coalesce("incoming", F.lit([0])), lambda i: outcomes[i])
+        earlier = passing.selectExpr("path", f"chunk + {distance} AS chunk", "outcomes AS incoming")
         passing = checkpoint(
             passing.join(earlier, ["path", "chunk"], "left").select(
                 "path", "chunk", F.when(decided, outcomes).otherwise(composed).alias("outcomes")
             )
         )
         distance *= 2
-    return passing.select("path", (F.col("chunk") + 1).alias("chunk"), outcomes[0].alias("overhang"))
+    return passing
+
+
+def _opened(covered: Column) -> Column:
+    """The `spans` of a chunk that open a block, given the last line that earlier blocks cover."""
+
+    def open_if_free(blocks: Column, span: Column) -> Column:
+        stop = F.coalesce(F.try_element_at(blocks, F.lit(-1)).stop_line, covered)
+        return F.when(span.start_line > stop, F.array_append(blocks, span)).otherwise(blocks)
+
+    none_yet = F.array().cast("array<struct<start_line: bigint, stop_line: bigint>>")
+    return F.aggregate("spans", none_yet, open_if_free)

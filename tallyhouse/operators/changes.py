@@ -7,88 +7,71 @@ Repeated rows count once, and null is a status like any other.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
 from tallyhouse.operators.records import CHANGE_ORDER, latest
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import (
+    AddRunning,
     first_after,
     last_before,
+    scan_groups,
     sum_after,
     sum_before,
     with_position,
-    with_running,
-    with_sort_key,
 )
 
-
-def status_changes(updates: DataFrame) -> DataFrame:
-    """The distinct `(order_id, changed_at, update_id, order_status)` of the updates."""
-    return updates.select("order_id", *CHANGE_ORDER, "order_status").distinct()
+CHANGE_COLUMNS = ("order_id", *CHANGE_ORDER, "order_status")
 
 
 def status_history(updates: DataFrame) -> DataFrame:
     """The periods that each order spent in one status, each a longest run of its updates."""
     status = F.col("order_status")
-    changes = with_running(
-        with_sort_key(status_changes(updates), "order_id", *CHANGE_ORDER),
-        ["order_id"],
-        {"previous": last_before(F.struct(status)), "later": sum_after(F.lit(1))},
-    )
-    continues = F.col("previous").eqNullSafe(F.struct(status))
-    starts = changes.where(~continues).withColumn("remaining", F.col("later") + 1)
-    periods = with_running(
-        starts,
-        ["order_id"],
-        {
-            "earlier": sum_before(F.lit(1)),
-            "next": first_after(F.struct("changed_at", status, "remaining")),
-        },
-    )
-    return periods.select(
+
+    def periods(changes: DataFrame, running: AddRunning) -> DataFrame:
+        compared = running(changes, previous=last_before(F.struct(status)), later=sum_after(F.lit(1)))
+        starts = compared.where(~F.col("previous").eqNullSafe(F.struct(status)))
+        next_start = first_after(F.struct("changed_at", status, "later"))
+        return running(starts, earlier=sum_before(F.lit(1)), next=next_start)
+
+    return scan_groups(updates.select(*CHANGE_COLUMNS), "order_id", CHANGE_ORDER, periods).select(
         "order_id",
         (F.col("earlier") + 1).alias("period_no"),
         status,
         F.col("changed_at").alias("valid_from"),
         F.col("next.changed_at").alias("valid_to"),
         F.col("next.order_status").alias("next_status"),
-        (F.col("remaining") - F.zeroifnull("next.remaining")).alias("updates"),
+        (F.col("later") - F.coalesce("next.later", F.lit(-1))).alias("updates"),
     )
 
 
 def status_at(events: DataFrame, time: str, orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """Tell for each event which status its `order_id` had at `time`, and which came next.
+    """Tell for each distinct event which status its `order_id` had at `time`, and which came next.
 
     `status_then` comes from the last update up to that time, else from the order's record;
     `status_source` says which: `update`, `record` or `unknown`. Events and updates are sorted
     into one timeline, so they are never paired with each other.
     """
     events = checkpoint(events)
-    named = events.select("order_id").distinct()
-    changes = status_changes(lookup(updates, named, ["order_id"], "left_semi")).select(
-        "order_id",
-        F.col("changed_at").alias(time),
-        "update_id",
-        F.struct("order_status", F.lit("update").alias("source")).alias("state"),
-    )
-    # A record has no time, which sorts it before all of its order's updates.
-    records = (
-        lookup(orders, named, ["order_id"], "left_semi")
-        .select("order_id", "order_status")
-        .distinct()
-        .select("order_id", F.struct("order_status", F.lit("record").alias("source")).alias("state"))
-    )
-    timeline = events.unionByName(changes, True).unionByName(records, True)
-    state = F.col("state")
-    placed = with_running(
-        with_sort_key(timeline, "order_id", time, F.asc_nulls_last("update_id")),
-        ["order_id"],
-        {"then": last_before(state), "next": first_after(state)},
-    )
-    return placed.where(state.isNull()).select(
+    named = broadcast_if_small(events.select("order_id").distinct())
+
+    def states(rows: DataFrame, source: str, *columns: Column | str) -> DataFrame:
+        state = F.struct("order_status", F.lit(source).alias("source")).alias("state")
+        return lookup(rows, named, ["order_id"], "left_semi").select("order_id", state, *columns)
+
+    changes = states(updates, "update", F.col("changed_at").alias(time), "update_id")
+    timeline = events.unionByName(changes, True).unionByName(states(orders, "record"), True)
+    is_event = F.col("state").isNull()
+
+    def neighbours(rows: DataFrame, running: AddRunning) -> DataFrame:
+        return running(rows, then=last_before(F.col("state")), next=first_after(F.col("state")))
+
+    # A record has no time, which sorts it before all of its order's updates and events.
+    placed = scan_groups(timeline, "order_id", [time, is_event, "update_id"], neighbours)
+    return placed.where(is_event).select(
         *events.columns,
         F.col("then.order_status").alias("status_then"),
         F.coalesce("then.source", F.lit("unknown")).alias("status_source"),
@@ -96,19 +79,19 @@ def status_at(events: DataFrame, time: str, orders: DataFrame, updates: DataFram
     )
 
 
-def open_waits(changes: DataFrame, statuses: Sequence[str], patience: timedelta) -> DataFrame:
-    """The `status_changes` into one of `statuses` that nothing followed within `patience`.
+def open_waits(updates: DataFrame, statuses: Sequence[str], patience: timedelta) -> DataFrame:
+    """The updates into one of `statuses` that no other update followed within `patience`.
 
     `deadline` is when the patience runs out; `resolved_at` is the time of the next change, if any.
     """
-    followed = with_running(
-        with_sort_key(changes, "order_id", *CHANGE_ORDER),
-        ["order_id"],
-        {"resolved_at": first_after(F.col("changed_at"))},
-    )
+
+    def followed(changes: DataFrame, running: AddRunning) -> DataFrame:
+        return running(changes, resolved_at=first_after(F.col("changed_at")))
+
     deadline, resolved_at = F.col("changed_at") + F.lit(patience), F.col("resolved_at")
     return (
-        followed.where(F.col("order_status").isin(*statuses))
+        scan_groups(updates.select(*CHANGE_COLUMNS), "order_id", CHANGE_ORDER, followed)
+        .where(F.col("order_status").isin(*statuses))
         .where(resolved_at.isNull() | (resolved_at > deadline))
         .select("update_id", "order_id", "order_status", deadline.alias("deadline"), resolved_at)
     )

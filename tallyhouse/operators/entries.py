@@ -3,7 +3,7 @@
 An entry line starts with a real date and time, a level and a component in brackets.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.log_fields import (
@@ -15,6 +15,7 @@ from tallyhouse.functions.log_fields import (
 )
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.text import count_occurrences
+from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.projection import with_computed
 
 ERROR = "ERROR"
@@ -26,16 +27,7 @@ def with_entry_fields(lines: DataFrame) -> DataFrame:
 
     On a line that is no entry, the first three are null and the message is the whole line.
     """
-    line, head = F.col("line"), F.col("_head")
-    timed = with_computed(with_computed(lines, _head=entry_head(line)), logged_at=head_time(head))
-    is_entry = F.col("logged_at").isNotNull()
-    return timed.withColumns(
-        {
-            "level": F.when(is_entry, head_level(head)),
-            "component": F.when(is_entry, head_component(head)),
-            "message": F.when(is_entry, F.substr(line, F.length(head) + 1)).otherwise(line),
-        }
-    ).drop("_head")
+    return _split_head(_measure_head(lines))
 
 
 def entry_lines(lines: DataFrame) -> DataFrame:
@@ -59,43 +51,64 @@ def assemble_entries(lines: DataFrame, slice_lines: int = SLICE_LINES) -> DataFr
     """One row per entry, with the lines up to the next entry as its `detail`.
 
     What precedes a file's first entry makes a row as well, with a null time. Lines are shuffled
-    once, in slices of a file. Only the pieces at the edges of a slice are shuffled again, to join
-    the traces that cross them.
+    once, in slices of a file. Most entries have no detail and are complete after that. The others
+    are joined within their slice, and the pieces at a slice's edges once more across slices.
     """
-    is_entry = head_time(entry_head(F.col("line"))).isNotNull()
-    entry_no = F.when(F.col("is_entry"), F.col("line_no"))
-    in_slice = Window.partitionBy("path", "slice")
-    pieces = (
-        lines.withColumns({"slice": floor_div(F.col("line_no"), slice_lines), "is_entry": is_entry})
-        .withColumn("entry_no", F.max(entry_no).over(in_slice.orderBy("line_no")))
-        .withColumn("last_entry_no", F.max(entry_no).over(in_slice))
-        .groupBy("path", "slice", "entry_no", "last_entry_no")
-        .agg(*_joined_lines())
-    )
-    is_whole = F.coalesce(F.col("entry_no") < F.col("last_entry_no"), F.lit(False))
-    stitched = (
-        pieces.where(~is_whole)
-        .withColumn("entry_no", F.max("entry_no").over(Window.partitionBy("path").orderBy("line_no")))
-        .groupBy("path", "entry_no")
-        .agg(*_joined_lines())
+    in_slice = Window.partitionBy("path", "slice").orderBy("line_no")
+    is_entry, is_whole = F.col("logged_at").isNotNull(), F.col("is_whole")
+    placed = (
+        _measure_head(lines)
+        .withColumn("slice", floor_div(F.col("line_no"), slice_lines))
+        .withColumn("entry_no", F.max(F.when(is_entry, F.col("line_no"))).over(in_slice))
+        .withColumn("is_whole", F.lead(is_entry, default=False).over(in_slice))
+        .withColumn("detail", F.lit(None).cast("string"))
     )
-    columns = ["path", "line_no", F.col("line").alias("text")]
-    texts = pieces.where(is_whole).select(*columns).unionByName(stitched.select(*columns))
+    pieces = checkpoint(_join_lines(placed.where(~(is_entry & is_whole)), "slice"))
+    continued = F.max("entry_no").over(Window.partitionBy("path").orderBy("line_no"))
+    stitched = _join_lines(pieces.where(~(is_entry & is_whole)).withColumn("entry_no", continued))
 
-    parts = F.col("parts")
-    split = with_computed(texts, parts=F.split("text", "\n", 2)).withColumn("line", parts[0])
-    return with_entry_fields(split).select(
+    complete = placed.unionByName(pieces).where(is_entry & is_whole).drop("slice")
+    extra_lines = F.zeroifnull(count_occurrences(F.col("detail"), F.lit("\n")) + 1)
+    return _split_head(complete.unionByName(stitched)).select(
         "path",
         "line_no",
         "logged_at",
         "level",
         "component",
         "message",
-        count_occurrences(F.col("text"), F.lit("\n")).alias("extra_lines"),
-        F.get(parts, 1).alias("detail"),
+        extra_lines.alias("extra_lines"),
+        "detail",
     )
 
 
-def _joined_lines() -> list[Column]:
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    return [F.min("line_no").alias("line_no"), F.array_join(in_order.line, "\n").alias("line")]
+def _measure_head(lines: DataFrame) -> DataFrame:
+    """Add `logged_at` and `head_length`, which spare later steps the regular expression."""
+    head = F.col("head")
+    timed = with_computed(with_computed(lines, head=entry_head(F.col("line"))), logged_at=head_time(head))
+    length = F.when(F.col("logged_at").isNotNull(), F.octet_length(head))
+    return timed.withColumn("head_length", length).drop("head")
+
+
+def _split_head(measured: DataFrame) -> DataFrame:
+    line, length = F.col("line"), F.col("head_length")
+    head = F.left(line, length)
+    return measured.withColumns(
+        {
+            "level": head_level(head),
+            "component": head_component(head),
+            "message": F.substr(line, F.zeroifnull(length) + 1),
+        }
+    ).drop("head_length")
+
+
+def _join_lines(parts: DataFrame, *keys: str) -> DataFrame:
+    """Merge the parts of an entry: the first keeps its `line`, and all other text is `detail`."""
+    texts = F.sort_array(F.collect_list(F.struct("line_no", F.array("line", "detail").alias("text"))))
+    merged = parts.groupBy("path", "entry_no", *keys).agg(
+        F.min("line_no").alias("line_no"),
+        *(F.max(name).alias(name) for name in ("logged_at", "head_length", "is_whole")),
+        F.array_compact(F.flatten(texts.text)).alias("texts"),
+    )
+    count = F.size("texts")
+    detail = F.when(count > 1, F.array_join(F.slice("texts", 2, count), "\n"))
+    return merged.withColumns({"line": F.col("texts")[0], "detail": detail}).drop("texts")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.lineage import checkpoint
+from tallyhouse.plans.lineage import cached, checkpoint
 
 # Arrow batches, of 10,000 rows by default, that a task merges at a time.
 BATCHES_IN_MEMORY = 100
+LIST_SIZE = 100_000
 STEPS_PER_CHECKPOINT = 5
 
 # Tasks get this module's code with their closure, so executors need not have the package.
@@ -59,29 +60,41 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(members, components, ["leader"]).drop("leader")
 
 
-def page_rank(links: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    links: DataFrame, steps: int = 20, damping: float = 0.85, list_size: int = LIST_SIZE
+) -> DataFrame:
     """Each `node` with its `links` and its `score` after `steps` steps from equal scores.
 
-    `links` holds each link once, with a positive `weight`. The scores add up to 1.
+    `links` holds each link once, with a positive `weight`. The scores add up to 1. Links are
+    partitioned once, as lists of neighbours, and each step shuffles only scores. The neighbours of
+    a node with more than `list_size` are spread over several lists and tasks.
     """
     edges = checkpoint(both_ways(links.select("a", "b", "weight")))
-    nodes = checkpoint(
-        edges.groupBy("a").agg(F.sum("weight").alias("total"), F.count("*").alias("links"))
-    )
-    count = max(nodes.count(), 1)
-
-    # Links go both ways, so the weights that reach a node add up to the total that leaves it.
+    # Links go both ways, so these come out the same over those that leave or reach a node.
+    totals = [F.sum("weight").alias("total"), F.count("*").alias("links")]
+    nodes = checkpoint(edges.groupBy("a").agg(*totals))
+    count, most_links = nodes.agg(F.count("*"), F.zeroifnull(F.max("links"))).first()
+
+    lists = F.ceil(F.col("links") / list_size)
+    is_split = most_links > list_size
+    keys = ["a", "list"] if is_split else ["a"]
+    if is_split:
+        edges = lookup(edges, nodes, ["a"]).withColumn("list", F.pmod(F.xxhash64("b"), lists))
+    each_list = F.explode(F.sequence(F.lit(0), lists - 1))
     inflow = F.sum(F.col("score") * F.col("weight") / F.col("total"))
-    measures = [
-        ((1 - damping) / count + damping * inflow).alias("score"),
-        F.sum("weight").alias("total"),
-        F.count("*").alias("links"),
-    ]
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for step in range(1, steps + 1):
-        scores = lookup(edges, scores, ["a"]).groupBy(F.col("b").alias("a")).agg(*measures)
-        if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
-            scores = checkpoint(scores)
+    score = ((1 - damping) / max(count, 1) + damping * inflow).alias("score")
+
+    scores = nodes.withColumn("score", F.lit(1 / max(count, 1)))
+    targets = F.collect_list(F.struct("b", "weight")).alias("targets")
+    with cached(edges.groupBy(*keys).agg(targets)) as neighbours:
+        for step in range(1, steps + 1):
+            senders = scores.withColumn("list", each_list) if is_split else scores
+            sent = neighbours.join(senders.hint("shuffle_hash"), keys).selectExpr(
+                "inline(targets) AS (a, weight)", "score", "total"
+            )
+            scores = sent.groupBy("a").agg(score, *totals)
+            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = checkpoint(scores)
     return scores.select(F.col("a").alias("node"), "links", "score")
 
 

@@ -5,7 +5,7 @@ built from counts, `(period, status, n)`, so they see one row per period and sta
 orders there are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, period_key
@@ -20,15 +20,9 @@ STATUS_WIDTH = 20
 CLOSING_RULE = "-" * 45
 
 
-def in_period(orders: DataFrame, text: str) -> DataFrame:
-    """The orders whose date, as text, contains `text`, such as `2014-07`."""
-    return orders.where(F.col("order_date").cast("string").contains(text))
-
-
-def status_counts(orders: DataFrame) -> DataFrame:
-    """Orders per status, largest first: `(status, n, position)`."""
-    counts = orders.groupBy(F.col("order_status").alias("status")).agg(F.count("*").alias("n"))
-    return with_position(counts, F.desc("n"), "status")
+def in_period(rows: DataFrame, text: str, date: str = "order_date") -> DataFrame:
+    """The rows whose `date` column, as text, contains `text`, such as `2014-07`."""
+    return rows.where(F.col(date).cast("string").contains(text))
 
 
 def period_counts(orders: DataFrame, grain: str) -> DataFrame:
@@ -37,11 +31,15 @@ def period_counts(orders: DataFrame, grain: str) -> DataFrame:
     return orders.groupBy(period).agg(F.count("*").alias("total"))
 
 
+def period_and_status(grain: str) -> list[Column]:
+    """The keys under which an order is counted."""
+    period = period_key(F.col("order_date"), grain)
+    return [period.alias("period"), F.col("order_status").alias("status")]
+
+
 def period_status_counts(orders: DataFrame, grain: str) -> DataFrame:
     """Orders per period and status that occur: `(period, status, n)`."""
-    period = period_key(F.col("order_date"), grain).alias("period")
-    status = F.col("order_status").alias("status")
-    return orders.groupBy(period, status).agg(F.count("*").alias("n"))
+    return orders.groupBy(*period_and_status(grain)).agg(F.count("*").alias("n"))
 
 
 def add_up(counts: DataFrame, grain: str) -> DataFrame:
@@ -67,10 +65,15 @@ def newest_first(periods: DataFrame) -> DataFrame:
     return with_position(periods, F.desc("period"))
 
 
-def daily_report(orders: DataFrame, month: str) -> DataFrame:
-    """One month's counts and totals per date value, newest first and then by status."""
-    counts = period_status_counts(in_period(orders, month), "day")
-    return with_position(with_period_totals(counts), F.desc("period"), "status")
+def status_ranking(counts: DataFrame) -> DataFrame:
+    """Orders per status over all periods, largest first: `(status, n, position)`."""
+    return with_position(counts.groupBy("status").agg(F.sum("n").alias("n")), F.desc("n"), "status")
+
+
+def daily_report(counts: DataFrame, month: str) -> DataFrame:
+    """The counts and totals of one month's days, newest first and then by status."""
+    days = in_period(counts, month, "period")
+    return with_position(with_period_totals(days), F.desc("period"), "status")
 
 
 def status_report(counts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhouse.functions.money import to_amount
 from tallyhouse.operators.prices import is_below
 from tallyhouse.operators.records import distinct_items, distinct_orders, distinct_products
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.ordering import sum_after, sum_before, with_running, with_sort_key
+from tallyhouse.plans.ordering import slice_by_sorting, sum_after, sum_before, with_running
 
 
 def category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -79,9 +79,10 @@ def revenue_shares(items: DataFrame) -> DataFrame:
         .agg(_total("cents").alias("cents"))
     )
     ranked = with_running(
-        with_sort_key(totals, cents.desc(), "product_id"),
-        [],
-        {"better": sum_before(F.lit(1)), "before": sum_before(cents), "after": sum_after(cents)},
+        slice_by_sorting(totals, cents.desc(), "product_id"),
+        better=sum_before(F.lit(1)),
+        before=sum_before(cents),
+        after=sum_after(cents),
     )
     reached = F.col("before") + cents
     return ranked.select(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import count_occurrences, highlight
 from tallyhouse.operators.blocks import BlockRule, find_blocks, in_body, mark_lines, with_block
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
-from tallyhouse.plans.ordering import last_before, sum_before, with_running
+from tallyhouse.plans.ordering import last_before, slice_by_number, sum_before, with_running
 
 MATCH = "match"
 CONTEXT = "context"
@@ -78,13 +78,14 @@ def nearby_lines(
     """
     line_no = F.col("line_no")
     near = F.explode(F.sequence(line_no - distance, line_no + distance)).alias("line_no")
-    wanted = matching_lines(lines, text).select("path", near)
+    hits = checkpoint(matching_lines(lines, text).select("path", "line_no"))
+    wanted = broadcast_if_small(hits.select("path", near))
     shown = checkpoint(lines.join(wanted, ["path", "line_no"], "left_semi"))
 
-    in_file = {"keys": ["path"], "order": "line_no", "span": slice_lines}
     starts_excerpt = (~F.col("previous").eqNullSafe(line_no - 1)).cast("long")
-    followed = with_running(shown, measures={"previous": last_before(line_no)}, **in_file)
-    counted = with_running(followed, measures={"started": sum_before(starts_excerpt)}, **in_file)
+    sliced = slice_by_number(shown, "line_no", slice_lines)
+    followed = with_running(sliced, ["path"], previous=last_before(line_no))
+    counted = with_running(followed, ["path"], started=sum_before(starts_excerpt))
     return counted.select(
         "path",
         "line_no",

@@ -1,10 +1,14 @@
-"""Joins that stay balanced when one key is very common."""
+"""Joins that stay balanced when one key is very common, and broadcasts of a checked size."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
+_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, where one key may be very common, to a `table` with few rows for each key.
@@ -15,5 +19,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     own. Spark still broadcasts `table` if it turns out to be small.
     """
     renamed = {key: f"_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark `table` for broadcast if its `size` in bytes is within the session's threshold.
+
+    Spark cannot tell how little a selective filter leaves until it has shuffled both sides of a
+    join. Without a `size`, the table is measured, so it should be flat and cheap to compute.
+    """
+    if size is None:
+        texts = [f" + zeroifnull(octet_length(`{n}`))" for n, t in table.dtypes if t == "string"]
+        size = table.selectExpr(f"sum({8 * len(table.columns)}{''.join(texts)})").first()[0] or 0
+    threshold = table.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return F.broadcast(table) if size <= int(number) * _UNITS[unit] else table

@@ -5,9 +5,9 @@ other in sort order. Each slice is handled on its own, and only one summary row
 to carry values from one slice into the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 from operator import or_
 
@@ -15,31 +15,41 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
+from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 
-SORT_KEY = "_sort_key"
+# Sliced rows carry their slice and an integer that rises with the order.
+SLICE = "_slice"
+PLACE = "_place"
 # `monotonically_increasing_id` gives each partition a range of this size.
 PARTITION_SPAN = 1 << 33
+# A group of more rows than this is not left to one task.
+GROUP_ROWS = 10_000
 
 
-def with_sort_key(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort `rows` and add `SORT_KEY`, an integer that rises with the order.
+def slice_by_number(rows: DataFrame, number: str, span: int) -> DataFrame:
+    """Slice rows by an integer column that is unique within a group, `span` values at a time."""
+    return rows.withColumns({SLICE: floor_div(F.col(number), span), PLACE: F.col(number)})
 
-    Sorting spreads even a single group evenly over the partitions. Their bounds come from a
-    sample, so the result is checkpointed to give every later use the same keys.
+
+def slice_by_sorting(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows and make each partition a slice, which spreads even a single group evenly.
+
+    The partitions' bounds are drawn anew by each sort, so the result is checkpointed to give every
+    later use the same slices.
     """
-    return checkpoint(rows.orderBy(*order).withColumn(SORT_KEY, F.monotonically_increasing_id()))
+    places = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    return checkpoint(rows.orderBy(*order).withColumns(places))
 
 
 def with_position(rows: DataFrame, *order: Column | str, name: str = "position") -> DataFrame:
     """Sort `rows` and number them from 1 without gaps. Only partition sizes are collected."""
-    ordered = with_sort_key(rows, *order)
-    partition = floor_div(F.col(SORT_KEY), PARTITION_SPAN).cast("int")
-    earlier = range(ordered.rdd.getNumPartitions() - 1)
-    sizes = dict(ordered.groupBy(partition).count().collect()) if earlier else {}
-    starts = accumulate((sizes.get(number, 0) for number in earlier), initial=1)
-    start = F.expr(f"array({', '.join(map(str, starts))})")[partition]
-    return ordered.withColumn(name, start + F.col(SORT_KEY) % PARTITION_SPAN).drop(SORT_KEY)
+    sliced = slice_by_sorting(rows, *order)
+    followed = range(sliced.rdd.getNumPartitions() - 1)
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if followed else {}
+    starts = accumulate((sizes.get(number, 0) for number in followed), initial=1)
+    position = f"array({', '.join(map(str, starts))})[{SLICE}] + {PLACE} % {PARTITION_SPAN}"
+    return sliced.withColumn(name, F.expr(position)).drop(SLICE, PLACE)
 
 
 @dataclass(frozen=True)
@@ -50,21 +60,22 @@ class Running:
     summed: bool
     ahead: bool
 
-    def over(self, value: Column, group: WindowSpec, order: Column) -> Column:
-        ordered = group.orderBy(order.desc() if self.ahead else order)
+    def over(self, value: Column, group: WindowSpec, *order: Column | str) -> Column:
+        """The measure of `value` within one window."""
+        ordered = group.orderBy(*map(F.desc if self.ahead else F.asc, order))
         side = ordered.rowsBetween(Window.unboundedPreceding, -1)
         return (F.sum(value) if self.summed else F.last(value, ignorenulls=True)).over(side)
 
-    def summary(self, order: Column) -> Column:
+    def summary(self) -> Column:
+        """The aggregate that stands for a whole slice when other slices are measured."""
         if self.summed:
             return F.sum(self.value)
         outermost = F.min_by if self.ahead else F.max_by
-        return outermost(self.value, F.when(self.value.isNotNull(), order))
+        return outermost(self.value, F.when(self.value.isNotNull(), F.col(PLACE)))
 
-    def combine(self, own: Column, carried: Column) -> Column:
-        if self.summed:
-            return F.zeroifnull(own) + F.zeroifnull(carried)
-        return F.coalesce(own, carried)
+    def combine(self, *parts: Column) -> Column:
+        """The measure from those of adjoining stretches of rows, nearest first."""
+        return sum(map(F.zeroifnull, parts)) if self.summed else F.coalesce(*parts)
 
 
 def sum_before(value: Column) -> Running:
@@ -87,29 +98,17 @@ def first_after(value: Column) -> Running:
     return Running(value, summed=False, ahead=True)
 
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: dict[str, Running],
-    order: str = SORT_KEY,
-    span: int = PARTITION_SPAN,
-) -> DataFrame:
-    """Add `measures` over the groups of `keys`, which must not be null.
-
-    `order` is an integer column that is unique within a group, and a slice covers `span` of its
-    values. The defaults suit the output of `with_sort_key`.
-    """
-    place = F.col(order)
-    sliced = rows.withColumn("_slice", floor_div(place, span))
-    slice_keys = [*keys, "_slice"]
+def with_running(sliced: DataFrame, keys: Sequence[str] = (), **measures: Running) -> DataFrame:
+    """Add `measures` to sliced rows, over the groups of `keys`, which must not be null."""
+    slice_keys = [*keys, SLICE]
     within, across = Window.partitionBy(*slice_keys), Window.partitionBy(*keys)
 
     own, summaries, carried, combined = {}, [], {}, {}
     for name, measure in measures.items():
         carry = f"_carried_{name}"
-        own[name] = measure.over(measure.value, within, place)
-        summaries.append(measure.summary(place).alias(carry))
-        carried[carry] = measure.over(F.col(carry), across, F.col("_slice"))
+        own[name] = measure.over(measure.value, within, PLACE)
+        summaries.append(measure.summary().alias(carry))
+        carried[carry] = measure.over(F.col(carry), across, SLICE)
         combined[name] = measure.combine(F.col(name), F.col(carry))
 
     carries = (
@@ -119,4 +118,41 @@ def with_running(
         .where(reduce(or_, (F.col(carry).isNotNull() for carry in carried)))
     )
     joined = sliced.withColumns(own).join(carries, slice_keys, "left")
-    return joined.withColumns(combined).select(*rows.columns, *measures)
+    return joined.withColumns(combined).drop(*carried)
+
+
+AddRunning = Callable[..., DataFrame]
+
+
+def scan_groups(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    scan: Callable[[DataFrame, AddRunning], DataFrame],
+    group_rows: int = GROUP_ROWS,
+) -> DataFrame:
+    """Apply `scan(rows, running)` to the distinct rows of each non-null `key`, in ascending `order`.
+
+    `running(rows, **measures)` adds measures to these rows or to a selection of them. Groups are
+    counted first. Ordinary ones take one shuffle and plain windows; only those of more than
+    `group_rows` rows pay for being sorted into slices.
+    """
+    group = Window.partitionBy(key)
+
+    def in_one_window(part: DataFrame, **measures: Running) -> DataFrame:
+        return part.withColumns(
+            {name: it.combine(it.over(it.value, group, *order)) for name, it in measures.items()}
+        )
+
+    def scan_whole(part: DataFrame) -> DataFrame:
+        return scan(part.repartition(key).distinct(), in_one_window)
+
+    large = checkpoint(rows.groupBy(key).count().where(F.col("count") > group_rows))
+    if large.isEmpty():
+        return scan_whole(rows)
+    large = broadcast_if_small(large)
+    # The other columns break ties, so that rows of equal order can be spread as well.
+    crowded = lookup(rows, large, [key], "left_semi").distinct()
+    sliced = slice_by_sorting(crowded, key, *order, *rows.columns)
+    scanned = scan(sliced, partial(with_running, keys=[key])).drop(SLICE, PLACE)
+    return scan_whole(lookup(rows, large, [key], "left_anti")).unionByName(scanned)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import floor_div
-from tallyhouse.plans.ordering import sum_after, sum_before, with_running
+from tallyhouse.plans.ordering import slice_by_number, sum_after, sum_before, with_running
 
 VALUES_PER_SLICE = 1 << 16
 
@@ -20,12 +20,12 @@ def percentile_of_counts(
     result has the `keys`, which may be null, the picked `value` and the group's `total` of `n`.
     """
     n, below = F.col("n"), F.col("below")
+    grouped = counts.select(F.struct(*keys).alias("group"), value, n)
     placed = with_running(
-        counts.select(F.struct(*keys).alias("group"), value, n),
+        slice_by_number(grouped, value, VALUES_PER_SLICE),
         ["group"],
-        {"below": sum_before(n), "above": sum_after(n)},
-        order=value,
-        span=VALUES_PER_SLICE,
+        below=sum_before(n),
+        above=sum_after(n),
     ).withColumn("total", below + n + F.col("above"))
     place = floor_div(F.col("total") * percent + 99, 100)
     return placed.where(place.between(below + 1, below + n)).select("group.*", value, "total")

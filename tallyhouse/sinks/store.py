@@ -111,7 +111,10 @@ class TableStore:
         self._state["tables"][table.name] = kept | written
 
     def upsert(self, table: Table, rows: DataFrame, key: str, parts: Collection[int]) -> None:
-        """Within a `batch`, put `rows`, which lie in `parts`, in place of those with their keys."""
+        """Within a `batch`, put `rows` in place of those with the same `key`, or add them.
+
+        The rows must lie in `parts`. They are read twice, so they should be cached.
+        """
         others = self.read(table, parts).join(rows, key, "left_anti")
         self.replace(table, others.unionByName(rows.select(*others.columns)), parts)
 

@@ -5,19 +5,18 @@ beyond the declared ones are ignored. Spark's CSV reader does none of these thre
 """
 
 import re
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyhouse.functions.money import MONEY
 from tallyhouse.functions.numbers import parse_integer, parse_price
 from tallyhouse.plans.projection import with_computed
-from tallyhouse.sources.text_files import numbered, read_text
+from tallyhouse.sources.text_files import tallied
 
 SHORT = "short"
 BAD_NUMBER = "bad_number"
@@ -57,13 +56,7 @@ PRODUCTS = Layout(
     .add("product_price", MONEY)
     .add("product_image", StringType()),
 )
-
-
-def open_export(
-    spark: SparkSession, folder: str, layout: Layout
-) -> AbstractContextManager[DataFrame]:
-    """Read, parse and number the files under `folder` once, for use inside a `with` block."""
-    return numbered(parse_export(read_text(spark, folder), layout), folder)
+PRODUCT_TEXTS = ("product_name", "product_desc", "product_image")
 
 
 def parse_export(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -94,6 +87,11 @@ def parse_export(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def tally_export(parsed: DataFrame, folder: str, *keys: Column) -> DataFrame:
+    """A parsed scan of `folder` with its valid lines reduced to partial counts `n` per `keys`."""
+    return tallied(parsed, folder, F.col("problem").isNotNull(), "problem", "bad_line", *keys)
+
+
 def good_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows of the valid lines of a parsed export."""
     return parsed.where(F.col("problem").isNull()).drop("problem", "bad_line", "extra_fields")

@@ -2,6 +2,10 @@
 
 Spark skips names that start with `.` or `_`. That suits export folders, which hold markers such
 as `_SUCCESS`; `log_tree` reads every file.
+
+A line's number is its place in its split plus the lines in the file's earlier splits, so a large
+file never has to meet in one task. Spark may cut a file differently each time it plans a scan, so
+the counting and the numbering always share one scan.
 """
 
 import re
@@ -12,16 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder
-from tallyhouse.plans.lineage import cached
+from tallyhouse.plans.lineage import cached, checkpoint
+
+_SPLIT = ["_file", "_offset"]
 
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under `folder`, ready for `numbered`."""
+    """The lines of all files under `folder`, ready for `numbered` or `tallied`."""
     return _with_split(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the files that arrive under `folder`. Each batch is ready for `numbered`."""
+    """Follow the files that arrive under `folder`. Each batch is like the result of `read_text`."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -30,37 +36,51 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 @contextmanager
 def numbered(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Add `path`, relative to `folder`, and `line_no` to lines that are still in scan order.
+    """Add `path`, relative to `folder`, and `line_no` to all lines of a scan, still in its order.
 
-    A line's number is its place in its split plus the lines in the file's earlier splits, so a
-    large file never has to meet in one task. The rows stay cached while the block runs, which
-    ties the counting and the numbering to the same splits.
+    The rows stay cached while the block runs.
     """
     with cached(lines.withColumn("_row", F.monotonically_increasing_id())) as rows:
-        through_split = F.sum("lines").over(Window.partitionBy("_file").orderBy("_split"))
-        root = Folder(lines.sparkSession, folder).path
-        splits = (
-            rows.groupBy("_file", "_split")
-            .agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
-            .select(
-                "_file",
-                "_split",
-                _relative_path(F.col("_file"), root).alias("path"),
-                (through_split - F.col("last_row")).alias("_shift"),
-            )
-        )
-        yield rows.join(splits, ["_file", "_split"], "left").select(
-            "path",
-            (F.col("_row") + F.col("_shift")).alias("line_no"),
-            *lines.drop("_file", "_split").columns,
-        )
+        yield _with_place(rows, F.count("*"), folder)
+
+
+def tallied(lines: DataFrame, folder: str, apart: Column, *keys: Column | str) -> DataFrame:
+    """Count all lines of a scan, still in its order, as `n` per split and `keys`.
+
+    Lines for which `apart` holds keep a row of their own, with their `path` and `line_no`. So one
+    pass serves both a report and a list of bad lines, and nothing large is kept.
+    """
+    row = F.col("_row")
+    tallies = checkpoint(
+        lines.withColumn("_row", F.monotonically_increasing_id())
+        .groupBy(*_SPLIT, F.when(apart, row).alias("_apart"), *keys)
+        .agg(F.count("*").alias("n"), F.max(row).alias("_row"))
+    )
+    return _with_place(tallies.drop("_apart"), F.sum("n"), folder)
 
 
 def _with_split(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.col("value").alias("line"),
+    return scan.selectExpr(
+        "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset", "value AS line"
+    )
+
+
+def _with_place(rows: DataFrame, lines: Column, folder: str) -> DataFrame:
+    """Turn `_row`, which counts up within a split, into a place; `lines` counts a split's lines."""
+    through_split = F.sum("lines").over(Window.partitionBy("_file").orderBy("_offset"))
+    splits = (
+        rows.groupBy(*_SPLIT)
+        .agg(lines.alias("lines"), F.max("_row").alias("last_row"))
+        .select(
+            *_SPLIT,
+            _relative_path(F.col("_file"), Folder(rows.sparkSession, folder).path).alias("path"),
+            (through_split - F.col("last_row")).alias("_shift"),
+        )
+    )
+    return rows.join(splits, _SPLIT, "left").select(
+        "path",
+        (F.col("_row") + F.col("_shift")).alias("line_no"),
+        *rows.drop(*_SPLIT, "_row").columns,
     )
 
 

@@ -54,9 +54,8 @@ def start(
                     lambda: _adjust_statistics(store, before, after, bound),
                 )
 
-    parsed_lines = exports.parse_export(lines, exports.PRODUCTS)
-    unused = ("product_name", "product_desc", "product_image")
-    return maintain(parsed_lines.drop(*unused), root, update, every)
+    prices = exports.parse_export(lines, exports.PRODUCTS).drop(*exports.PRODUCT_TEXTS)
+    return maintain(prices, root, update, every)
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.changes import open_waits, status_changes
+from tallyhouse.operators.changes import CHANGE_COLUMNS, open_waits
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import cached
 from tallyhouse.plans.parallel import run_together
@@ -46,7 +46,7 @@ def start(
     spark = updates.sparkSession
 
     def update(store: TableStore, batch: DataFrame, _number: int) -> None:
-        with cached(status_changes(batch)) as arrived:
+        with cached(batch.distinct()) as arrived:
             parts = store.parts_of(CHANGES, arrived)
             stored = store.read(CHANGES, parts)
             orders = arrived.select("order_id").distinct()
@@ -57,12 +57,12 @@ def start(
                 lambda: _revise_alerts(
                     store,
                     orders,
-                    open_waits(history.distinct(), statuses, patience),
+                    open_waits(history, statuses, patience),
                     _advance_clock(store, arrived),
                 ),
             )
 
-    return maintain(updates, root, update, every)
+    return maintain(updates.select(*CHANGE_COLUMNS), root, update, every)
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:

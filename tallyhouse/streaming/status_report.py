@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.orders import add_up, period_status_counts, with_period_totals
+from tallyhouse.operators.orders import add_up, period_and_status, with_period_totals
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.store import Table, TableStore
-from tallyhouse.sources.exports import ORDERS, good_rows, parse_export
-from tallyhouse.sources.text_files import numbered, stream_text
+from tallyhouse.sources.exports import ORDERS, good_rows, parse_export, tally_export
+from tallyhouse.sources.text_files import stream_text
 from tallyhouse.streaming.runner import maintain, quarantine
 
 REPORT = Table("report", "period string, status string, n bigint, total bigint")
@@ -23,14 +23,13 @@ def start(
     """Add the comma-text files that arrive in `input_folder` to the report under `root`."""
 
     def update(store: TableStore, batch: DataFrame, number: int) -> None:
-        with numbered(batch, input_folder) as parsed:
-            arrived = period_status_counts(good_rows(parsed), "month")
-            counts = add_up(store.read(REPORT).drop("total").unionByName(arrived), "month")
-            run_together(
-                spark,
-                lambda: quarantine(parsed, root, number),
-                lambda: store.replace(REPORT, with_period_totals(counts)),
-            )
+        tallies = tally_export(batch, input_folder, *period_and_status("month"))
+        counts = add_up(store.read(REPORT).unionByName(good_rows(tallies), True), "month")
+        run_together(
+            spark,
+            lambda: quarantine(tallies, root, number),
+            lambda: store.replace(REPORT, with_period_totals(counts)),
+        )
 
     lines = stream_text(spark, input_folder, files_per_batch)
     return maintain(parse_export(lines, ORDERS), root, update, every)
