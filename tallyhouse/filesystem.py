@@ -26,6 +26,10 @@ class Folder:
         """The full address of `name`, for Spark's readers and writers."""
         return f"{self.scheme}://{self.authority}{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._files.isDirectory(self._root)
+
     def list(self, name: str) -> list[str]:
         """The names in a subfolder; none if it does not exist."""
         folder = self._path(self._root, name)

@@ -1,8 +1,9 @@
 """Clusters of error blocks that have one cause.
 
-A trace has three traits of about equal weight: its exception, its message and its frames. Frames
-count less the deeper they lie, so a cut or padded trace still resembles the whole one. Likeness
-is the weighted Jaccard index, and the default threshold asks for about two traits of three.
+Traces of different exceptions are never alike. Among the others, likeness is the weighted Jaccard
+index of the message's words and the frames, which weigh about the same in all. Frames count less
+the deeper they lie, so a cut or padded trace still resembles the whole one. The default threshold
+is reached by the same message alone, or by the same top frames alone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,21 +20,22 @@ from tallyhouse.operators.graphs import connected_components
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
+from tallyhouse.plans.projection import with_computed
 
 # What differs between reports of one cause: the entry's head, key=value fields and numbers.
 INCIDENTAL_PATTERN = rf"{HEAD_PATTERN}|\b\w++=\S*|{EXCEPTION_PATTERN}:?|[0-9]+"
 TRAITS = ("exception_name", "message", "frames")
 
 
-def cluster_blocks(lines: DataFrame, rule: BlockRule, min_likeness: float = 0.4) -> DataFrame:
+def cluster_blocks(lines: DataFrame, rule: BlockRule, min_likeness: float = 0.25) -> DataFrame:
     """One row per error block with its `exception_name`, `top_frame` and cluster.
 
     `cluster_id` counts from 1, largest cluster first. `cluster_blocks` is the cluster's size and
     `cluster_label` the exception and message of its most common trace.
 
-    Equal traces are merged first. A trace then joins the most common trace with the same
-    exception, the same message or any same frame, if the two are alike. The work is linear in the
-    number of distinct traces, even if one cause has most of them.
+    Equal traces are merged first. For each of its words and frames, a trace then joins the most
+    common trace that has it too, if the two are alike. The work is linear in the number of
+    distinct traces, even if one cause has most of them.
     """
     blocks = checkpoint(_traces(lines, rule).withColumn("trace", F.xxhash64(*TRAITS)))
     traces = checkpoint(blocks.groupBy("trace", *TRAITS).agg(F.count("*").alias("blocks")))
@@ -73,7 +75,7 @@ def _traces(lines: DataFrame, rule: BlockRule) -> DataFrame:
         .groupBy("path", "start_line")
         .agg(
             exception_name(header).alias("exception_name"),
-            F.nullif(F.trim(message), F.lit("")).alias("message"),
+            F.trim(message).alias("message"),
             F.array_distinct(frames).alias("frames"),
         )
     )
@@ -81,31 +83,29 @@ def _traces(lines: DataFrame, rule: BlockRule) -> DataFrame:
 
 def _alike(traces: DataFrame, min_likeness: float) -> DataFrame:
     """Links from each trace to the most common traces of its features that it resembles."""
-    named = [
-        F.when(F.col(name).isNotNull(), _feature(name, F.col(name), F.lit(1.0)))
-        for name in ("exception_name", "message")
-    ]
+    worded = F.transform("words", lambda word: _feature("word", word, 1 / F.size("words")))
     framed = F.transform("frames", lambda name, depth: _feature("frame", name, 0.5 ** (depth + 1)))
-    weights = F.map_from_entries(F.concat(F.array_compact(F.array(*named)), framed))
-    features = traces.select("blocks", "trace", weights.alias("weights")).withColumn(
-        "feature", F.explode(F.map_keys("weights"))
+    weights = F.map_from_entries(F.concat(worded, framed))
+    described = with_computed(traces, words=F.array_distinct(F.split("message", " "))).select(
+        "trace", "blocks", weights.alias("weights")
     )
+    features = described.select("trace", "blocks", F.explode(F.map_keys("weights")).alias("feature"))
     most_common = features.groupBy("feature").agg(
-        F.max_by(F.struct("trace", "weights"), F.struct("blocks", "trace")).alias("other")
+        F.max_by("trace", F.struct("blocks", "trace")).alias("b")
     )
+    pairs = lookup(features, most_common, ["feature"]).selectExpr("trace AS a", "b").distinct()
+    for end in ("a", "b"):
+        pairs = lookup(pairs, described.drop("blocks").toDF(end, f"weights_{end}"), [end])
 
     def total(pick) -> Column:
         picked = F.map_zip_with(
-            "weights", "other.weights", lambda _, a, b: pick(F.zeroifnull(a), F.zeroifnull(b))
+            "weights_a", "weights_b", lambda _, a, b: pick(F.zeroifnull(a), F.zeroifnull(b))
         )
         return F.aggregate(F.map_values(picked), F.lit(0.0), lambda a, b: a + b)
 
-    return (
-        lookup(features, most_common, ["feature"])
-        .where(total(F.least) >= min_likeness * total(F.greatest))
-        .select(F.col("trace").alias("a"), F.col("other.trace").alias("b"))
-    )
+    return pairs.where(total(F.least) >= min_likeness * total(F.greatest))
 
 
 def _feature(kind: str, value: Column, weight: Column) -> Column:
-    return F.struct(F.xxhash64(F.lit(kind), value).alias("key"), weight.alias("weight"))
+    key = F.xxhash64("exception_name", F.lit(kind), value)
+    return F.struct(key.alias("key"), weight.alias("weight"))

@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Checkpoint files are deleted once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A join whose partitions are all this small is hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording a call site for each expression takes longer than running a small query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 # Quotes are doubled, backslashes and outer spaces are plain data, and records end at LF.
 CSV_OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -48,6 +48,8 @@ def read_log_tree(
     retried task sees the same lines.
     """
     folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"{root} is not a folder")
     tree = _Tree(_ARROW_SCHEMES.get(folder.scheme, folder.scheme), folder.authority, folder.path)
     files = _list_files(spark, tree, folders_per_task)
     cost, largest = files.agg(
