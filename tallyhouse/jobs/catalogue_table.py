@@ -35,8 +35,8 @@ def merge_products(catalogue: DataFrame, exported: DataFrame) -> DataFrame:
     return (
         catalogue.select("product_id", values.alias("old"))
         .join(newest, "product_id", "full")
-        .withColumn("merged", F.coalesce(new, old))
-        .select("product_id", "merged.*", old.product_price.alias("old_price"), action.alias("action"))
+        .withColumns({"merged": F.coalesce(new, old), "old_price": old.product_price})
+        .select("product_id", "merged.*", "old_price", action.alias("action"))
     )
 
 
@@ -54,6 +54,8 @@ def upsert_products(
             with store.batch():
                 store.replace(CATALOGUE, collapse_copies(records, "product_id"))
         merged = checkpoint(merge_products(store.read(CATALOGUE), exported))
-    with store.batch():
-        store.replace(CATALOGUE, merged)
+    changed = merged.where(F.col("action").isin("inserted", "updated"))
+    if parts := store.parts_of(CATALOGUE, changed):
+        with store.batch():
+            store.upsert(CATALOGUE, changed, "product_id", parts)
     return merged

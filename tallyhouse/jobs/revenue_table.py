@@ -5,7 +5,7 @@ old contributions are subtracted and their new ones added, so unchanged orders a
 again. Amounts are whole cents, so the report always equals one made from scratch.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
@@ -33,6 +33,7 @@ REPORT = Table(
     "order_day date, order_status string, cents bigint, priced_orders bigint, "
     "total_orders bigint, total_lines bigint",
     "coalesce(year(order_day) * 100 + month(order_day), 0)",
+    small_parts=True,
 )
 _SUMS = ("cents", "priced_orders", "total_orders", "total_lines")
 
@@ -112,11 +113,10 @@ def refresh_revenue(
 def _contributions(ledger: DataFrame, sign: int) -> DataFrame:
     cents, lines = F.col("cents"), F.col("lines")
     values = [F.zeroifnull(cents), cents.isNotNull().cast("long"), F.lit(1).cast("long"), lines]
-    return ledger.where(F.col("known") & (lines > 0)).select(
-        "order_day", "order_status", *((sign * value).alias(name) for name, value in zip(_SUMS, values))
-    )
+    signed = [(sign * value).alias(name) for name, value in zip(_SUMS, values)]
+    return ledger.where(F.col("known") & (lines > 0)).select("order_day", "order_status", *signed)
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    sums: list[Column] = [F.sum(name).alias(name) for name in _SUMS]
+    sums = [F.sum(name).alias(name) for name in _SUMS]
     return contributions.groupBy("order_day", "order_status").agg(*sums)

@@ -101,7 +101,10 @@ def first_after(value: Column) -> Running:
 def with_running(sliced: DataFrame, keys: Sequence[str] = (), **measures: Running) -> DataFrame:
     """Add `measures` to sliced rows, over the groups of `keys`, which must not be null."""
     slice_keys = [*keys, SLICE]
-    within, across = Window.partitionBy(*slice_keys), Window.partitionBy(*keys)
+    within = Window.partitionBy(*slice_keys)
+    # Without keys, all summaries form one group. With one row per slice that is harmless, and
+    # naming the group keeps Spark from warning about it.
+    across = Window.partitionBy(*keys or [F.col(SLICE) * 0])
 
     own, summaries, carried, combined = {}, [], {}, {}
     for name, measure in measures.items():

@@ -1,11 +1,11 @@
-"""Independent Spark actions, run side by side."""
+"""Keeping the cores busy when the input or the output is small."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -16,3 +16,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in started]
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of fewer splits than cores before costly work. A large one is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

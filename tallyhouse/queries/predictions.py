@@ -13,6 +13,7 @@ from tallyhouse.models.templates import mine_templates
 from tallyhouse.models.trace_clusters import cluster_blocks
 from tallyhouse.operators.blocks import BlockRule
 from tallyhouse.operators.revenue import sales
+from tallyhouse.plans.parallel import on_all_cores
 from tallyhouse.queries.search import SEARCH_TEXT
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -57,7 +58,7 @@ def product_recommendations(
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message templates behind the log lines, counted so that new and rare ones stand out."""
-    return mine_templates(read_table(spark, data_dir, "log_lines"))
+    return mine_templates(on_all_cores(read_table(spark, data_dir, "log_lines")))
 
 
 def error_block_clusters(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:

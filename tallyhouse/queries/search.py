@@ -8,6 +8,7 @@ from tallyhouse.jobs.logs import run_saved_searches
 from tallyhouse.operators import search
 from tallyhouse.operators.blocks import BlockRule, block_extents, block_lines
 from tallyhouse.plans.lineage import scratch_folder
+from tallyhouse.plans.parallel import on_all_cores
 from tallyhouse.queries.sql_parts import BLOCKS, HIGHLIGHTED_LINE
 from tallyhouse.sources.tables import read_table
 
@@ -118,8 +119,9 @@ SEARCH_NEARBY_LINES_SQL = """
 
 def search_many_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of every saved search per file. Null and empty terms are reported as rejected."""
+    lines = on_all_cores(_lines(spark, data_dir))
     terms = read_table(spark, data_dir, "search_terms")
-    return run_saved_searches(_lines(spark, data_dir), terms, scratch_folder(spark, "searches"))
+    return run_saved_searches(lines, terms, scratch_folder(spark, "searches"))
 
 
 SEARCH_MANY_TERMS_SQL = """

@@ -14,7 +14,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder
@@ -26,32 +26,43 @@ KEPT_VERSIONS = 10
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its schema and the SQL expression that gives a row's part number."""
+    """A table's name, its schema and the SQL expression that gives a row's part number.
+
+    A part is written by as many tasks as its size calls for. `small_parts` says that one always
+    suffices, which lets all cores write parts at the same time even if the table is tiny.
+    """
 
     name: str
     schema: str
     part: str = "0"
+    small_parts: bool = False
 
 
-def part_by_range(key: str, span: int = 1 << 20, parts: int = 4096) -> str:
-    """Spread rows over a bounded number of parts, keeping runs of `span` keys together.
+def part_by_range(key: str, span: int = 1 << 20) -> str:
+    """Spread rows over the store's buckets, keeping runs of `span` keys together.
 
-    Changes mostly concern recent ids and times, so a batch rewrites few of the parts.
+    Changes mostly concern recent ids and times, so a batch rewrites few of the buckets.
     """
-    return f"pmod(xxhash64(({key}) div {span}), {parts})"
+    return f"pmod(xxhash64(({key}) div {span}), {{buckets}})"
 
 
 class TableStore:
-    """The tables under one root folder, as of the last complete batch."""
+    """The tables under one root folder, as of the last complete batch.
+
+    Like the state of a stream, a store has as many buckets as its first session had shuffle
+    partitions.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = Folder(spark, root)
         names = self._folder.list("_versions")
         self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self._state = {"tables": {}, "notes": {}}
         if self._version:
             self._state = json.loads(self._folder.read_text(_version_file(self._version)))
+        else:
+            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            self._state = {"buckets": buckets, "tables": {}, "notes": {}}
         self._created: set[str] = set()
         self._in_use: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
@@ -75,7 +86,7 @@ class TableStore:
 
     def parts_of(self, table: Table, rows: DataFrame) -> list[int]:
         """The numbers of the parts that `rows` belong to."""
-        return [part for (part,) in rows.select(F.expr(table.part)).distinct().collect()]
+        return [part for (part,) in rows.select(self._part(table)).distinct().collect()]
 
     @contextmanager
     def batch(self) -> Iterator[None]:
@@ -96,8 +107,12 @@ class TableStore:
         """Within a `batch`, make `rows` the content of the table or of the given parts."""
         folder = f"{table.name}/{self._version + 1}-{uuid.uuid4().hex}"
         self._created.add(folder)
-        parted = project(rows, table.schema).withColumn("part", F.expr(table.part))
-        parted.hint("rebalance", "part").write.partitionBy("part").parquet(self._folder.url(folder))
+        parted = project(rows, table.schema).withColumn("part", self._part(table))
+        if table.small_parts:
+            parted = parted.repartition(self._spark.sparkContext.defaultParallelism, "part")
+        else:
+            parted = parted.hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(self._folder.url(folder))
 
         names = self._folder.list(folder)
         written = {name.removeprefix("part="): folder for name in names if name.startswith("part=")}
@@ -118,6 +133,9 @@ class TableStore:
         others = self.read(table, parts).join(rows, key, "left_anti")
         self.replace(table, others.unionByName(rows.select(*others.columns)), parts)
 
+    def _part(self, table: Table) -> Column:
+        return F.expr(table.part.format(buckets=self._state["buckets"]))
+
     def _remove_own_outdated(self, version_file: str) -> None:
         """Remove what this object wrote and no recent version uses. Other runs' files stay."""
         tables = self._state["tables"].values()

@@ -14,12 +14,15 @@ from tallyhouse.operators.records import item_rows
 from tallyhouse.plans.lineage import cached
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.streaming.repeats import first_arrivals
 from tallyhouse.streaming.runner import maintain
 
 LEDGER = Table("ledger", LEDGER_COLUMNS, part_by_range("order_id"))
 
 
-def start(orders: DataFrame, items: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start(
+    orders: DataFrame, items: DataFrame, root: str, every: str | None = None
+) -> StreamingQuery:
     """Add streams of order records and order items to the report under `root`.
 
     Repeated rows count once, also across batches.
@@ -30,14 +33,10 @@ def start(orders: DataFrame, items: DataFrame, root: str, every: str | None = No
         epoch_ms_to_date(F.col("order_date")).alias("order_day"),
         "order_status",
     )
-    amounts = (
-        item_rows(items)
-        .select("item_id", "order_id", "cents")
-        .dropna(subset="order_id")
-        .dropDuplicates(["item_id"])
-        .select("order_id", "cents", F.lit(1).cast("long").alias("lines"))
-    )
-    return maintain(heads.unionByName(amounts, allowMissingColumns=True), root, _update, every)
+    amounts = item_rows(items).select("item_id", "order_id", "cents").dropna(subset="order_id")
+    lines = first_arrivals(amounts).select("order_id", "cents", F.lit(1).alias("lines"))
+    arrivals = heads.unionByName(lines, allowMissingColumns=True)
+    return maintain(arrivals, root, _update, every, output_mode="update")
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.changes import CHANGE_COLUMNS
 from tallyhouse.operators.records import CHANGE_ORDER
-from tallyhouse.plans.lineage import checkpoint
+from tallyhouse.plans.lineage import cached
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.streaming.repeats import first_arrivals
 from tallyhouse.streaming.runner import maintain
 
 LATE_AFTER = timedelta(hours=1)
@@ -21,24 +23,11 @@ STATUSES = Table(
 
 
 def start(updates: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Upsert the orders that a stream of updates changes into the table under `root`.
-
-    There is no watermark, because no update may be dropped for being late. The state is one id
-    per update and one row per order.
-    """
+    """Upsert the orders that a stream of updates changes into the table under `root`."""
     is_late = F.col("received_at") - F.col("changed_at") > F.lit(LATE_AFTER)
-    changed_orders = (
-        updates.select("order_id", *CHANGE_ORDER, "order_status", is_late.alias("is_late"))
-        .dropDuplicates(["update_id"])
-        .groupBy("order_id")
-        .agg(
-            F.max(F.struct(*CHANGE_ORDER, "order_status")).alias("newest"),
-            F.count("*").alias("updates"),
-            F.count_if("is_late").alias("late_updates"),
-        )
-        .select("order_id", "newest.*", "updates", "late_updates")
-    )
-    return maintain(changed_orders, root, _update, every, output_mode="update")
+    changes = updates.select(*CHANGE_COLUMNS, is_late.cast("int").alias("late_updates"))
+    counted = first_arrivals(changes).withColumn("updates", F.lit(1))
+    return maintain(counted, root, _update, every, output_mode="update")
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:
@@ -47,5 +36,16 @@ def read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _update(store: TableStore, batch: DataFrame, _number: int) -> None:
-    changed = checkpoint(batch)
-    store.upsert(STATUSES, changed, "order_id", store.parts_of(STATUSES, changed))
+    with cached(_per_order(batch)) as arrived:
+        parts = store.parts_of(STATUSES, arrived)
+        before = store.read(STATUSES, parts).join(arrived, "order_id", "left_semi")
+        with cached(_per_order(before.unionByName(arrived))) as changed:
+            store.upsert(STATUSES, changed, "order_id", parts)
+
+
+def _per_order(statuses: DataFrame) -> DataFrame:
+    """Merge the rows of each order: the newest change stands, and the counts add up."""
+    counts = ("updates", "late_updates")
+    newest = F.max(F.struct(*CHANGE_ORDER, "order_status")).alias("newest")
+    merged = statuses.groupBy("order_id").agg(newest, *(F.sum(name).alias(name) for name in counts))
+    return merged.select("order_id", "newest.*", *counts)

@@ -1,7 +1,7 @@
 """Hits of a search text in arriving logs, counted in sliding windows of the entries' own time.
 
 Streaming aggregations cannot count distinct values exactly, so the job stores hits per window,
-level and file. A batch rewrites only the days that its lines belong to, however late they are.
+level and file. A batch rewrites only the parts with the days of its lines, however late they are.
 """
 
 from datetime import timedelta
@@ -24,7 +24,10 @@ FILE_HITS = Table(
     "file_hits", "window_start timestamp_ntz, level string, path string, matches bigint", _BY_DAY
 )
 COUNTS = Table(
-    "counts", "window_start timestamp_ntz, level string, matches bigint, files bigint", _BY_DAY
+    "counts",
+    "window_start timestamp_ntz, level string, matches bigint, files bigint",
+    _BY_DAY,
+    small_parts=True,
 )
 
 
