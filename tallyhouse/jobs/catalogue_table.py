@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.intake import validated_export
 from tallyhouse.operators.records import LINE_ORDER, collapse_copies, latest
 from tallyhouse.plans.lineage import checkpoint
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.sources.exports import PRODUCTS
 
+# An export covers the whole range of products, so there is nothing to gain from parts.
 CATALOGUE = Table(
     "catalogue",
     "product_id bigint, product_cat_id bigint, product_name string, product_desc string, "
     "product_price decimal(18, 2), product_image string",
-    part_by_range("product_id"),
 )
 
 
@@ -24,7 +24,7 @@ def merge_products(catalogue: DataFrame, exported: DataFrame) -> DataFrame:
     `unchanged` if the line repeats all values, and else `updated`.
     """
     values = F.struct(*catalogue.drop("product_id").columns)
-    newest = latest(exported, ["product_id"], LINE_ORDER).select("product_id", values.alias("new"))
+    newest = latest(exported, "product_id", LINE_ORDER).select("product_id", values.alias("new"))
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(new.isNull(), "kept")
@@ -54,8 +54,7 @@ def upsert_products(
             with store.batch():
                 store.replace(CATALOGUE, collapse_copies(records, "product_id"))
         merged = checkpoint(merge_products(store.read(CATALOGUE), exported))
-    changed = merged.where(F.col("action").isin("inserted", "updated"))
-    if parts := store.parts_of(CATALOGUE, changed):
+    if not merged.where(F.col("action").isin("inserted", "updated")).isEmpty():
         with store.batch():
-            store.upsert(CATALOGUE, changed, "product_id", parts)
+            store.replace(CATALOGUE, merged)
     return merged

@@ -5,44 +5,47 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.records import CHANGE_ORDER, collapse_copies, latest
-from tallyhouse.plans.lineage import cached
+from tallyhouse.operators.records import CHANGE_ORDER, latest
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
 from tallyhouse.sources.tables import ORDER_COLUMNS
 
 ORDERS = Table(
     "orders",
-    f"{ORDER_COLUMNS}, changed_at timestamp_ntz, update_id bigint, action string",
+    f"{ORDER_COLUMNS}, changed_at timestamp_ntz, update_id bigint, has_record boolean",
     part_by_range("order_id"),
 )
 
 
-def store_orders(store: TableStore, records: DataFrame) -> None:
-    """Make the order records the content of the table, each with the action `kept`."""
-    unchanged = {"changed_at": F.lit(None), "update_id": F.lit(None), "action": F.lit("kept")}
+def merge_orders(store: TableStore, updates: DataFrame) -> None:
+    """Merge one batch of updates into the table, and publish it.
+
+    An order's newest change stands, whether it is stored or new, so a late or repeated batch is
+    safe.
+    """
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest(rows, "order_id", CHANGE_ORDER, has_record=F.max("has_record"))
+
     with store.batch():
-        store.replace(ORDERS, collapse_copies(records, "order_id").withColumns(unchanged))
+        store.merge(ORDERS, updates, "order_id", newest)
 
 
-def merge_updates(store: TableStore, updates: DataFrame) -> None:
-    """Merge one batch of updates. An order becomes `updated`, or `inserted` if it had no record.
+def store_orders(store: TableStore, records: DataFrame) -> None:
+    """Put order records into the table. A record counts as older than any update."""
+    merge_orders(store, records.withColumn("has_record", F.lit(True)))
+
 
-    A change applies only if it is newer than the stored one, so a late or repeated batch is safe.
+def read_orders(store: TableStore) -> DataFrame:
+    """Each order's current values, and the `changed_at` of its latest update.
+
+    `action` is `kept` without updates, else `updated`, or `inserted` if there was no record.
     """
-    parts = store.parts_of(ORDERS, updates)
-    stored = store.read(ORDERS, parts).select(
-        "order_id", "action", F.struct(*CHANGE_ORDER).alias("stored_change")
-    )
-    known = F.col("stored_change")
-    action = F.when(F.col("action") != "inserted", "updated").otherwise("inserted")
-    newer = (
-        latest(updates, ["order_id"], CHANGE_ORDER)
-        .join(stored, "order_id", "left")
-        .where(known.isNull() | (F.struct(*CHANGE_ORDER) > known))
-        .withColumn("action", action)
+    action = (
+        F.when(F.col("changed_at").isNull(), "kept")
+        .when(F.col("has_record"), "updated")
+        .otherwise("inserted")
     )
-    with cached(newer), store.batch():
-        store.upsert(ORDERS, newer, "order_id", parts)
+    return store.read(ORDERS).withColumn("action", action).drop("update_id", "has_record")
 
 
 def batches_by_arrival(updates: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -62,11 +65,11 @@ def upsert_orders(records: DataFrame, updates: DataFrame, root: str, batches: in
     """Merge order updates into the table under `root`, which starts from the records.
 
     Each batch is published on its own, so a stopped run can simply be started again. Returns the
-    table: one row per order, with the `changed_at` of its latest update and its `action`.
+    table as `read_orders` does.
     """
     store = TableStore(records.sparkSession, root)
     if not store.exists(ORDERS):
         store_orders(store, records)
     for batch in batches_by_arrival(updates, batches):
-        merge_updates(store, batch)
-    return store.read(ORDERS).drop("update_id")
+        merge_orders(store, batch)
+    return read_orders(store)

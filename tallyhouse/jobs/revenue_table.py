@@ -5,26 +5,23 @@ old contributions are subtracted and their new ones added, so unchanged orders a
 again. Amounts are whole cents, so the report always equals one made from scratch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
 from tallyhouse.functions.money import to_amount
 from tallyhouse.jobs.order_table import batches_by_arrival
-from tallyhouse.operators.records import CHANGE_ORDER, distinct_items, distinct_orders, latest
-from tallyhouse.operators.revenue import item_totals
-from tallyhouse.plans.lineage import cached
-from tallyhouse.plans.parallel import run_together
+from tallyhouse.operators.records import CHANGE_ORDER, distinct_items, latest
+from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
 
-# An order is `known` once its own row has been seen; its items may come first.
-LEDGER_COLUMNS = (
-    "order_id bigint, known boolean, order_day date, order_status string, "
-    "cents bigint, lines bigint"
-)
+# An order is `known` once a record or an update of it has been seen; its items may come first.
 LEDGER = Table(
     "ledger",
-    f"{LEDGER_COLUMNS}, changed_at timestamp_ntz, update_id bigint",
+    "order_id bigint, changed_at timestamp_ntz, update_id bigint, known boolean, order_day date, "
+    "order_status string, cents bigint, lines bigint",
     part_by_range("order_id"),
 )
 # One part per month. `priced_orders` tells an amount of 0 from no amount at all.
@@ -46,52 +43,38 @@ def read_report(store: TableStore) -> DataFrame:
     )
 
 
-def adjust_report(store: TableStore, before: DataFrame, after: DataFrame) -> None:
-    """Within a batch, swap the ledger rows `before` for those `after` in the report.
+def order_entries(orders: DataFrame) -> DataFrame:
+    """Order records or updates as ledger entries. Of an order's entries, the newest stands."""
+    day = epoch_ms_to_date(F.col("order_date"))
+    return orders.withColumns({"known": F.lit(True), "order_day": day})
 
-    Only the months in which a sum changes are rewritten.
-    """
-    moves = _add_up(_contributions(before, -1).unionByName(_contributions(after, 1)))
-    with cached(moves.where(F.greatest(*map(F.abs, _SUMS)) > 0)) as changes:
-        months = store.parts_of(REPORT, changes)
-        adjusted = _add_up(store.read(REPORT, months).unionByName(changes))
-        store.replace(REPORT, adjusted.where(F.col("total_orders") > 0), months)
+
+def sales_entries(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The `order_entries`, and one that adds to its order for each `(order_id, cents)` item."""
+    lines = items.dropna(subset="order_id").select("order_id", "cents", F.lit(1).alias("lines"))
+    return order_entries(orders).unionByName(lines, allowMissingColumns=True)
+
+
+def post(store: TableStore, entries: DataFrame) -> None:
+    """Within a batch, merge entries into the ledger and adjust the report by the difference."""
+    sums = {"cents": F.sum("cents"), "lines": F.sum("lines")}
+    per_order = partial(latest, key="order_id", order=[*CHANGE_ORDER, "known"], **sums)
+    store.merge(LEDGER, entries, "order_id", per_order, partial(_adjust_report, store))
 
 
 def store_report(store: TableStore, orders: DataFrame, items: DataFrame) -> None:
-    """Build the ledger and the report from scratch. Repeated rows count once."""
-    totals = item_totals(distinct_items(items.dropna(subset="order_item_order_id")))
-    ledger = totals.join(distinct_orders(orders), "order_id", "left").withColumns(
-        {"known": F.col("copies").isNotNull(), "changed_at": F.lit(None), "update_id": F.lit(None)}
-    )
+    """Build the ledger and the report in an empty store. Repeated rows count once."""
     with store.batch():
-        store.replace(LEDGER, ledger)
-        store.replace(REPORT, _add_up(_contributions(store.read(LEDGER), 1)))
+        post(store, sales_entries(orders, distinct_items(items)))
 
 
 def apply_updates(store: TableStore, updates: DataFrame) -> None:
-    """Move the orders of one batch of updates to their new date and status.
+    """Move the orders of one batch of updates to their new date and status, and publish that.
 
     A change applies only if it is newer than the stored one, so a late or repeated batch is safe.
     """
-    parts = store.parts_of(LEDGER, updates)
-    dated = updates.withColumns(
-        {"known": F.lit(True), "order_day": epoch_ms_to_date(F.col("order_date"))}
-    )
-    changed = (*CHANGE_ORDER, "known", "order_day", "order_status")
-    newest = latest(dated, ["order_id"], CHANGE_ORDER).select(
-        "order_id", F.struct(*changed).alias("new")
-    )
-    new = F.col("new")
-    is_newer = F.struct(*(new[name].alias(name) for name in CHANGE_ORDER)) > F.struct(*CHANGE_ORDER)
-    moved = store.read(LEDGER, parts).join(newest, "order_id").where(is_newer)
-    with cached(moved) as before, store.batch():
-        after = before.withColumns({name: new[name] for name in changed})
-        run_together(
-            updates.sparkSession,
-            lambda: adjust_report(store, before, after),
-            lambda: store.upsert(LEDGER, after, "order_id", parts),
-        )
+    with store.batch():
+        post(store, order_entries(updates))
 
 
 def refresh_revenue(
@@ -110,6 +93,15 @@ def refresh_revenue(
     return read_report(store)
 
 
+def _adjust_report(store: TableStore, before: DataFrame, after: DataFrame) -> None:
+    """Swap ledger rows in the report. Only the months in which a sum changes are rewritten."""
+    moves = _add_up(_contributions(before, -1).unionByName(_contributions(after, 1)))
+    changes = checkpoint(moves.where(F.greatest(*map(F.abs, _SUMS)) > 0))
+    months = store.parts_of(REPORT, changes)
+    adjusted = _add_up(store.read(REPORT, months).unionByName(changes))
+    store.replace(REPORT, adjusted.where(F.col("total_orders") > 0), months)
+
+
 def _contributions(ledger: DataFrame, sign: int) -> DataFrame:
     cents, lines = F.col("cents"), F.col("lines")
     values = [F.zeroifnull(cents), cents.isNotNull().cast("long"), F.lit(1).cast("long"), lines]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
-from tallyhouse.operators.records import CHANGE_ORDER, latest
+from tallyhouse.operators.records import CHANGE_ORDER
 from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import (
@@ -115,11 +115,11 @@ def daily_backlog(orders: DataFrame, updates: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("order_status").orderBy("day")
     until_next_move = F.sequence("age", F.lead("age", default=0).over(by_day) + 1)
     return (
-        _net_moves(latest(events, ["order_id", "day"], CHANGE_ORDER))
+        _net_moves(events)
         .join(days, "day")
-        .select("order_status", F.sum("move").over(by_day).alias("n"), until_next_move.alias("ages"))
+        .withColumns({"n": F.sum("move").over(by_day), "ages": until_next_move})
         .where(F.col("n") > 0)
-        .withColumn("age", F.explode("ages"))
+        .select("order_status", "n", F.explode("ages").alias("age"))
         .join(days, "age")
         .select(
             F.col("day").alias("report_day"),
@@ -130,15 +130,20 @@ def daily_backlog(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _net_moves(day_ends: DataFrame) -> DataFrame:
-    """Orders entering less orders leaving, per status and day, from one row per order and day."""
+def _net_moves(events: DataFrame) -> DataFrame:
+    """Orders entering less orders leaving, per status and day.
+
+    Only an order's last event of a day matters, so its window is no longer than the calendar.
+    """
     by_day = Window.partitionBy("order_id").orderBy("day")
     stays = (
-        day_ends.withColumn("is_first", F.row_number().over(by_day) == 1)
+        events.groupBy("order_id", "day")
+        .agg(F.max(F.struct(*CHANGE_ORDER, "order_status")).alias("last"))
+        .select("order_id", "day", "last.*", (F.row_number().over(by_day) == 1).alias("is_first"))
         .where(F.col("is_first") | F.col("update_id").isNotNull())
-        .select("order_status", F.col("day").alias("start"), F.lead("day").over(by_day).alias("end"))
+        .withColumn("end", F.lead("day").over(by_day))
     )
-    moves = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("day", "move")
+    moves = F.stack(F.lit(2), "day", F.lit(1), "end", F.lit(-1)).alias("day", "move")
     return (
         stays.select("order_status", moves)
         .dropna(subset="day")

@@ -32,7 +32,7 @@ def reconcile_orders(exported: DataFrame, records: DataFrame, zone: str = SHOP_Z
     An id's last line stands, and its date is local to `zone`. `verdict` is `text_only`,
     `records_only` or `differs`; for the last, three flags say what differs.
     """
-    text = latest(exported, ["order_id"], LINE_ORDER).select(
+    text = latest(exported, "order_id", LINE_ORDER).select(
         "order_id", _compared(F.substring_index("order_date", " ", 1)).alias("text")
     )
     record = collapse_copies(records, "order_id").select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
@@ -19,11 +19,17 @@ def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(*others, F.count("*").alias("copies"))
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each group's last row by the `order` columns, in which null comes first."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    newest = F.max(F.struct(*order, *others)).alias("newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*").select(*rows.columns)
+def latest(rows: DataFrame, key: str, order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Keep the last row of each `key` by the `order` columns, in which null comes first.
+
+    The columns named in `aggregates` are computed over all rows of the key instead.
+    """
+    others = [name for name in rows.columns if name not in (key, *order, *aggregates)]
+    merged = rows.groupBy(key).agg(
+        F.max(F.struct(*order, *others)).alias("newest"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+    )
+    return merged.select(key, "newest.*", *aggregates).select(*rows.columns)
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:

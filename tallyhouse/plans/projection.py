@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def project(rows: DataFrame, schema: str) -> DataFrame:
+def project(rows: DataFrame, schema: str, missing_as_null: bool = False) -> DataFrame:
     """Select, order and cast columns as a schema such as `"id bigint, name string"` declares."""
-    fields = StructType.fromDDL(schema)
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+    casts = []
+    for field in StructType.fromDDL(schema):
+        value = "NULL" if missing_as_null and field.name not in rows.columns else f"`{field.name}`"
+        casts.append(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return rows.selectExpr(*casts)
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -10,7 +10,7 @@ import copy
 import json
 import uuid
 from collections import deque
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder
+from tallyhouse.plans.joins import broadcast_if_small, lookup
+from tallyhouse.plans.lineage import checkpoint
+from tallyhouse.plans.parallel import run_together
 from tallyhouse.plans.projection import project
 
 # How many of its own versions a writer leaves in place for readers that are still at work.
@@ -125,13 +128,40 @@ class TableStore:
             kept = {part: place for part, place in stored.items() if part not in replaced}
         self._state["tables"][table.name] = kept | written
 
-    def upsert(self, table: Table, rows: DataFrame, key: str, parts: Collection[int]) -> None:
-        """Within a `batch`, put `rows` in place of those with the same `key`, or add them.
-
-        The rows must lie in `parts`. They are read twice, so they should be cached.
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        key: str,
+        combine: Callable[[DataFrame], DataFrame],
+        on_change: Callable[[DataFrame, DataFrame], None] = lambda before, after: None,
+    ) -> None:
+        """Within a `batch`, merge `rows` into the stored rows of the same integer `key`.
+
+        `combine` reduces rows of the table's schema, stored or new, to those that stand for each
+        key. Columns that `rows` lack are null. Only the parts that hold these keys are read and
+        rewritten. Meanwhile `on_change` gets the rows of these keys before and after the merge, to
+        adjust other tables.
         """
-        others = self.read(table, parts).join(rows, key, "left_anti")
-        self.replace(table, others.unionByName(rows.select(*others.columns)), parts)
+        arrived = combine(project(rows, table.schema, missing_as_null=True))
+        if not self.exists(table):
+            nothing = self.read(table)
+            self.replace(table, arrived)
+            on_change(nothing, self.read(table))
+            return
+
+        arrived = checkpoint(arrived)
+        sizes = dict(arrived.groupBy(self._part(table)).count().collect())
+        keys = broadcast_if_small(arrived.select(key).distinct(), 16 * sum(sizes.values()))
+        stored = self.read(table, sizes)
+        before = lookup(stored, keys, [key], "left_semi")
+        after = checkpoint(combine(before.unionByName(arrived)))
+        merged = lookup(stored, keys, [key], "left_anti").unionByName(after)
+        run_together(
+            self._spark,
+            lambda: self.replace(table, merged, sizes),
+            lambda: on_change(before, after),
+        )
 
     def _part(self, table: Table) -> Column:
         return F.expr(table.part.format(buckets=self._state["buckets"]))

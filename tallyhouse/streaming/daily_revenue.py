@@ -5,20 +5,14 @@ ever; here the items of an order are summed, and the sums wait for the order in
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import epoch_ms_to_date
-from tallyhouse.jobs.revenue_table import LEDGER_COLUMNS, adjust_report, read_report
+from tallyhouse.jobs.revenue_table import post, read_report, sales_entries
 from tallyhouse.operators.records import item_rows
-from tallyhouse.plans.lineage import cached
-from tallyhouse.plans.parallel import run_together
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import TableStore
 from tallyhouse.streaming.repeats import first_arrivals
 from tallyhouse.streaming.runner import maintain
 
-LEDGER = Table("ledger", LEDGER_COLUMNS, part_by_range("order_id"))
-
 
 def start(
     orders: DataFrame, items: DataFrame, root: str, every: str | None = None
@@ -27,38 +21,14 @@ def start(
 
     Repeated rows count once, also across batches.
     """
-    heads = orders.select(
-        "order_id",
-        F.lit(True).alias("known"),
-        epoch_ms_to_date(F.col("order_date")).alias("order_day"),
-        "order_status",
-    )
-    amounts = item_rows(items).select("item_id", "order_id", "cents").dropna(subset="order_id")
-    lines = first_arrivals(amounts).select("order_id", "cents", F.lit(1).alias("lines"))
-    arrivals = heads.unionByName(lines, allowMissingColumns=True)
-    return maintain(arrivals, root, _update, every, output_mode="update")
+
+    def update(store: TableStore, entries: DataFrame, _number: int) -> None:
+        post(store, entries)
+
+    new_items = first_arrivals(item_rows(items).select("item_id", "order_id", "cents"))
+    return maintain(sales_entries(orders, new_items), root, update, every, output_mode="update")
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:
     """The amount, orders and lines per UTC date and status so far."""
     return read_report(TableStore(spark, root))
-
-
-def _update(store: TableStore, batch: DataFrame, _number: int) -> None:
-    with cached(_per_order(batch)) as arrived:
-        parts = store.parts_of(LEDGER, arrived)
-        before = store.read(LEDGER, parts).join(arrived, "order_id", "left_semi")
-        with cached(_per_order(before.unionByName(arrived))) as after:
-            run_together(
-                batch.sparkSession,
-                lambda: adjust_report(store, before, after),
-                lambda: store.upsert(LEDGER, after, "order_id", parts),
-            )
-
-
-def _per_order(rows: DataFrame) -> DataFrame:
-    """Merge ledger rows. All rows of an order that have its date and status agree on them."""
-    return rows.groupBy("order_id").agg(
-        *(F.max(name).alias(name) for name in ("known", "order_day", "order_status")),
-        *(F.sum(name).alias(name) for name in ("cents", "lines")),
-    )

@@ -17,13 +17,15 @@ from tallyhouse.operators.blocks import (
     with_block,
 )
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.lineage import cached
+from tallyhouse.plans.lineage import cached, checkpoint
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.streaming.runner import maintain
 
 OPEN_PART = -1
-OPEN_LINES = Table("open_lines", "path string, line_no bigint, is_header boolean, is_delimiter boolean")
+OPEN_LINES = Table(
+    "open_lines", "path string, line_no bigint, is_header boolean, is_delimiter boolean"
+)
 # A closed block never changes, so it is written once, to the part of the batch that closed it.
 BLOCKS = Table(
     "blocks",
@@ -35,23 +37,21 @@ BLOCKS = Table(
 
 def start(lines: DataFrame, root: str, rule: BlockRule, every: str | None = None) -> StreamingQuery:
     """Record under `root` the blocks of a stream in which each file's lines come in order."""
+    is_out_of_reach = F.col("last_line") >= F.col("start_line") + rule.max_lines
+    closed = (F.col("delimiters") == rule.delimiters) | is_out_of_reach
 
     def update(store: TableStore, batch: DataFrame, number: int) -> None:
         with cached(store.read(OPEN_LINES).unionByName(batch)) as marked:
-            in_blocks = with_block(marked, find_blocks(marked, rule), "inner")
+            in_blocks = checkpoint(with_block(marked, find_blocks(marked, rule), "inner"))
             ends = marked.groupBy("path").agg(F.max("line_no").alias("last_line"))
-            closed = (F.col("delimiters") == rule.delimiters) | (
-                F.col("last_line") >= F.col("start_line") + rule.max_lines
-            )
             extents = lookup(block_extents(in_blocks), ends, ["path"])
-            with cached(extents.withColumns({"closed": closed, "batch": F.lit(number)})) as blocks:
-                still_open = blocks.where(~F.col("closed"))
-                open_lines = in_blocks.join(still_open, ["path", "start_line"], "left_semi")
-                run_together(
-                    lines.sparkSession,
-                    lambda: store.replace(BLOCKS, blocks, [OPEN_PART, number]),
-                    lambda: store.replace(OPEN_LINES, open_lines),
-                )
+            blocks = checkpoint(extents.withColumns({"closed": closed, "batch": F.lit(number)}))
+        open_lines = in_blocks.join(blocks.where(~closed), ["path", "start_line"], "left_semi")
+        run_together(
+            lines.sparkSession,
+            lambda: store.replace(BLOCKS, blocks, [OPEN_PART, number]),
+            lambda: store.replace(OPEN_LINES, open_lines),
+        )
 
     marks = mark_lines(lines, rule).select("path", "line_no", "is_header", "is_delimiter")
     return maintain(marks, root, update, every)

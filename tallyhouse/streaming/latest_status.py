@@ -1,14 +1,14 @@
 """Each order's current status, from a feed of changes that come late and twice."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.changes import CHANGE_COLUMNS
-from tallyhouse.operators.records import CHANGE_ORDER
-from tallyhouse.plans.lineage import cached
+from tallyhouse.operators.records import CHANGE_ORDER, latest
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
 from tallyhouse.streaming.repeats import first_arrivals
 from tallyhouse.streaming.runner import maintain
@@ -36,16 +36,6 @@ def read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _update(store: TableStore, batch: DataFrame, _number: int) -> None:
-    with cached(_per_order(batch)) as arrived:
-        parts = store.parts_of(STATUSES, arrived)
-        before = store.read(STATUSES, parts).join(arrived, "order_id", "left_semi")
-        with cached(_per_order(before.unionByName(arrived))) as changed:
-            store.upsert(STATUSES, changed, "order_id", parts)
-
-
-def _per_order(statuses: DataFrame) -> DataFrame:
-    """Merge the rows of each order: the newest change stands, and the counts add up."""
-    counts = ("updates", "late_updates")
-    newest = F.max(F.struct(*CHANGE_ORDER, "order_status")).alias("newest")
-    merged = statuses.groupBy("order_id").agg(newest, *(F.sum(name).alias(name) for name in counts))
-    return merged.select("order_id", "newest.*", *counts)
+    counts = {"updates": F.sum("updates"), "late_updates": F.sum("late_updates")}
+    per_order = partial(latest, key="order_id", order=CHANGE_ORDER, **counts)
+    store.merge(STATUSES, batch, "order_id", per_order)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.entries import entry_lines
 from tallyhouse.operators.search import matching_lines
-from tallyhouse.plans.lineage import cached
+from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
 from tallyhouse.streaming.runner import maintain
 
@@ -57,9 +57,9 @@ def read(spark: SparkSession, root: str) -> DataFrame:
 
 def _update(store: TableStore, batch: DataFrame, _number: int) -> None:
     per_file, matches = ["window_start", "level", "path"], F.sum("matches").alias("matches")
-    with cached(batch.groupBy(*per_file).agg(matches)) as arrived:
-        days = store.parts_of(FILE_HITS, arrived)
-        hits = store.read(FILE_HITS, days).unionByName(arrived).groupBy(*per_file).agg(matches)
-        store.replace(FILE_HITS, hits, days)
+    arrived = checkpoint(batch.groupBy(*per_file).agg(matches))
+    days = store.parts_of(FILE_HITS, arrived)
+    hits = store.read(FILE_HITS, days).unionByName(arrived).groupBy(*per_file).agg(matches)
+    store.replace(FILE_HITS, hits, days)
     windows = store.read(FILE_HITS, days).groupBy("window_start", "level")
     store.replace(COUNTS, windows.agg(matches, F.count("*").alias("files")), days)

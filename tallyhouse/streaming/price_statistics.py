@@ -4,6 +4,8 @@ A maximum cannot be taken back when its product changes, so the job counts the p
 price. A batch adjusts those counts, and the statistics follow from them without the catalogue.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,22 +39,17 @@ def start(
 
     Each product stands with its last valid line by path and line number, whenever that arrives.
     """
+    last_line = partial(latest, key="product_id", order=LINE_ORDER)
 
     def update(store: TableStore, batch: DataFrame, number: int) -> None:
-        with cached(batch) as parsed:
-            arrived = exports.good_rows(parsed).withColumn("cents", to_cents(F.col("product_price")))
-            parts = store.parts_of(PRODUCTS, arrived)
-            before = store.read(PRODUCTS, parts).join(
-                arrived.select("product_id").distinct(), "product_id", "left_semi"
+        adjust = partial(_adjust_statistics, store, bound)
+        with cached(batch.withColumn("cents", to_cents(F.col("product_price")))) as parsed:
+            arrived = exports.good_rows(parsed)
+            run_together(
+                lines.sparkSession,
+                lambda: quarantine(parsed, root, number),
+                lambda: store.merge(PRODUCTS, arrived, "product_id", last_line, adjust),
             )
-            versions = before.unionByName(arrived.select(*before.columns))
-            with cached(latest(versions, ["product_id"], LINE_ORDER)) as after:
-                run_together(
-                    lines.sparkSession,
-                    lambda: quarantine(parsed, root, number),
-                    lambda: store.upsert(PRODUCTS, after, "product_id", parts),
-                    lambda: _adjust_statistics(store, before, after, bound),
-                )
 
     prices = exports.parse_export(lines, exports.PRODUCTS).drop(*exports.PRODUCT_TEXTS)
     return maintain(prices, root, update, every)
@@ -63,12 +60,19 @@ def read(spark: SparkSession, root: str) -> DataFrame:
     return TableStore(spark, root).read(STATISTICS)
 
 
-def _adjust_statistics(store: TableStore, before: DataFrame, after: DataFrame, bound: Price) -> None:
-    counts = store.read(PRICES)
-    for products, sign in ((before, -1), (after, 1)):
-        counts = counts.unionByName(products.select("product_cat_id", "cents", F.lit(sign).alias("n")))
+def _adjust_statistics(
+    store: TableStore, bound: Price, before: DataFrame, after: DataFrame
+) -> None:
     cents, n = F.col("cents"), F.col("n")
-    store.replace(PRICES, counts.groupBy("product_cat_id", cents).agg(F.sum(n).alias("n")).where(n > 0))
+    moves = before.withColumn("n", F.lit(-1)).unionByName(after.withColumn("n", F.lit(1)))
+    store.replace(
+        PRICES,
+        store.read(PRICES)
+        .unionByName(moves.select("product_cat_id", cents, n))
+        .groupBy("product_cat_id", cents)
+        .agg(F.sum(n).alias("n"))
+        .where(n > 0),
+    )
     store.replace(
         STATISTICS,
         store.read(PRICES)

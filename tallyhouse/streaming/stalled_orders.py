@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.changes import CHANGE_COLUMNS, open_waits
+from tallyhouse.operators.changes import open_waits
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.lineage import cached
+from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.store import Table, TableStore, part_by_range
 from tallyhouse.streaming.runner import maintain
@@ -43,26 +43,16 @@ def start(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the alerts under `root` current with a stream of order updates."""
-    spark = updates.sparkSession
 
     def update(store: TableStore, batch: DataFrame, _number: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            parts = store.parts_of(CHANGES, arrived)
-            stored = store.read(CHANGES, parts)
-            orders = arrived.select("order_id").distinct()
-            history = lookup(stored, orders, ["order_id"], "left_semi").unionByName(arrived)
-            run_together(
-                spark,
-                lambda: store.upsert(CHANGES, arrived, "update_id", parts),
-                lambda: _revise_alerts(
-                    store,
-                    orders,
-                    open_waits(history, statuses, patience),
-                    _advance_clock(store, arrived),
-                ),
-            )
-
-    return maintain(updates.select(*CHANGE_COLUMNS), root, update, every)
+        def revise(_before: DataFrame, history: DataFrame) -> None:
+            orders = history.select("order_id").distinct()
+            waits = open_waits(history, statuses, patience)
+            _revise_alerts(store, orders, waits, _advance_clock(store, history))
+
+        store.merge(CHANGES, batch, "order_id", lambda rows: rows.distinct(), revise)
+
+    return maintain(updates, root, update, every)
 
 
 def read(spark: SparkSession, root: str) -> DataFrame:
@@ -70,22 +60,26 @@ def read(spark: SparkSession, root: str) -> DataFrame:
     return TableStore(spark, root).read(ALERTS)
 
 
-def _advance_clock(store: TableStore, arrived: DataFrame) -> Column:
+def _advance_clock(store: TableStore, changes: DataFrame) -> Column:
     before = F.lit(store.notes.get("clock")).cast("timestamp_ntz")
-    store.notes["clock"] = arrived.agg(F.greatest(F.max("changed_at"), before).cast("string")).first()[0]
-    return F.lit(store.notes["clock"]).cast("timestamp_ntz")
+    now = changes.agg(F.greatest(F.max("changed_at"), before).cast("string")).first()[0]
+    store.notes["clock"] = now
+    return F.lit(now).cast("timestamp_ntz")
 
 
 def _revise_alerts(store: TableStore, orders: DataFrame, waits: DataFrame, clock: Column) -> None:
     """Replace what is stored about `orders` by their `waits`, and raise all that are due."""
-    others = store.read(NOT_YET_DUE).join(orders, "order_id", "left_anti")
+
+    def of_other_orders(stored: DataFrame) -> DataFrame:
+        return lookup(stored, orders, ["order_id"], "left_anti")
+
     is_due = F.col("deadline") < clock
-    with cached(others.unionByName(waits)) as current:
-        due = current.where(is_due)
-        parts = store.parts_of(ALERTS, orders.unionByName(due.select("order_id")))
-        kept = lookup(store.read(ALERTS, parts), orders, ["order_id"], "left_anti")
-        run_together(
-            orders.sparkSession,
-            lambda: store.replace(ALERTS, kept.unionByName(due), parts),
-            lambda: store.replace(NOT_YET_DUE, current.where(~is_due)),
-        )
+    current = checkpoint(of_other_orders(store.read(NOT_YET_DUE)).unionByName(waits))
+    due = current.where(is_due)
+    parts = store.parts_of(ALERTS, orders.unionByName(due.select("order_id")))
+    alerts = of_other_orders(store.read(ALERTS, parts)).unionByName(due)
+    run_together(
+        orders.sparkSession,
+        lambda: store.replace(ALERTS, alerts, parts),
+        lambda: store.replace(NOT_YET_DUE, current.where(~is_due)),
+    )

@@ -192,12 +192,12 @@ def test_late_repeated_and_stopped_merges_do_no_harm(spark, out, monkeypatch):
     newer = frame(spark, "order_updates", [update(5, 1, None, "NEW", 9), update(6, 3, 0, "NEW", 9)])
     late = frame(spark, "order_updates", [update(4, 1, 0, "TIED", 9), update(7, 3, 0, "NEWER", 9)])
     for batch in (newer, late, newer):
-        order_table.merge_updates(store, batch)
+        order_table.merge_orders(store, batch)
 
     monkeypatch.setattr("tallyhouse.filesystem.Folder.publish_text", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
-        order_table.merge_updates(store, frame(spark, "order_updates", [update(8, 2, 0, "LOST", 10)]))
-    orders = TableStore(spark, str(out)).read(order_table.ORDERS)
+        order_table.merge_orders(store, frame(spark, "order_updates", [update(8, 2, 0, "LOST", 10)]))
+    orders = order_table.read_orders(TableStore(spark, str(out)))
     assert rows_of(orders.select("order_id", "order_date", "order_status", "action")) == [
         (1, None, "NEW", "updated"),
         (2, 0, "A", "kept"),

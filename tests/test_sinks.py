@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from tallyhouse.operators.records import latest
 from tallyhouse.plans.ordering import with_position
 from tallyhouse.sinks import files, store
 from tallyhouse.sinks.store import Table, TableStore
@@ -63,13 +64,19 @@ def numbers(spark, tmp_path) -> TableStore:
     return tables
 
 
-def test_an_upsert_rewrites_only_its_parts(spark, tmp_path, numbers):
-    earlier, files_before = numbers.read(NUMBERS), set(data_files(tmp_path))
-    changes = frame(spark, NUMBERS.schema, [(2, "B"), (3, None)])
+def test_a_merge_rewrites_only_its_parts(spark, tmp_path, numbers):
+    earlier, files_before, changes = numbers.read(NUMBERS), set(data_files(tmp_path)), []
     with numbers.batch():
-        numbers.upsert(NUMBERS, changes, "id", numbers.parts_of(NUMBERS, changes))
+        numbers.merge(
+            NUMBERS,
+            frame(spark, NUMBERS.schema, [(2, "y"), (2, "z"), (3, None)]),
+            "id",
+            lambda rows: latest(rows, "id", ["name"]),
+            lambda *versions: changes.extend(map(rows_of, versions)),
+        )
     stored = TableStore(spark, str(tmp_path)).read(NUMBERS)
-    assert rows_of(stored) == [(1, "a"), (2, "B"), (3, None), (11, "c")]
+    assert rows_of(stored) == [(1, "a"), (2, "z"), (3, None), (11, "c")]
+    assert changes == [[(2, "b")], [(2, "z"), (3, None)]]
     assert {file.parent.name for file in set(data_files(tmp_path)) - files_before} == {"part=0"}
     assert rows_of(earlier) == [(1, "a"), (2, "b"), (11, "c")]
 
