@@ -35,6 +35,11 @@ def head_component(head: Column) -> Column:
     return F.substring_index(F.substring_index(head, "]", 1), "[", -1)
 
 
+def request_id(line: Column) -> Column:
+    """The hexadecimal id in the line's first ` req=` field that has one, or null."""
+    return first_match(line, r" req=([0-9a-f]+)")
+
+
 def named_order(line: Column) -> Column:
     """The id of 1 to 18 digits after the line's first ` order=`, or null."""
     digits = F.regexp_extract(line, r" order=([0-9]*)", 1)

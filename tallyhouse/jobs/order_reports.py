@@ -45,7 +45,8 @@ def count_statuses(
     spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False
 ) -> DataFrame:
     """Write the orders per status, largest first, as CSV to `statuses`, and return them."""
-    counts = orders.status_ranking(_count_orders(spark, input_folder, "year", output_folder, strict))
+    years = _count_orders(spark, input_folder, "year", output_folder, strict)
+    counts = orders.status_ranking(years)
     write_csv(counts.drop("position"), f"{output_folder}/statuses")
     return counts
 

@@ -37,14 +37,12 @@ def report_prices(
         ],
         "by_line": ["max_price", "tot_rows", "mean_price", "min_price"],
     }
-    report = as_one_file(statistics)
-    run_together(
-        spark,
-        *(
-            partial(write_parquet, report.select("product_cat_id", *form), f"{output_folder}/{name}")
-            for name, form in forms.items()
-        ),
-    )
+
+    def write(name: str) -> None:
+        report = as_one_file(statistics).select("product_cat_id", *forms[name])
+        write_parquet(report, f"{output_folder}/{name}")
+
+    run_together(spark, *(partial(write, name) for name in forms))
     return statistics
 
 

@@ -81,6 +81,6 @@ def report_revenue(
 def archive_order_lines(
     spark: SparkSession, orders_path: str, items_path: str, output_folder: str
 ) -> DataFrame:
-    """Write orders joined to their items as gzip Parquet to `order_lines`, and return that table."""
+    """Write orders joined to their items as gzip Parquet to `order_lines`, and return them."""
     lines = revenue.order_lines(read_avro(spark, orders_path), read_avro(spark, items_path))
     return save_table(lines, f"{output_folder}/order_lines", compression="gzip")

@@ -55,7 +55,8 @@ def mine_templates(lines: DataFrame, min_variants: int = 5, rare_share: float =
             "id", F.monotonically_increasing_id()
         )
     )
-    templates = _regroup(messages.join(_generalised(messages, min_variants), "id"), F.col("general"))
+    generalised = messages.join(_generalised(messages, min_variants), "id")
+    templates = _regroup(generalised, F.col("general"))
     share = F.col("lines") / F.lit(total)
     return templates.withColumns({"share": share, "is_rare": share <= rare_share})
 
@@ -96,7 +97,7 @@ def _generalised(messages: DataFrame, min_variants: int) -> DataFrame:
     so_far = message.orderBy("place")
     own = F.xxhash64("word", "place")
     words = checkpoint(
-        messages.select("id", "lines", F.posexplode(F.split("template", " ")).alias("place", "word"))
+        messages.selectExpr("id", "lines", "posexplode(split(template, ' ')) AS (place, word)")
         .withColumn("opening", F.bit_xor(own).over(so_far).bitwiseXOR(own))
         .withColumn("context", F.bit_xor(own).over(message).bitwiseXOR(own))
     )
@@ -115,7 +116,7 @@ def _generalised(messages: DataFrame, min_variants: int) -> DataFrame:
         .where("is_free")
     )
     place, free_from = F.col("place"), F.col("free_from")
-    word = F.when(F.col("varies"), WILDCARD).when(place == free_from, FREE_TEXT).otherwise(F.col("word"))
+    word = F.coalesce(F.when(F.col("varies"), WILDCARD).when(place == free_from, FREE_TEXT), "word")
     starts_text = F.col("is_free") & F.col("varies").isNull()
     in_order = F.sort_array(F.collect_list(F.struct(place, word.alias("word"))))
     return (

@@ -89,7 +89,7 @@ def _alike(traces: DataFrame, min_likeness: float) -> DataFrame:
     described = with_computed(traces, words=F.array_distinct(F.split("message", " "))).select(
         "trace", "blocks", weights.alias("weights")
     )
-    features = described.select("trace", "blocks", F.explode(F.map_keys("weights")).alias("feature"))
+    features = described.withColumn("feature", F.explode(F.map_keys("weights")))
     most_common = features.groupBy("feature").agg(
         F.max_by("trace", F.struct("blocks", "trace")).alias("b")
     )

@@ -49,7 +49,10 @@ def frequent_pairs(baskets: DataFrame, min_orders: int, tile_size: int = TILE_SI
     """The products `a < b` that share at least `min_orders` baskets, counted in `both_orders`."""
     is_small = F.col("large_size").isNull()
     pairs, large = _pairs_within(baskets.where(is_small)), baskets.where(~is_small)
-    counts = _count_pairs(pairs) if large.isEmpty() else _count_with_large(pairs, large, min_orders, tile_size)
+    if large.isEmpty():
+        counts = _count_pairs(pairs)
+    else:
+        counts = _count_with_large(pairs, large, min_orders, tile_size)
     return counts.where(F.col("both_orders") >= min_orders)
 
 
@@ -202,11 +205,12 @@ def _count_with_large(
 
 
 def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs that remain in large baskets. Each two tiles of a basket meet in a row of their own."""
+    """The pairs that remain in large baskets, spread over tasks by each two tiles of a basket."""
     counts = members.groupBy("order_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = checkpoint(_tiles(lookup(members, counts, ["order_id"]), F.col("tiles"), "tiles"))
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
     spread = tiles.select("order_id", "tile", every_tile.alias("other"), "products")
+    # The hint rules out a broadcast, which would skip the shuffle that spreads the work.
     meetings = spread.join(
         spread.toDF("order_id", "other", "tile", "partners").hint("merge"),
         ["order_id", "tile", "other"],

@@ -23,6 +23,7 @@ from tallyhouse.plans.ordering import (
     sum_before,
     with_position,
 )
+from tallyhouse.plans.percentiles import percentile_of_counts
 
 CHANGE_COLUMNS = ("order_id", *CHANGE_ORDER, "order_status")
 
@@ -32,8 +33,10 @@ def status_history(updates: DataFrame) -> DataFrame:
     status = F.col("order_status")
 
     def periods(changes: DataFrame, running: AddRunning) -> DataFrame:
-        compared = running(changes, previous=last_before(F.struct(status)), later=sum_after(F.lit(1)))
-        starts = compared.where(~F.col("previous").eqNullSafe(F.struct(status)))
+        # In a struct, a null status is a value that `last_before` does not skip.
+        boxed = F.struct(status)
+        compared = running(changes, previous=last_before(boxed), later=sum_after(F.lit(1)))
+        starts = compared.where(~F.col("previous").eqNullSafe(boxed))
         next_start = first_after(F.struct("changed_at", status, "later"))
         return running(starts, earlier=sum_before(F.lit(1)), next=next_start)
 
@@ -48,6 +51,18 @@ def status_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """From a `status_history`: the `moves` from each status to each next one.
+
+    `median_seconds` is how long the middle one of them had stayed, or the shorter of two.
+    """
+    keys = ["order_status", "next_status"]
+    seconds = (F.col("valid_to") - F.col("valid_from")).cast("long").alias("median_seconds")
+    stays = history.dropna(subset="valid_to").groupBy(*keys, seconds).agg(F.count("*").alias("n"))
+    medians = percentile_of_counts(stays, keys, "median_seconds", 50)
+    return medians.select(*keys, F.col("total").alias("moves"), "median_seconds")
+
+
 def status_at(events: DataFrame, time: str, orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Tell for each distinct event which status its `order_id` had at `time`, and which came next.
 

@@ -14,7 +14,8 @@ from tallyhouse.operators.revenue import sales
 
 def order_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each customer's orders, spending, first and last UTC day and longest pause between days."""
-    day_before = F.lag("order_day").over(Window.partitionBy("order_customer_id").orderBy("order_day"))
+    by_day = Window.partitionBy("order_customer_id").orderBy("order_day")
+    day_before = F.lag("order_day").over(by_day)
     return (
         sales(orders.dropna(subset="order_customer_id"), items, "left")
         .groupBy("order_customer_id", "order_day")

@@ -15,11 +15,10 @@ from tallyhouse.functions.log_fields import (
 )
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.functions.text import count_occurrences
-from tallyhouse.plans.lineage import checkpoint
+from tallyhouse.plans.ordering import SLICE_SPAN
 from tallyhouse.plans.projection import with_computed
 
 ERROR = "ERROR"
-SLICE_LINES = 1 << 14
 
 
 def with_entry_fields(lines: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def order_errors(lines: DataFrame) -> DataFrame:
     return named.dropna(subset="order_id")
 
 
-def assemble_entries(lines: DataFrame, slice_lines: int = SLICE_LINES) -> DataFrame:
+def assemble_entries(lines: DataFrame, slice_lines: int = SLICE_SPAN) -> DataFrame:
     """One row per entry, with the lines up to the next entry as its `detail`.
 
     What precedes a file's first entry makes a row as well, with a null time. Lines are shuffled
@@ -55,21 +54,25 @@ def assemble_entries(lines: DataFrame, slice_lines: int = SLICE_LINES) -> DataFr
     are joined within their slice, and the pieces at a slice's edges once more across slices.
     """
     in_slice = Window.partitionBy("path", "slice").orderBy("line_no")
-    is_entry, is_whole = F.col("logged_at").isNotNull(), F.col("is_whole")
+    is_entry = F.col("logged_at").isNotNull()
+    is_complete = is_entry & F.col("ends_entry")
     placed = (
         _measure_head(lines)
         .withColumn("slice", floor_div(F.col("line_no"), slice_lines))
+        # An explicit shuffle is the same for both uses of these rows below, so it runs once.
+        .repartition("path", "slice")
         .withColumn("entry_no", F.max(F.when(is_entry, F.col("line_no"))).over(in_slice))
-        .withColumn("is_whole", F.lead(is_entry, default=False).over(in_slice))
+        .withColumn("ends_entry", F.lead(is_entry, default=False).over(in_slice))
         .withColumn("detail", F.lit(None).cast("string"))
     )
-    pieces = checkpoint(_join_lines(placed.where(~(is_entry & is_whole)), "slice"))
-    continued = F.max("entry_no").over(Window.partitionBy("path").orderBy("line_no"))
-    stitched = _join_lines(pieces.where(~(is_entry & is_whole)).withColumn("entry_no", continued))
+    # Complete pieces stay with their slice, so only two pieces per slice meet in a file's window.
+    edges = Window.partitionBy("path", F.when(is_complete, F.col("slice"))).orderBy("line_no")
+    pieces = _join_lines(placed.where(~is_complete), "slice")
+    stitched = _join_lines(pieces.withColumn("entry_no", F.max("entry_no").over(edges)))
 
-    complete = placed.unionByName(pieces).where(is_entry & is_whole).drop("slice")
+    entries = placed.where(is_complete).drop("slice").unionByName(stitched)
     extra_lines = F.zeroifnull(count_occurrences(F.col("detail"), F.lit("\n")) + 1)
-    return _split_head(complete.unionByName(stitched)).select(
+    return _split_head(entries).select(
         "path",
         "line_no",
         "logged_at",
@@ -84,7 +87,8 @@ def assemble_entries(lines: DataFrame, slice_lines: int = SLICE_LINES) -> DataFr
 def _measure_head(lines: DataFrame) -> DataFrame:
     """Add `logged_at` and `head_length`, which spare later steps the regular expression."""
     head = F.col("head")
-    timed = with_computed(with_computed(lines, head=entry_head(F.col("line"))), logged_at=head_time(head))
+    headed = with_computed(lines, head=entry_head(F.col("line")))
+    timed = with_computed(headed, logged_at=head_time(head))
     length = F.when(F.col("logged_at").isNotNull(), F.octet_length(head))
     return timed.withColumn("head_length", length).drop("head")
 
@@ -103,10 +107,11 @@ def _split_head(measured: DataFrame) -> DataFrame:
 
 def _join_lines(parts: DataFrame, *keys: str) -> DataFrame:
     """Merge the parts of an entry: the first keeps its `line`, and all other text is `detail`."""
-    texts = F.sort_array(F.collect_list(F.struct("line_no", F.array("line", "detail").alias("text"))))
+    text = F.array("line", "detail").alias("text")
+    texts = F.sort_array(F.collect_list(F.struct("line_no", text)))
     merged = parts.groupBy("path", "entry_no", *keys).agg(
         F.min("line_no").alias("line_no"),
-        *(F.max(name).alias(name) for name in ("logged_at", "head_length", "is_whole")),
+        *(F.max(name).alias(name) for name in ("logged_at", "head_length", "ends_entry")),
         F.array_compact(F.flatten(texts.text)).alias("texts"),
     )
     count = F.size("texts")

@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import floor_time
-from tallyhouse.functions.log_fields import RETRY_PATTERN, duration_ms, exception_name, frame_name
+from tallyhouse.functions.log_fields import (
+    RETRY_PATTERN,
+    duration_ms,
+    exception_name,
+    frame_name,
+    request_id,
+)
 from tallyhouse.functions.money import to_amount
 from tallyhouse.operators.blocks import BlockRule, block_lines, in_body
 from tallyhouse.operators.entries import ERROR, entry_lines, order_errors
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.revenue import sales
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.percentiles import percentile_of_counts
+from tallyhouse.plans.projection import with_computed
 
 
 def error_signatures(lines: DataFrame, rule: BlockRule) -> DataFrame:
@@ -70,7 +77,7 @@ def revenue_touched(lines: DataFrame, orders: DataFrame, items: DataFrame) -> Da
         .groupBy(F.col("logged_at").cast("date").alias("log_day"), "component", "order_id")
         .agg(F.count("*").alias("errors"))
     )
-    ids = named.select("order_id").distinct()
+    ids = broadcast_if_small(named.select("order_id").distinct())
     item_key = "order_item_order_id"
     amounts = sales(
         lookup(orders, ids, ["order_id"], "left_semi"),
@@ -89,6 +96,24 @@ def revenue_touched(lines: DataFrame, orders: DataFrame, items: DataFrame) -> Da
     )
 
 
+def request_summaries(lines: DataFrame) -> DataFrame:
+    """Each request across all files: its first and last entry, entries, errors and slowest step."""
+    time = F.col("logged_at")
+    return (
+        with_computed(entry_lines(lines), request_id=request_id(F.col("line")))
+        .dropna(subset="request_id")
+        .groupBy("request_id")
+        .agg(
+            F.min(time).alias("first_at"),
+            F.max(time).alias("last_at"),
+            F.count("*").alias("entries"),
+            F.count_if(F.col("level") == ERROR).alias("errors"),
+            F.count_distinct("path").alias("files"),
+            F.max(duration_ms(F.col("line"))).alias("slowest_ms"),
+        )
+    )
+
+
 def retry_chains(lines: DataFrame) -> DataFrame:
     """Every request that retries or is retried, with its chain's smallest id and `attempts`."""
     links = lines.where(F.col("line").contains(" retry_of=")).select(

@@ -90,12 +90,12 @@ def nest_statuses(counts: DataFrame) -> DataFrame:
 
 def printed_report(counts: DataFrame) -> DataFrame:
     """Each period as a block of text, newest first: `(period, report, position)`."""
-    status_lines = F.transform(
-        "statuses",
-        lambda entry: F.format_string(STATUS_FORMAT, pad_right(entry.status, STATUS_WIDTH), entry.n),
-    )
+
+    def status_line(entry: Column) -> Column:
+        return F.format_string(STATUS_FORMAT, pad_right(entry.status, STATUS_WIDTH), entry.n)
+
     heading = F.format_string(HEADING_FORMAT, "period", "total")
-    block = F.concat_ws("\n", heading, status_lines, F.lit(CLOSING_RULE))
+    block = F.concat_ws("\n", heading, F.transform("statuses", status_line), F.lit(CLOSING_RULE))
     return newest_first(nest_statuses(counts).select("period", block.alias("report")))
 
 

@@ -1,11 +1,19 @@
-"""Checks of the exports, on their own and against each other."""
+"""Checks of the exports and the logs, on their own and against each other."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
-from tallyhouse.operators.records import LINE_ORDER, collapse_copies, distinct_items, latest
+from tallyhouse.operators.records import (
+    LINE_ORDER,
+    collapse_copies,
+    distinct_items,
+    item_rows,
+    latest,
+)
 from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.lineage import checkpoint
+from tallyhouse.plans.ordering import last_before, slice_by_number, with_running
 from tallyhouse.sources.exports import BAD_NUMBER, SHORT
 
 SHOP_ZONE = "America/New_York"
@@ -59,19 +67,18 @@ def integrity_problems(orders: DataFrame, items: DataFrame, products: DataFrame)
     One row per `problem` and order or item `id`, with the `copies` that the id has in its table.
     """
     repeated = F.col("copies") > 1
-    ordered = _marked_ids(items, "order_item_order_id", "order_id", "has_items")
-    each_order = collapse_copies(orders.select("order_id"), "order_id").join(ordered, "order_id", "left")
-    order_problems = {"repeated_order": repeated, "no_items": F.col("has_items").isNull()}
+    each_order = collapse_copies(orders.select("order_id"), "order_id")
+    each_order = _with_flag(each_order, "has_items", "order_id", item_rows(items))
+    order_problems = {"repeated_order": repeated, "no_items": ~F.col("has_items")}
 
-    each_item = distinct_items(items)
-    for key, table, mark in (("order_id", orders, "has_order"), ("product_id", products, "has_product")):
-        each_item = lookup(each_item, _marked_ids(table, key, key, mark), [key], "left")
+    each_item = _with_flag(distinct_items(items), "has_order", "order_id", orders)
+    each_item = _with_flag(each_item, "has_product", "product_id", products)
     incomplete = F.isnull("quantity") | F.isnull("cents") | F.isnull("unit_cents")
     adds_up = F.col("cents").eqNullSafe(F.try_multiply("quantity", "unit_cents"))
     item_problems = {
         "repeated_item": repeated,
-        "no_order": F.col("has_order").isNull(),
-        "no_product": F.col("has_product").isNull(),
+        "no_order": ~F.col("has_order"),
+        "no_product": ~F.col("has_product"),
         "missing_amount": incomplete,
         "wrong_subtotal": ~incomplete & ~adds_up,
     }
@@ -80,6 +87,43 @@ def integrity_problems(orders: DataFrame, items: DataFrame, products: DataFrame)
     )
 
 
+def lost_lines(lines: DataFrame) -> DataFrame:
+    """The runs of line numbers that a file lacks, from `first_lost` to `last_lost`.
+
+    Lines lost after a file's last one leave no gap, so they cannot be seen.
+    """
+    line_no = F.col("line_no")
+    sliced = slice_by_number(lines.select("path", line_no), "line_no")
+    first_lost = F.zeroifnull("previous") + 1
+    return (
+        with_running(sliced, ["path"], previous=last_before(line_no))
+        .where(first_lost < line_no)
+        .select(
+            "path",
+            first_lost.alias("first_lost"),
+            (line_no - 1).alias("last_lost"),
+            (line_no - first_lost).alias("lost_lines"),
+        )
+    )
+
+
+def copied_files(files: DataFrame) -> DataFrame:
+    """The non-empty `(path, content)` files that repeat an `original`, the first of them by path.
+
+    Files are compared by their SHA-256, so no content is shuffled.
+    """
+    hashed = checkpoint(
+        files.where(F.col("content") != "").select(
+            "path",
+            F.octet_length("content").cast("long").alias("bytes"),
+            F.sha2("content", 256).alias("digest"),
+        )
+    )
+    originals = hashed.groupBy("digest").agg(F.min("path").alias("original"))
+    copies = lookup(hashed, originals, ["digest"]).where(F.col("path") != F.col("original"))
+    return copies.select("path", "original", "bytes")
+
+
 def _compared(date: Column) -> Column:
     return F.struct(
         F.coalesce(date, F.lit(NULL_TEXT)).alias("date"),
@@ -88,8 +132,10 @@ def _compared(date: Column) -> Column:
     )
 
 
-def _marked_ids(rows: DataFrame, column: str, key: str, mark: str) -> DataFrame:
-    return rows.select(F.col(column).alias(key)).distinct().withColumn(mark, F.lit(True))
+def _with_flag(rows: DataFrame, flag: str, key: str, other: DataFrame) -> DataFrame:
+    """Add a `flag` that tells whether the row's `key` occurs in the `other` table."""
+    present = other.select(key, F.lit(True).alias(flag)).dropna().distinct()
+    return lookup(rows, present, [key], "left").fillna({flag: False})
 
 
 def _problem_rows(rows: DataFrame, key: str, problems: dict[str, Column]) -> DataFrame:

@@ -105,8 +105,9 @@ def instant_report(sold: DataFrame, limit: int | None = None) -> DataFrame:
 
 def daily_revenue_in_zones(sold: DataFrame, zones: Sequence[str]) -> DataFrame:
     """Revenue and orders per status and calendar date in each of the time `zones`."""
+    instant = F.col("order_date")
     days = [
-        F.struct(F.lit(zone).alias("zone"), epoch_ms_to_date(F.col("order_date"), zone).alias("day"))
+        F.struct(F.lit(zone).alias("zone"), epoch_ms_to_date(instant, zone).alias("day"))
         for zone in zones
     ]
     return revenue_by(sold.select("*", F.inline(F.array(*days))), "zone", "day").select(

@@ -9,11 +9,16 @@ from tallyhouse.functions.text import count_occurrences, highlight
 from tallyhouse.operators.blocks import BlockRule, find_blocks, in_body, mark_lines, with_block
 from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
-from tallyhouse.plans.ordering import last_before, slice_by_number, sum_before, with_running
+from tallyhouse.plans.ordering import (
+    SLICE_SPAN,
+    last_before,
+    slice_by_number,
+    sum_before,
+    with_running,
+)
 
 MATCH = "match"
 CONTEXT = "context"
-SLICE_LINES = 1 << 14
 TERMS_PER_SCAN = 128
 
 
@@ -43,7 +48,7 @@ def error_headers(lines: DataFrame, rule: BlockRule) -> DataFrame:
 def search_with_context(
     lines: DataFrame, rule: BlockRule, before: str = "[", after: str = "]"
 ) -> DataFrame:
-    """Every match outside a block body (`kind` match) and every body line (context), highlighted."""
+    """The highlighted hits outside block bodies (`kind` match) and all body lines (context)."""
     line = F.col("line")
     placed = with_block(lines, find_blocks(mark_lines(lines, rule), rule))
     return placed.where(in_body() | line.contains(rule.text)).select(
@@ -70,7 +75,7 @@ def total_counts(per_file: DataFrame) -> DataFrame:
 
 
 def nearby_lines(
-    lines: DataFrame, text: str, distance: int = 3, slice_lines: int = SLICE_LINES
+    lines: DataFrame, text: str, distance: int = 3, slice_lines: int = SLICE_SPAN
 ) -> DataFrame:
     """The lines within `distance` of a hit, once each.
 

@@ -26,7 +26,11 @@ def period_distincts(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Only days are sketched from the rows; months and years are unions of their days.
     """
-    ids = {"est_orders": "order_id", "est_customers": "order_customer_id", "est_products": "product_id"}
+    ids = {
+        "est_orders": "order_id",
+        "est_customers": "order_customer_id",
+        "est_products": "product_id",
+    }
     dated = distinct_orders(orders.dropna(subset="order_date"))
     days = (
         lookup(item_rows(items), dated, ["order_id"])
@@ -70,6 +74,7 @@ def best_sellers(items: DataFrame, one_in: int = 1000) -> DataFrame:
     The frequent-items sketch never underestimates, so none is missed. It is sized so that it
     overestimates by less than a fifth of the threshold.
     """
+    # A sketch that tracks m products is off by at most 3.5 / m of all rows.
     tracked = math.ceil(3.5 * 5 * one_in)
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {2 * one_in})"
     return (
@@ -96,7 +101,7 @@ def category_overlap(orders: DataFrame, items: DataFrame, products: DataFrame) -
     """
     buyers = distinct_orders(orders.dropna(subset="order_customer_id"))
     catalogue = distinct_products(products.dropna(subset="product_cat_id"))
-    bought = lookup(item_rows(items), catalogue.select("product_id", "product_cat_id"), ["product_id"])
+    bought = lookup(item_rows(items), catalogue, ["product_id"])
     sketches = with_position(
         lookup(bought, buyers, ["order_id"])
         .groupBy("product_cat_id")

@@ -23,11 +23,12 @@ SLICE = "_slice"
 PLACE = "_place"
 # `monotonically_increasing_id` gives each partition a range of this size.
 PARTITION_SPAN = 1 << 33
+SLICE_SPAN = 1 << 14
 # A group of more rows than this is not left to one task.
 GROUP_ROWS = 10_000
 
 
-def slice_by_number(rows: DataFrame, number: str, span: int) -> DataFrame:
+def slice_by_number(rows: DataFrame, number: str, span: int = SLICE_SPAN) -> DataFrame:
     """Slice rows by an integer column that is unique within a group, `span` values at a time."""
     return rows.withColumns({SLICE: floor_div(F.col(number), span), PLACE: F.col(number)})
 
@@ -134,7 +135,7 @@ def scan_groups(
     scan: Callable[[DataFrame, AddRunning], DataFrame],
     group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
-    """Apply `scan(rows, running)` to the distinct rows of each non-null `key`, in ascending `order`.
+    """Apply `scan(rows, running)` to the distinct rows of each non-null `key`, sorted by `order`.
 
     `running(rows, **measures)` adds measures to these rows or to a selection of them. Groups are
     counted first. Ordinary ones take one shuffle and plain windows; only those of more than

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import floor_div
 from tallyhouse.plans.ordering import slice_by_number, sum_after, sum_before, with_running
 
-VALUES_PER_SLICE = 1 << 16
-
 
 def percentile_of_counts(
     counts: DataFrame, keys: Sequence[str], value: str, percent: int
@@ -22,7 +20,7 @@ def percentile_of_counts(
     n, below = F.col("n"), F.col("below")
     grouped = counts.select(F.struct(*keys).alias("group"), value, n)
     placed = with_running(
-        slice_by_number(grouped, value, VALUES_PER_SLICE),
+        slice_by_number(grouped, value),
         ["group"],
         below=sum_before(n),
         above=sum_after(n),

@@ -68,7 +68,8 @@ PRODUCT_RANK_SQL = f"""
                count(DISTINCT a) OVER () AS nodes
         FROM pairs WHERE both_orders >= 2
     ), steps AS (
-        SELECT DISTINCT 0 AS step, a AS product_id, 0::BIGINT AS links, 1 / nodes AS score FROM edges
+        SELECT DISTINCT 0 AS step, a AS product_id, 0::BIGINT AS links, 1 / nodes AS score
+        FROM edges
         UNION ALL
         SELECT step + 1, b, count(*), 0.15 / nodes + 0.85 * sum(score * share)
         FROM steps JOIN edges ON product_id = a WHERE step < 20 GROUP BY step, b, nodes

@@ -66,6 +66,18 @@ ORDER_STATUS_HISTORY_SQL = f"""
 """
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders move from each status to each other one, and how long that takes."""
+    return changes.status_transitions(order_status_history(spark, data_dir))
+
+
+STATUS_TRANSITIONS_SQL = f"""
+    SELECT order_status, next_status, count(*) AS moves,
+           quantile_disc(date_sub('second', valid_from, valid_to), 0.5) AS median_seconds
+    FROM ({ORDER_STATUS_HISTORY_SQL}) WHERE valid_to IS NOT NULL GROUP BY ALL
+"""
+
+
 def status_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders stood in each status at the end of each day."""
     return changes.daily_backlog(*read_tables(spark, data_dir, "order_records", "order_updates"))

@@ -58,14 +58,11 @@ def error_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ERROR_RATE_HOURLY_SQL = f"""
-    WITH {ENTRIES}, timed AS (
-        SELECT *, TRY_CAST(regexp_extract(line, ' took=([0-9]{{1,18}})ms', 1) AS BIGINT) AS took
-        FROM entries
-    )
+    WITH {ENTRIES}
     SELECT date_trunc('hour', logged_at) AS hour_start, component, count(*) AS entries,
            count(*) FILTER (level = 'ERROR') AS errors, errors / count(*) AS error_rate,
            list(took ORDER BY took NULLS LAST)[(95 * count(took) + 99) // 100] AS p95_ms
-    FROM timed GROUP BY hour_start, component
+    FROM entries GROUP BY hour_start, component
 """
 
 
@@ -90,6 +87,21 @@ ERROR_ORDER_REVENUE_SQL = f"""
 """
 
 
+def request_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per request, gathered from all files, to find the ones that failed or were slow."""
+    return incidents.request_summaries(read_table(spark, data_dir, "log_lines"))
+
+
+REQUEST_SUMMARIES_SQL = f"""
+    WITH {ENTRIES}
+    SELECT regexp_extract(line, ' req=([0-9a-f]+)', 1) AS request_id, min(logged_at) AS first_at,
+           max(logged_at) AS last_at, count(*) AS entries,
+           count(*) FILTER (level = 'ERROR') AS errors, count(DISTINCT path) AS files,
+           max(took) AS slowest_ms
+    FROM entries WHERE request_id <> '' GROUP BY request_id
+"""
+
+
 def retry_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """All attempts of the same request, gathered by following retries across files."""
     return incidents.retry_chains(read_table(spark, data_dir, "log_lines"))

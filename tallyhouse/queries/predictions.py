@@ -28,7 +28,7 @@ def revenue_forecast(
     first_day: date = date(2013, 3, 1),
     last_day: date = date(2015, 1, 31),
 ) -> DataFrame:
-    """Four weeks of daily revenue, forecast from the history before and set beside what happened."""
+    """Four weeks of daily revenue, forecast from the history and set beside what happened."""
     return forecast_revenue(sales(*_orders_and_items(spark, data_dir)), first_day, last_day)
 
 

@@ -1,4 +1,4 @@
-"""What is wrong with the exports."""
+"""What is wrong with the exports and the logs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,3 +95,26 @@ ORDER_ITEM_INTEGRITY_SQL = """
     FROM i WHERE order_item_subtotal::DECIMAL(28, 2)
                  <> order_item_quantity * order_item_product_price::DECIMAL(28, 2)
 """
+
+
+def lost_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the collected logs lack lines, so that searches and error blocks may be incomplete."""
+    return quality.lost_lines(read_table(spark, data_dir, "log_lines"))
+
+
+LOST_LOG_LINES_SQL = """
+    SELECT path, lag(line_no, 1, 0) OVER (PARTITION BY path ORDER BY line_no) + 1 AS first_lost,
+           line_no - 1 AS last_lost, line_no - first_lost AS lost_lines
+    FROM log_lines QUALIFY lost_lines > 0
+"""
+
+
+def copied_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files that are copies of others, and so make a search count their matches twice."""
+    return quality.copied_files(read_table(spark, data_dir, "log_files"))
+
+
+COPIED_LOG_FILES_SQL = """
+    SELECT path, min(path) OVER (PARTITION BY content) AS original, strlen(content) AS bytes
+    FROM log_files WHERE content <> '' QUALIFY path <> original
+"""

@@ -32,7 +32,8 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_orderstatus").alias("order_status"),
     )
     items = read_table(spark, data_dir, "lineitem").select(
-        F.col("l_orderkey").alias("order_id"), money.to_cents(F.col("l_extendedprice")).alias("cents")
+        F.col("l_orderkey").alias("order_id"),
+        money.to_cents(F.col("l_extendedprice")).alias("cents"),
     )
     sold = orders.join(revenue.item_totals(items), "order_id")
     return revenue.daily_report(sold).withColumnRenamed("order_day", "order_date")

@@ -80,7 +80,7 @@ SEARCH_WITH_CONTEXT_SQL = f"""
 
 
 def matches_per_file(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
-    """A search's matching lines with and without error blocks, per file and, without a path, in all."""
+    """A search's matching lines per file, with and without error blocks; the total has no path."""
     per_file = search.match_counts(_lines(spark, data_dir), BlockRule(text))
     return per_file.unionByName(search.total_counts(per_file), allowMissingColumns=True)
 

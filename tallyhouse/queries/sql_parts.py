@@ -89,6 +89,7 @@ ENTRIES = r"""
         FROM log_lines
     ), entries AS (
         SELECT path, line_no, line, logged_at, head.level, head.component, head.message,
+               TRY_CAST(regexp_extract(line, ' took=([0-9]{1,18})ms', 1) AS BIGINT) AS took,
                regexp_extract(line, ' order=([0-9]*)', 1) AS digits,
                if(length(digits) <= 18, TRY_CAST(digits AS BIGINT), NULL) AS order_id
         FROM headed_lines

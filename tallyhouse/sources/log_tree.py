@@ -106,7 +106,7 @@ def _with_first_line(ranges: DataFrame, tree: "_Tree", tasks: int) -> DataFrame:
     )
     ended_lines = F.sum("line_feeds").over(Window.partitionBy("path").orderBy("end"))
     # The line after the ended ones began in an earlier range, which reads it to its end.
-    firsts = counts.select("path", F.col("end").alias("start"), (ended_lines + 2).alias("first_line"))
+    firsts = counts.select("path", "end", ended_lines + 2).toDF("path", "start", "first_line")
     return checkpoint(ranges.join(firsts, ["path", "start"], "left").fillna({"first_line": 1}))
 
 
@@ -141,7 +141,7 @@ class _Tree:
         for row in _rows(batches):
             with files.open_input_file(root + row["path"]) as file:
                 count = file.read_at(row["end"] - row["start"], row["start"]).count(b"\n")
-            yield pa.record_batch({"path": [row["path"]], "end": [row["end"]], "line_feeds": [count]})
+            yield _one_row(path=row["path"], end=row["end"], line_feeds=count)
 
     def read_lines(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = self._connect()
@@ -149,13 +149,8 @@ class _Tree:
             with files.open_input_file(root + row["path"]) as file:
                 text = _whole_lines(file, row["start"], row["end"], row["size"])
             if text:
-                yield pa.record_batch(
-                    {
-                        "path": [row["path"]],
-                        "first_line": [row["first_line"]],
-                        "text": [text.removesuffix(b"\n")],
-                    }
-                )
+                lines = text.removesuffix(b"\n")
+                yield _one_row(path=row["path"], first_line=row["first_line"], text=lines)
 
     def _connect(self) -> tuple[fs.FileSystem, str]:
         files, root = fs.FileSystem.from_uri(f"{self.scheme}://{self.authority}{quote(self.path)}")
@@ -172,6 +167,10 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def _one_row(**values) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values])
+
+
 def _whole_lines(file: pa.NativeFile, start: int, end: int, size: int) -> bytes:
     """The line after each line feed in the range, and the file's first line in the first range."""
     text = file.read_at(end - start, start)

@@ -1,4 +1,4 @@
-"""Small tables, all made up for the tests, that are dense with nulls, ties, repeats and hot keys."""
+"""Small tables, made up for the tests, that are dense with nulls, ties, repeats and hot keys."""
 
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -8,7 +8,19 @@ from tallyhouse.sources.tables import SCHEMAS
 from tests.support import numbered, write_rows
 
 STARS = "*" * 29
-STATUSES = ["COMPLETE", "PENDING", "PENDING", "HELD", "SUSPECT", "held", "HELD ", "", "É", "🌿", None]
+STATUSES = [
+    "COMPLETE",
+    "PENDING",
+    "PENDING",
+    "HELD",
+    "SUSPECT",
+    "held",
+    "HELD ",
+    "",
+    "É",
+    "🌿",
+    None,
+]
 TEXTS = ["plain", "", ' "quoted", ', "back\\slash\\", "小型 lamp 🌿", "null", "#1", None]
 # Around midnight in UTC and in New York, a change to daylight saving time and a turn of the year.
 INSTANTS = [0, 1394341199999, 1394341200000, 1404172799999, 1404172800000, 1420070399999]
@@ -44,7 +56,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
                 ("a/_b/50% of it.log", 400, ""),
                 ("é/x.gz", 9, "\r\n"),
                 ("empty", 0, ""),
+                ("empty too", 0, ""),
                 ("blank", 0, "\n"),
+                ("blank too", 0, "\n"),
             ]
         ],
         "search_terms": list(enumerate(["db", "db", "**", "(", "a.b", " ", "nowhere", "", None])),
@@ -53,7 +67,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for n in range(60)
         ],
         "lineitem": [
-            (random.randrange(70), random.choice([0.1, 59.970000000000006, -3.0, None, float("nan")]))
+            (
+                random.randrange(70),
+                random.choice([0.1, 59.970000000000006, -3.0, None, float("nan")]),
+            )
             for _ in range(200)
         ],
     }
@@ -68,7 +85,9 @@ def log_lines(random: Random) -> list[tuple]:
     for path, first, size in [("big.log", 16_000, 900), ("é b.log", 3_950, 300), ("Z.log", 1, 200)]:
         numbers = sorted(random.sample(range(first, first + size * 11 // 10), size))
         rows += [(path, number, _log_line(random)) for number in numbers]
-    rows += numbered("cut.log", ["db error: Exception", *["\tat deep(1)"] * 230, "db ERROR exception"])
+    rows += numbered(
+        "cut.log", ["db error: Exception", *["\tat deep(1)"] * 230, "db ERROR exception"]
+    )
     return rows + numbered("no entries.log", ["", "db", ""])
 
 
@@ -87,7 +106,9 @@ def _order_values(random: Random) -> tuple:
 
 
 def _update(random: Random, number: int) -> tuple:
-    changed_at = START + timedelta(hours=24 * random.randint(-10, 20), seconds=random.choice([0, 0, 1]))
+    changed_at = START + timedelta(
+        hours=24 * random.randint(-10, 20), seconds=random.choice([0, 0, 1])
+    )
     delay = timedelta(minutes=random.choice([0, 60, 61, 9000]))
     return number, _hot(random, 100), *_order_values(random), changed_at, changed_at + delay
 
@@ -112,7 +133,17 @@ def _export(random: Random, make_line) -> list[tuple]:
 
 
 def _number(random: Random, top: int) -> str:
-    odd = [" +007 ", "-0", "9223372036854775807", "9223372036854775808", "", "1.0", "\t1", "٣", "1_0"]
+    odd = [
+        " +007 ",
+        "-0",
+        "9223372036854775807",
+        "9223372036854775808",
+        "",
+        "1.0",
+        "\t1",
+        "٣",
+        "1_0",
+    ]
     return random.choice(odd) if random.random() < 0.15 else str(_hot(random, top))
 
 
@@ -122,22 +153,53 @@ def _line(random: Random, separator: str, fields: list) -> str:
 
 
 def _order_line(random: Random) -> str:
-    dates = ["2014-07-01 00:00:00.0", "2014-06-30", "2013-07-09 1-2", "x2014-07", "2014/07", "", " -"]
+    dates = [
+        "2014-07-01 00:00:00.0",
+        "2014-06-30",
+        "2013-07-09 1-2",
+        "x2014-07",
+        "2014/07",
+        "",
+        " -",
+    ]
     fields = [_number(random, 100), random.choice([*dates, None]), _number(random, 20)]
     return _line(random, ",", [*fields, random.choice([*STATUSES, "A" * 25, '"a"'])])
 
 
 def _product_line(random: Random) -> str:
-    prices = ["19.99", " 4.25E1 ", "99.995", "99.994", "-0.005", "5.", ".5", "1e9", "NaN", "12,99", ""]
+    prices = [
+        "19.99",
+        " 4.25E1 ",
+        "99.995",
+        "99.994",
+        "-0.005",
+        "5.",
+        ".5",
+        "1e9",
+        "NaN",
+        "12,99",
+        "",
+    ]
     texts = random.choices(TEXTS, k=2)
-    return _line(random, "|", [_number(random, 60), _number(random, 4), *texts, random.choice(prices), "u"])
+    return _line(
+        random, "|", [_number(random, 60), _number(random, 4), *texts, random.choice(prices), "u"]
+    )
 
 
 def _log_line(random: Random) -> str:
     if random.random() < 0.35:
-        traces = ["\tat a.b(line 3)", "\tat db.Pool.take(1)", "\tat ", "error db Exception", " \t", ""]
+        traces = [
+            "\tat a.b(line 3)",
+            "\tat db.Pool.take(1)",
+            "\tat ",
+            "error db Exception",
+            " \t",
+            "",
+        ]
         return random.choice([*traces, STARS, STARS, STARS + STARS + "\r", STARS[1:], "2014-07-0"])
-    time = START + timedelta(minutes=10 * random.randrange(300), milliseconds=random.choice([0, 0, 1]))
+    time = START + timedelta(
+        minutes=10 * random.randrange(300), milliseconds=random.choice([0, 0, 1])
+    )
     stamp = time.isoformat(" ", "milliseconds")
     stamp = random.choice([*[stamp] * 20, "2014-02-30 00:00:00.000", "2014-07-01 24:00:00.000"])
     fields = [
@@ -146,7 +208,13 @@ def _log_line(random: Random) -> str:
         random.choice(["order=unknown", "order=" + "1" * 19]),
         f"took={random.choice([0, 5, 70_000, 10**17, 10**18, random.randrange(300)])}ms",
     ]
-    messages = ["ddbb db ", "timeout \v", "db PoolException!", "db NoExceptions Exception", "é\rok"]
+    messages = [
+        "ddbb db\u00a0",
+        "timeout \v",
+        "db PoolException!",
+        "db NoExceptions Exception",
+        "é\rok",
+    ]
     words = [*(field for field in fields if random.random() < 0.3), random.choice(messages)]
     level = random.choice(["INFO", "INFO", "ERROR", "ERRORS"])
     return f"{stamp} {level} [{random.choice(['cart', 'cart', 'db', 'Cart'])}] {' '.join(words)}"

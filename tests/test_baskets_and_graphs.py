@@ -13,7 +13,9 @@ ITEMS = "order_id bigint, product_id bigint"
 def random_items(seed: int) -> list[tuple]:
     random = Random(seed)
     sizes = [random.choice([1, 2, 3, 4, 5, 9, 25]) for _ in range(40)]
-    rows = [(order, random.randint(-3, 30)) for order, size in enumerate(sizes) for _ in range(size)]
+    rows = [
+        (order, random.randint(-3, 30)) for order, size in enumerate(sizes) for _ in range(size)
+    ]
     return rows + [(None, 1), (None, 2), (1, None)] * 5
 
 
@@ -22,7 +24,9 @@ def sets_by_counting(items: list[tuple], size: int, min_orders: int) -> dict[tup
     for order, product in items:
         if None not in (order, product):
             held[order].add(product)
-    counts = Counter(found for basket in held.values() for found in combinations(sorted(basket), size))
+    counts = Counter(
+        found for basket in held.values() for found in combinations(sorted(basket), size)
+    )
     return {found: count for found, count in counts.items() if count >= min_orders}
 
 

@@ -39,6 +39,8 @@ def test_a_query_is_shown_and_saved(spark, small_dir, tmp_path, capsys):
 
 
 def test_a_stream_runs_to_its_end(spark, tmp_path):
-    write_rows(tmp_path / "in" / "0", "log_lines", [("f", 1, "2014-07-01 00:00:00.000 ERROR [db] x")])
+    write_rows(
+        tmp_path / "in" / "0", "log_lines", [("f", 1, "2014-07-01 00:00:00.000 ERROR [db] x")]
+    )
     main(["stream-error-bursts", str(tmp_path / "in"), str(tmp_path / "out")], spark)
     assert error_bursts.read(spark, str(tmp_path / "out")).count() == 1

@@ -41,21 +41,26 @@ def test_percentiles_are_within_half_a_percent_of_their_place(spark, data_dir):
         SELECT period, list(amount ORDER BY amount) FROM amounts GROUP BY period"""
     months = dict(run_sql(data_dir, statement).fetchall())
     found = estimates.approx_order_value_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(m, p) for m in sorted(months) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == [
+        (m, p) for m in sorted(months) for p in (50, 90, 99)
+    ]
     for period, percent, count, value in found:
-        first, last = math.floor((percent - 0.5) * count / 100), math.ceil((percent + 0.5) * count / 100)
+        first = math.floor((percent - 0.5) * count / 100)
+        last = math.ceil((percent + 0.5) * count / 100)
         assert count == len(months[period]) and value in months[period][max(first - 1, 0) : last]
 
 
 def test_best_sellers_stand_out_among_more_products_than_the_sketch_holds(spark):
     """Product 0 has a tenth of the rows, 1 exactly a thousandth, 2 a little under 0.0008."""
-    product = "CASE WHEN id % 10 = 0 THEN 0 WHEN id % 1000 = 1 THEN 1 WHEN id % 1260 = 2 THEN 2 ELSE id END"
+    product = "if(id % 10 = 0, 0, if(id % 1000 = 1, 1, if(id % 1260 = 2, 2, id)))"
     others = ["id", "order_id", "quantity", "subtotal", "product_price"]
     items = spark.range(1_000_000, numPartitions=8).selectExpr(
         f"{product} AS order_item_product_id", *(f"1 AS order_item_{name}" for name in others)
     )
     found = best_sellers(items).collect()
-    assert {row.product_id: row.est_lines for row in found} == pytest.approx({0: 100_000, 1: 1000}, abs=200)
+    assert {row.product_id: row.est_lines for row in found} == pytest.approx(
+        {0: 100_000, 1: 1000}, abs=200
+    )
     assert {row.total_lines for row in found} == {1_000_000}
 
 
@@ -80,7 +85,9 @@ def test_overlaps_are_within_five_percent_of_the_union(spark, data_dir):
         WHERE product_cat_id IS NOT NULL AND order_customer_id IS NOT NULL GROUP BY ALL"""
     buyers = {category: set(ids) for category, ids in run_sql(data_dir, statement).fetchall()}
     found = estimates.approx_category_overlap(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in buyers for b in buyers if a < b)
+    assert sorted(row[:2] for row in found) == sorted(
+        (a, b) for a in buyers for b in buyers if a < b
+    )
     for a, b, either, both in found:
         exact = len(buyers[a] | buyers[b]), len(buyers[a] & buyers[b])
         assert (either, both) == pytest.approx(exact, abs=max(2, 0.05 * exact[0]))

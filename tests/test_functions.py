@@ -29,7 +29,9 @@ def test_cents_round_halves_away_from_zero(check):
 
 def test_cents_agree_with_decimal_rounding(check):
     random = Random(1)
-    amounts = [Decimal(random.randint(-(10**digits), 10**digits)) / 1000 for digits in [4, 12] * 500]
+    amounts = [
+        Decimal(random.randint(-(10**digits), 10**digits)) / 1000 for digits in [4, 12] * 500
+    ]
     cases = {float(a): int((a * 100).to_integral_value(ROUND_HALF_UP)) for a in amounts}
     check(money.to_cents, "double", cases)
 
@@ -64,7 +66,9 @@ def test_prices_are_rounded_exactly(check):
 
 def test_floor_division_is_exact(check):
     values = [0, 6, 7, -1, -7, -8, 2**63 - 1, -(2**63)]
-    check(lambda value: numbers.floor_div(value, 7), "bigint", {value: value // 7 for value in values})
+    check(
+        lambda value: numbers.floor_div(value, 7), "bigint", {value: value // 7 for value in values}
+    )
 
 
 @pytest.mark.parametrize(
@@ -99,7 +103,7 @@ def test_periods_are_cut_without_validation(check):
 
 
 def test_highlighting_is_literal(check):
-    cases = {"a.b axb a.b \t\r\v\f": "$1a.b\\ axb $1a.b\\", " a.b ": " $1a.b\\ ", " ": ""}
+    cases = {"a.b axb a.b \t\r\v\f": "$1a.b\\ axb $1a.b\\", " a.b\u00a0": " $1a.b\\\u00a0", " ": ""}
     check(lambda line: text.highlight(line, "a.b", "$1", "\\"), "string", cases)
 
 
@@ -112,7 +116,12 @@ def test_padding_counts_code_points_and_never_cuts(check):
 
 
 def test_log_fields(check):
-    orders = {"a order=007x": 7, "a order=x order=5": None, "reorder=5": None, " order=" + "1" * 19: None}
+    orders = {
+        "a order=007x": 7,
+        "a order=x order=5": None,
+        "reorder=5": None,
+        " order=" + "1" * 19: None,
+    }
     check(log_fields.named_order, "string", orders)
     check(log_fields.duration_ms, "string", {" took=5s took=9ms took=1ms": 9, "took=9ms": None})
     names = {"Exceptions, a.IOException: BException": "IOException", "exception": None}

@@ -134,7 +134,11 @@ def test_revenue_reports_come_in_nine_sorted_copies(spark, avro_folders, out):
     expected = {
         "day": ["2013-07-30,,7.5,1", "2013-07-29,CLOSED,35.75,2"],
         "day_decimal": ["2013-07-30,,7.50,1", "2013-07-29,CLOSED,35.75,2"],
-        "instant": [f"{JULY_29 + DAY},,7.5,1", f"{JULY_29 + 1},CLOSED,5.0,1", f"{JULY_29},CLOSED,30.75,2"],
+        "instant": [
+            f"{JULY_29 + DAY},,7.5,1",
+            f"{JULY_29 + 1},CLOSED,5.0,1",
+            f"{JULY_29},CLOSED,30.75,2",
+        ],
     }
     assert len(data_files(out)) == 9
     for name, lines in expected.items():
@@ -154,7 +158,10 @@ def test_order_lines_are_archived_with_gzip(spark, avro_folders, out):
 def test_price_statistics_come_in_three_forms(spark, product_folder, out):
     price_reports.report_prices(spark, product_folder, 100, str(out))
     by_product = only_file(out / "by_product", "SNAPPY")
-    assert [tuple(row.values()) for row in by_product] == [(2, 99.99, 2, 69.99, 10), (4, -5, 1, -5, -5)]
+    assert [tuple(row.values()) for row in by_product] == [
+        (2, 99.99, 2, 69.99, 10),
+        (4, -5, 1, -5, -5),
+    ]
     assert only_file(out / "by_product_decimal", "SNAPPY")[0] == {
         "product_cat_id": 2,
         "maximum_price": 99.99,
@@ -163,22 +170,38 @@ def test_price_statistics_come_in_three_forms(spark, product_folder, out):
         "minimum_price": 10.0,
     }
     assert tuple(only_file(out / "by_line", "SNAPPY")[0].values()) == (2, 99.99, 3, 20998 / 300, 10)
-    assert rows_of(intake.read_quarantine(spark, str(out))) == [("products.txt", 5, "4|3|Broken", "short")]
+    assert rows_of(intake.read_quarantine(spark, str(out))) == [
+        ("products.txt", 5, "4|3|Broken", "short")
+    ]
 
 
 def test_the_price_list_as_a_single_file(spark, out):
-    products = [(1, 2, 'a "b"', "", 5.0, None), (2, 2, " c", "d,e", 19.99, "u"), (3, None, "f", "", 0.0, "")]
+    products = [
+        (1, 2, 'a "b"', "", 5.0, None),
+        (2, 2, " c", "d,e", 19.99, "u"),
+        (3, None, "f", "", 0.0, ""),
+    ]
     rows = frame(spark, "product_records", [*products, products[0], (4, 2, "g", "", 20.0, "")])
     price_reports.export_price_list(rows, str(out), Decimal("19.995"), single_file=True)
     assert len(data_files(out)) == 1
-    assert text_of(out).splitlines() == ["3,,f,,0.00,,1", '2,2, c,"d,e",19.99,u,2', '1,2,"a ""b""",,5.00,,3']
+    assert text_of(out).splitlines() == [
+        "3,,f,,0.00,,1",
+        '2,2, c,"d,e",19.99,u,2',
+        '1,2,"a ""b""",,5.00,,3',
+    ]
 
 
 def test_a_product_export_can_be_applied_twice(spark, product_folder, out):
-    stored = [(1, 2, "Ball", "", 10.0, "u1"), (3, 2, "Net", None, 100.0, "u3"), (9, 1, "Old", "", 1.1, "")]
+    stored = [
+        (1, 2, "Ball", "", 10.0, "u1"),
+        (3, 2, "Net", None, 100.0, "u3"),
+        (9, 1, "Old", "", 1.1, ""),
+    ]
     records = frame(spark, "product_records", stored)
     first, second = (
-        rows_of(catalogue_table.upsert_products(records, product_folder, str(out))) for _ in range(2)
+        rows_of(catalogue_table.upsert_products(records, product_folder, str(out))) for _ in range(
+            2
+        )
     )
     assert [row[-1] for row in first] == ["unchanged", "inserted", "updated", "inserted", "kept"]
     assert [row[-1] for row in second] == ["unchanged"] * 4 + ["kept"]
@@ -196,7 +219,9 @@ def test_late_repeated_and_stopped_merges_do_no_harm(spark, out, monkeypatch):
 
     monkeypatch.setattr("tallyhouse.filesystem.Folder.publish_text", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
-        order_table.merge_orders(store, frame(spark, "order_updates", [update(8, 2, 0, "LOST", 10)]))
+        order_table.merge_orders(
+            store, frame(spark, "order_updates", [update(8, 2, 0, "LOST", 10)])
+        )
     orders = order_table.read_orders(TableStore(spark, str(out)))
     assert rows_of(orders.select("order_id", "order_date", "order_status", "action")) == [
         (1, None, "NEW", "updated"),
@@ -206,7 +231,9 @@ def test_late_repeated_and_stopped_merges_do_no_harm(spark, out, monkeypatch):
 
 
 def test_batches_hold_all_updates_in_order_of_arrival(spark):
-    rows = [(n, 1, 0, 7, "A", datetime(2014, 1, 1), datetime(2014, 1, 1 + n % 6)) for n in range(30)]
+    rows = [
+        (n, 1, 0, 7, "A", datetime(2014, 1, 1), datetime(2014, 1, 1 + n % 6)) for n in range(30)
+    ]
     batches = order_table.batches_by_arrival(frame(spark, "order_updates", rows), 3)
     days = [sorted(row.received_at.day for row in batch.collect()) for batch in batches]
     assert days == [[first] * 5 + [first + 1] * 5 for first in (1, 3, 5)]
@@ -216,10 +243,14 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, out):
     store = TableStore(spark, str(out))
     orders = [(1, JULY_29, 7, "A"), (2, JULY_29 + 40 * DAY, 7, "A"), (3, JULY_29, 7, "A")]
     items = [(1, 1, 1, 1, 2.5, 2.5), (2, 2, 1, 1, 4.0, 4.0), (3, 3, 1, 1, None, None)]
-    revenue_table.store_report(store, frame(spark, "order_records", orders), frame(spark, "order_items", items))
+    revenue_table.store_report(
+        store, frame(spark, "order_records", orders), frame(spark, "order_items", items)
+    )
     before = set(data_files(out / "report"))
     for _ in range(2):
-        revenue_table.apply_updates(store, frame(spark, "order_updates", [update(1, 1, JULY_29 + 5 * DAY, "B", 1)]))
+        revenue_table.apply_updates(
+            store, frame(spark, "order_updates", [update(1, 1, JULY_29 + 5 * DAY, "B", 1)])
+        )
     assert rows_of(revenue_table.read_report(store)) == [
         (date(2013, 7, 29), "A", None, 1, 1),
         (date(2013, 8, 3), "B", 2.5, 1, 1),
@@ -234,7 +265,10 @@ def test_a_search_writes_its_listing_and_counts(spark, tmp_path, out, monkeypatc
     monkeypatch.chdir(write_files(tmp_path / "logs", files))
     found = logs.search_logs(spark, "db", output_folder=str(out))
     listing = [("a.log", number, "match", "[db]") for number in range(2, 13, 2)]
-    listing += [("b/.log", 1, "match", "[db] error Exception"), ("b/.log", 2, "context", "trace [db]")]
+    listing += [
+        ("b/.log", 1, "match", "[db] error Exception"),
+        ("b/.log", 2, "context", "trace [db]"),
+    ]
     assert [tuple(row.values()) for row in only_file(out / "listing", "SNAPPY")] == listing
     assert rows_of(spark.read.parquet(str(out / "file_matches"))) == [("a.log", 6), ("b/.log", 1)]
     assert {row[-2:] for row in rows_of(found)} == {(6, 7), (1, 7)}
@@ -245,7 +279,9 @@ def test_a_search_writes_its_listing_and_counts(spark, tmp_path, out, monkeypatc
 
 def test_unusable_saved_searches_are_reported(spark, out, caplog):
     terms = frame(spark, "search_terms", [(1, None), (2, ""), (3, "%"), (4, "a")])
-    counts = logs.run_saved_searches(frame(spark, "log_lines", numbered("f", ["", "aa"])), terms, str(out))
+    counts = logs.run_saved_searches(
+        frame(spark, "log_lines", numbered("f", ["", "aa"])), terms, str(out)
+    )
     assert rows_of(counts) == [(3, None, 0, 0, None), (4, "f", 1, 2, 2)]
     assert rows_of(spark.read.parquet(str(out / "rejected_terms"))) == [(1, "null"), (2, "empty")]
     assert "rejected 2 saved searches" in caplog.text

@@ -59,7 +59,9 @@ def blocks_in_chunks(spark, rows: list[tuple], rule: BlockRule, chunk_lines: int
 
 @pytest.fixture
 def example(spark):
-    rows = numbered("app.log", APP_LOG) + numbered("other.log", ["db one"]) + numbered("none", ["x"])
+    rows = numbered("app.log", APP_LOG) + numbered("other.log", ["db one"]) + numbered(
+        "none", ["x"]
+    )
     return frame(spark, "log_lines", rows)
 
 
@@ -117,7 +119,9 @@ def test_entries_do_not_depend_on_slices(spark, awkward_dir, slice_lines):
 
 
 def test_excerpts_do_not_depend_on_slices(spark, awkward_dir):
-    shown = search.nearby_lines(read_table(spark, awkward_dir, "log_lines"), "timeout", slice_lines=4)
+    shown = search.nearby_lines(
+        read_table(spark, awkward_dir, "log_lines"), "timeout", slice_lines=4
+    )
     assert_matches_sql(shown, awkward_dir, SEARCH_NEARBY_LINES_SQL)
 
 

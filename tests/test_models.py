@@ -31,11 +31,15 @@ def test_the_forecast_beats_the_mean(spark, large_dir):
     days = predictions.revenue_forecast(spark, large_dir).collect()
     statement = f"WITH {SOLD} SELECT order_day, sum(amount)::DOUBLE FROM sold GROUP BY ALL"
     revenue = dict(run_sql(large_dir, statement).fetchall())
-    history = [v for day, v in revenue.items() if day and date(2013, 3, 1) <= day < date(2015, 2, 1)]
+    history = [
+        v for day, v in revenue.items() if day and date(2013, 3, 1) <= day < date(2015, 2, 1)
+    ]
     february = [date(2015, 2, day) for day in range(1, 29)]
     assert [row[:2] for row in days] == [(day, revenue[day]) for day in february]
     assert days[0].baseline == pytest.approx(sum(history) / 702)
-    assert sum(abs(d.forecast - d.actual) for d in days) < sum(abs(d.baseline - d.actual) for d in days)
+    assert sum(abs(d.forecast - d.actual) for d in days) < sum(
+        abs(d.baseline - d.actual) for d in days
+    )
 
 
 def test_the_forecast_ignores_what_happened_later(spark, awkward_dir):
@@ -60,7 +64,8 @@ def test_no_product_is_predicted_from_itself(spark):
     names = ["anvil", "broom", "comb", "drill", None]
     products = [(n, 2**40 - n, name, None, 1.0, None) for n, name in enumerate(names)] * 2
     rows = predict_categories(frame(spark, "product_records", products)).collect()
-    assert len(rows) == 5 and all(row.predicted_cat_id not in (None, row.product_cat_id) for row in rows)
+    assert len(rows) == 5
+    assert all(row.predicted_cat_id not in (None, row.product_cat_id) for row in rows)
 
 
 def test_only_a_product_with_nothing_to_learn_from_has_no_category(spark):
@@ -71,14 +76,18 @@ def test_only_a_product_with_nothing_to_learn_from_has_no_category(spark):
 
 def test_suspect_orders_score_higher(spark, medium_dir):
     rows = predictions.suspect_order_scores(spark, medium_dir).collect()
-    suspect, other = (np.array([r.score for r in rows if r.is_suspect == kind]) for kind in (True, False))
+    suspect, other = (
+        np.array([r.score for r in rows if r.is_suspect == kind]) for kind in (True, False)
+    )
     assert (np.sign(suspect[:, None] - other).mean() + 1) / 2 >= 0.7
 
 
 def test_scores_ignore_the_status_of_scored_orders(spark, awkward_dir):
     orders, items = read_tables(spark, awkward_dir, *SALES_TABLES)
     november = 1414800000000
-    hidden = orders.withColumn("order_status", F.when(F.col("order_date") < november, F.col("order_status")))
+    hidden = orders.withColumn(
+        "order_status", F.when(F.col("order_date") < november, F.col("order_status"))
+    )
     seen, unseen = (
         {row.order_id: row.score for row in score_orders(rows, items, date(2014, 11, 1)).collect()}
         for rows in (orders, hidden)
@@ -145,7 +154,8 @@ def test_every_customer_gets_new_products_whatever_is_ordered_later(spark, awkwa
         assert len({row[2] for row in listed} & (known - owned)) == count
         assert [row[3] for row in listed] == sorted((row[3] for row in listed), reverse=True)
     december = 1417392000000
-    assert rows_of(recommend(orders.where(F.col("order_date") < december), items, date(2014, 12, 1))) == rows
+    without_later = orders.where(F.col("order_date") < december)
+    assert rows_of(recommend(without_later, items, date(2014, 12, 1))) == rows
 
 
 def test_templates_mask_what_varies_and_keep_what_is_rare(spark):
@@ -157,7 +167,8 @@ def test_templates_mask_what_varies_and_keep_what_is_rare(spark):
     lines += [f"{head} shelf {word} is full" for word in words] * 3
     lines += [f"{head} note {word} {' '.join(random.sample(words, 4))}" for word in words]
     lines += ["2014-07-02 00:00:00.000 ERROR [db] disk on fire", ""]
-    found = mine_templates(frame(spark, "log_lines", numbered("f", lines)), rare_share=0.01).collect()
+    rows = frame(spark, "log_lines", numbered("f", lines))
+    found = mine_templates(rows, rare_share=0.01).collect()
     assert {row.template: row.lines for row in found} == {
         "added <*> units": 100,
         "shelf <*> is full": 24,

@@ -81,7 +81,9 @@ def test_percentiles_are_exact(spark, percent):
     for _ in range(400):
         groups[random.choice([None, 1])].append(random.randint(-9, 9) * 10 ** random.randrange(18))
     counts = [(key, *count) for key, values in groups.items() for count in Counter(values).items()]
-    result = percentile_of_counts(frame(spark, "k bigint, v bigint, n bigint", counts), ["k"], "v", percent)
+    result = percentile_of_counts(
+        frame(spark, "k bigint, v bigint, n bigint", counts), ["k"], "v", percent
+    )
     assert rows_of(result) == in_order(
         (key, sorted(values)[-(-percent * len(values) // 100) - 1], len(values))
         for key, values in groups.items()
@@ -89,7 +91,9 @@ def test_percentiles_are_exact(spark, percent):
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 2 = 0, null, id)"))
+    rows = spark.range(60_000, numPartitions=8).withColumn(
+        "key", F.expr("if(id % 2 = 0, null, id)")
+    )
     counts = rows.groupBy("key").count()
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tallyhouse.operators.entries import assemble_entries
 from tallyhouse.queries import orders, products, revenue, search
+from tallyhouse.sources.tables import read_table
 from tests.support import SPREAD_OUT, configured, plan_of
 
 
@@ -35,6 +37,11 @@ def test_few_blocks_spare_the_lines_a_shuffle(spark, small_dir):
     assert shuffles(plan_of(search.search_with_context(spark, small_dir))) == 0
 
 
+def test_entries_share_one_shuffle_of_the_lines(plan):
+    found = plan(lambda spark, folder: assemble_entries(read_table(spark, folder, "log_lines")))
+    assert found.count("FileScan") == 1 and "ReusedExchange" in found
+
+
 def test_an_export_line_is_split_once(plan):
     found = plan(orders.count_by_period_status)
     assert found.count("split(") == 1 and shuffles(found) == 1

@@ -15,7 +15,7 @@ NUMBERS = Table("numbers", "id bigint, name string", "id div 10")
 
 def test_csv_gives_back_any_text(spark, tmp_path):
     random = Random(5)
-    pieces = [",", '"', "\\", "\n", "\r", " ", "\t", "#", "é", "﻿", "\0", "null", "'"]
+    pieces = [",", '"', "\\", "\n", "\r", " ", "\t", "#", "é", "\ufeff", "\0", "null", "'"]
 
     def text() -> str:
         return "".join(random.choices(pieces, k=random.randrange(5)))
@@ -28,7 +28,9 @@ def test_csv_gives_back_any_text(spark, tmp_path):
 
 
 def test_csv_has_standard_quoting_and_empty_nulls(spark, tmp_path):
-    rows = frame(spark, "a string, b string, c string, d string", [('say "hi", \\', None, "", " x ")])
+    rows = frame(
+        spark, "a string, b string, c string, d string", [('say "hi", \\', None, "", " x ")]
+    )
     files.write_csv(rows, str(tmp_path))
     assert text_of(tmp_path) == '"say ""hi"", \\",,, x \n'
 
@@ -37,7 +39,8 @@ def test_csv_has_standard_quoting_and_empty_nulls(spark, tmp_path):
 def test_written_reports_keep_their_order(spark, tmp_path, one_file):
     with configured(spark, SPREAD_OUT):
         report = with_position(spark.range(500).selectExpr("-id AS id"), "id")
-        files.write_csv((files.as_one_file(report) if one_file else report).select("id"), str(tmp_path))
+        laid_out = files.as_one_file(report) if one_file else report
+        files.write_csv(laid_out.select("id"), str(tmp_path))
     assert text_of(tmp_path).split() == [str(n) for n in range(-499, 1)]
     assert len(data_files(tmp_path)) == (1 if one_file else 8)
 

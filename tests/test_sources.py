@@ -25,8 +25,12 @@ def lines_of(files: dict[str, str]) -> list[tuple]:
 def test_product_lines_keep_their_text_verbatim(spark):
     # Made-up lines, three of them broken on purpose.
     lines = ['2|3| "Pro" bat||9.995|u|extra', "1|2|a|b|5", "", "1|2|a|b|12,99|u"]
-    parsed = exports.parse_export(frame(spark, "product_text", numbered("p", lines)), exports.PRODUCTS)
-    assert rows_of(exports.good_rows(parsed)) == [("p", 1, 2, 3, ' "Pro" bat', "", Decimal(10), "u")]
+    parsed = exports.parse_export(
+        frame(spark, "product_text", numbered("p", lines)), exports.PRODUCTS
+    )
+    assert rows_of(exports.good_rows(parsed)) == [
+        ("p", 1, 2, 3, ' "Pro" bat', "", Decimal(10), "u")
+    ]
     assert rows_of(exports.bad_lines(parsed)) == [
         ("p", 2, lines[1], "short"),
         ("p", 3, "", "short"),
@@ -49,7 +53,9 @@ def test_export_lines_are_numbered_across_splits(spark, tmp_path):
 
 
 def test_tallies_count_all_lines_and_place_those_set_apart(spark, tmp_path):
-    folder = write_files(tmp_path, {"f": "".join("ab"[n % 100 == 0] + "\n" for n in range(1, 1001))})
+    folder = write_files(
+        tmp_path, {"f": "".join("ab"[n % 100 == 0] + "\n" for n in range(1, 1001))}
+    )
     with configured(spark, TINY_SPLITS):
         is_rare = F.col("line") == "b"
         tallies = text_files.tallied(text_files.read_text(spark, folder), folder, is_rare, "line")
@@ -61,7 +67,7 @@ def test_tallies_count_all_lines_and_place_those_set_apart(spark, tmp_path):
 def test_log_lines_do_not_depend_on_how_files_are_cut(spark, tmp_path, range_bytes):
     random = Random(4)
     files = {
-        ".hidden": "﻿a\r\nb\rc\r\n",
+        ".hidden": "\ufeffa\r\nb\rc\r\n",
         "_spool/50% of %20.log": "no final line feed",
         "a/b/c/é:1.gz": "\n\n小型\n\n",
         "empty": "",
@@ -86,7 +92,7 @@ def test_a_large_tree_is_listed_in_several_passes(spark, tmp_path):
 
 def test_binary_files_do_not_stop_a_read(spark, tmp_path):
     root = write_files(tmp_path, {"core": b"\xffdb\x00\n"})
-    assert rows_of(read_log_tree(spark, root)) == [("core", 1, "�db\x00")]
+    assert rows_of(read_log_tree(spark, root)) == [("core", 1, "\ufffddb\x00")]
 
 
 def test_an_empty_tree_has_no_lines_and_a_missing_one_is_an_error(spark, tmp_path):

@@ -86,10 +86,15 @@ def change(number: int, order: int, status: str | None, hours: int, delay: int =
 
 
 def test_status_report(spark, tmp_path, root):
-    inbox = write_files(tmp_path / "inbox", {"a": "1,2014-07-01,1,X\n" * 2, "b": "2,2014-08-01,1,X"})
+    inbox = write_files(
+        tmp_path / "inbox", {"a": "1,2014-07-01,1,X\n" * 2, "b": "2,2014-08-01,1,X"}
+    )
     start = partial(status_report.start, spark, inbox, root)
     run_to_end(partial(start, files_per_batch=1), interrupted=False)
-    assert rows_of(status_report.read(spark, root)) == [("2014-07", "X", 2, 2), ("2014-08", "X", 1, 1)]
+    assert rows_of(status_report.read(spark, root)) == [
+        ("2014-07", "X", 2, 2),
+        ("2014-08", "X", 1, 1),
+    ]
 
     write_files(tmp_path / "inbox", {"late/c": "1,2014-07-01,1,X\nbroken\n3,2014-07-09,1,\n"})
     run_to_end(start, interrupted=True)
@@ -104,8 +109,11 @@ def test_status_report(spark, tmp_path, root):
 def test_daily_revenue_takes_either_side_first(feed):
     deliver = feed(daily_revenue, "order_records", "order_items")
     first, second, day = (1, 0, 7, "A"), (2, 0, 7, "A"), date(1970, 1, 1)
-    unpriced, early, orphan = (10, 1, 1, 1, None, None), (11, 2, 1, 1, 2.5, 2.5), (12, 9, 1, 1, 1.0, 1.0)
-    assert deliver([first, (3, None, 7, None)], [unpriced, early, orphan]) == [(day, "A", None, 1, 1)]
+    unpriced, early = (10, 1, 1, 1, None, None), (11, 2, 1, 1, 2.5, 2.5)
+    orphan = (12, 9, 1, 1, 1.0, 1.0)
+    assert deliver([first, (3, None, 7, None)], [unpriced, early, orphan]) == [
+        (day, "A", None, 1, 1)
+    ]
     late = [(13, 1, 1, 1, 0.1, 0.1), (14, 3, 1, 1, 0.0, 0.0)]
     assert deliver([first, second], [early, *late, *late], interrupted=True) == [
         (None, None, 0.0, 1, 1),
@@ -135,7 +143,8 @@ def test_latest_status_survives_late_and_repeated_changes(feed):
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_changes(feed):
     deliver = feed(stalled_orders, "order_updates")
     far_away, deadline = 2**40, at(72 * 60)
-    assert deliver([change(1, 1, "HELD", 0), change(2, 2, "PENDING", 0), change(3, 3, "A", 72)]) == []
+    waiting = [change(1, 1, "HELD", 0), change(2, 2, "PENDING", 0)]
+    assert deliver([*waiting, change(3, 3, "A", 72)]) == []
     assert deliver([change(4, far_away, "A", 73)], interrupted=True) == [
         (1, 1, "HELD", deadline, None),
         (2, 2, "PENDING", deadline, None),
