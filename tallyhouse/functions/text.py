@@ -1,5 +1,8 @@
 """Literal text operations for search results and printed reports."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +12,9 @@ LINE_END_SPACE = " \t\r\v\f"
 
 def highlight(line: Column, text: str, before: str = "[", after: str = "]") -> Column:
     """Drop trailing white space and put markers around every occurrence of `text`."""
-    trimmed = F.rtrim(line, F.lit(LINE_END_SPACE))
+    # Trimming a set of characters walks the whole line, so it is left to the lines that need it.
+    is_padded = reduce(or_, map(line.endswith, LINE_END_SPACE))
+    trimmed = F.when(is_padded, F.rtrim(line, F.lit(LINE_END_SPACE))).otherwise(line)
     return F.replace(trimmed, F.lit(text), F.lit(before + text + after))
 
 

@@ -10,6 +10,7 @@ block covers. Each chunk works out what it would pass on for every overhang that
 That is nearly always one and the same value; the other chunks are settled by pointer doubling.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +34,7 @@ class BlockRule:
     text: str
     # The shape of the shop's traces: "error" and later "exception" in any case, then at most 200
     # lines, of which the fourth that holds 29 asterisks in a row is the last.
-    header_pattern: str = r"(?is)\A(?>.*?error).*exception"
+    header_words: tuple[str, str] = ("error", "exception")
     max_lines: int = 200
     delimiter: str = "*" * 29
     delimiters: int = 4
@@ -45,7 +46,11 @@ class BlockRule:
             raise ValueError("max_lines and delimiters must be at least 1")
 
     def is_header(self, line: Column) -> Column:
-        return line.contains(self.text) & line.rlike(self.header_pattern)
+        """Whether a line holds the search text, and both header words in order in any case."""
+        first, later = map(re.escape, self.header_words)
+        # An optional group ends the search at the first word's first place, which keeps it linear.
+        in_order = F.regexp_extract(line, f"(?is){first}(.*{later})?", 1) != ""
+        return line.contains(self.text) & in_order
 
 
 def mark_lines(lines: DataFrame, rule: BlockRule) -> DataFrame:

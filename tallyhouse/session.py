@@ -7,10 +7,13 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Checkpoint files are deleted once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Checkpoints are written with this serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # A join whose partitions are all this small is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a call site for each expression takes longer than running a small query.
+    # A job or a batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of each expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -30,7 +30,10 @@ def maintain(
     store = TableStore(stream.sparkSession, root)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if number <= store.notes.get("last_batch", -1):
+        applied = store.notes.get("last_batch", -1)
+        if number not in (applied, applied + 1):
+            raise RuntimeError(f"batch {number} cannot follow batch {applied} in {root}")
+        if number == applied:
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("overwrite").save()
             return

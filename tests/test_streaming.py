@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.filesystem import Folder
 from tallyhouse.jobs.intake import read_quarantine
 from tallyhouse.operators.blocks import BlockRule
+from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import (
     daily_revenue,
@@ -106,6 +107,14 @@ def test_status_report(spark, tmp_path, root):
     assert rows_of(read_quarantine(spark, root)) == [("late/c", 2, "broken", "short")]
 
 
+def test_a_stream_refuses_tables_that_are_ahead_of_it(spark, feed, root):
+    store = TableStore(spark, root)
+    with store.batch():
+        store.notes["last_batch"] = 5
+    with pytest.raises(StreamingQueryException, match="batch 0 cannot follow batch 5"):
+        feed(error_bursts, "log_lines")([entry("a", 0, "ERROR [db] x")])
+
+
 def test_daily_revenue_takes_either_side_first(feed):
     deliver = feed(daily_revenue, "order_records", "order_items")
     first, second, day = (1, 0, 7, "A"), (2, 0, 7, "A"), date(1970, 1, 1)
