@@ -6,6 +6,7 @@ from decimal import Decimal
 from functools import partial
 from itertools import groupby
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import (
@@ -70,7 +71,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     run = options.pop("run")
     try:
         result = run(spark or build_session(), **options)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if isinstance(result, DataFrame):
         result.show(truncate=False)

@@ -11,7 +11,7 @@ from tallyhouse.operators.blocks import BlockRule
 from tallyhouse.operators.entries import assemble_entries
 from tallyhouse.operators.records import LINE_ORDER
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.lineage import cached, scratch_folder
+from tallyhouse.plans.lineage import checkpoint, scratch_folder
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.files import save_table
 from tallyhouse.sources.log_tree import read_log_tree
@@ -40,9 +40,9 @@ def search_logs(
     """
     rule = BlockRule(text)
     output_folder = output_folder or scratch_folder(spark, "search")
-    with cached(read_log_tree(spark, root)) as lines:
-        found = search.search_with_context(lines, rule, before, after)
-        listing = save_table(found.orderBy(*LINE_ORDER), f"{output_folder}/listing")
+    # A sort reads its input twice, which would be a third pass over the files.
+    found = checkpoint(search.search_with_context(read_log_tree(spark, root), rule, before, after))
+    listing = save_table(found.orderBy(*LINE_ORDER), f"{output_folder}/listing")
 
     matches = listing.where(F.col("kind") == search.MATCH)
     counts = {"file_matches": matches.groupBy("path"), "total_matches": matches.groupBy()}

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.baskets import frequent_pairs, pack_baskets, product_counts
 from tallyhouse.operators.graphs import both_ways
+from tallyhouse.operators.pairs import frequent_pairs, pack_baskets
 from tallyhouse.operators.records import distinct_orders, item_rows
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
+from tallyhouse.plans.parallel import on_all_cores
 
 MIN_ORDERS = 2
 MIN_CONFIDENCE = 0.02
@@ -30,7 +31,7 @@ def association_rules(items: DataFrame) -> DataFrame:
     pairs = both_ways(frequent_pairs(baskets, MIN_ORDERS)).toDF("product_id", "suggested", "both")
     confidence = F.col("both") / (F.col("orders") + PRIOR_ORDERS)
     return (
-        lookup(pairs, product_counts(baskets), ["product_id"])
+        lookup(pairs, baskets.product_counts(), ["product_id"])
         .where(confidence >= MIN_CONFIDENCE)
         .select("product_id", "suggested", confidence.alias("confidence"))
     )
@@ -52,8 +53,8 @@ def recommend(orders: DataFrame, items: DataFrame, before: date, count: int = 10
     history = checkpoint(bought.select(CUSTOMER, "product_id").distinct())
     popularity = _popularity(history)
     shares = popularity.select(F.col("product_id").alias("suggested"), "share")
-    rules = lookup(association_rules(bought), shares, ["suggested"])
-    by_rules = lookup(history, rules, ["product_id"]).select(
+    rules = checkpoint(lookup(association_rules(bought), shares, ["suggested"]))
+    by_rules = lookup(on_all_cores(history), broadcast_if_small(rules), ["product_id"]).select(
         CUSTOMER, F.col("suggested").alias("product_id"), "share", "confidence"
     )
     mentions = by_rules.unionByName(_most_popular(history, popularity, count), True).unionByName(

@@ -1,78 +1,31 @@
-"""Products that are ordered together. An order's basket is the set of its products.
+"""Products that are ordered together: pairs, bundles, central products and frequent sets."""
 
-All counts are exact, and no basket is cut. A small basket is one short array, which yields a
-bounded number of pairs per product. Listing the pairs of a large basket would be quadratic, so
-those go through a prefix filter (Chaudhuri, Ganti and Kaushik, "A primitive operator for
-similarity joins in data cleaning", 2006): a pair that shares k baskets still shares one after each
-product is withheld from its k - 1 largest. Only pairs found that way are looked up in the rest.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import connected_components, degrees, page_rank
+from tallyhouse.operators.pairs import Baskets, after, frequent_pairs, pack_baskets
 from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 
-TILE_SIZE = 256
-# Withholding a product from fewer baskets than allowed prunes less but stays exact.
-MAX_WITHHELD = 16
-
-
-def pack_baskets(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Pack `(order_id, product_id)` rows into baskets, `(order_id, products, large_size)`.
-
-    An order of up to `tile_size` rows becomes one sorted array and has a null `large_size`. A
-    larger one is spread over several arrays. Rows with a null id are ignored.
-    """
-    rows = items.select("order_id", "product_id").dropna()
-    sizes = rows.groupBy("order_id").agg(F.count("*").alias("large_size"))
-    large = broadcast_if_small(checkpoint(sizes.where(F.col("large_size") > tile_size)))
-    sized = lookup(rows, large, ["order_id"], "left")
-    tiles = _tiles(sized, F.ceil(F.col("large_size") / tile_size), "large_size")
-    return checkpoint(tiles.select("order_id", "products", "large_size"))
-
-
-def count_baskets(baskets: DataFrame) -> int:
-    """The number of packed baskets."""
-    is_small = F.col("large_size").isNull()
-    large_id = F.when(~is_small, F.col("order_id"))
-    return baskets.agg(F.count_if(is_small) + F.count_distinct(large_id)).first()[0]
-
-
-def product_counts(baskets: DataFrame) -> DataFrame:
-    """Each `product_id` with the number of `orders` that hold it."""
-    return _members(baskets).groupBy("product_id").agg(F.count("*").alias("orders"))
-
 
-def frequent_pairs(baskets: DataFrame, min_orders: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The products `a < b` that share at least `min_orders` baskets, counted in `both_orders`."""
-    is_small = F.col("large_size").isNull()
-    pairs, large = _pairs_within(baskets.where(is_small)), baskets.where(~is_small)
-    if large.isEmpty():
-        counts = _count_pairs(pairs)
-    else:
-        counts = _count_with_large(pairs, large, min_orders, tile_size)
-    return counts.where(F.col("both_orders") >= min_orders)
-
-
-def with_product_counts(pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+def with_product_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     """Add `orders_a` and `orders_b`, the baskets that hold each product of a pair."""
-    counts = product_counts(baskets)
+    counts = baskets.product_counts()
     for end in ("a", "b"):
         pairs = lookup(pairs, counts.toDF(end, f"orders_{end}"), [end])
     return pairs
 
 
-def bought_together(baskets: DataFrame, min_orders: int = 3) -> DataFrame:
+def bought_together(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """The frequent pairs with their `lift`: how much more often they meet than by chance."""
     pairs = with_product_counts(frequent_pairs(baskets, min_orders), baskets)
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    lift = F.col("both_orders") * float(count_baskets(baskets)) / by_chance
+    lift = F.col("both_orders") * float(baskets.count) / by_chance
     return pairs.withColumn("lift", lift).withColumnsRenamed({"a": "product_a", "b": "product_b"})
 
 
-def bundles(baskets: DataFrame, min_orders: int = 3, one_in: int = 10) -> DataFrame:
+def bundles(baskets: Baskets, min_orders: int = 3, one_in: int = 10) -> DataFrame:
     """Group products that are connected by strong links, directly or through others.
 
     A link is strong if the pair shares `min_orders` baskets and one in `one_in` of each one's own.
@@ -84,50 +37,36 @@ def bundles(baskets: DataFrame, min_orders: int = 3, one_in: int = 10) -> DataFr
     return grouped.toDF("product_id", "bundle_id", "bundle_size", "links")
 
 
-def centrality(baskets: DataFrame, min_orders: int = 2, steps: int = 20) -> DataFrame:
+def centrality(baskets: Baskets, min_orders: int = 2, steps: int = 20) -> DataFrame:
     """The PageRank `score` of products in the network of pairs, weighted by shared baskets."""
     links = frequent_pairs(baskets, min_orders).withColumnRenamed("both_orders", "weight")
     return page_rank(links, steps).withColumnRenamed("node", "product_id")
 
 
 def frequent_sets(
-    baskets: DataFrame, min_orders: int = 3, one_in: int = 2000, max_size: int = 5
+    baskets: Baskets, min_orders: int = 3, one_in: int = 2000, max_size: int = 5
 ) -> DataFrame:
     """The sets of 2 to `max_size` products held by `min_orders` baskets and by one in `one_in`.
 
     A frequent set grows by one larger product at a time. In each basket it is offered only the
     products that made a frequent set with its own prefix, so rare combinations are never listed.
     """
-    total = count_baskets(baskets)
+    total = baskets.count
     needed = max(min_orders, -(-total // one_in))
-    common = product_counts(baskets).where(F.col("orders") >= needed)
-    reduced = pack_baskets(lookup(_members(baskets), common, ["product_id"], "left_semi"))
-    level = checkpoint(
-        frequent_pairs(reduced, needed).select(
-            F.array("a").alias("prefix"), F.col("b").alias("last"), F.col("both_orders").alias("n")
-        )
-    )
+    common = baskets.product_counts().where(F.col("orders") >= needed)
+    reduced = pack_baskets(_members_among(baskets, checkpoint(common)))
+    pairs = checkpoint(frequent_pairs(reduced, needed))
 
     # At most `one_in` times the mean basket size of products are common, which bounds the arrays.
-    holders = (
-        reduced.groupBy("order_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("products"))).alias("offered"))
+    holders = _grow(
+        _members_among(reduced, degrees(pairs).withColumnRenamed("node", "product_id"))
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list("product_id")).alias("offered"))
         .select(F.array().cast("array<long>").alias("prefix"), "offered", F.lit(1).alias("n"))
     )
-    holders = _grow(holders)
-    found = level
+    found = level = pairs.selectExpr("array(a) AS prefix", "b AS last", "both_orders AS n")
     for _ in range(3, max_size + 1):
-        extensions = level.groupBy("prefix").agg(F.collect_list("last").alias("frequent"))
-        narrowed = lookup(holders, extensions, ["prefix"]).withColumn(
-            "offered", F.sort_array(F.array_intersect("offered", "frequent"))
-        )
-        holders = checkpoint(_grow(narrowed))
-        level = checkpoint(
-            holders.select("prefix", F.explode("offered").alias("last"), "n")
-            .groupBy("prefix", "last")
-            .agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= needed)
-        )
+        level, holders = _next_level(level, holders, needed)
         if level.isEmpty():
             break
         found = found.unionByName(level)
@@ -141,6 +80,24 @@ def frequent_sets(
     )
 
 
+def _next_level(level: DataFrame, holders: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent sets `(prefix, last, n)` of one more product than `level`, and their holders.
+
+    A holder stands for `n` baskets that have all of a `prefix` and the products `offered` to it.
+    """
+    extensions = level.groupBy("prefix").agg(F.collect_list("last").alias("frequent"))
+    narrowed = lookup(holders, extensions, ["prefix"]).withColumn(
+        "offered", F.sort_array(F.array_intersect("offered", "frequent"))
+    )
+    grown = checkpoint(_grow(narrowed))
+    counts = (
+        grown.select("prefix", F.explode("offered").alias("last"), "n")
+        .groupBy("prefix", "last")
+        .agg(F.sum("n").alias("n"))
+    )
+    return checkpoint(counts.where(F.col("n") >= needed)), grown
+
+
 def _grow(holders: DataFrame) -> DataFrame:
     """Move each offered product into the prefix, with those after it on offer; merge equal rows."""
     return (
@@ -148,75 +105,12 @@ def _grow(holders: DataFrame) -> DataFrame:
         .where(F.col("place") < F.size("offered") - 1)
         .groupBy(
             F.array_append("prefix", F.col("product")).alias("prefix"),
-            _after("offered", F.col("place")).alias("offered"),
+            after("offered", F.col("place")).alias("offered"),
         )
         .agg(F.sum("n").alias("n"))
     )
 
 
-def _members(baskets: DataFrame) -> DataFrame:
-    return baskets.select("order_id", F.explode("products").alias("product_id"), "large_size")
-
-
-def _tiles(members: DataFrame, count: Column, *kept: str) -> DataFrame:
-    """Spread each order's products over `count` sorted arrays, or one if that is null."""
-    tile = F.pmod(F.xxhash64("product_id"), count).alias("tile")
-    products = F.sort_array(F.collect_set("product_id")).alias("products")
-    return members.groupBy("order_id", tile, *kept).agg(products)
-
-
-def _after(array: str, place: Column) -> Column:
-    return F.slice(array, place + 2, F.size(array))
-
-
-def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("products", F.posexplode("products").alias("place", "a"))
-    return firsts.select("a", F.explode(_after("products", F.col("place"))).alias("b"))
-
-
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("both_orders"))
-
-
-def _count_with_large(
-    small_pairs: DataFrame, large: DataFrame, min_orders: int, tile_size: int
-) -> DataFrame:
-    """The exact count of every pair that passes the prefix filter."""
-    members = _members(large)
-    by_size = Window.partitionBy("product_id").orderBy(F.desc("large_size"), "order_id")
-    withheld = checkpoint(
-        members.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= min(min_orders - 1, MAX_WITHHELD))
-        .select("order_id", "product_id")
-    )
-    remaining = members.join(withheld, ["order_id", "product_id"], "left_anti")
-    seen = checkpoint(_count_pairs(small_pairs.unionByName(_pairs_by_tile(remaining, tile_size))))
-
-    each_side = F.stack(F.lit(2), "a", "b", "b", "a").alias("product_id", "partner")
-    partners = members.select("order_id", F.col("product_id").alias("partner"))
-    missed = (
-        lookup(seen.select("a", "b", each_side), withheld, ["product_id"])
-        .join(partners, ["order_id", "partner"], "left_semi")
-        .groupBy("a", "b")
-        .agg(F.count_distinct("order_id").alias("missed"))
-    )
-    both_orders = (F.col("both_orders") + F.zeroifnull("missed")).alias("both_orders")
-    return seen.join(missed, ["a", "b"], "left").select("a", "b", both_orders)
-
-
-def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs that remain in large baskets, spread over tasks by each two tiles of a basket."""
-    counts = members.groupBy("order_id").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiles = checkpoint(_tiles(lookup(members, counts, ["order_id"]), F.col("tiles"), "tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    spread = tiles.select("order_id", "tile", every_tile.alias("other"), "products")
-    # The hint rules out a broadcast, which would skip the shuffle that spreads the work.
-    meetings = spread.join(
-        spread.toDF("order_id", "other", "tile", "partners").hint("merge"),
-        ["order_id", "tile", "other"],
-    )
-    return (
-        meetings.select(F.explode("products").alias("a"), "partners")
-        .select("a", F.explode("partners").alias("b"))
-        .where(F.col("a") < F.col("b"))
-    )
+def _members_among(baskets: Baskets, products: DataFrame) -> DataFrame:
+    ids = broadcast_if_small(products.select("product_id"))
+    return lookup(baskets.members(), ids, ["product_id"], "left_semi")

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -32,6 +32,11 @@ def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
     if size is None:
         texts = [f" + zeroifnull(octet_length(`{n}`))" for n, t in table.dtypes if t == "string"]
         size = table.selectExpr(f"sum({8 * len(table.columns)}{''.join(texts)})").first()[0] or 0
-    threshold = table.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether `size` bytes are within the session's threshold for broadcast joins."""
+    threshold = spark.conf.get(BROADCAST_SETTING).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    return F.broadcast(table) if size <= int(number) * _UNITS[unit] else table
+    return size <= int(number) * _UNITS[unit]

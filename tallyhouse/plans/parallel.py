@@ -18,7 +18,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     return [action.result() for action in started]
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan of fewer splits than cores before costly work. A large one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Spread a small table or checkpoint before costly work. A large one is left as it is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import baskets
+from tallyhouse.operators.pairs import Baskets, pack_baskets
 from tallyhouse.operators.records import item_rows
 from tallyhouse.queries.sql_parts import COMPONENTS
 from tallyhouse.sources.tables import read_table
@@ -23,8 +24,8 @@ _PAIRS = """
 _ALL_BASKETS = "(SELECT count(DISTINCT basket) FROM members)"
 
 
-def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baskets.pack_baskets(item_rows(read_table(spark, data_dir, "order_items")))
+def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
+    return pack_baskets(item_rows(read_table(spark, data_dir, "order_items")))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder
-from tallyhouse.plans.joins import broadcast_if_small, lookup
+from tallyhouse.plans.joins import fits_broadcast, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.plans.projection import project
 
 # How many of its own versions a writer leaves in place for readers that are still at work.
 KEPT_VERSIONS = 10
+KEY_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,8 @@ class TableStore:
 
         arrived = checkpoint(arrived)
         sizes = dict(arrived.groupBy(self._part(table)).count().collect())
-        keys = broadcast_if_small(arrived.select(key).distinct(), 16 * sum(sizes.values()))
+        are_few = fits_broadcast(self._spark, KEY_BYTES * sum(sizes.values()))
+        keys = F.broadcast(arrived.select(key)) if are_few else arrived.select(key).distinct()
         stored = self.read(table, sizes)
         before = lookup(stored, keys, [key], "left_semi")
         after = checkpoint(combine(before.unionByName(arrived)))

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from tallyhouse.operators import baskets, graphs
+from tallyhouse.operators.pairs import frequent_pairs, pack_baskets
 from tests.support import SPREAD_OUT, assert_same_rows, configured, frame, rows_of
 
 ITEMS = "order_id bigint, product_id bigint"
@@ -33,21 +34,21 @@ def sets_by_counting(items: list[tuple], size: int, min_orders: int) -> dict[tup
 @pytest.mark.parametrize("min_orders", [1, 2, 4])
 def test_pairs_of_large_baskets_are_counted_exactly(spark, min_orders):
     items = random_items(min_orders)
-    packed = baskets.pack_baskets(frame(spark, ITEMS, items), tile_size=4)
+    packed = pack_baskets(frame(spark, ITEMS, items), tile_size=4)
     expected = [(*pair, n) for pair, n in sets_by_counting(items, 2, min_orders).items()]
-    assert rows_of(baskets.frequent_pairs(packed, min_orders, tile_size=4)) == sorted(expected)
-    assert baskets.count_baskets(packed) == 40
+    assert rows_of(frequent_pairs(packed, min_orders, tile_size=4)) == sorted(expected)
+    assert packed.count == 40
 
 
 def test_two_giant_baskets_are_not_expanded_to_pairs(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS order_id", "id div 2 AS product_id")
     items = giants.union(frame(spark, ITEMS, [(2, 5), (2, 70_000), (2, -1)]))
-    assert rows_of(baskets.frequent_pairs(baskets.pack_baskets(items), 3)) == [(5, 70_000, 3)]
+    assert rows_of(frequent_pairs(pack_baskets(items), 3)) == [(5, 70_000, 3)]
 
 
 def test_frequent_sets_need_their_share_of_baskets(spark):
     items = random_items(7)
-    found = baskets.frequent_sets(baskets.pack_baskets(frame(spark, ITEMS, items), 4), one_in=13)
+    found = baskets.frequent_sets(pack_baskets(frame(spark, ITEMS, items), 4), one_in=13)
     assert rows_of(found) == sorted(
         (",".join(map(str, products)), size, count, count / 40)
         for size in range(2, 6)
