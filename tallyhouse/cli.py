@@ -8,6 +8,7 @@ from itertools import groupby
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs import (
     catalogue_table,
@@ -52,7 +53,7 @@ ARGUMENTS = {
     "tree": {"nargs": "?", "default": ".", "help": "folder tree of logs (default: this folder)"},
     "month": {"help": "text that the date must contain, such as 2014-07"},
     "text": {"help": "literal, case-sensitive search text"},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see list-queries"},
     "--strict": {"action": "store_true", "help": "stop at a bad line before writing anything"},
     "--bound": {"type": Decimal, "default": PRICE_BOUND, "help": "keep prices below this"},
     "--single-file": {"action": "store_true", "help": "write the list as one file"},
@@ -61,6 +62,7 @@ ARGUMENTS = {
     "--after": {"default": "]", "help": "marker behind each hit"},
     "--output": {"help": "folder to write the whole result to"},
     "--every": {"help": 'keep running, with a batch at an interval such as "1 minute"'},
+    "--files-per-batch": {"type": int, "help": "take at most this many files into one batch"},
 }
 
 
@@ -69,6 +71,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     run = options.pop("run")
+    if run is _list_queries:
+        return run()
     try:
         result = run(spark or build_session(), **options)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
@@ -92,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for add_commands in (_add_reports, _add_tables, _add_logs, _add_streams):
         add_commands(add)
+    add("list-queries", "list the ready-made questions", _list_queries)
     add("query name data_dir --output", "answer a ready-made question about the tables", _query)
     return parser
 
@@ -192,44 +197,44 @@ def _add_logs(add: Callable) -> None:
 
 def _add_streams(add: Callable) -> None:
     add(
-        "stream-status-report input_folder root --every",
+        "stream-status-report input_folder root --every --files-per-batch",
         "keep monthly orders per status current as export files arrive",
         status_report.start,
     )
     add(
-        "stream-revenue orders_path items_path root --every",
+        "stream-revenue orders_path items_path root --every --files-per-batch",
         "keep daily revenue current as Parquet files of orders and items arrive",
-        _stream_revenue,
+        _on_streams(daily_revenue.start, orders_path="order_records", items_path="order_items"),
     )
     add(
-        "stream-prices inbox root --bound --every",
+        "stream-prices inbox root --bound --every --files-per-batch",
         "keep price statistics current as product export lines arrive",
-        _on_stream(price_statistics.start, "product_text"),
+        _on_streams(price_statistics.start, inbox="product_text"),
     )
     add(
-        "stream-latest-status inbox root --every",
+        "stream-latest-status inbox root --every --files-per-batch",
         "keep each order's status current as updates arrive",
-        _on_stream(latest_status.start, "order_updates"),
+        _on_streams(latest_status.start, inbox="order_updates"),
     )
     add(
-        "stream-stalled-orders inbox root --every",
+        "stream-stalled-orders inbox root --every --files-per-batch",
         "keep alerts for orders that stay pending or held for three days",
-        _on_stream(stalled_orders.start, "order_updates"),
+        _on_streams(stalled_orders.start, inbox="order_updates"),
     )
     add(
-        "stream-error-blocks text inbox root --every",
+        "stream-error-blocks text inbox root --every --files-per-batch",
         "record the error blocks of a search as log lines arrive",
-        _on_stream(_stream_error_blocks, "log_lines"),
+        _on_streams(_stream_error_blocks, inbox="log_lines"),
     )
     add(
-        "stream-match-windows text inbox root --every",
+        "stream-match-windows text inbox root --every --files-per-batch",
         "count a search's hits in sliding windows as log lines arrive",
-        _on_stream(match_windows.start, "log_lines"),
+        _on_streams(match_windows.start, inbox="log_lines"),
     )
     add(
-        "stream-error-bursts inbox root --every",
+        "stream-error-bursts inbox root --every --files-per-batch",
         "group errors into bursts per component as log lines arrive",
-        _on_stream(error_bursts.start, "log_lines"),
+        _on_streams(error_bursts.start, inbox="log_lines"),
     )
 
 
@@ -238,20 +243,28 @@ def _on_tables(job: Callable, *tables: str) -> Callable:
     return lambda spark, data_dir, **options: job(*read_tables(spark, data_dir, *tables), **options)
 
 
-def _on_stream(start: Callable, table: str) -> Callable:
-    """A command for a job whose first argument is a stream of the files in `inbox`."""
-    return lambda spark, inbox, **options: start(stream_table(spark, inbox, table), **options)
+def _on_streams(start: Callable, **tables: str) -> Callable:
+    """A command for a job that first takes streams. `tables` maps folder arguments to tables."""
 
+    def run(spark: SparkSession, files_per_batch: int | None, **options) -> StreamingQuery:
+        streams = [
+            stream_table(spark, options.pop(folder), table, files_per_batch)
+            for folder, table in tables.items()
+        ]
+        return start(*streams, **options)
 
-def _stream_revenue(spark: SparkSession, orders_path: str, items_path: str, **options):
-    orders = stream_table(spark, orders_path, "order_records")
-    return daily_revenue.start(orders, stream_table(spark, items_path, "order_items"), **options)
+    return run
 
 
-def _stream_error_blocks(lines: DataFrame, text: str, **options):
+def _stream_error_blocks(lines: DataFrame, text: str, **options) -> StreamingQuery:
     return error_blocks.start(lines, rule=BlockRule(text), **options)
 
 
+def _list_queries() -> None:
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame:
     return _saved(all_queries()[name](spark, data_dir), output)
 

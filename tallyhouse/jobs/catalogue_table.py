@@ -17,6 +17,11 @@ CATALOGUE = Table(
 )
 
 
+def read_catalogue(store: TableStore) -> DataFrame:
+    """Each product's current values."""
+    return store.read(CATALOGUE)
+
+
 def merge_products(catalogue: DataFrame, exported: DataFrame) -> DataFrame:
     """The catalogue after each id's last exported line has replaced or added its product.
 
@@ -53,7 +58,7 @@ def upsert_products(
         if not store.exists(CATALOGUE):
             with store.batch():
                 store.replace(CATALOGUE, collapse_copies(records, "product_id"))
-        merged = checkpoint(merge_products(store.read(CATALOGUE), exported))
+        merged = checkpoint(merge_products(read_catalogue(store), exported))
     if not merged.where(F.col("action").isin("inserted", "updated")).isEmpty():
         with store.batch():
             store.replace(CATALOGUE, merged)

@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import epoch_ms_to_date
 from tallyhouse.functions.money import round_money
 from tallyhouse.operators import revenue
 from tallyhouse.plans.lineage import checkpoint
-from tallyhouse.plans.parallel import run_together
+from tallyhouse.plans.parallel import on_all_cores, run_together
 from tallyhouse.sinks.files import as_one_file, save_table, write_csv, write_parquet
 from tallyhouse.sources.avro import read_avro
 
@@ -82,5 +82,6 @@ def archive_order_lines(
     spark: SparkSession, orders_path: str, items_path: str, output_folder: str
 ) -> DataFrame:
     """Write orders joined to their items as gzip Parquet to `order_lines`, and return them."""
-    lines = revenue.order_lines(read_avro(spark, orders_path), read_avro(spark, items_path))
+    items = on_all_cores(read_avro(spark, items_path))
+    lines = revenue.order_lines(read_avro(spark, orders_path), items)
     return save_table(lines, f"{output_folder}/order_lines", compression="gzip")

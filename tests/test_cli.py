@@ -38,6 +38,11 @@ def test_a_query_is_shown_and_saved(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    main(["list-queries"])
+    assert "top_products_per_day: Each day's five products" in capsys.readouterr().out
+
+
 def test_a_stream_runs_to_its_end(spark, tmp_path):
     write_rows(
         tmp_path / "in" / "0", "log_lines", [("f", 1, "2014-07-01 00:00:00.000 ERROR [db] x")]

@@ -107,6 +107,21 @@ def test_status_report(spark, tmp_path, root):
     assert rows_of(read_quarantine(spark, root)) == [("late/c", 2, "broken", "short")]
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, root):
+    inbox = write_files(tmp_path / "inbox", {})
+    query = status_report.start(spark, inbox, root, every="100 milliseconds")
+    try:
+        for number in (1, 2):
+            write_files(tmp_path, {"draft": "1,2014-07-01,1,X"})
+            (tmp_path / "draft").rename(f"{inbox}/{number}")
+            # The first wait can end with a check for files that began before this one arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(status_report.read(spark, root)) == [("2014-07", "X", number, number)]
+    finally:
+        query.stop()
+
+
 def test_a_stream_refuses_tables_that_are_ahead_of_it(spark, feed, root):
     store = TableStore(spark, root)
     with store.batch():
