@@ -52,7 +52,7 @@ def batches_by_arrival(updates: DataFrame, count: int) -> Iterator[DataFrame]:
     """Cut updates into `count` batches of similar size, in order of `received_at`."""
     arrival = F.col("received_at")
     shares = [number / count for number in range(1, count + 1)]
-    ends = updates.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    ends = updates.agg(F.percentile_approx(arrival, shares, accuracy=100 * count)).first()[0] or []
     waiting = updates
     for end in ends[:-1]:
         has_arrived = arrival <= F.lit(end.isoformat()).cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """Product categories predicted from names and descriptions."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import distinct_products
 from tallyhouse.plans.ordering import with_position
+from tallyhouse.plans.parallel import run_together
 
 FOLDS = 3
 WORD_PATTERN = r"\p{L}{2,}"
@@ -44,15 +45,14 @@ def predict_categories(products: DataFrame, folds: int = FOLDS) -> DataFrame:
     if len(folds_of) > MAX_CATEGORIES:
         raise ValueError(f"a model cannot tell more than {MAX_CATEGORIES} categories apart")
 
-    predictions = [
-        _predict(
-            known.where(F.col("fold") != fold),
-            sorted(found for found, its_folds in folds_of.items() if its_folds != [fold]),
-            dealt.where(F.col("fold") == fold),
-        ).select("product_id", category, "predicted_cat_id")
-        for fold in range(folds)
-    ]
-    return reduce(DataFrame.unionByName, predictions)
+    def predict_fold(fold: int) -> DataFrame:
+        in_fold = F.col("fold") == fold
+        learnable = sorted(found for found, its_folds in folds_of.items() if its_folds != [fold])
+        predicted = _predict(known.where(~in_fold), learnable, dealt.where(in_fold))
+        return predicted.select("product_id", category, "predicted_cat_id")
+
+    each_fold = (partial(predict_fold, fold) for fold in range(folds))
+    return reduce(DataFrame.unionByName, run_together(products.sparkSession, *each_fold))
 
 
 def _predict(examples: DataFrame, categories: list[int], products: DataFrame) -> DataFrame:

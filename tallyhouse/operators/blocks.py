@@ -4,7 +4,7 @@ A line that holds the search text and announces an exception is a header. The li
 its body, through a number of delimiter lines but no further than a fixed distance. A header inside
 a body opens nothing, so whether a header opens a block depends on all the blocks before it.
 
-A file is still never read from top to bottom. It is cut into chunks of line numbers, and all that
+Even so, no task walks through a whole file. It is cut into chunks of line numbers, and all that
 a chunk needs to know about earlier ones is its overhang: how many of its first lines their last
 block covers. Each chunk works out what it would pass on for every overhang that it might get.
 That is nearly always one and the same value; the other chunks are settled by pointer doubling.
@@ -82,7 +82,8 @@ def find_blocks(marked: DataFrame, rule: BlockRule, chunk_lines: int = CHUNK_LIN
     blocks = chunks.join(overhangs, ["path", "chunk"], "left").select(
         "path", F.inline(_opened(line_before + F.zeroifnull("overhang")))
     )
-    return broadcast_if_small(blocks, block_bytes * (rule.max_lines // CELL_LINES + 2))
+    most_cells_per_block = rule.max_lines // CELL_LINES + 2
+    return broadcast_if_small(blocks, block_bytes * most_cells_per_block)
 
 
 def with_block(lines: DataFrame, blocks: DataFrame, how: str = "left") -> DataFrame:

@@ -86,7 +86,11 @@ def frequent_pairs(baskets: Baskets, min_orders: int, tile_size: int = TILE_SIZE
     left_out = withheld.select("product_id", F.explode("orders").alias("order_id"))
     remaining = large.join(if_few(left_out), ["order_id", "product_id"], "left_anti")
     seen = _count(pairs.unionByName(_pairs_by_tile(remaining, tile_size)))
-    return _add_withheld(seen, if_few(withheld), if_few(large)).where(is_frequent)
+    for end in ("a", "b"):
+        orders = f"withheld_{end}"
+        seen = lookup(seen, if_few(withheld).toDF(end, orders), [end], "left")
+        seen = seen.where(is_frequent | F.col(orders).isNotNull())
+    return _add_withheld(seen, if_few(large)).where(is_frequent)
 
 
 def after(array: str, place: Column) -> Column:
@@ -128,10 +132,8 @@ def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _add_withheld(seen: DataFrame, withheld: DataFrame, large: DataFrame) -> DataFrame:
+def _add_withheld(seen: DataFrame, large: DataFrame) -> DataFrame:
     """Add to each pair's count the baskets that hold both products but withheld at least one."""
-    for end in ("a", "b"):
-        seen = lookup(seen, withheld.toDF(end, f"withheld_{end}"), [end], "left")
 
     def sought(orders: Column, product: str) -> Column:
         product_id = F.col(product).alias("product_id")

@@ -41,7 +41,7 @@ def search_lines(lines: DataFrame, text: str, before: str = "[", after: str = "]
 
 
 def error_headers(lines: DataFrame, rule: BlockRule) -> DataFrame:
-    """The lines that could open an error block, each judged alone."""
+    """The lines that could open an error block, whether or not they lie in one."""
     return lines.where(rule.is_header(F.col("line")))
 
 

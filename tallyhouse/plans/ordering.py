@@ -105,7 +105,7 @@ def with_running(sliced: DataFrame, keys: Sequence[str] = (), **measures: Runnin
     within = Window.partitionBy(*slice_keys)
     # Without keys, all summaries form one group. With one row per slice that is harmless, and
     # naming the group keeps Spark from warning about it.
-    across = Window.partitionBy(*keys or [F.col(SLICE) * 0])
+    across = Window.partitionBy(*keys or [F.col(SLICE) % 1])
 
     own, summaries, carried, combined = {}, [], {}, {}
     for name, measure in measures.items():

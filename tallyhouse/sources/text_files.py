@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder
+from tallyhouse.plans.joins import broadcast_if_small
 from tallyhouse.plans.lineage import cached, checkpoint
 
 _SPLIT = ["_file", "_offset"]
@@ -41,7 +42,8 @@ def numbered(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
     The rows stay cached while the block runs.
     """
     with cached(lines.withColumn("_row", F.monotonically_increasing_id())) as rows:
-        yield _with_place(rows, F.count("*"), folder)
+        splits = checkpoint(_splits(rows, F.count("*"), folder))
+        yield _with_place(rows, broadcast_if_small(splits))
 
 
 def tallied(lines: DataFrame, folder: str, apart: Column, *keys: Column | str) -> DataFrame:
@@ -56,7 +58,7 @@ def tallied(lines: DataFrame, folder: str, apart: Column, *keys: Column | str) -
         .groupBy(*_SPLIT, F.when(apart, row).alias("_apart"), *keys)
         .agg(F.count("*").alias("n"), F.max(row).alias("_row"))
     )
-    return _with_place(tallies.drop("_apart"), F.sum("n"), folder)
+    return _with_place(tallies.drop("_apart"), _splits(tallies, F.sum("n"), folder))
 
 
 def _with_split(scan: DataFrame) -> DataFrame:
@@ -65,10 +67,13 @@ def _with_split(scan: DataFrame) -> DataFrame:
     )
 
 
-def _with_place(rows: DataFrame, lines: Column, folder: str) -> DataFrame:
-    """Turn `_row`, which counts up within a split, into a place; `lines` counts a split's lines."""
+def _splits(rows: DataFrame, lines: Column, folder: str) -> DataFrame:
+    """Each split's `path`, and the `_shift` that turns its `_row` numbers into line numbers.
+
+    `lines` is the aggregate that counts a split's lines.
+    """
     through_split = F.sum("lines").over(Window.partitionBy("_file").orderBy("_offset"))
-    splits = (
+    return (
         rows.groupBy(*_SPLIT)
         .agg(lines.alias("lines"), F.max("_row").alias("last_row"))
         .select(
@@ -77,6 +82,9 @@ def _with_place(rows: DataFrame, lines: Column, folder: str) -> DataFrame:
             (through_split - F.col("last_row")).alias("_shift"),
         )
     )
+
+
+def _with_place(rows: DataFrame, splits: DataFrame) -> DataFrame:
     return rows.join(splits, _SPLIT, "left").select(
         "path",
         (F.col("_row") + F.col("_shift")).alias("line_no"),
