@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
 from tallyhouse.operators.records import CHANGE_ORDER
-from tallyhouse.plans.joins import broadcast_if_small, lookup
+from tallyhouse.plans.joins import broadcast_if_small, lookup, with_group_values
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import (
     AddRunning,
@@ -129,20 +129,16 @@ def daily_backlog(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
     by_day = Window.partitionBy("order_status").orderBy("day")
     until_next_move = F.sequence("age", F.lead("age", default=0).over(by_day) + 1)
-    return (
+    standing = checkpoint(
         _net_moves(events)
         .join(days, "day")
         .withColumns({"n": F.sum("move").over(by_day), "ages": until_next_move})
         .where(F.col("n") > 0)
         .select("order_status", "n", F.explode("ages").alias("age"))
         .join(days, "age")
-        .select(
-            F.col("day").alias("report_day"),
-            "order_status",
-            "n",
-            F.sum("n").over(Window.partitionBy("day")).alias("total"),
-        )
+        .select(F.col("day").alias("report_day"), "order_status", "n")
     )
+    return with_group_values(standing, "report_day", total=F.sum("n"))
 
 
 def _net_moves(events: DataFrame) -> DataFrame:

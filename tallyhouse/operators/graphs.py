@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import lookup, with_group_values
 from tallyhouse.plans.lineage import cached, checkpoint
 
 # Arrow batches, of 10,000 rows by default, that a task merges at a time.
@@ -54,10 +54,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     members = steps.pop()
     for leaders in reversed(steps):
         members = checkpoint(_follow(leaders, "leader", members))
-    components = members.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
-    return lookup(members, components, ["leader"]).drop("leader")
+    named = with_group_values(members, "leader", component=F.min("node"), size=F.count("*"))
+    return named.drop("leader")
 
 
 def page_rank(

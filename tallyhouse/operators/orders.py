@@ -5,12 +5,14 @@ built from counts, `(period, status, n)`, so they see one row per period and sta
 orders there are.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_label, month_number, period_key
 from tallyhouse.functions.text import pad_right
 from tallyhouse.operators.records import distinct_orders
+from tallyhouse.plans.joins import with_group_values
+from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
 
 # The layout of a printed report block: heading, status lines, width of a status and closing rule.
@@ -50,14 +52,16 @@ def add_up(counts: DataFrame, grain: str) -> DataFrame:
 
 def with_period_totals(counts: DataFrame) -> DataFrame:
     """Put the period's total beside each count: `(period, total, status, n)`."""
-    total = F.sum("n").over(Window.partitionBy("period"))
-    return counts.select("period", total.alias("total"), "status", "n")
+    totalled = with_group_values(counts, "period", total=F.sum("n"))
+    return totalled.select("period", "total", "status", "n")
 
 
 def with_status_rank(counts: DataFrame) -> DataFrame:
     """Number each period's statuses from 1 as `status_rank`, most orders first."""
-    by_count = Window.partitionBy("period").orderBy(F.desc("n"), "status")
-    return counts.withColumn("status_rank", F.row_number().over(by_count).cast("long"))
+    ordered = with_position(counts, "period", F.desc("n"), "status")
+    return with_group_values(ordered, "period", first=F.min("position")).select(
+        *counts.columns, (F.col("position") - F.col("first") + 1).alias("status_rank")
+    )
 
 
 def newest_first(periods: DataFrame) -> DataFrame:
@@ -114,11 +118,13 @@ def status_mix(records: DataFrame) -> DataFrame:
         F.struct(month, n, n.alias("n_change")),
         F.struct((month + 1).alias("month"), (n * 0).alias("n"), (-n).alias("n_change")),
     )
-    return (
+    compared = (
         counts.select("order_status", F.inline(this_and_next_month))
         .groupBy("month", "order_status")
         .agg(F.sum("n").alias("n"), F.sum("n_change").alias("n_change"))
-        .withColumn("total", F.sum("n").over(Window.partitionBy("month")))
+    )
+    return (
+        with_group_values(checkpoint(compared), "month", total=F.sum("n"))
         .where(F.col("total") > 0)
         .select(
             month_label(month).alias("period"),

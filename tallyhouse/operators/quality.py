@@ -11,7 +11,7 @@ from tallyhouse.operators.records import (
     item_rows,
     latest,
 )
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import lookup, with_group_values
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import last_before, slice_by_number, with_running
 from tallyhouse.sources.exports import BAD_NUMBER, SHORT
@@ -119,9 +119,8 @@ def copied_files(files: DataFrame) -> DataFrame:
             F.sha2("content", 256).alias("digest"),
         )
     )
-    originals = hashed.groupBy("digest").agg(F.min("path").alias("original"))
-    copies = lookup(hashed, originals, ["digest"]).where(F.col("path") != F.col("original"))
-    return copies.select("path", "original", "bytes")
+    matched = with_group_values(hashed, "digest", original=F.min("path"))
+    return matched.where(F.col("path") != F.col("original")).select("path", "original", "bytes")
 
 
 def _compared(date: Column) -> Column:

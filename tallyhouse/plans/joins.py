@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -23,6 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Put aggregates over each `key` beside its rows. Unlike a window, this gathers no group."""
+    values = rows.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return lookup(rows, values, [key])
+
+
 def broadcast_if_small(table: DataFrame, size: int | None = None) -> DataFrame:
     """Mark `table` for broadcast if its `size` in bytes is within the session's threshold.
 

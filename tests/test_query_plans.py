@@ -47,6 +47,11 @@ def test_an_export_line_is_split_once(plan):
     assert found.count("split(") == 1 and shuffles(found) == 1
 
 
+def test_period_totals_need_neither_a_window_nor_a_second_scan(plan):
+    found = plan(orders.join_period_totals)
+    assert found.count("FileScan") == 1 and "Window" not in found
+
+
 def test_revenue_shuffles_each_table_once_and_reads_two_item_columns(plan):
     found = plan(revenue.preview_top)
     assert shuffles(found) == 3 and "TakeOrderedAndProject" in found
