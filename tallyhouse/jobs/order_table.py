@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import CHANGE_ORDER, latest
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.sources.tables import ORDER_COLUMNS
 
 ORDERS = Table(
     "orders",
     f"{ORDER_COLUMNS}, changed_at timestamp_ntz, update_id bigint, has_record boolean",
-    part_by_range("order_id"),
+    key="order_id",
 )
 
 

@@ -15,22 +15,22 @@ from tallyhouse.functions.money import to_amount
 from tallyhouse.jobs.order_table import batches_by_arrival
 from tallyhouse.operators.records import CHANGE_ORDER, distinct_items, latest
 from tallyhouse.plans.lineage import checkpoint
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import Table, TableStore
 
 # An order is `known` once a record or an update of it has been seen; its items may come first.
 LEDGER = Table(
     "ledger",
     "order_id bigint, changed_at timestamp_ntz, update_id bigint, known boolean, order_day date, "
     "order_status string, cents bigint, lines bigint",
-    part_by_range("order_id"),
+    key="order_id",
 )
-# One part per month. `priced_orders` tells an amount of 0 from no amount at all.
+# One part per day. `priced_orders` tells an amount of 0 from no amount at all.
 REPORT = Table(
     "report",
     "order_day date, order_status string, cents bigint, priced_orders bigint, "
     "total_orders bigint, total_lines bigint",
-    "coalesce(year(order_day) * 100 + month(order_day), 0)",
-    small_parts=True,
+    key="unix_date(order_day)",
+    span=1,
 )
 _SUMS = ("cents", "priced_orders", "total_orders", "total_lines")
 
@@ -94,12 +94,12 @@ def refresh_revenue(
 
 
 def _adjust_report(store: TableStore, before: DataFrame, after: DataFrame) -> None:
-    """Swap ledger rows in the report. Only the months in which a sum changes are rewritten."""
+    """Swap ledger rows in the report. Only the days on which a sum changes are rewritten."""
     moves = _add_up(_contributions(before, -1).unionByName(_contributions(after, 1)))
     changes = checkpoint(moves.where(F.greatest(*map(F.abs, _SUMS)) > 0))
-    months = store.parts_of(REPORT, changes)
-    adjusted = _add_up(store.read(REPORT, months).unionByName(changes))
-    store.replace(REPORT, adjusted.where(F.col("total_orders") > 0), months)
+    days = store.parts_of(REPORT, changes)
+    adjusted = _add_up(store.read(REPORT, days).unionByName(changes))
+    store.replace(REPORT, adjusted.where(F.col("total_orders") > 0), days)
 
 
 def _contributions(ledger: DataFrame, sign: int) -> DataFrame:

@@ -10,18 +10,19 @@ import copy
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import Folder
-from tallyhouse.plans.joins import fits_broadcast, lookup
+from tallyhouse.plans.joins import broadcast_if_small, fits_broadcast, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.plans.projection import project
+from tallyhouse.sinks.parts import KeyRanges, part_size
 
 # How many of its own versions a writer leaves in place for readers that are still at work.
 KEPT_VERSIONS = 10
@@ -30,43 +31,32 @@ KEY_BYTES = 16
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its schema and the SQL expression that gives a row's part number.
+    """A table's name, its schema and the SQL for the integer `key` by which it is kept in parts.
 
-    A part is written by as many tasks as its size calls for. `small_parts` says that one always
-    suffices, which lets all cores write parts at the same time even if the table is tiny.
+    A part is a range of keys with a bounded number of rows, and never reaches across a multiple of
+    `span`. Changes mostly concern recent ids and times, so a batch rewrites few parts. A table
+    without a key is always written whole.
     """
 
     name: str
     schema: str
-    part: str = "0"
-    small_parts: bool = False
-
-
-def part_by_range(key: str, span: int = 1 << 20) -> str:
-    """Spread rows over the store's buckets, keeping runs of `span` keys together.
-
-    Changes mostly concern recent ids and times, so a batch rewrites few of the buckets.
-    """
-    return f"pmod(xxhash64(({key}) div {span}), {{buckets}})"
+    key: str | None = None
+    span: int | None = None
 
 
 class TableStore:
-    """The tables under one root folder, as of the last complete batch.
-
-    Like the state of a stream, a store has as many buckets as its first session had shuffle
-    partitions.
-    """
+    """The tables under one root folder, as of the last complete batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = Folder(spark, root)
         names = self._folder.list("_versions")
         self._version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        self._state = {"tables": {}, "part_rows": {}, "notes": {}}
         if self._version:
             self._state = json.loads(self._folder.read_text(_version_file(self._version)))
-        else:
-            buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            self._state = {"buckets": buckets, "tables": {}, "notes": {}}
+        if "part_rows" not in self._state:
+            raise ValueError(f"{root} holds tables in hash buckets; build them anew elsewhere")
         self._created: set[str] = set()
         self._in_use: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
 
@@ -82,7 +72,7 @@ class TableStore:
     def read(self, table: Table, parts: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some parts. Later writes do not change the result."""
         folders = self._state["tables"].get(table.name, {})
-        wanted = folders.keys() if parts is None else folders.keys() & map(str, parts)
+        wanted = set(filter(folders.get, folders if parts is None else map(str, parts)))
         if not wanted:
             return self._spark.createDataFrame([], table.schema).limit(0)
         paths = [self._folder.url(f"{folders[part]}/part={part}") for part in sorted(wanted)]
@@ -90,7 +80,19 @@ class TableStore:
 
     def parts_of(self, table: Table, rows: DataFrame) -> list[int]:
         """The numbers of the parts that `rows` belong to."""
-        return [part for (part,) in rows.select(self._part(table)).distinct().collect()]
+        return [part for (part,) in rows.select(self._ranges(table).part()).distinct().collect()]
+
+    def outdated(self) -> list[str]:
+        """What earlier runs left that none of the last `KEPT_VERSIONS` versions uses.
+
+        A run removes only what it wrote itself. These paths can be removed while no job writes.
+        """
+        versions = {f"_versions/{name}" for name in self._folder.list("_versions")}
+        recent = versions & {_version_file(self._version - age) for age in range(KEPT_VERSIONS)}
+        used = recent.union(*(_folders(json.loads(self._folder.read_text(it))) for it in recent))
+        tables = self._state["tables"]
+        written = {f"{table}/{name}" for table in tables for name in self._folder.list(table)}
+        return sorted(map(self._folder.url, (versions | written) - used))
 
     @contextmanager
     def batch(self) -> Iterator[None]:
@@ -111,23 +113,36 @@ class TableStore:
         """Within a `batch`, make `rows` the content of the table or of the given parts."""
         folder = f"{table.name}/{self._version + 1}-{uuid.uuid4().hex}"
         self._created.add(folder)
-        parted = project(rows, table.schema).withColumn("part", self._part(table))
-        if table.small_parts:
-            parted = parted.repartition(self._spark.sparkContext.defaultParallelism, "part")
+        stored = {} if parts is None else self._state["tables"].get(table.name, {})
+        before, ranges = (KeyRanges(table.key, table.span, map(int, stored)) for _ in range(2))
+        rows = project(rows, table.schema)
+        if table.key:
+            rows, sizes = checkpoint(rows), self._state["part_rows"]
+            count = rows.count()
+            sizes[table.name] = part_size(sizes.get(table.name, 0), len(stored), count)
+            parted = ranges.divide(rows, count, sizes[table.name])
         else:
-            parted = parted.hint("rebalance", "part")
+            parted = rows.hint("rebalance").withColumn("part", ranges.part())
         parted.write.partitionBy("part").parquet(self._folder.url(folder))
 
         names = self._folder.list(folder)
         written = {name.removeprefix("part="): folder for name in names if name.startswith("part=")}
-        kept = {}
-        if parts is not None:
-            replaced = set(map(str, parts))
-            if not replaced.issuperset(written):
-                raise ValueError(f"rows of {table.name} lie outside the parts being replaced")
-            stored = self._state["tables"].get(table.name, {})
-            kept = {part: place for part, place in stored.items() if part not in replaced}
-        self._state["tables"][table.name] = kept | written
+        if parts is not None and not set(parts).issuperset(map(before.part_of, map(int, written))):
+            raise ValueError(f"rows of {table.name} lie outside the parts being replaced")
+        replaced = set(map(str, parts or ()))
+        kept = {part: place for part, place in stored.items() if part not in replaced}
+        # A part without rows has no folder, but still ends the one before it.
+        self._state["tables"][table.name] = dict.fromkeys(map(str, ranges.lows)) | kept | written
+
+    def swap(self, table: Table, stale: DataFrame, rows: DataFrame, on: Sequence[str]) -> None:
+        """Within a `batch`, drop the rows that equal one of `stale` in `on`, and add `rows`.
+
+        The table's key has to follow from these columns. Only the parts concerned are rewritten.
+        """
+        stale, rows = checkpoint(stale.select(*on).distinct()), project(rows, table.schema)
+        parts = self.parts_of(table, stale.union(rows.select(*on)))
+        kept = lookup(self.read(table, parts), broadcast_if_small(stale), on, "left_anti")
+        self.replace(table, kept.unionByName(rows), parts)
 
     def merge(
         self,
@@ -137,7 +152,7 @@ class TableStore:
         combine: Callable[[DataFrame], DataFrame],
         on_change: Callable[[DataFrame, DataFrame], None] = lambda before, after: None,
     ) -> None:
-        """Within a `batch`, merge `rows` into the stored rows of the same integer `key`.
+        """Within a `batch`, merge `rows` into the stored rows of the same `key`, a number or time.
 
         `combine` reduces rows of the table's schema, stored or new, to those that stand for each
         key. Columns that `rows` lack are null. Only the parts that hold these keys are read and
@@ -152,7 +167,7 @@ class TableStore:
             return
 
         arrived = checkpoint(arrived)
-        sizes = dict(arrived.groupBy(self._part(table)).count().collect())
+        sizes = dict(arrived.groupBy(self._ranges(table).part().alias("part")).count().collect())
         are_few = fits_broadcast(self._spark, KEY_BYTES * sum(sizes.values()))
         keys = F.broadcast(arrived.select(key)) if are_few else arrived.select(key).distinct()
         stored = self.read(table, sizes)
@@ -165,13 +180,12 @@ class TableStore:
             lambda: on_change(before, after),
         )
 
-    def _part(self, table: Table) -> Column:
-        return F.expr(table.part.format(buckets=self._state["buckets"]))
+    def _ranges(self, table: Table) -> KeyRanges:
+        return KeyRanges(table.key, table.span, map(int, self._state["tables"].get(table.name, {})))
 
     def _remove_own_outdated(self, version_file: str) -> None:
         """Remove what this object wrote and no recent version uses. Other runs' files stay."""
-        tables = self._state["tables"].values()
-        self._in_use.append({version_file}.union(*(folders.values() for folders in tables)))
+        self._in_use.append({version_file, *_folders(self._state)})
         for name in self._created.difference(*self._in_use):
             self._folder.remove(name)
             self._created.remove(name)
@@ -179,3 +193,7 @@ class TableStore:
 
 def _version_file(version: int) -> str:
     return f"_versions/{version}.json"
+
+
+def _folders(state: dict) -> set[str]:
+    return {folder for parts in state["tables"].values() for folder in parts.values() if folder}

@@ -22,17 +22,15 @@ from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.streaming.runner import maintain
 
-OPEN_PART = -1
 OPEN_LINES = Table(
     "open_lines", "path string, line_no bigint, is_header boolean, is_delimiter boolean"
 )
-# A closed block never changes, so it is written once, to the part of the batch that closed it.
-BLOCKS = Table(
-    "blocks",
-    "path string, start_line bigint, end_line bigint, body_lines bigint, closed boolean, "
-    "batch bigint",
-    f"if(closed, batch, {OPEN_PART})",
+OPEN_BLOCKS = Table(
+    "open_blocks",
+    "path string, start_line bigint, end_line bigint, body_lines bigint, closed boolean",
 )
+# A closed block never changes. Those of small batches fill up the last part; no other is rewritten.
+CLOSED_BLOCKS = Table("closed_blocks", f"{OPEN_BLOCKS.schema}, batch bigint", key="batch")
 
 
 def start(lines: DataFrame, root: str, rule: BlockRule, every: str | None = None) -> StreamingQuery:
@@ -49,7 +47,8 @@ def start(lines: DataFrame, root: str, rule: BlockRule, every: str | None = None
         open_lines = in_blocks.join(blocks.where(~closed), ["path", "start_line"], "left_semi")
         run_together(
             lines.sparkSession,
-            lambda: store.replace(BLOCKS, blocks, [OPEN_PART, number]),
+            lambda: store.merge(CLOSED_BLOCKS, blocks.where(closed), "batch", lambda rows: rows),
+            lambda: store.replace(OPEN_BLOCKS, blocks.where(~closed)),
             lambda: store.replace(OPEN_LINES, open_lines),
         )
 
@@ -59,4 +58,5 @@ def start(lines: DataFrame, root: str, rule: BlockRule, every: str | None = None
 
 def read(spark: SparkSession, root: str) -> DataFrame:
     """The blocks so far. One that later lines can still extend has `closed` false."""
-    return TableStore(spark, root).read(BLOCKS).drop("batch")
+    store = TableStore(spark, root)
+    return store.read(CLOSED_BLOCKS).drop("batch").unionByName(store.read(OPEN_BLOCKS))

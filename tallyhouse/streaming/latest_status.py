@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.changes import CHANGE_COLUMNS
 from tallyhouse.operators.records import CHANGE_ORDER, latest
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.streaming.repeats import first_arrivals
 from tallyhouse.streaming.runner import maintain
 
@@ -18,7 +18,7 @@ STATUSES = Table(
     "statuses",
     "order_id bigint, order_status string, update_id bigint, changed_at timestamp_ntz, "
     "updates bigint, late_updates bigint",
-    part_by_range("order_id"),
+    key="order_id",
 )
 
 

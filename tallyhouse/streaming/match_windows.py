@@ -1,7 +1,7 @@
 """Hits of a search text in arriving logs, counted in sliding windows of the entries' own time.
 
 Streaming aggregations cannot count distinct values exactly, so the job stores hits per window,
-level and file. A batch rewrites only the parts with the days of its lines, however late they are.
+level and file. A batch rewrites only the parts with its windows, however late its lines are.
 """
 
 from datetime import timedelta
@@ -12,22 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.entries import entry_lines
 from tallyhouse.operators.search import matching_lines
-from tallyhouse.plans.lineage import checkpoint
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.streaming.runner import maintain
 
 WINDOW = timedelta(minutes=60)
 SLIDE = timedelta(minutes=15)
 
-_BY_DAY = part_by_range("unix_date(CAST(window_start AS DATE))", span=1)
+_SECOND = "window_start - TIMESTAMP_NTZ '1970-01-01'"
 FILE_HITS = Table(
-    "file_hits", "window_start timestamp_ntz, level string, path string, matches bigint", _BY_DAY
+    "file_hits", "window_start timestamp_ntz, level string, path string, matches bigint", _SECOND
 )
 COUNTS = Table(
-    "counts",
-    "window_start timestamp_ntz, level string, matches bigint, files bigint",
-    _BY_DAY,
-    small_parts=True,
+    "counts", "window_start timestamp_ntz, level string, matches bigint, files bigint", _SECOND
 )
 
 
@@ -56,10 +52,13 @@ def read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _update(store: TableStore, batch: DataFrame, _number: int) -> None:
-    per_file, matches = ["window_start", "level", "path"], F.sum("matches").alias("matches")
-    arrived = checkpoint(batch.groupBy(*per_file).agg(matches))
-    days = store.parts_of(FILE_HITS, arrived)
-    hits = store.read(FILE_HITS, days).unionByName(arrived).groupBy(*per_file).agg(matches)
-    store.replace(FILE_HITS, hits, days)
-    windows = store.read(FILE_HITS, days).groupBy("window_start", "level")
-    store.replace(COUNTS, windows.agg(matches, F.count("*").alias("files")), days)
+    matches = F.sum("matches").alias("matches")
+
+    def per_file(hits: DataFrame) -> DataFrame:
+        return hits.groupBy("window_start", "level", "path").agg(matches)
+
+    def recount(_before: DataFrame, hits: DataFrame) -> None:
+        counts = hits.groupBy("window_start", "level").agg(matches, F.count("*").alias("files"))
+        store.swap(COUNTS, hits, counts, ["window_start"])
+
+    store.merge(FILE_HITS, batch, "window_start", per_file, recount)

@@ -15,14 +15,14 @@ from tallyhouse.operators.prices import PRICE_BOUND, Price, is_below
 from tallyhouse.operators.records import LINE_ORDER, latest
 from tallyhouse.plans.lineage import cached
 from tallyhouse.plans.parallel import run_together
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.sources import exports
 from tallyhouse.streaming.runner import maintain, quarantine
 
 PRODUCTS = Table(
     "products",
     "product_id bigint, path string, line_no bigint, product_cat_id bigint, cents bigint",
-    part_by_range("product_id"),
+    key="product_id",
 )
 PRICES = Table("prices", "product_cat_id bigint, cents bigint, n bigint")
 STATISTICS = Table(

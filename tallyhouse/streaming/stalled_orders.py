@@ -16,7 +16,7 @@ from tallyhouse.operators.changes import open_waits
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.parallel import run_together
-from tallyhouse.sinks.store import Table, TableStore, part_by_range
+from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.streaming.runner import maintain
 
 WATCHED_STATUSES = ("PENDING", "HELD")
@@ -29,10 +29,10 @@ _WAIT_COLUMNS = (
 CHANGES = Table(
     "changes",
     "order_id bigint, changed_at timestamp_ntz, update_id bigint, order_status string",
-    part_by_range("order_id"),
+    key="order_id",
 )
 NOT_YET_DUE = Table("not_yet_due", _WAIT_COLUMNS)
-ALERTS = Table("alerts", _WAIT_COLUMNS, part_by_range("order_id"))
+ALERTS = Table("alerts", _WAIT_COLUMNS, key="order_id")
 
 
 def start(
@@ -69,17 +69,10 @@ def _advance_clock(store: TableStore, changes: DataFrame) -> Column:
 
 def _revise_alerts(store: TableStore, orders: DataFrame, waits: DataFrame, clock: Column) -> None:
     """Replace what is stored about `orders` by their `waits`, and raise all that are due."""
-
-    def of_other_orders(stored: DataFrame) -> DataFrame:
-        return lookup(stored, orders, ["order_id"], "left_anti")
-
-    is_due = F.col("deadline") < clock
-    current = checkpoint(of_other_orders(store.read(NOT_YET_DUE)).unionByName(waits))
-    due = current.where(is_due)
-    parts = store.parts_of(ALERTS, orders.unionByName(due.select("order_id")))
-    alerts = of_other_orders(store.read(ALERTS, parts)).unionByName(due)
+    others = lookup(store.read(NOT_YET_DUE), orders, ["order_id"], "left_anti")
+    current, is_due = checkpoint(others.unionByName(waits)), F.col("deadline") < clock
     run_together(
         orders.sparkSession,
-        lambda: store.replace(ALERTS, alerts, parts),
+        lambda: store.swap(ALERTS, orders, current.where(is_due), ["order_id"]),
         lambda: store.replace(NOT_YET_DUE, current.where(~is_due)),
     )

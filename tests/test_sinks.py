@@ -1,16 +1,18 @@
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.records import latest
 from tallyhouse.plans.ordering import with_position
-from tallyhouse.sinks import files, store
+from tallyhouse.sinks import files, parts, store
 from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.sources.avro import read_avro
 from tallyhouse.sources.csv_files import read_csv
 from tests.support import SPREAD_OUT, codec_of, configured, data_files, frame, rows_of, text_of
 
-NUMBERS = Table("numbers", "id bigint, name string", "id div 10")
+NUMBERS = Table("numbers", "id bigint, name string", key="id", span=10)
+GROWING = Table("growing", NUMBERS.schema, key="id")
 
 
 def test_csv_gives_back_any_text(spark, tmp_path):
@@ -94,7 +96,7 @@ def test_a_failed_batch_leaves_no_trace(spark, tmp_path, numbers):
     with pytest.raises(ValueError, match="outside the parts"), numbers.batch():
         numbers.notes["seen"] = True
         numbers.replace(NUMBERS, frame(spark, NUMBERS.schema, [(5, "x")]), [0])
-        numbers.replace(NUMBERS, frame(spark, NUMBERS.schema, [(25, "y")]), [1])
+        numbers.replace(NUMBERS, frame(spark, NUMBERS.schema, [(25, "y")]), [10])
     for tables in (numbers, TableStore(spark, str(tmp_path))):
         assert tables.read(NUMBERS).count() == 3 and tables.notes == {}
 
@@ -115,3 +117,47 @@ def test_a_writer_removes_only_its_own_outdated_versions(spark, tmp_path, number
     versions = sorted(folder.name.split("-")[0] for folder in (tmp_path / "numbers").iterdir())
     assert versions == ["1", "4", "5"]
     assert rows_of(TableStore(spark, str(tmp_path)).read(NUMBERS)) == [(1, "z")]
+    [manifest, folder] = later.outdated()
+    assert manifest.endswith("/_versions/1.json") and "/numbers/1-" in folder
+
+
+def merge_and_count(tables: TableStore, folder, rows) -> int:
+    """Merge `rows` into a table of ranges, and return the number of rows that this wrote."""
+    before = set(data_files(folder))
+    with tables.batch():
+        tables.merge(GROWING, rows, "id", lambda found: found)
+    return sum(pq.read_metadata(file).num_rows for file in set(data_files(folder)) - before)
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_one_changed_row_rewrites_one_part_of_a_table_of_any_size(spark, tmp_path, size):
+    spread = spark.range(size).selectExpr("(id - 7) * 1000003 AS id")
+    assert merge_and_count(TableStore(spark, str(tmp_path)), tmp_path, spread) == size
+    tables = TableStore(spark, str(tmp_path))
+    assert merge_and_count(tables, tmp_path, spark.range(1, 2)) < 2 * parts.MIN_PART_ROWS
+    assert tables.read(GROWING).distinct().count() == size + 1
+
+
+def test_a_part_is_split_when_it_outgrows_its_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MIN_PART_ROWS", 100)
+    tables = TableStore(spark, str(tmp_path))
+    batches = [spark.range(start, start + 150) for start in range(0, 900, 150)]
+    assert max(merge_and_count(tables, tmp_path, batch) for batch in batches) < 450
+    assert rows_of(tables.read(GROWING)) == [(number, None) for number in range(900)]
+
+
+def test_a_huge_key_has_many_writers_and_a_part_to_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MIN_PART_ROWS", 100)
+    monkeypatch.setattr(parts, "MAX_PART_ROWS", 100)
+    tables = TableStore(spark, str(tmp_path))
+    merge_and_count(tables, tmp_path, spark.range(3000).selectExpr("id AS name", "5 AS id"))
+    assert len(data_files(tmp_path)) > 1
+    neighbours = frame(spark, "id bigint", [(4,), (6,), (None,), (parts.HIGHEST,)])
+    assert merge_and_count(tables, tmp_path, neighbours) == 4
+    assert tables.read(GROWING).count() == 3004
+
+
+def test_parts_grow_with_the_table_up_to_a_limit():
+    sizes = [parts.part_size(0, 0, rows) for rows in (0, 10**6, 2**28, 10**12)]
+    assert sizes == [4096, 4096, 2**20, 2**22]
+    assert parts.part_size(2**20, 256, 1) == 2**20 == parts.part_size(4096, 2**16, 1)

@@ -4,9 +4,10 @@ Every delivery starts the stream anew, so each test also resumes it. Where a del
 `interrupted`, the stream fails once before and once after the batch is published.
 """
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
-from itertools import count
+from itertools import batched, count
 from unittest import mock
 
 import pytest
@@ -27,10 +28,20 @@ from tallyhouse.streaming import (
     stalled_orders,
     status_report,
 )
-from tests.awkward import STARS
-from tests.support import rows_of, write_files, write_rows
+from tests.awkward import STARS, awkward_tables
+from tests.support import SPREAD_OUT, configured, numbered, rows_of, write_files, write_rows
 
 NOON = datetime(2014, 7, 1, 12)
+BATCHES = 4
+STREAMS = {
+    daily_revenue: (["order_records", "order_items"], {}),
+    price_statistics: (["product_text"], {}),
+    latest_status: (["order_updates"], {}),
+    stalled_orders: (["order_updates"], {}),
+    error_blocks: (["log_lines"], {"rule": BlockRule("db")}),
+    match_windows: (["log_lines"], {"text": "db"}),
+    error_bursts: (["log_lines"], {}),
+}
 
 
 def run_to_end(start, interrupted: bool) -> None:
@@ -188,6 +199,14 @@ def test_error_blocks_resume_in_the_middle_of_a_block(feed):
     assert deliver([("b", 206, "out of reach")]) == [closed, still_open, ("b", 5, 5, 0, True)]
 
 
+def test_closed_blocks_of_small_batches_share_a_part(spark, feed, root):
+    deliver = feed(error_blocks, "log_lines", rule=BlockRule("db"))
+    for path in "abc":
+        blocks = deliver(numbered(path, ["db error exception", *[STARS] * 4]))
+    assert len(blocks) == 3
+    assert len(TableStore(spark, root).read(error_blocks.CLOSED_BLOCKS).inputFiles()) == 1
+
+
 def test_match_windows_count_a_file_once(feed):
     deliver = feed(match_windows, "log_lines", text="db")
     first = deliver([entry("a", 0, "INFO [db] x"), entry("a", 0, "INFO [cart] x"), ("a", 1, "db")])
@@ -208,3 +227,28 @@ def test_a_late_error_joins_two_bursts(feed):
     assert first == [("db", at(0), at(0), 2), ("db", at(20), at(20), 1), last]
     joined = deliver([entry("b", 10, "ERROR [db] x")], interrupted=True)
     assert joined == [("db", at(0), at(20), 4), last]
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_the_cut_into_batches_and_parts_does_not_matter(spark, tmp_path, monkeypatch, job):
+    tables, options = STREAMS[job]
+    for table in tables:
+        rows = awkward_tables()[table]
+        if job is error_blocks:
+            rows.sort(key=lambda row: row[1])
+        for number, batch in enumerate(batched(rows, len(rows) // BATCHES + 1)):
+            write_rows(tmp_path / table / str(number), table, batch)
+            os.utime(tmp_path / table / str(number), (number + 1, number + 1))
+
+    def result(files_per_batch: int) -> list[tuple]:
+        root = f"{tmp_path}/by-{files_per_batch}"
+        streams = [stream_table(spark, str(tmp_path / it), it, files_per_batch) for it in tables]
+        job.start(*streams, root, **options).awaitTermination()
+        assert TableStore(spark, root).notes["last_batch"] == BATCHES // files_per_batch - 1
+        return rows_of(job.read(spark, root))
+
+    all_at_once = result(BATCHES)
+    monkeypatch.setattr("tallyhouse.sinks.store.KEPT_VERSIONS", 1)
+    monkeypatch.setattr("tallyhouse.sinks.parts.MIN_PART_ROWS", 16)
+    with configured(spark, SPREAD_OUT):
+        assert result(1) == all_at_once != []
