@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(folder)]
 
+    def glob(self, pattern: str) -> Sequence:
+        """Hadoop's statuses of what matches `pattern`. They stay in the JVM until they are read."""
+        return self._files.globStatus(self._path(self._root, pattern)) or ()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._path(self._root, name))

@@ -1,17 +1,20 @@
 """Text files read with Spark's own reader, with a path and a number for each line.
 
-Spark skips names that start with `.` or `_`. That suits export folders, which hold markers such
-as `_SUCCESS`; `log_tree` reads every file.
+Spark skips names that start with `.` or `_`. That is right for markers such as `_SUCCESS`, but any
+other such file would be lost without a word, so it is refused by name. `log_tree` reads every file.
 
 A line's number is its place in its split plus the lines in the file's earlier splits, so a large
 file never has to meet in one task. Spark may cut a file differently each time it plans a scan, so
 the counting and the numbering always share one scan.
 """
 
+import logging
+import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,16 +22,58 @@ from tallyhouse.filesystem import Folder
 from tallyhouse.plans.joins import broadcast_if_small
 from tallyhouse.plans.lineage import cached, checkpoint
 
+# What Spark, Hadoop and file managers leave beside the data.
+MARKERS = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|\.spark-staging-.*"
+    r"|\..*\.crc|\.DS_Store"
+)
 _SPLIT = ["_file", "_offset"]
 
+logger = logging.getLogger(__name__)
+
+
+class HiddenFileError(ValueError):
+    """An input holds files that Spark's reader would skip."""
+
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under `folder`, ready for `numbered` or `tallied`."""
+    """The lines of a file, or of all files under a folder, ready for `numbered` or `tallied`."""
+    if hidden := hidden_files(spark, folder):
+        raise HiddenFileError(f"cannot read hidden names in {folder}: {', '.join(hidden)}")
     return _with_split(spark.read.text(folder, recursiveFileLookup=True))
 
 
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The folders and non-empty files at or under `path` that Spark skips, apart from markers."""
+    folder = Folder(spark, path)
+    if not folder.exists():
+        name = posixpath.basename(folder.path)
+        return [name] if name.startswith((".", "_")) else []
+    found, above = [], ""
+    while folder.glob(f"{above}*"):
+        for entry in folder.glob(f"{above}[._]*"):
+            name = posixpath.relpath(entry.getPath().toUri().getPath(), folder.path)
+            if not MARKERS.fullmatch(posixpath.basename(name)):
+                found += [name] if entry.isDirectory() or entry.getLen() else []
+        above += "[!._]*/"
+    return sorted(found)
+
+
+def file_paths(lines: DataFrame, folder: str) -> DataFrame:
+    """The `path` that `numbered` gives each file of a scan, also those without lines."""
+    files = lines.sparkSession.createDataFrame(
+        pa.table({"_file": pa.array(lines.inputFiles(), pa.string())})
+    )
+    return files.select(_relative_path(lines.sparkSession, folder))
+
+
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the files that arrive under `folder`. Each batch is like the result of `read_text`."""
+    """Follow the files that arrive under `folder`. Each batch is like the result of `read_text`.
+
+    Senders may hide a file until it is complete, so hidden ones only cause a warning at the start.
+    """
+    if hidden := hidden_files(spark, folder):
+        logger.warning("not read until renamed, in %s: %s", folder, ", ".join(hidden))
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -39,7 +84,7 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
 def numbered(lines: DataFrame, folder: str) -> Iterator[DataFrame]:
     """Add `path`, relative to `folder`, and `line_no` to all lines of a scan, still in its order.
 
-    The rows stay cached while the block runs.
+    A single file goes by its own name. The rows stay cached while the block runs.
     """
     with cached(lines.withColumn("_row", F.monotonically_increasing_id())) as rows:
         splits = checkpoint(_splits(rows, F.count("*"), folder))
@@ -78,7 +123,7 @@ def _splits(rows: DataFrame, lines: Column, folder: str) -> DataFrame:
         .agg(lines.alias("lines"), F.max("_row").alias("last_row"))
         .select(
             *_SPLIT,
-            _relative_path(F.col("_file"), Folder(rows.sparkSession, folder).path).alias("path"),
+            _relative_path(rows.sparkSession, folder),
             (through_split - F.col("last_row")).alias("_shift"),
         )
     )
@@ -92,6 +137,8 @@ def _with_place(rows: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def _relative_path(url: Column, root: str) -> Column:
-    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, rf"\A[^/]*(//[^/]*)?({re.escape(root.rstrip('/'))}/)?", "")
+def _relative_path(spark: SparkSession, folder: str) -> Column:
+    given = Folder(spark, folder)
+    root = re.escape((given.path if given.exists() else posixpath.dirname(given.path)).rstrip("/"))
+    decoded = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, rf"\A[^/]*(//[^/]*)?({root}/)?", "").alias("path")

@@ -52,6 +52,24 @@ def test_export_lines_are_numbered_across_splits(spark, tmp_path):
             assert rows_of(lines) == lines_of(files | {"packed.gz": "one\ntwo"})
 
 
+def test_hidden_exports_are_refused_by_name(spark, tmp_path, caplog):
+    hidden = dict.fromkeys(["_late.txt", ".x/c.txt", "deep/er/_old/d.txt"], "x")
+    harmless = {"a.txt": "x", "_temporary/0/_part": "x", ".notes.crc": "x", "deep/.keep": ""}
+    folder = write_files(tmp_path, hidden | harmless)
+    with pytest.raises(text_files.HiddenFileError, match=r": \.x, _late\.txt, deep/er/_old$"):
+        text_files.read_text(spark, folder)
+    with pytest.raises(text_files.HiddenFileError, match=r": _late\.txt$"):
+        text_files.read_text(spark, f"{folder}/_late.txt")
+    text_files.stream_text(spark, folder)
+    assert "_late.txt" in caplog.text
+
+
+def test_a_single_file_goes_by_its_own_name(spark, tmp_path):
+    file = write_files(tmp_path, {"july 1.txt": "a\nb", "other": "c"}) + "/july 1.txt"
+    with text_files.numbered(text_files.read_text(spark, file), file) as lines:
+        assert rows_of(lines) == numbered("july 1.txt", "ab")
+
+
 def test_tallies_count_all_lines_and_place_those_set_apart(spark, tmp_path):
     folder = write_files(
         tmp_path, {"f": "".join("ab"[n % 100 == 0] + "\n" for n in range(1, 1001))}
