@@ -1,13 +1,20 @@
 """Taking in text exports: validation, quarantine and typed tables."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.records import LINE_ORDER
 from tallyhouse.sinks.files import save_table, write_parquet
-from tallyhouse.sources.exports import QUARANTINE_SCHEMA, Layout, bad_lines, good_rows, parse_export
+from tallyhouse.sources.exports import (
+    QUARANTINE_SCHEMA,
+    Layout,
+    bad_lines,
+    good_rows,
+    parse_export,
+    tally_export,
+)
 from tallyhouse.sources.text_files import numbered, read_text
 
 
@@ -15,15 +22,20 @@ class BadLineError(ValueError):
     """A strict job met an invalid line."""
 
 
+def refuse_bad_lines(parsed: DataFrame) -> None:
+    """Raise `BadLineError` for the first bad line of a parsed export, if it has one."""
+    if bad := bad_lines(parsed).orderBy(*LINE_ORDER).first():
+        raise BadLineError(f"{bad.path}, line {bad.line_no}: {bad.problem}: {bad.line!r}")
+
+
 def set_aside(parsed: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
     """Write the bad lines of a parsed export to `quarantine`, and return its good rows.
 
     If `strict`, the first bad line raises `BadLineError` instead, before anything is written.
     """
-    rejected = bad_lines(parsed)
-    if strict and (bad := rejected.orderBy(*LINE_ORDER).first()):
-        raise BadLineError(f"{bad.path}, line {bad.line_no}: {bad.problem}: {bad.line!r}")
-    write_parquet(rejected, f"{output_folder}/quarantine")
+    if strict:
+        refuse_bad_lines(parsed)
+    write_parquet(bad_lines(parsed), f"{output_folder}/quarantine")
     return good_rows(parsed)
 
 
@@ -33,20 +45,20 @@ def read_quarantine(spark: SparkSession, output_folder: str) -> DataFrame:
     return reader.parquet(f"{output_folder}/quarantine", recursiveFileLookup=True)
 
 
+def check_export(parsed: DataFrame, input_folder: str, output_folder: str, strict: bool) -> None:
+    """`set_aside` the bad lines of a parsed scan, in a pass that keeps nothing of the good ones."""
+    set_aside(tally_export(parsed, input_folder), output_folder, strict)
+
+
 @contextmanager
 def validated_export(
-    spark: SparkSession,
-    input_folder: str,
-    layout: Layout,
-    output_folder: str,
-    strict: bool = False,
-    unused: Sequence[str] = (),
+    spark: SparkSession, input_folder: str, layout: Layout, output_folder: str, strict: bool = False
 ) -> Iterator[DataFrame]:
     """Read and parse an export once, `set_aside` its bad lines and yield the typed rows.
 
-    The rows are cached while the block runs, without their `unused` columns.
+    The rows have their `path` and `line_no`, and are cached while the block runs.
     """
-    lines = parse_export(read_text(spark, input_folder), layout).drop(*unused)
+    lines = parse_export(read_text(spark, input_folder), layout)
     with numbered(lines, input_folder) as parsed:
         yield set_aside(parsed, output_folder, strict)
 

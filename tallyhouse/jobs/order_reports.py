@@ -15,30 +15,32 @@ from tallyhouse.sources.text_files import read_text
 
 
 def report_orders(
-    spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    strict: bool = False,
+    month: str = "",
 ) -> DataFrame:
     """Write the `monthly` and the `yearly` report of orders per status as text.
 
-    Returns the rows of both reports, told apart by `grain`. The years are added up from the
-    months, so the orders are counted once.
+    A `month` text limits the monthly report to the periods that contain it. Returns the rows of
+    both reports, told apart by `grain`. The years are added up from the months, so the orders are
+    counted once.
     """
-    months = checkpoint(_count_orders(spark, input_folder, "month", output_folder, strict))
-    years = orders.add_up(months, "year")
-
-    def print_to(name: str, counts: DataFrame) -> None:
-        write_text(orders.printed_report(counts).select("report"), f"{output_folder}/{name}")
-
-    def rows_of(grain: str, counts: DataFrame) -> DataFrame:
-        return orders.status_report(counts).select(F.lit(grain).alias("grain"), "*")
-
-    monthly, yearly, *_ = run_together(
+    counts = checkpoint(_count_orders(spark, input_folder, "month", output_folder, strict))
+    months, years = orders.in_period(counts, month, "period"), orders.add_up(counts, "year")
+    reports, *_ = run_together(
         spark,
-        partial(rows_of, "month", months),
-        partial(rows_of, "year", years),
-        partial(print_to, "monthly", months),
-        partial(print_to, "yearly", years),
+        partial(orders.status_reports, month=months, year=years),
+        partial(print_report, months, f"{output_folder}/monthly"),
+        partial(print_report, years, f"{output_folder}/yearly"),
     )
-    return monthly.unionByName(yearly)
+    return reports
+
+
+def print_report(counts: DataFrame, path: str) -> None:
+    """Write each period's total above its status counts as text, newest period first."""
+    write_text(orders.printed_blocks(counts).orderBy(F.desc("period")).select("report"), path)
 
 
 def count_statuses(
@@ -58,16 +60,27 @@ def report_days(
 
     `month` is text that the date field has to contain, such as `2014-07`.
     """
-    days = _count_orders(spark, input_folder, "day", output_folder, strict)
+    days = _count_orders(spark, input_folder, "day", output_folder, strict, month)
     report = orders.daily_report(days, month)
     write_csv(report.drop("position"), f"{output_folder}/daily")
     return report
 
 
+def tally_orders(spark: SparkSession, input_folder: str, grain: str, text: str = "") -> DataFrame:
+    """Partial counts per period and status, and the bad lines, from one pass over the files.
+
+    Orders whose date lacks `text` share a null period and status, so they take one row per split.
+    """
+    lines = parse_export(read_text(spark, input_folder), ORDERS)
+    if text:
+        is_wanted = F.col("order_date").contains(text)
+        keys = ("order_date", "order_status")
+        lines = lines.withColumns({key: F.when(is_wanted, F.col(key)) for key in keys})
+    return tally_export(lines, input_folder, *orders.period_and_status(grain))
+
+
 def _count_orders(
-    spark: SparkSession, input_folder: str, grain: str, output_folder: str, strict: bool
+    spark: SparkSession, folder: str, grain: str, output_folder: str, strict: bool, text: str = ""
 ) -> DataFrame:
-    """Count orders per period and status and set bad lines aside, in one pass over the files."""
-    lines = parse_export(read_text(spark, input_folder), ORDERS)
-    tallies = tally_export(lines, input_folder, *orders.period_and_status(grain))
-    return orders.add_up(set_aside(tallies, output_folder, strict), grain)
+    tallies = set_aside(tally_orders(spark, folder, grain, text), output_folder, strict)
+    return orders.add_up(tallies, grain)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import round_money
-from tallyhouse.jobs.intake import validated_export
+from tallyhouse.jobs.intake import check_export
 from tallyhouse.operators.prices import PRICE_BOUND, Price, price_list, price_statistics
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.files import as_one_file, write_csv, write_parquet
 from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.exports import PRODUCT_TEXTS, PRODUCTS
+from tallyhouse.sources.exports import PRODUCTS, good_rows, parse_export
+from tallyhouse.sources.text_files import read_text
 
 
 def report_prices(
@@ -23,10 +24,12 @@ def report_prices(
     a rounded mean; `by_product_decimal` is the same under longer names, with a decimal mean;
     `by_line` counts lines and has the unrounded mean.
     """
-    with validated_export(
-        spark, input_folder, PRODUCTS, output_folder, strict, unused=PRODUCT_TEXTS
-    ) as products:
-        statistics = price_statistics(products, bound)
+    parsed = parse_export(read_text(spark, input_folder), PRODUCTS)
+    statistics, _ = run_together(
+        spark,
+        partial(price_statistics, good_rows(parsed), bound),
+        partial(check_export, parsed, input_folder, output_folder, strict),
+    )
     forms = {
         "by_product": ["max_price", "tot_products", "avg_price", "min_price"],
         "by_product_decimal": [

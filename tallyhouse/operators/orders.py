@@ -5,6 +5,8 @@ built from counts, `(period, status, n)`, so they see one row per period and sta
 orders there are.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,8 @@ CLOSING_RULE = "-" * 45
 
 
 def in_period(rows: DataFrame, text: str, date: str = "order_date") -> DataFrame:
-    """The rows whose `date` column, as text, contains `text`, such as `2014-07`."""
-    return rows.where(F.col(date).cast("string").contains(text))
+    """The rows whose `date` column, as text, contains `text`, such as `2014-07`; all if empty."""
+    return rows.where(F.col(date).cast("string").contains(text)) if text else rows
 
 
 def period_counts(orders: DataFrame, grain: str) -> DataFrame:
@@ -80,9 +82,19 @@ def daily_report(counts: DataFrame, month: str) -> DataFrame:
     return with_position(with_period_totals(days), F.desc("period"), "status")
 
 
-def status_report(counts: DataFrame) -> DataFrame:
-    """Counts and totals in report order: newest period first, then most orders first."""
-    return with_position(with_period_totals(counts), F.desc("period"), F.desc("n"), "status")
+def status_reports(**counts: DataFrame) -> DataFrame:
+    """The counts of several named `grain`s with their totals, numbered by one sort for all.
+
+    Within a grain, `position` puts the newest period first, and then the most orders.
+    """
+    named = (
+        with_period_totals(rows).select(F.lit(grain).alias("grain"), "*")
+        for grain, rows in counts.items()
+    )
+    order = ["grain", F.desc("period"), F.desc("n"), "status"]
+    numbered = with_position(reduce(DataFrame.union, named), *order)
+    placed = with_group_values(numbered, "grain", before=F.min("position") - 1)
+    return placed.withColumn("position", F.col("position") - F.col("before")).drop("before")
 
 
 def nest_statuses(counts: DataFrame) -> DataFrame:
@@ -92,15 +104,15 @@ def nest_statuses(counts: DataFrame) -> DataFrame:
     return counts.groupBy("period").agg(F.sum("n").alias("total"), statuses.alias("statuses"))
 
 
-def printed_report(counts: DataFrame) -> DataFrame:
-    """Each period as a block of text, newest first: `(period, report, position)`."""
+def printed_blocks(counts: DataFrame) -> DataFrame:
+    """Each period as a block of text: `(period, report)`."""
 
     def status_line(entry: Column) -> Column:
         return F.format_string(STATUS_FORMAT, pad_right(entry.status, STATUS_WIDTH), entry.n)
 
     heading = F.format_string(HEADING_FORMAT, "period", "total")
     block = F.concat_ws("\n", heading, F.transform("statuses", status_line), F.lit(CLOSING_RULE))
-    return newest_first(nest_statuses(counts).select("period", block.alias("report")))
+    return nest_statuses(counts).select("period", block.alias("report"))
 
 
 def status_mix(records: DataFrame) -> DataFrame:

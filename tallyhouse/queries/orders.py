@@ -138,9 +138,10 @@ def nest_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 NEST_BY_PERIOD_SQL = f"{_counts_sql('order_date')} SELECT * FROM lists"
 
 
-def monthly_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per month, newest first, with its total and its list of statuses."""
-    return orders.newest_first(_status_lists(_counts(spark, data_dir, "month")))
+def monthly_status_report(spark: SparkSession, data_dir: str, month: str = "") -> DataFrame:
+    """One row per month that contains the text `month`, newest first, with total and statuses."""
+    months = orders.in_period(_counts(spark, data_dir, "month"), month, "period")
+    return orders.newest_first(_status_lists(months))
 
 
 MONTHLY_STATUS_REPORT_SQL = f"""
@@ -162,7 +163,7 @@ YEARLY_STATUS_REPORT_SQL = f"""
 
 def format_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's orders per status as a printed block, newest month first."""
-    return orders.printed_report(_counts(spark, data_dir, "month"))
+    return orders.newest_first(orders.printed_blocks(_counts(spark, data_dir, "month")))
 
 
 FORMAT_STATUS_REPORT_SQL = f"""
