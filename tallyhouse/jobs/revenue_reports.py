@@ -14,8 +14,20 @@ from tallyhouse.sinks.files import as_one_file, save_table, write_csv, write_par
 from tallyhouse.sources.avro import read_avro
 
 LINES_VIEW = "order_joined"
+
+
+def with_decimal_amount(report: DataFrame) -> DataFrame:
+    """Make `total_amount` a two-place decimal."""
+    return report.withColumn("total_amount", round_money(F.col("total_amount")))
+
+
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write CSV with the amounts in plain digits. From ten million up, doubles get exponents."""
+    write_csv(with_decimal_amount(report), path)
+
+
 WRITERS = {
-    "csv": write_csv,
+    "csv": write_report_csv,
     "gzip": partial(write_parquet, compression="gzip"),
     "snappy": partial(write_parquet, compression="snappy"),
 }
@@ -42,7 +54,7 @@ def report_revenue(
     days, instants = run_together(
         spark, partial(revenue.daily_report, totals), partial(revenue.instant_report, totals)
     )
-    decimal_days = days.withColumn("total_amount", round_money(F.col("total_amount")))
+    decimal_days = with_decimal_amount(days)
     reports = {
         "day": days,
         "day_decimal": decimal_days.withColumnRenamed("order_day", "order_formatted_date"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
+from tallyhouse.jobs.revenue_reports import write_report_csv
 from tallyhouse.operators import revenue
 from tallyhouse.plans.lineage import scratch_folder
 from tallyhouse.queries.sql_parts import PAIRS, SOLD
-from tallyhouse.sinks.files import as_one_file, save_table, write_csv
+from tallyhouse.sinks.files import as_one_file, save_table
 from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -178,7 +179,7 @@ ROUND_MONEY_SQL = """
 def sink_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the daily revenue report as one sorted CSV file, and return it as read back."""
     report, path = sort_multi_key(spark, data_dir), path or scratch_folder(spark, "revenue-csv")
-    write_csv(as_one_file(report), path)
+    write_report_csv(as_one_file(report), path)
     return read_csv(spark, path, report.schema)
 
 
