@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import connected_components, degrees, page_rank
-from tallyhouse.operators.pairs import Baskets, after, frequent_pairs, pack_baskets
+from tallyhouse.operators.pairs import (
+    Baskets,
+    after,
+    frequent_pairs,
+    pack_baskets,
+    strong_pairs,
+    with_product_counts,
+)
 from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 
 
-def with_product_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add `orders_a` and `orders_b`, the baskets that hold each product of a pair."""
-    counts = baskets.product_counts()
-    for end in ("a", "b"):
-        pairs = lookup(pairs, counts.toDF(end, f"orders_{end}"), [end])
-    return pairs
-
-
 def bought_together(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """The frequent pairs with their `lift`: how much more often they meet than by chance."""
     pairs = with_product_counts(frequent_pairs(baskets, min_orders), baskets)
@@ -30,9 +29,7 @@ def bundles(baskets: Baskets, min_orders: int = 3, one_in: int = 10) -> DataFram
 
     A link is strong if the pair shares `min_orders` baskets and one in `one_in` of each one's own.
     """
-    pairs = with_product_counts(frequent_pairs(baskets, min_orders), baskets)
-    is_strong = F.col("both_orders") * one_in >= F.greatest("orders_a", "orders_b")
-    links = checkpoint(pairs.where(is_strong).select("a", "b"))
+    links = checkpoint(strong_pairs(baskets, min_orders, one_in).select("a", "b"))
     grouped = connected_components(links).join(degrees(links), "node")
     return grouped.toDF("product_id", "bundle_id", "bundle_size", "links")
 

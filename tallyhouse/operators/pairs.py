@@ -8,6 +8,7 @@ largest. Only pairs found that way are looked up in the withheld baskets.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +68,34 @@ def pack_baskets(items: DataFrame, tile_size: int = TILE_SIZE) -> Baskets:
 
 def frequent_pairs(baskets: Baskets, min_orders: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The products `a < b` that share at least `min_orders` baskets, counted in `both_orders`."""
-    pairs = _pairs_within(baskets.tiles.where(F.col("large_size").isNull()))
+    return _find_pairs(baskets, min_orders, tile_size)
+
+
+def strong_pairs(
+    baskets: Baskets, min_orders: int, one_in: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """The `frequent_pairs` that also share one in `one_in` of each product's own baskets.
+
+    That lets a common product be withheld from more baskets, and rules out rare partners for it.
+    """
+    pairs = with_product_counts(_find_pairs(baskets, min_orders, tile_size, one_in), baskets)
+    is_strong = F.col("both_orders") * one_in >= F.greatest("orders_a", "orders_b")
+    return pairs.where(is_strong).select("a", "b", "both_orders")
+
+
+def with_product_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
+    """Add `orders_a` and `orders_b`, the baskets that hold each product of a pair."""
+    counts = baskets.product_counts()
+    for end in ("a", "b"):
+        pairs = lookup(pairs, counts.toDF(end, f"orders_{end}"), [end])
+    return pairs
+
+
+def _find_pairs(
+    baskets: Baskets, min_orders: int, tile_size: int, one_in: int | None = None
+) -> DataFrame:
+    """With `one_in`, pairs that are not strong may be missing or counted too low."""
+    pairs = pairs_within(baskets.tiles.where(F.col("large_size").isNull()))
     is_frequent = F.col("both_orders") >= min_orders
     if not baskets.large_rows:
         return _count(pairs).where(is_frequent)
@@ -76,16 +104,22 @@ def frequent_pairs(baskets: Baskets, min_orders: int, tile_size: int = TILE_SIZE
         return broadcast_if_small(part_of_large, baskets.large_rows * MEMBER_BYTES)
 
     large = baskets.members().dropna(subset="large_size")
+    candidates, needed = large, F.lit(min_orders)
+    if one_in:
+        counts = baskets.product_counts().withColumnRenamed("orders", "own_orders")
+        candidates = checkpoint(lookup(large, counts, ["product_id"]))
+        needed = F.greatest(needed, F.ceil(F.col("own_orders") / one_in))
     by_size = Window.partitionBy("product_id").orderBy(F.desc("large_size"), "order_id")
     withheld = checkpoint(
-        large.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") <= min(min_orders - 1, MAX_WITHHELD))
+        candidates.withColumn("place", F.row_number().over(by_size))
+        .where((F.col("place") <= MAX_WITHHELD) & (F.col("place") < needed))
         .groupBy("product_id")
         .agg(F.collect_list("order_id").alias("orders"))
     )
     left_out = withheld.select("product_id", F.explode("orders").alias("order_id"))
-    remaining = large.join(if_few(left_out), ["order_id", "product_id"], "left_anti")
-    seen = _count(pairs.unionByName(_pairs_by_tile(remaining, tile_size)))
+    remaining = candidates.join(if_few(left_out), ["order_id", "product_id"], "left_anti")
+    list_pairs = partial(_pairs_of_like_counts, one_in=one_in) if one_in else _pairs_by_tile
+    seen = _count(pairs.unionByName(list_pairs(remaining, tile_size)))
     for end in ("a", "b"):
         orders = f"withheld_{end}"
         seen = lookup(seen, if_few(withheld).toDF(end, orders), [end], "left")
@@ -93,6 +127,12 @@ def frequent_pairs(baskets: Baskets, min_orders: int, tile_size: int = TILE_SIZE
     return _add_withheld(seen, if_few(large)).where(is_frequent)
 
 
+def pairs_within(tiles: DataFrame) -> DataFrame:
+    """The products `a < b` that share a tile, a handful for each product in it."""
+    firsts = tiles.select("products", F.posexplode("products").alias("place", "a"))
+    return firsts.select("a", F.explode(after("products", F.col("place"))).alias("b"))
+
+
 def after(array: str, place: Column) -> Column:
     """The elements of `array` behind the one at `place`, which counts from 0."""
     return F.slice(array, place + 2, F.size(array))
@@ -109,9 +149,15 @@ def _count(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("both_orders"))
 
 
-def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("products", F.posexplode("products").alias("place", "a"))
-    return firsts.select("a", F.explode(after("products", F.col("place"))).alias("b"))
+def _pairs_of_like_counts(members: DataFrame, tile_size: int, one_in: int) -> DataFrame:
+    """Those `_pairs_by_tile` in which neither has over `one_in` times the other's `own_orders`."""
+    counted = members.withColumn("product_id", F.struct("product_id", "own_orders"))
+    counts = ("a.own_orders", "b.own_orders")
+    return (
+        _pairs_by_tile(counted, tile_size)
+        .where(F.greatest(*counts) <= one_in * F.least(*counts))
+        .selectExpr("a.product_id AS a", "b.product_id AS b")
+    )
 
 
 def _pairs_by_tile(members: DataFrame, tile_size: int) -> DataFrame:

@@ -19,6 +19,8 @@ OVERLAP_PRECISION = 16
 PERCENTILE_ACCURACY = 10_000
 # Sketches are merged in this many groups first, so that no task merges those of all others.
 MERGE_GROUPS = 256
+# Sketches are paired in blocks of at most this many, 4 MiB at the precision for overlaps.
+BLOCK_SKETCHES = 64
 
 
 def period_distincts(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -109,21 +111,38 @@ def category_overlap(orders: DataFrame, items: DataFrame, products: DataFrame) -
         .withColumn("customers", F.hll_sketch_estimate("sketch")),
         "product_cat_id",
     )
-    first = sketches.toDF("category_a", "sketch_a", "customers_a", "position")
-    second = (
-        sketches.toDF("category_b", "sketch_b", "customers_b", "own_position")
-        .where(F.col("own_position") > 1)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("own_position") - 1)))
-    )
     either = F.col("est_either")
-    both = F.col("customers_a") + F.col("customers_b") - either
+    both = F.col("a.customers") + F.col("b.customers") - either
     return (
-        first.join(second, "position")
-        .withColumn("est_either", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
+        _pair_in_blocks(sketches)
+        .withColumn("est_either", F.hll_sketch_estimate(F.hll_union("a.sketch", "b.sketch")))
         .select(
-            "category_a",
-            "category_b",
+            F.col("a.product_cat_id").alias("category_a"),
+            F.col("b.product_cat_id").alias("category_b"),
             either,
             F.least(F.greatest(both, F.lit(0)), either).alias("est_both"),
         )
     )
+
+
+def _pair_in_blocks(sketches: DataFrame) -> DataFrame:
+    """Each two rows as structs `a` and `b`, in the order of their `position`.
+
+    Pairs of blocks are spread over the tasks and only there turned into pairs of rows, so a sketch
+    is shuffled once for a whole block of partners.
+    """
+    count = sketches.count()
+    size = min(math.isqrt(count) + 1, BLOCK_SKETCHES)
+    blocks = sketches.groupBy(F.expr(f"(position - 1) div {size}").alias("block")).agg(
+        F.collect_list(F.struct(*sketches.columns)).alias("members")
+    )
+    later = blocks.selectExpr("members AS partners", "explode(sequence(0, block)) AS block")
+    cores = sketches.sparkSession.sparkContext.defaultParallelism
+    return (
+        blocks.hint("merge")
+        .join(later, "block")
+        .repartition(max(cores, (count // BLOCK_SKETCHES) ** 2 // 16))
+        .select(F.explode("members").alias("a"), "partners")
+        .select("a", F.explode("partners").alias("b"))
+        .where(F.col("a.position") < F.col("b.position"))
+    )

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from tallyhouse.operators import baskets, graphs
-from tallyhouse.operators.pairs import frequent_pairs, pack_baskets
+from tallyhouse.operators.pairs import frequent_pairs, pack_baskets, strong_pairs
 from tests.support import SPREAD_OUT, assert_same_rows, configured, frame, rows_of
 
 ITEMS = "order_id bigint, product_id bigint"
@@ -46,6 +46,24 @@ def test_two_giant_baskets_are_not_expanded_to_pairs(spark):
     assert rows_of(frequent_pairs(pack_baskets(items), 3)) == [(5, 70_000, 3)]
 
 
+@pytest.mark.parametrize("one_in", [2, 3])
+def test_no_strong_pair_is_lost_to_the_filters_for_strong_ones(spark, one_in):
+    items = random_items(one_in) + [(order, 99) for order in range(40)]
+    orders = {product: n for (product,), n in sets_by_counting(items, 1, 1).items()}
+    exact = {(*pair, n) for pair, n in sets_by_counting(items, 2, 2).items()}
+    strong = {(a, b, n) for a, b, n in exact if n * one_in >= max(orders[a], orders[b])}
+    packed = pack_baskets(frame(spark, ITEMS, items), tile_size=4)
+    assert rows_of(strong_pairs(packed, 2, one_in, tile_size=4)) == sorted(strong) != []
+
+
+def test_giant_baskets_of_common_products_are_not_expanded_for_bundles(spark):
+    # Each product is in three giant baskets, and alone in four more.
+    items = spark.range(7 * 30_000).selectExpr(
+        "if(id % 7 < 3, id % 7, id) AS order_id", "id div 7 AS product_id"
+    )
+    assert rows_of(baskets.bundles(pack_baskets(items), one_in=2)) == []
+
+
 def test_frequent_sets_need_their_share_of_baskets(spark):
     items = random_items(7)
     found = baskets.frequent_sets(pack_baskets(frame(spark, ITEMS, items), 4), one_in=13)

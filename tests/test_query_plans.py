@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.operators.entries import assemble_entries
-from tallyhouse.queries import orders, products, revenue, search
+from tallyhouse.queries import estimates, orders, products, revenue, search
 from tallyhouse.sources.tables import read_table
 from tests.support import SPREAD_OUT, configured, plan_of
 
@@ -65,3 +65,9 @@ def test_the_eight_levels_of_the_rollup_are_not_shuffled_per_customer(plan):
 
 def test_top_products_are_picked_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan(products.top_products_per_day))
+
+
+def test_sketches_are_paired_after_their_last_shuffle_and_in_many_tasks(spark, small_dir):
+    pairs = estimates.approx_category_overlap(spark, small_dir)
+    assert plan_of(pairs).split("Exchange")[0].count("Generate explode") == 2
+    assert pairs.selectExpr("spark_partition_id()").distinct().count() > 1
