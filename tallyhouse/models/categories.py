@@ -1,71 +1,83 @@
 """Product categories predicted from names and descriptions."""
 
-from functools import partial, reduce
-
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import distinct_products
+from tallyhouse.plans.joins import broadcast_if_small, lookup, with_group_values
+from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
-from tallyhouse.plans.parallel import run_together
 
 FOLDS = 3
 WORD_PATTERN = r"\p{L}{2,}"
-WORD_SLOTS = 1 << 15
 SMOOTHING = 0.01
-# A model holds one weight per category and word slot, and travels to every task.
-MAX_WEIGHTS = 1 << 24
-MAX_CATEGORIES = 1 << 14
+MIN_SHARE = 0.02
+
+CATEGORY = "product_cat_id"
 
 
-def predict_categories(products: DataFrame, folds: int = FOLDS) -> DataFrame:
+def predict_categories(
+    products: DataFrame, folds: int = FOLDS, min_share: float = MIN_SHARE
+) -> DataFrame:
     """Each product's given `product_cat_id` beside the `predicted_cat_id` for its text.
 
     Products are dealt into folds, and each fold is predicted by a model of the others. So the
-    prediction is a second opinion even for a product that has a category. The model is complement
-    naive Bayes, which copes with categories of very different size.
+    prediction is a second opinion even for a product that has a category. A text without telling
+    words gets the largest category.
+
+    The model is complement naive Bayes, which copes with categories of very different size. It is
+    a table of whole words, so any number of words and categories is treated alike. A word speaks
+    for the categories that have `min_share` of its uses; its weight for the others is close to 0.
     """
-    category = F.col("product_cat_id")
+    category = F.col(CATEGORY)
     text = F.lower(F.concat_ws(" ", "product_name", "product_desc"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)).alias("words")
     # Dealing in turn, products with a category first, leaves no model without examples.
     dealt = with_position(
-        distinct_products(products).select("product_id", category, text.alias("text")),
+        distinct_products(products).select("product_id", category, words),
         category.isNull(),
         "product_id",
-    ).withColumns(
-        {
-            "fold": F.when(category.isNull(), 0).otherwise(F.col("position") % folds),
-            "words": F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0),
-        }
+    ).withColumn("fold", F.when(category.isNull(), 0).otherwise(F.col("position") % folds))
+    uses = dealt.withColumn("word", F.explode("words"))
+
+    sizes = _count_for_other_folds(dealt, folds).groupBy("fold")
+    largest = sizes.agg(F.max_by(category, F.struct("n", category)).alias("largest"))
+    weights = checkpoint(word_weights(_count_for_other_folds(uses, folds, "word"), min_share))
+    best = (
+        lookup(uses.drop(CATEGORY), broadcast_if_small(weights), ["fold", "word"])
+        .groupBy("product_id", category)
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("product_id")
+        .agg(F.max_by(category, F.struct("score", category)).alias("best"))
     )
-    known = dealt.where(category.isNotNull())
-    folds_of = dict(known.groupBy(category).agg(F.collect_set("fold")).take(MAX_CATEGORIES + 1))
-    if len(folds_of) > MAX_CATEGORIES:
-        raise ValueError(f"a model cannot tell more than {MAX_CATEGORIES} categories apart")
+    return lookup(dealt.join(best, "product_id", "left"), largest, ["fold"], "left").select(
+        "product_id", category, F.coalesce("best", "largest").alias("predicted_cat_id")
+    )
+
 
-    def predict_fold(fold: int) -> DataFrame:
-        in_fold = F.col("fold") == fold
-        learnable = sorted(found for found, its_folds in folds_of.items() if its_folds != [fold])
-        predicted = _predict(known.where(~in_fold), learnable, dealt.where(in_fold))
-        return predicted.select("product_id", category, "predicted_cat_id")
+def word_weights(counts: DataFrame, min_share: float) -> DataFrame:
+    """From the `n` uses of a `word` in a category: the log of how much rarer it is in the others.
 
-    each_fold = (partial(predict_fold, fold) for fold in range(folds))
-    return reduce(DataFrame.unionByName, run_together(products.sparkSession, *each_fold))
+    Weights are decimals, whose sums do not depend on the order of their terms.
+    """
+    n = F.col("n")
+    totals = counts.groupBy("fold", CATEGORY).agg(F.sum(n).alias("of_category"))
+    totals = with_group_values(totals, "fold", of_all=F.sum("of_category"))
+    words = counts.groupBy("fold", "word").agg(F.sum(n).alias("of_word"))
+    by_chance = F.log1p(-F.col("of_category") / (F.col("of_all") + SMOOTHING))
+    weight = by_chance - F.log1p(-n / (F.col("of_word") + SMOOTHING))
+    telling = lookup(counts, words, ["fold", "word"]).where(n >= min_share * F.col("of_word"))
+    return lookup(telling, totals, ["fold", CATEGORY]).select(
+        "fold", "word", CATEGORY, weight.cast("decimal(8, 6)").alias("weight")
+    )
 
 
-def _predict(examples: DataFrame, categories: list[int], products: DataFrame) -> DataFrame:
-    if not categories:
-        return products.withColumn("predicted_cat_id", F.lit(None).cast("long"))
-    ids = F.expr(f"array({', '.join(f'{category}L' for category in categories)})")
-    hashing = HashingTF(
-        inputCol="words",
-        outputCol="features",
-        numFeatures=min(WORD_SLOTS, MAX_WEIGHTS // len(categories)),
-        binary=True,
+def _count_for_other_folds(rows: DataFrame, folds: int, *keys: str) -> DataFrame:
+    """For each `fold`, the rows per category and `keys` in all other folds."""
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(folds - 1)), F.col("fold"))
+    return checkpoint(
+        rows.dropna(subset=CATEGORY)
+        .select(F.explode(others).alias("fold"), CATEGORY, *keys)
+        .groupBy("fold", CATEGORY, *keys)
+        .agg(F.count("*").alias("n"))
     )
-    labelled = examples.withColumn("label", F.array_position(ids, F.col("product_cat_id")) - 1)
-    model = NaiveBayes(modelType="complement", smoothing=SMOOTHING).fit(hashing.transform(labelled))
-    predicted = model.transform(hashing.transform(products))
-    return predicted.withColumn("predicted_cat_id", ids[F.col("prediction").cast("int")])

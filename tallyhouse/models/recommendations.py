@@ -1,48 +1,72 @@
 """Product recommendations from what is ordered together and from what is popular."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import both_ways
-from tallyhouse.operators.pairs import frequent_pairs, pack_baskets
+from tallyhouse.operators.pairs import pack_baskets, pairs_within
 from tallyhouse.operators.records import distinct_orders, item_rows
 from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
 from tallyhouse.plans.parallel import on_all_cores
 
-MIN_ORDERS = 2
-MIN_CONFIDENCE = 0.02
-# Added to a product's orders, so that two chance meetings of a rare product make no strong rule.
-PRIOR_ORDERS = 10
 RANKS_PER_ROW = 4096
 
 CUSTOMER = "order_customer_id"
 
 
-def association_rules(items: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class RuleSettings:
+    """A rule needs `min_orders` and `min_confidence`; a product keeps its best `per_product`.
+
+    `prior_orders` are added to a product's own, so that two chance meetings make no strong rule.
+    """
+
+    min_orders: int = 2
+    min_confidence: float = 0.02
+    per_product: int = 20
+    prior_orders: int = 10
+
+
+def association_rules(items: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Rules that an order with `product_id` also holds `suggested`, with their `confidence`.
 
-    `items` has an `order_id` and a `product_id` per row.
+    `items` has an `order_id` and a `product_id` per row. A large order counts as several orders of
+    ordinary size. So every purchase teaches about as much as any other, in linear time overall.
     """
     baskets = pack_baskets(items)
-    pairs = both_ways(frequent_pairs(baskets, MIN_ORDERS)).toDF("product_id", "suggested", "both")
-    confidence = F.col("both") / (F.col("orders") + PRIOR_ORDERS)
+    together = pairs_within(baskets.tiles).groupBy("a", "b").count()
+    pairs = both_ways(together.where(F.col("count") >= settings.min_orders))
+    most_first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    best = (
+        pairs.withColumn("place", F.row_number().over(most_first))
+        .where(F.col("place") <= settings.per_product)
+        .withColumnsRenamed({"a": "product_id", "b": "suggested"})
+    )
+    confidence = F.col("count") / (F.col("orders") + settings.prior_orders)
     return (
-        lookup(pairs, baskets.product_counts(), ["product_id"])
-        .where(confidence >= MIN_CONFIDENCE)
+        lookup(best, baskets.product_counts(), ["product_id"])
+        .where(confidence >= settings.min_confidence)
         .select("product_id", "suggested", confidence.alias("confidence"))
     )
 
 
-def recommend(orders: DataFrame, items: DataFrame, before: date, count: int = 10) -> DataFrame:
+def recommend(
+    orders: DataFrame,
+    items: DataFrame,
+    before: date,
+    count: int = 10,
+    settings: RuleSettings = RuleSettings(),
+) -> DataFrame:
     """The `count` best products that each customer had not ordered `before` a UTC date.
 
     A product's `score` is the share of customers who ordered it, plus the confidence of every
     rule that leads to it from the customer's own products. Only products that a rule leads to or
-    that are among the most popular can win, so only those are scored.
+    that are among the most popular can win, so only those are scored: a bounded number per purchase.
     """
     earlier = distinct_orders(orders.dropna(subset=CUSTOMER)).where(F.col("order_day") < before)
     bought = checkpoint(
@@ -53,7 +77,7 @@ def recommend(orders: DataFrame, items: DataFrame, before: date, count: int = 10
     history = checkpoint(bought.select(CUSTOMER, "product_id").distinct())
     popularity = _popularity(history)
     shares = popularity.select(F.col("product_id").alias("suggested"), "share")
-    rules = checkpoint(lookup(association_rules(bought), shares, ["suggested"]))
+    rules = checkpoint(lookup(association_rules(bought, settings), shares, ["suggested"]))
     by_rules = lookup(on_all_cores(history), broadcast_if_small(rules), ["product_id"]).select(
         CUSTOMER, F.col("suggested").alias("product_id"), "share", "confidence"
     )
@@ -87,6 +111,8 @@ def _most_popular(history: DataFrame, popularity: DataFrame, count: int) -> Data
         history.groupBy(CUSTOMER)
         .agg((F.count("*") + count).alias("depth"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ROW))))
+        # One customer's ranks must not all unfold in the task that counted their products.
+        .repartition(CUSTOMER, "first")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_ROW - 1, depth))))
     )
     return lookup(ranks, popularity, ["rank"]).select(CUSTOMER, "product_id", "share")

@@ -1,13 +1,16 @@
 """Message templates learned from raw log lines.
 
 Lines are reduced to their shape, in which numbers are masked, and counted. All further steps work
-on distinct shapes, so a message that fills a third of the logs is one row.
+on distinct shapes, so a message that fills a third of the logs is one row. Messages of different
+levels are never merged.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.entries import ERROR, with_entry_fields
+from tallyhouse.operators.entries import with_entry_fields
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import slice_by_sorting, sum_before, with_running
@@ -17,96 +20,148 @@ FREE_TEXT = "<text>"
 CUT_LINE = "<cut line>"
 # A number with the punctuation of dates and times inside it, or the value of a key=value field.
 VARIABLE_PATTERN = r"[0-9](?:[0-9:.\-]*[0-9])?|(=)\S++"
-# What surrounds the message in a shape: the entry's head and its optional fields.
-SURROUNDING_PATTERN = r"\A<\*> <\*> [A-Z]+ \[[a-z]+\]| \w+=<\*>"
-# A shape is a cut line if it is the beginning of this many times more lines than its own.
+# What stands before the message in a shape: the entry's head and its first optional fields.
+LEAD_PATTERN = r"\A(?:<\*> <\*> ([A-Z]+) \[[a-z]+\](?: \w+=<\*>)*+ ?)?"
+FIELD_PATTERN = r" \w+=<\*>"
+# The beginnings of an entry's head, with all digits as 0.
+ZERO_TIME = "0000-00-00 00:00:00.000"
+CUT_HEAD_PATTERN = rf"\A\Q{ZERO_TIME}\E [A-Z]*(?: \[?[a-z]*\]?)?\z"
+# A shape is a cut line if its last word goes on in this many times more lines than its own.
 CUT_FACTOR = 5
+# A variant keeps its word if the median variant has this many times its lines.
+UNUSUAL_FACTOR = 10
 # Messages are free text if, on average, each is repeated fewer times than this.
 FREE_TEXT_REPEATS = 2
-LAST_CHARACTER = "\U0010ffff"
+AFTER_SPACE, LAST_CHARACTER = "!", "\U0010ffff"
+
+_SHAPE = ["level", "template"]
 
 
 def mine_templates(lines: DataFrame, min_variants: int = 5, rare_share: float = 1e-4) -> DataFrame:
-    """One row per message `template`; every line counts in exactly one.
+    """One row per `level` and message `template`; every line counts in exactly one.
 
     Numbers become `<*>`, and so does a word where `min_variants` different ones occur in otherwise
-    equal messages. Where as many messages start alike and then hardly ever repeat, their rest
-    becomes `<text>`. Lines that break off in the middle of a common message are gathered under
-    `<cut line>`, where they do not pass for rare messages.
+    equal messages, unless it is far rarer than the others. Where as many messages start alike and
+    then hardly ever repeat, their rest becomes `<text>`. A tail that follows as many different
+    messages is noise, and is dropped. Lines that break off inside their head, or inside a word of
+    a common message, are gathered under `<cut line>`, where they do not pass for rare messages.
 
-    Each template has its `lines`, the `errors` among them, their `share` of all lines, `is_rare`
-    if that is at most `rare_share`, and when it was `first_seen` and `last_seen`.
+    Each template has its `lines`, those among them that had a tail, their `share` of all lines,
+    `is_rare` if that is at most `rare_share`, and when it was `first_seen` and `last_seen`.
     """
-    single_lines = with_entry_fields(lines).select(
-        "line",
-        F.lit(1).alias("lines"),
-        F.col("level").eqNullSafe(ERROR).cast("int").alias("errors"),
-        F.col("logged_at").alias("first_seen"),
-        F.col("logged_at").alias("last_seen"),
-    )
-    masked = _regroup(single_lines, F.regexp_replace("line", VARIABLE_PATTERN, f"$1{WILDCARD}"))
-    shapes = checkpoint(_regroup(masked, F.trim(F.regexp_replace("template", r"(?U)\s+", " "))))
+    shapes = checkpoint(_shapes(lines))
     total = shapes.agg(F.sum("lines")).first()[0]
 
-    message = F.trim(F.regexp_replace("template", SURROUNDING_PATTERN, ""))
-    whole_message = F.when(F.col("is_cut"), CUT_LINE).otherwise(message)
-    messages = checkpoint(
-        _regroup(shapes.join(_cut_marks(shapes), "template"), whole_message).withColumn(
-            "id", F.monotonically_increasing_id()
-        )
-    )
-    generalised = messages.join(_generalised(messages, min_variants), "id")
-    templates = _regroup(generalised, F.col("general"))
+    is_cut = F.col("is_cut")
+    marked = lookup(shapes, _cut_marks(shapes), _SHAPE)
+    marked = marked.withColumn("level", F.when(~is_cut, F.col("level")))
+    message = F.when(is_cut, CUT_LINE).otherwise(F.regexp_replace("template", FIELD_PATTERN, ""))
+    templates = _regroup(marked, message)
+
+    for rewrite in (_without_tails, _generalised):
+        messages = checkpoint(templates.withColumn("id", F.monotonically_increasing_id()))
+        templates = _regroup(rewrite(messages, min_variants), F.col("rewritten"))
     share = F.col("lines") / F.lit(total)
     return templates.withColumns({"share": share, "is_rare": share <= rare_share})
 
 
 def _regroup(counts: DataFrame, template: Column) -> DataFrame:
-    return counts.groupBy(template.alias("template")).agg(
+    return counts.groupBy("level", template.alias("template")).agg(
         F.sum("lines").alias("lines"),
-        F.sum("errors").alias("errors"),
+        F.sum("lines_with_tail").alias("lines_with_tail"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
 
 
+def _shapes(lines: DataFrame) -> DataFrame:
+    """The lines per level and masked message. Even a head with an impossible time gives a level."""
+    zeroed = F.regexp_replace(F.btrim("line", F.lit(string.whitespace)), "[0-9]", "0")
+    is_head = F.lit(ZERO_TIME).startswith(zeroed) | zeroed.rlike(CUT_HEAD_PATTERN)
+    ends_in_head = F.col("logged_at").isNull() & (zeroed != "") & is_head
+    masked = F.regexp_replace("line", VARIABLE_PATTERN, f"$1{WILDCARD}")
+    single_lines = with_entry_fields(lines).select(
+        "level",
+        F.when(ends_in_head, CUT_LINE).otherwise(masked).alias("masked"),
+        F.lit(1).alias("lines"),
+        F.lit(0).alias("lines_with_tail"),
+        F.col("logged_at").alias("first_seen"),
+        F.col("logged_at").alias("last_seen"),
+    )
+    spaced = F.trim(F.regexp_replace("template", r"(?U)\s+", " "))
+    level = F.nullif(F.regexp_extract(spaced, LEAD_PATTERN, 1), F.lit(""))
+    levelled = _regroup(single_lines, F.col("masked")).withColumn("level", level)
+    return _regroup(levelled, F.regexp_replace(spaced, LEAD_PATTERN, ""))
+
+
 def _cut_marks(shapes: DataFrame) -> DataFrame:
     """`is_cut` for each shape.
 
-    In text order, the shapes that continue a shape stand between it and itself followed by the
-    last character. So their lines are the difference of a running sum at those two bounds.
+    In text order, the shapes that go on with a shape's last word stand between two bounds. So their
+    lines are the difference of a running sum at those bounds.
     """
     template, lines = F.col("template"), F.col("lines")
-    upper = F.concat(template, F.lit(LAST_CHARACTER))
-    bounds = shapes.select(
-        template, F.stack(F.lit(2), template, lines, upper, lines * 0).alias("bound", "lines")
-    )
-    summed = with_running(slice_by_sorting(bounds, "bound"), before=sum_before(lines))
-    continued = F.max("before") - F.min("before") - F.sum(lines)
-    is_cut = (template != "") & (continued >= CUT_FACTOR * F.sum(lines))
-    return summed.groupBy(template).agg(is_cut.alias("is_cut"))
+    lower, upper = (F.concat(template, F.lit(end)) for end in (AFTER_SPACE, LAST_CHARACTER))
+    points = F.stack(F.lit(3), template, lines, lower, lines * 0, upper, lines * 0)
+    bounds = shapes.select(*_SHAPE, points.alias("bound", "lines"))
+    in_order = slice_by_sorting(bounds, "level", "bound", lines)
+    at_bound = F.when(lines == 0, F.col("before"))
+    is_cut = (template != "") & (F.max(at_bound) - F.min(at_bound) >= CUT_FACTOR * F.sum(lines))
+    summed = with_running(in_order, before=sum_before(lines))
+    return summed.groupBy(*_SHAPE).agg(is_cut.alias("is_cut"))
 
 
-def _generalised(messages: DataFrame, min_variants: int) -> DataFrame:
-    """The `general` form of each message `id`.
+def _words(messages: DataFrame) -> DataFrame:
+    """Each word with hashes of the words before it, of all others, of all, and of it and the rest.
 
-    A word's `opening` is a hash of the words before it, and its `context` of all other words.
-    Combining word hashes by exclusive or gives both in time linear in the message's length.
+    Combining word hashes by exclusive or gives `opening`, `context`, `whole` and `tail` in time
+    linear in the message's length. A hash of 0 stands for no words. All but `tail` cover the level.
     """
     message = Window.partitionBy("id")
-    so_far = message.orderBy("place")
-    own = F.xxhash64("word", "place")
-    words = checkpoint(
-        messages.selectExpr("id", "lines", "posexplode(split(template, ' ')) AS (place, word)")
-        .withColumn("opening", F.bit_xor(own).over(so_far).bitwiseXOR(own))
-        .withColumn("context", F.bit_xor(own).over(message).bitwiseXOR(own))
+    own, from_end = F.xxhash64("level", "word", "place"), F.xxhash64("word", "remaining")
+
+    def before(value: Column) -> Column:
+        return F.bit_xor(value).over(message.orderBy("place")).bitwiseXOR(value)
+
+    return checkpoint(
+        messages.select("*", F.posexplode(F.split("template", " ")).alias("place", "word"))
+        .withColumn("remaining", F.max("place").over(message) - F.col("place"))
+        .select(
+            "id",
+            "lines",
+            "place",
+            "word",
+            before(own).alias("opening"),
+            F.bit_xor(own).over(message).bitwiseXOR(own).alias("context"),
+            F.bit_xor(own).over(message).alias("whole"),
+            F.bit_xor(from_end).over(message).bitwiseXOR(before(from_end)).alias("tail"),
+        )
     )
-    # A hash of 0 stands for no words, which is nothing that messages have in common.
+
+
+def _without_tails(messages: DataFrame, min_variants: int) -> DataFrame:
+    """Each message `rewritten` as the commoner one that it extends by a widespread tail, if any."""
+    words = _words(messages)
+    parents = words.where("place = 0").selectExpr("whole AS opening", "lines AS parent_lines")
+    tails = lookup(words, parents, ["opening"]).where(F.col("parent_lines") > F.col("lines"))
+    widespread = tails.groupBy("tail").count().where(F.col("count") >= min_variants)
+    cuts = lookup(tails, widespread, ["tail"]).groupBy("id").agg(F.min("place").alias("kept"))
+    return messages.join(cuts, "id", "left").withColumns(
+        {
+            "rewritten": F.expr("coalesce(substring_index(template, ' ', kept), template)"),
+            "lines_with_tail": F.expr("if(kept IS NULL, 0, lines)"),
+        }
+    )
+
+
+def _generalised(messages: DataFrame, min_variants: int) -> DataFrame:
+    """Each message `rewritten` with wildcards for the words that vary and for free text."""
+    words = _words(messages)
     varying = (
         words.where(F.col("context") != 0)
         .groupBy("context")
-        .agg((F.count("*") >= min_variants).alias("varies"))
-        .where("varies")
+        .agg(F.count("*").alias("variants"), F.percentile_approx("lines", 0.5, 100).alias("usual"))
+        .where(F.col("variants") >= min_variants)
     )
     hardly_repeated = F.avg("lines") < FREE_TEXT_REPEATS
     free = (
@@ -116,13 +171,15 @@ def _generalised(messages: DataFrame, min_variants: int) -> DataFrame:
         .where("is_free")
     )
     place, free_from = F.col("place"), F.col("free_from")
-    word = F.coalesce(F.when(F.col("varies"), WILDCARD).when(place == free_from, FREE_TEXT), "word")
-    starts_text = F.col("is_free") & F.col("varies").isNull()
+    varies = UNUSUAL_FACTOR * F.col("lines") > F.col("usual")
+    word = F.coalesce(F.when(varies, WILDCARD).when(place == free_from, FREE_TEXT), "word")
+    starts_text = F.when(F.col("is_free") & F.col("variants").isNull(), place)
     in_order = F.sort_array(F.collect_list(F.struct(place, word.alias("word"))))
-    return (
+    rewritten = (
         lookup(lookup(words, varying, ["context"], "left"), free, ["opening"], "left")
-        .withColumn("free_from", F.min(F.when(starts_text, place)).over(message))
+        .withColumn("free_from", F.min(starts_text).over(Window.partitionBy("id")))
         .where(free_from.isNull() | (place <= free_from))
         .groupBy("id")
-        .agg(F.array_join(in_order.word, " ").alias("general"))
+        .agg(F.array_join(in_order.word, " ").alias("rewritten"))
     )
+    return messages.join(rewritten, "id")

@@ -3,9 +3,12 @@
 Traces of different exceptions are never alike. Among the others, likeness is the weighted Jaccard
 index of the message's words and the frames, which weigh about the same in all. Frames count less
 the deeper they lie, so a cut or padded trace still resembles the whole one. The default threshold
-is reached by the same message alone, or by the same top frames alone.
+is reached by the same message alone, or by the same top frames alone. A block that starts at a
+`Caused by` line has lost both, and joins the most common trace of the exception that it names.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +20,25 @@ from tallyhouse.functions.log_fields import (
 )
 from tallyhouse.operators.blocks import BlockRule, block_lines, in_body
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import lookup, with_group_values
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
 from tallyhouse.plans.projection import with_computed
 
 # What differs between reports of one cause: the entry's head, key=value fields and numbers.
 INCIDENTAL_PATTERN = rf"{HEAD_PATTERN}|\b\w++=\S*|{EXCEPTION_PATTERN}:?|[0-9]+"
+FRAGMENT_PATTERN = r"\A\s*Caused by\b"
 TRAITS = ("exception_name", "message", "frames")
 
 
-def cluster_blocks(lines: DataFrame, rule: BlockRule, min_likeness: float = 0.25) -> DataFrame:
+def cluster_blocks(
+    lines: DataFrame, rule: BlockRule = BlockRule(), min_likeness: float = 0.25
+) -> DataFrame:
     """One row per error block with its `exception_name`, `top_frame` and cluster.
 
     `cluster_id` counts from 1, largest cluster first. `cluster_blocks` is the cluster's size and
-    `cluster_label` the exception and message of its most common trace.
+    `cluster_label` the exception and message of its most common trace. If the rule has a text, only
+    blocks with that text in their header are clustered; it opens none in the middle of a trace.
 
     Equal traces are merged first. For each of its words and frames, a trace then joins the most
     common trace that has it too, if the two are alike. The work is linear in the number of
@@ -39,7 +46,11 @@ def cluster_blocks(lines: DataFrame, rule: BlockRule, min_likeness: float = 0.25
     """
     blocks = checkpoint(_traces(lines, rule).withColumn("trace", F.xxhash64(*TRAITS)))
     traces = checkpoint(blocks.groupBy("trace", *TRAITS).agg(F.count("*").alias("blocks")))
-    linked = connected_components(_alike(traces, min_likeness))
+    is_whole = ~F.col("message").rlike(FRAGMENT_PATTERN)
+    usual = F.max_by("trace", F.struct(is_whole, "blocks", "trace"))
+    fragments = with_group_values(traces, "exception_name", b=usual).where(~is_whole)
+    links = _alike(traces.where(is_whole), min_likeness).select("a", "b")
+    linked = connected_components(links.union(fragments.select("trace", "b")))
     members = traces.join(linked, F.col("trace") == F.col("node"), "left").withColumn(
         "cluster", F.coalesce("component", "trace")
     )
@@ -47,7 +58,7 @@ def cluster_blocks(lines: DataFrame, rule: BlockRule, min_likeness: float = 0.25
     clusters = with_position(
         members.groupBy("cluster").agg(
             F.sum("blocks").alias("cluster_blocks"),
-            F.max_by(label, F.struct("blocks", "trace")).alias("cluster_label"),
+            F.max_by(label, F.struct(is_whole, "blocks", "trace")).alias("cluster_label"),
         ),
         F.desc("cluster_blocks"),
         "cluster",
@@ -71,13 +82,15 @@ def _traces(lines: DataFrame, rule: BlockRule) -> DataFrame:
     frame = F.struct("line_no", frame_name(F.col("line")).alias("frame"))
     frames = F.array_compact(F.sort_array(F.collect_list(F.when(in_body(), frame))).frame)
     return (
-        block_lines(lines, rule)
+        block_lines(lines, replace(rule, text=None))
         .groupBy("path", "start_line")
         .agg(
             exception_name(header).alias("exception_name"),
             F.trim(message).alias("message"),
             F.array_distinct(frames).alias("frames"),
+            header.contains(rule.text or "").alias("is_wanted"),
         )
+        .where("is_wanted")
     )
 
 

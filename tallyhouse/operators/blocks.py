@@ -29,9 +29,9 @@ _DECIDED = "array_min(outcomes) = array_max(outcomes)"
 
 @dataclass(frozen=True)
 class BlockRule:
-    """What opens an error block and what ends it."""
+    """What opens an error block and what ends it. Without a search `text`, every error does."""
 
-    text: str
+    text: str | None = None
     # The shape of the shop's traces: "error" and later "exception" in any case, then at most 200
     # lines, of which the fourth that holds 29 asterisks in a row is the last.
     header_words: tuple[str, str] = ("error", "exception")
@@ -40,7 +40,7 @@ class BlockRule:
     delimiters: int = 4
 
     def __post_init__(self):
-        if not self.text:
+        if self.text == "":
             raise ValueError("the search text must not be empty")
         if self.max_lines < 1 or self.delimiters < 1:
             raise ValueError("max_lines and delimiters must be at least 1")
@@ -50,7 +50,7 @@ class BlockRule:
         first, later = map(re.escape, self.header_words)
         # An optional group ends the search at the first word's first place, which keeps it linear.
         in_order = F.regexp_extract(line, f"(?is){first}(.*{later})?", 1) != ""
-        return line.contains(self.text) & in_order
+        return line.contains(self.text) & in_order if self.text else in_order
 
 
 def mark_lines(lines: DataFrame, rule: BlockRule) -> DataFrame:

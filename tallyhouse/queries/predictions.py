@@ -14,7 +14,6 @@ from tallyhouse.models.trace_clusters import cluster_blocks
 from tallyhouse.operators.blocks import BlockRule
 from tallyhouse.operators.revenue import sales
 from tallyhouse.plans.parallel import on_all_cores
-from tallyhouse.queries.search import SEARCH_TEXT
 from tallyhouse.sources.tables import read_table, read_tables
 
 
@@ -61,6 +60,6 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_templates(on_all_cores(read_table(spark, data_dir, "log_lines")))
 
 
-def error_block_clusters(spark: SparkSession, data_dir: str, text: str = SEARCH_TEXT) -> DataFrame:
-    """The error blocks of a search, clustered so that one cause shows as one group."""
+def error_block_clusters(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
+    """All error blocks, or those headed by `text`, clustered so that one cause shows as one group."""
     return cluster_blocks(read_table(spark, data_dir, "log_lines"), BlockRule(text))

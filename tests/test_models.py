@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.categories import predict_categories
 from tallyhouse.models.forecast import forecast_revenue
-from tallyhouse.models.recommendations import recommend
+from tallyhouse.models.recommendations import association_rules, recommend
 from tallyhouse.models.segments import MEASURES
 from tallyhouse.models.suspects import score_orders
 from tallyhouse.models.templates import mine_templates
@@ -60,6 +60,21 @@ def test_categories_are_mostly_right_for_unseen_products(spark, medium_dir):
     assert np.mean([row.predicted_cat_id == row.product_cat_id for row in known]) >= 0.85
 
 
+@pytest.mark.parametrize("categories", [48, 600, 20_000])
+def test_any_number_of_categories_is_told_apart_by_whole_words(spark, categories):
+    category = F.expr("id div 3")
+    own_word = F.translate((category + 10).cast("string"), "0123456789", "abcdefghij")
+    products = spark.range(3 * categories).select(
+        F.col("id").alias("product_id"),
+        category.alias("product_cat_id"),
+        own_word.alias("product_name"),
+        F.lit("sturdy").alias("product_desc"),
+        F.lit(1.0).alias("product_price"),
+    )
+    right = predict_categories(products).where("predicted_cat_id = product_cat_id")
+    assert right.count() == 3 * categories
+
+
 def test_no_product_is_predicted_from_itself(spark):
     names = ["anvil", "broom", "comb", "drill", None]
     products = [(n, 2**40 - n, name, None, 1.0, None) for n, name in enumerate(names)] * 2
@@ -74,12 +89,13 @@ def test_only_a_product_with_nothing_to_learn_from_has_no_category(spark):
     assert rows_of(found) == [(1, None, -7), (2, -7, None)]
 
 
-def test_suspect_orders_score_higher(spark, medium_dir):
-    rows = predictions.suspect_order_scores(spark, medium_dir).collect()
+@pytest.mark.parametrize("tables, least_area", [("medium_dir", 0.7), ("large_dir", 0.78)])
+def test_suspect_orders_score_higher(spark, request, tables, least_area):
+    rows = predictions.suspect_order_scores(spark, request.getfixturevalue(tables)).collect()
     suspect, other = (
         np.array([r.score for r in rows if r.is_suspect == kind]) for kind in (True, False)
     )
-    assert (np.sign(suspect[:, None] - other).mean() + 1) / 2 >= 0.7
+    assert (np.sign(suspect[:, None] - other).mean() + 1) / 2 >= least_area
 
 
 def test_scores_ignore_the_status_of_scored_orders(spark, awkward_dir):
@@ -158,6 +174,12 @@ def test_every_customer_gets_new_products_whatever_is_ordered_later(spark, awkwa
     assert rows_of(recommend(without_later, items, date(2014, 12, 1))) == rows
 
 
+def test_giant_orders_teach_rules_in_linear_time(spark):
+    giants = spark.range(150_000).selectExpr("id % 3 AS order_id", "id div 3 AS product_id")
+    per_product = association_rules(giants).groupBy("product_id").count()
+    assert tuple(per_product.agg(F.count("*"), F.max("count")).first()) == (50_000, 20)
+
+
 def test_templates_mask_what_varies_and_keep_what_is_rare(spark):
     # Made-up log lines, two of them cut off on purpose.
     head, random = "2014-07-01 10:00:00.000 INFO [cart]", Random(9)
@@ -177,8 +199,39 @@ def test_templates_mask_what_varies_and_keep_what_is_rare(spark):
         "disk on fire": 1,
         "": 1,
     }
-    rare = {(row.template, row.errors, row.first_seen) for row in found if row.is_rare}
-    assert rare == {("disk on fire", 1, datetime(2014, 7, 2)), ("", 0, None)}
+    rare = {(row.template, row.level, row.first_seen) for row in found if row.is_rare}
+    assert rare == {("disk on fire", "ERROR", datetime(2014, 7, 2)), ("", None, None)}
+
+
+def test_rare_messages_are_not_swallowed_by_common_ones(spark):
+    # Made-up messages: each with its level, its number of lines and its expected template.
+    states = "idle busy warm cold fresh".split()
+    messages = [
+        ("ERROR", "write failed", 1, "write failed"),
+        ("ERROR", "write failed but retried", 50, "write failed but retried"),
+        ("INFO", "basket saved took=4ms", 600, "basket saved"),
+        ("INFO", "basket saved", 100, "basket saved"),
+        *(("INFO", f"replica {state}", 40, "replica <*>") for state in states),
+        ("ERROR", "replica corrupted", 1, "replica corrupted"),
+        ("INFO", "replica promoted", 1, "replica promoted"),
+        *(("INFO", f"replica {state} (sampled 3)", 1, "replica <*>") for state in states),
+        ("INFO", "basket saved twice", 1, "basket saved twice"),
+    ]
+    lines, expected = [], Counter()
+    for level, message, count, template in messages:
+        lines += [f"2014-07-01 10:00:00.000 {level} [cart] {message}"] * count
+        expected[level, template] += count
+    found = mine_templates(frame(spark, "log_lines", numbered("f", lines)), 5, 0.002).collect()
+    assert {(row.level, row.template): row.lines for row in found} == expected
+    assert all(row.is_rare == (row.lines == 1) for row in found)
+    assert sum(row.lines_with_tail for row in found) == len(states)
+
+
+def test_few_templates_of_the_logs_are_rare_and_none_extends_a_common_one(spark, large_dir):
+    templates = predictions.log_template_mining(spark, large_dir).collect()
+    common = tuple(f"{row.template} " for row in templates if not row.is_rare)
+    rare = [row.template for row in templates if row.is_rare]
+    assert 0 < len(rare) <= 10 and not any(template.startswith(common) for template in rare)
 
 
 def test_few_templates_cover_all_log_lines(spark, medium_dir):
@@ -194,6 +247,7 @@ def test_traces_of_one_cause_form_one_cluster(spark):
         "pool cut": ("PoolException: no db link after 70 ms", "a"),
         "pool elsewhere": ("PoolException: no db link after 9 ms", "uvw"),
         "pool reworded": ("PoolException: db gave up", "abcd"),
+        "pool without the text": ("PoolException: no link after 5 ms", "abc"),
         "lock": ("LockException: db row 3 is locked", "abcdef"),
         "lock bare": ("LockException: db row 4 is locked", ""),
         "other": ("PoolException: db is read-only", "xyz"),
@@ -203,21 +257,23 @@ def test_traces_of_one_cause_form_one_cluster(spark):
         for path, (header, frames) in traces.items()
         for row in numbered(path, [f"ERROR {header}", *(f"\tat {name}(1)" for name in frames)])
     ]
-    found = cluster_blocks(frame(spark, "log_lines", rows), BlockRule("db")).collect()
-    clusters = {(row.path.split()[0], row.cluster_id, row.cluster_blocks) for row in found}
-    assert clusters == {("pool", 1, 4), ("lock", 2, 2), ("other", 3, 1)}
+    named_cause = "Caused by: error in db driver, PoolException"
+    rows += [("pool without the text", 9, named_cause), ("pool without its start", 9, named_cause)]
+    for text, pool_blocks in [(None, 6), ("db", 5)]:
+        found = cluster_blocks(frame(spark, "log_lines", rows), BlockRule(text)).collect()
+        clusters = {(row.path.split()[0], row.cluster_id, row.cluster_blocks) for row in found}
+        assert clusters == {("pool", 1, pool_blocks), ("lock", 2, 2), ("other", 3, 1)}
 
 
 def test_clusters_of_the_logs_split_no_cause_and_mix_no_exceptions(spark, medium_dir):
-    """In these logs an exception has one message when thrown and one when named as a cause."""
+    """In these logs, each exception stands for one cause."""
+    all_blocks = ERROR_BLOCKS_SQL.replace("contains(h.line, 'db')", "true")
     statement = f"""
-        SELECT b.path, start_line, regexp_extract(line, '(?i)[a-z]*exception'),
-               starts_with(line, 'Caused by')
-        FROM ({ERROR_BLOCKS_SQL}) b JOIN log_lines l ON l.path = b.path AND line_no = start_line"""
-    causes = {block[:2]: block[2:] for block in run_sql(medium_dir, statement).fetchall()}
+        SELECT b.path, start_line, regexp_extract(line, '(?i)[a-z]*exception')
+        FROM ({all_blocks}) b JOIN log_lines l ON l.path = b.path AND line_no = start_line"""
+    causes = {block[:2]: block[2] for block in run_sql(medium_dir, statement).fetchall()}
     rows = predictions.error_block_clusters(spark, medium_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(causes)
-    matched = {(*causes[row[:2]], row.cluster_id) for row in rows}
-    assert len(matched) == len(set(causes.values()))
-    named_clusters = {(name, cluster) for name, _, cluster in matched}
-    assert len(named_clusters) == len({row.cluster_id for row in rows})
+    matched = {(causes[row[:2]], row.cluster_id) for row in rows}
+    assert len(matched) == len(set(causes.values())) == len({row.cluster_id for row in rows})
+    assert not any("Caused by" in row.cluster_label for row in rows)
