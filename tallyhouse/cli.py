@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs import (
+    adhoc_sql,
     catalogue_table,
     intake,
+    log_index,
     logs,
+    order_archive,
     order_reports,
     order_table,
     price_reports,
@@ -28,6 +31,7 @@ from tallyhouse.queries import all_queries
 from tallyhouse.queries.search import search_lines
 from tallyhouse.session import build_session
 from tallyhouse.sinks.files import save_table
+from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources.exports import ORDERS, PRODUCTS
 from tallyhouse.sources.tables import read_tables, stream_table
 from tallyhouse.streaming import (
@@ -43,7 +47,7 @@ from tallyhouse.streaming import (
 
 # The arguments that commands choose from. Each is passed on under its own name.
 ARGUMENTS = {
-    "input_folder": {"help": "folder of text exports"},
+    "input_folder": {"help": "file or folder of text exports"},
     "output_folder": {"help": "folder for the outputs, which replace those of an earlier run"},
     "orders_path": {"help": "file or folder of order records"},
     "items_path": {"help": "file or folder of order items"},
@@ -54,6 +58,10 @@ ARGUMENTS = {
     "month": {"help": "text that the date must contain, such as 2014-07"},
     "text": {"help": "literal, case-sensitive search text"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see list-queries"},
+    "statement": {"help": "SQL query over the tables products and order_joined"},
+    "words": {"nargs": "+", "help": "whole, case-sensitive words that a line must all hold"},
+    "--month": {"default": "", "help": "report only the months that contain this text"},
+    "--relative-to": {"help": "folder from which the files' paths are counted"},
     "--strict": {"action": "store_true", "help": "stop at a bad line before writing anything"},
     "--bound": {"type": Decimal, "default": PRICE_BOUND, "help": "keep prices below this"},
     "--single-file": {"action": "store_true", "help": "write the list as one file"},
@@ -103,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_reports(add: Callable) -> None:
     add(
-        "order-reports input_folder output_folder --strict",
+        "order-reports input_folder output_folder --month --strict",
         "print monthly and yearly orders per status to text files",
         order_reports.report_orders,
     )
@@ -132,6 +140,16 @@ def _add_reports(add: Callable) -> None:
         "export the catalogue as a sorted CSV price list",
         _on_tables(price_reports.export_price_list, "product_records"),
     )
+    add(
+        "sql statement input_folder orders_path items_path output_folder --strict",
+        "answer a SQL query over product exports and Avro orders and items",
+        adhoc_sql.run_statement,
+    )
+    add(
+        "archive-report root output_folder --month",
+        "print the archived orders per month and status to text files",
+        order_archive.report_months,
+    )
 
 
 def _add_tables(add: Callable) -> None:
@@ -165,6 +183,16 @@ def _add_tables(add: Callable) -> None:
         "apply order updates to the stored revenue report",
         _on_tables(revenue_table.refresh_revenue, "order_records", "order_items", "order_updates"),
     )
+    add(
+        "archive-orders input_folder root --relative-to --strict",
+        "add order exports to the archive, replacing files that were delivered before",
+        order_archive.archive_orders,
+    )
+    add(
+        "list-outdated root",
+        "list what earlier runs left under a root and no recent version uses",
+        lambda spark, root: print(*TableStore(spark, root).outdated(), sep="\n"),
+    )
 
 
 def _add_logs(add: Callable) -> None:
@@ -193,6 +221,13 @@ def _add_logs(add: Callable) -> None:
         "turn log lines into typed entries with their traces",
         _on_tables(logs.parse_entries, "log_lines"),
     )
+    add("index-logs tree root", "add a folder tree of logs to a word index", log_index.index_logs)
+    add(
+        "find-words root words --output",
+        "list the indexed lines that hold all given words",
+        lambda spark, output, **options: _saved(log_index.find_lines(spark, **options), output),
+    )
+    add("compact-index root", "merge the runs of a word index", log_index.compact)
 
 
 def _add_streams(add: Callable) -> None:

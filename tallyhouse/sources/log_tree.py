@@ -47,11 +47,13 @@ def read_log_tree(
     are not UTF-8 become U+FFFD. What is appended to a file after the listing is not read, so a
     retried task sees the same lines.
     """
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(f"{root} is not a folder")
-    tree = _Tree(_ARROW_SCHEMES.get(folder.scheme, folder.scheme), folder.authority, folder.path)
-    files = _list_files(spark, tree, folders_per_task)
+    return read_log_files(list_log_tree(spark, root, folders_per_task), root, range_bytes)
+
+
+def read_log_files(listed: DataFrame, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The lines, as in `read_log_tree`, of files that `list_log_tree` found under `root`."""
+    spark, files = listed.sparkSession, listed.where(F.col("size") > 0)
+    tree = _open_tree(spark, root)
     cost, largest = files.agg(
         F.zeroifnull(F.sum(F.col("size") + OPEN_COST_BYTES)), F.zeroifnull(F.max("size"))
     ).first()
@@ -75,13 +77,15 @@ def read_log_tree(
     )
 
 
-def _list_files(spark: SparkSession, tree: "_Tree", folders_per_task: int) -> DataFrame:
-    """The path and size of each non-empty file.
+def list_log_tree(
+    spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
+) -> DataFrame:
+    """The `path` and `size` of each file under `root`.
 
     A task walks a limited number of folders and hands back the rest, which are spread over new
     tasks. A small tree takes one pass, and no task is left alone with a huge subtree.
     """
-    size = F.col("size")
+    tree, size = _open_tree(spark, root), F.col("size")
     folders = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     files = None
     while True:
@@ -93,10 +97,17 @@ def _list_files(spark: SparkSession, tree: "_Tree", folders_per_task: int) -> Da
         files = found if files is None else files.unionByName(found)
         folders = found.where(size.isNull())
         if folders.isEmpty():
-            return files.where(size > 0)
+            return files
         folders = folders.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
+def _open_tree(spark: SparkSession, root: str) -> "_Tree":
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"{root} is not a folder")
+    return _Tree(_ARROW_SCHEMES.get(folder.scheme, folder.scheme), folder.authority, folder.path)
+
+
 def _with_first_line(ranges: DataFrame, tree: "_Tree", tasks: int) -> DataFrame:
     """Add the number of each range's first line. Only files of several ranges are read for it."""
     counts = (

@@ -49,3 +49,12 @@ def test_a_stream_runs_to_its_end(spark, tmp_path):
     )
     main(["stream-error-bursts", str(tmp_path / "in"), str(tmp_path / "out")], spark)
     assert error_bursts.read(spark, str(tmp_path / "out")).count() == 1
+
+
+def test_logs_are_indexed_and_looked_up(spark, tmp_path, capsys):
+    tree, index = write_files(tmp_path / "logs", {"a.log": "db\ndb up"}), str(tmp_path / "index")
+    main(["index-logs", tree, index], spark)
+    main(["find-words", index, "db", "up"], spark)
+    main(["list-outdated", index], spark)
+    printed = capsys.readouterr().out
+    assert "|a.log|2 " in printed and "|a.log|1 " not in printed and index not in printed

@@ -1,5 +1,6 @@
 """The batch jobs from files to files. All orders, products and logs here are made up."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -7,19 +8,32 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.jobs import (
+    adhoc_sql,
     catalogue_table,
     intake,
+    log_index,
     logs,
+    order_archive,
     order_reports,
     order_table,
     price_reports,
     revenue_reports,
     revenue_table,
 )
+from tallyhouse.queries.revenue import sink_csv
 from tallyhouse.sinks.files import write_avro
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources.exports import ORDERS
-from tests.support import codec_of, data_files, frame, numbered, rows_of, text_of, write_files
+from tests.support import (
+    codec_of,
+    data_files,
+    frame,
+    numbered,
+    rows_of,
+    text_of,
+    write_files,
+    write_rows,
+)
 
 ORDER_EXPORT = """\
 1,2013-07-25 00:00:00.0,101,CLOSED
@@ -109,6 +123,25 @@ def test_status_counts_and_the_daily_report(spark, order_folder, out):
     ]
 
 
+def test_a_month_limits_only_the_monthly_report(spark, order_folder, out):
+    assert rows_of(order_reports.report_orders(spark, order_folder, str(out), month="2013")) == [
+        ("month", "2013-07", 3, "CLOSED", 1, 2),
+        ("month", "2013-07", 3, "COMPLETE", 2, 1),
+        ("year", "2013", 3, "CLOSED", 1, 4),
+        ("year", "2013", 3, "COMPLETE", 2, 3),
+        ("year", "2014", 2, "CLOSED", 1, 1),
+        ("year", "2014", 2, "COMPLETE", 1, 2),
+    ]
+    assert "2014" not in text_of(out / "monthly") and "2014" in text_of(out / "yearly")
+
+
+def test_orders_outside_the_reported_month_are_tallied_as_one(spark, tmp_path):
+    lines = [f"{n},2013-01-01 00:00:00.{n},1,S{n}\n" for n in range(500)] + ["1,2014-07-01,1,X"]
+    folder = write_files(tmp_path, {"f": "".join(lines)})
+    tallies = order_reports.tally_orders(spark, folder, "day", "2014-07")
+    assert rows_of(tallies.select("period", "n")) == [(None, 500), ("2014-07-01", 1)]
+
+
 def test_strict_jobs_stop_before_they_write(spark, order_folder, product_folder, out):
     with pytest.raises(intake.BadLineError, match="orders.txt, line 4: bad_number"):
         order_reports.report_orders(spark, order_folder, str(out), strict=True)
@@ -142,7 +175,8 @@ def test_revenue_reports_come_in_nine_sorted_copies(spark, avro_folders, out):
     }
     assert len(data_files(out)) == 9
     for name, lines in expected.items():
-        assert text_of(out / name / "csv").splitlines() == lines
+        in_cents = [re.sub(r"\.\d\b", r"\g<0>0", line) for line in lines]
+        assert text_of(out / name / "csv").splitlines() == in_cents
         for codec in ("gzip", "snappy"):
             rows = only_file(out / name / codec, codec.upper())
             assert [",".join(str(value or "") for value in row.values()) for row in rows] == lines
@@ -150,6 +184,26 @@ def test_revenue_reports_come_in_nine_sorted_copies(spark, avro_folders, out):
     assert spark.sql("SELECT sum(order_item_subtotal) FROM order_joined").first()[0] == 43.25
 
 
+def test_large_amounts_are_plain_digits_in_csv(spark, tmp_path, out):
+    tables = {
+        "order_records": [(1, JULY_29, 7, "A")],
+        "order_items": [(1, 1, 1, 1, 12_345_678.90, 1.0)],
+    }
+    for name, rows in tables.items():
+        write_avro(frame(spark, name, rows), str(tmp_path / name))
+        write_rows(tmp_path / f"{name}.parquet", name, rows)
+    folders = (str(tmp_path / name) for name in tables)
+    returned = [
+        revenue_reports.report_revenue(spark, *folders, str(out)),
+        sink_csv(spark, str(tmp_path), str(out / "single" / "csv")),
+    ]
+    for name in ("day", "day_decimal", "instant", "single"):
+        assert ",A,12345678.90,1" in text_of(out / name / "csv")
+    for report in returned:
+        assert ("total_amount", "double") in report.dtypes
+        assert report.first().total_amount == 12_345_678.90
+
+
 def test_order_lines_are_archived_with_gzip(spark, avro_folders, out):
     assert revenue_reports.archive_order_lines(spark, *avro_folders, str(out)).count() == 4
     assert all(".gz." in file.name for file in data_files(out))
@@ -239,9 +293,9 @@ def test_batches_hold_all_updates_in_order_of_arrival(spark):
     assert days == [[first] * 5 + [first + 1] * 5 for first in (1, 3, 5)]
 
 
-def test_a_refresh_rewrites_only_the_months_that_change(spark, out):
+def test_a_refresh_rewrites_only_the_days_that_change(spark, out):
     store = TableStore(spark, str(out))
-    orders = [(1, JULY_29, 7, "A"), (2, JULY_29 + 40 * DAY, 7, "A"), (3, JULY_29, 7, "A")]
+    orders = [(1, JULY_29, 7, "A"), (2, JULY_29 + DAY, 7, "A"), (3, JULY_29, 7, "A")]
     items = [(1, 1, 1, 1, 2.5, 2.5), (2, 2, 1, 1, 4.0, 4.0), (3, 3, 1, 1, None, None)]
     revenue_table.store_report(
         store, frame(spark, "order_records", orders), frame(spark, "order_items", items)
@@ -253,11 +307,12 @@ def test_a_refresh_rewrites_only_the_months_that_change(spark, out):
         )
     assert rows_of(revenue_table.read_report(store)) == [
         (date(2013, 7, 29), "A", None, 1, 1),
+        (date(2013, 7, 30), "A", 4.0, 1, 1),
         (date(2013, 8, 3), "B", 2.5, 1, 1),
-        (date(2013, 9, 7), "A", 4.0, 1, 1),
     ]
     written = set(data_files(out / "report")) - before
-    assert sorted(file.parent.name for file in written) == ["part=201307", "part=201308"]
+    days = [day for file in written for day in pq.read_table(file)["order_day"].to_pylist()]
+    assert sorted(days) == [date(2013, 7, 29), date(2013, 8, 3)]
 
 
 def test_a_search_writes_its_listing_and_counts(spark, tmp_path, out, monkeypatch):
@@ -285,3 +340,68 @@ def test_unusable_saved_searches_are_reported(spark, out, caplog):
     assert rows_of(counts) == [(3, None, 0, 0, None), (4, "f", 1, 2, 2)]
     assert rows_of(spark.read.parquet(str(out / "rejected_terms"))) == [(1, "null"), (2, "empty")]
     assert "rejected 2 saved searches" in caplog.text
+
+
+def test_a_statement_sees_products_and_order_lines(spark, product_folder, avro_folders, out):
+    def answer(statement: str) -> list[tuple]:
+        inputs = (f"{product_folder}/products.txt", *avro_folders)
+        return rows_of(adhoc_sql.run_statement(spark, statement, *inputs, str(out)))
+
+    assert answer(adhoc_sql.SALES_BELOW_LIST_PRICE) == [
+        (1, 10.0, 4, 2, date(2013, 7, 30)),
+        (2, 99.99, 0, 0, None),
+        (3, 100.0, 0, 0, None),
+        (5, -5.0, 0, 0, None),
+    ]
+    assert len(answer("SELECT * FROM products WHERE productprice = 99.99")) == 2
+    assert tuple(only_file(out / "answer", "SNAPPY")[0]) == adhoc_sql.PRODUCT_COLUMNS
+    bad_lines = rows_of(intake.read_quarantine(spark, str(out)))
+    assert bad_lines == [("products.txt", 5, "4|3|Broken", "short")]
+
+
+def test_a_file_delivered_again_replaces_its_lines_in_every_month(spark, tmp_path, out):
+    root = str(tmp_path / "archive")
+    files = {"a/é 1%.txt": ORDER_EXPORT, "b": "7,2014-07-02,1,X\n8,soon,1,X", "c": "9,2012-01,1,X"}
+    folder = write_files(tmp_path / "in", files)
+    assert rows_of(order_archive.archive_orders(spark, folder, root)) == [
+        ("2012-01", "c", 1, 1, 1, 1),
+        ("2013-07", "a/é 1%.txt", 3, 1, 3, 3),
+        ("2014-07", "a/é 1%.txt", 2, 5, 7, 3),
+        ("2014-07", "b", 1, 1, 1, 3),
+        ("soon", "b", 1, 2, 2, 1),
+    ]
+    assert order_archive.read_bad_lines(spark, root).count() == 2
+    with pytest.raises(intake.BadLineError):
+        order_archive.archive_orders(spark, folder, root, strict=True)
+
+    write_files(tmp_path / "in", {"a/é 1%.txt": "1,2014-07-09,1,Y\n" * 2, "c": ""})
+    order_archive.archive_orders(spark, f"{folder}/a/é 1%.txt", root, relative_to=folder)
+    assert order_archive.archive_orders(spark, f"{folder}/c", root).count() == 3
+    assert [row[3] for row in rows_of(order_archive.read_orders(spark, root))] == [1, 1, 7, 8]
+    assert order_archive.read_bad_lines(spark, root).count() == 0
+    assert len(order_archive.read_orders(spark, root, "2014-07").inputFiles()) == 1
+    order_archive.report_months(spark, root, str(out), "2014-07")
+    assert text_of(out / "monthly").split() == [*"Fecha 2014-07, Total 3 Y 2 X 1".split(), "-" * 45]
+
+
+def test_the_word_index_follows_files_that_are_indexed_again(spark, tmp_path, out):
+    root = str(out)
+    first = {"a": "db up db\nDB pool_2 up", "d/.b": "x\r\n\nup db=小型", "c": "db up gone"}
+    log_index.index_logs(spark, write_files(tmp_path / "first", first), root)
+    found = log_index.find_lines(spark, root, ["up", "db", "up"])
+    assert rows_of(found) == [("a", 1), ("c", 1), ("d/.b", 3)]
+
+    second = {"a": "up e\u0301\ndb, up", "c": ""}
+    log_index.index_logs(spark, write_files(tmp_path / "second", second), root)
+    for _ in range(2):
+        assert rows_of(log_index.find_lines(spark, root, ["db", "up"])) == [("a", 2), ("d/.b", 3)]
+        assert rows_of(log_index.word_statistics(spark, root)) == [
+            ("db", 2, 2, "a", 2),
+            ("e\u0301", 1, 1, "a", 1),
+            ("up", 3, 2, "a", 1),
+            ("x", 1, 1, "d/.b", 1),
+            ("小型", 1, 1, "d/.b", 3),
+        ]
+        log_index.compact(spark, root)
+    with pytest.raises(FileNotFoundError, match="no word index"):
+        log_index.find_lines(spark, str(tmp_path / "first"), ["db"])
