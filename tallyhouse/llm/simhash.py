@@ -6,6 +6,7 @@ segments (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-i
 distance is checked for what it finds.
 """
 
+import json
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
@@ -13,7 +14,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import per_text
@@ -120,7 +121,7 @@ def hamming_links(fingerprints: DataFrame, rule: SimHash = SimHash()) -> DataFra
     probes = entries.withColumn("target", F.col("fingerprint"))
     masks, found = [0], []
     while masks:
-        balls = _balls(fingerprints.sparkSession, masks, rule)
+        balls = _balls(masks, rule)
         entries, probes = _index(entries, balls), _probe(probes, balls, rule)
         sizes = entries.groupBy(*_BUCKET).count()
         crowded = checkpoint(sizes.where(F.col("count") > rule.bucket_size).drop("count"))
@@ -138,32 +139,34 @@ def hamming_links(fingerprints: DataFrame, rule: SimHash = SimHash()) -> DataFra
     return reduce(DataFrame.union, found).distinct()
 
 
-def _balls(spark: SparkSession, masks: list[int], rule: SimHash) -> DataFrame:
-    """For each mask, the `segment`s of the other bits, each with every `flip` of its ball.
-
-    The table's size depends on the rule alone.
-    """
+def _balls(masks: list[int], rule: SimHash) -> Column:
+    """The `segment`s of the bits outside a row's `mask`, each with the `flips` of its ball."""
     bits = [1 << bit for bit in range(BITS - 1)] + [-1 << BITS - 1]
-    rows = []
+    radii = range(rule.max_distance // rule.segments + 1)
+
+    def ball(segment: list[int]) -> dict:
+        flips = [sum(flip) for radius in radii for flip in combinations(segment, radius)]
+        return {"segment": sum(segment), "flips": flips}
+
+    balls = {}
     for mask in masks:
         free = [bit for bit in bits if not bit & mask]
-        for segment in (free[number :: rule.segments] for number in range(rule.segments)):
-            for flipped in range(rule.max_distance // rule.segments + 1):
-                rows += [(mask, sum(segment), sum(flip)) for flip in combinations(segment, flipped)]
-    table = pa.table(list(map(list, zip(*rows))), names=["mask", "segment", "flip"])
-    return F.broadcast(spark.createDataFrame(table))
+        balls[mask] = [ball(free[first :: rule.segments]) for first in range(rule.segments)]
+    kind = "map<string, array<struct<segment: bigint, flips: array<bigint>>>>"
+    return F.inline(F.from_json(F.lit(json.dumps(balls)), kind)[F.col("mask").cast("string")])
 
 
-def _index(entries: DataFrame, balls: DataFrame) -> DataFrame:
-    return entries.join(balls.where("flip = 0"), "mask").selectExpr(
+def _index(entries: DataFrame, balls: Column) -> DataFrame:
+    return entries.select("*", balls).selectExpr(
         "fingerprint", "mask | segment AS mask", "fingerprint & (mask | segment) AS bucket"
     )
 
 
-def _probe(probes: DataFrame, balls: DataFrame, rule: SimHash) -> DataFrame:
+def _probe(probes: DataFrame, balls: Column, rule: SimHash) -> DataFrame:
     unspent = f"{rule.max_distance} - bit_count(fingerprint ^ target)"
     return (
-        probes.join(balls, "mask")
+        probes.select("*", balls)
+        .withColumn("flip", F.explode("flips"))
         .where(f"bit_count(flip) <= ({unspent}) div {rule.segments}")
         # Of two partners, it is enough that one finds the other.
         .where("target != fingerprint OR target ^ flip <= target")
