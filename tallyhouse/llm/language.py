@@ -26,7 +26,11 @@ UNDETERMINED = "und"
 SAMPLE_SIZE = 5_000
 ITERATIONS = 4
 MIN_SCORE = 0.5
-# Every language leaves this much probability to all pieces alike, for text that it has not seen.
+# A longer run of letters is read as several words, which bounds the steps of the forward algorithm.
+WORD_LETTERS = 200
+# For words that it has not seen, a language leaves some probability to every piece that occurs
+# inside its words, and a little to all pieces alike.
+BACK_OFF = 0.1
 SMOOTHING = 0.01
 # The model is broadcast. With 50,000 pieces, this allows over 600 languages.
 MAX_MODEL_BYTES = 256 << 20
@@ -87,9 +91,11 @@ def fit_languages(
     rows = dict(sizes.orderBy("lang").take(most + 1))
     if len(rows) > most:
         raise ValueError(f"a model over this vocabulary holds at most {most} languages")
-    uniform = np.full((len(rows), len(trie.pieces)), -np.log(len(trie.pieces)))
     shares = np.array(list(rows.values())) / max(sum(rows.values()), 1)
-    model = LanguageModel(trie, list(rows), np.log(shares), uniform)
+    # At first, all segmentations of a word are equally likely.
+    model = LanguageModel(trie, list(rows), np.log(shares), np.zeros((len(rows), len(trie.pieces))))
+    if not rows:
+        return model
 
     is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.col("count")) < sample_size
     sample = usable.join(broadcast_if_small(sizes), "lang").where(is_drawn).select("lang", "text")
@@ -99,9 +105,11 @@ def fit_languages(
         .agg(F.sum("times").alias("times"))
         .repartition(spark.sparkContext.defaultParallelism)
     )
-    for _ in range(iterations if rows else 0):
+    model = broad = _reestimate(model, words)
+    for _ in range(iterations - 1):
         model = _reestimate(model, words)
-    return model
+    sharp, spread = np.exp(model.log_probabilities), np.exp(broad.log_probabilities)
+    return replace(model, log_probabilities=np.log((1 - BACK_OFF) * sharp + BACK_OFF * spread))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,6 +140,9 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All runs of letters in lower case, and the number of the text that each is from."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
     lists = pc.ascii_split_whitespace(spaced)
+    if pc.any(pc.greater(pc.binary_length(lists.flatten()), WORD_LETTERS)).as_py():
+        spaced = pc.replace_substring_regex(spaced, f"[^ ]{{{WORD_LETTERS}}}", r"\0 ")
+        lists = pc.ascii_split_whitespace(spaced)
     words, owners = lists.flatten(), pc.list_parent_indices(lists)
     filled = pc.not_equal(words, "")
     return words.filter(filled).dictionary_encode(), owners.filter(filled).to_numpy()
