@@ -74,8 +74,8 @@ class TokenTest:
 def scan_secrets(docs: DataFrame, test: TokenTest = TokenTest()) -> DataFrame:
     """For each row of `docs`, its `doc_id` and the `spans` `(kind, start, end)` of its secrets.
 
-    Kinds are those of `FORMS` and `random`, for what fails the token test and overlaps none of the
-    former. Places are code points from 0, the end exclusive; an assignment's span is its value.
+    Kinds are those of `FORMS` and `random`, for what fails the token test and is not covered by
+    those. Places are code points from 0, the end exclusive; an assignment's span is its value.
     Spans are sorted by start, then by kind in that order.
 
     Null and empty texts have no spans, and long ones are read whole. Repeated rows and null ids
@@ -124,7 +124,7 @@ def _finder(spark: SparkSession, test: TokenTest) -> Callable[[str], list[Span]]
         for _, start, end in spans:
             covered[start:end] = b"\1" * (end - start)
         for start, end in _random_strings(text, shared.value, test):
-            if covered.find(1, start, end) < 0:
+            if 0 in covered[start:end]:
                 spans.append((RANDOM, start, end))
         return sorted(spans, key=lambda span: span[1])
 
