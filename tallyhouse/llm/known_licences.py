@@ -4,11 +4,12 @@ Long licences are known here by their standard notices only. For their full text
 `licences.read_licence_folder`.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -158,7 +159,9 @@ def built_in_licences(spark: SparkSession) -> DataFrame:
     for licence, names in _names():
         rows.append((licence, f"SPDX-License-Identifier: {licence}"))
         rows += [(licence, notice.format(name)) for notice in NOTICES for name in (licence, *names)]
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=["licence", "text"]))
+    listed = json.dumps([{"licence": licence, "text": text} for licence, text in rows])
+    entries = F.from_json(F.lit(listed), "array<struct<licence: string, text: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
 def _names() -> Iterator[tuple[str, list[str]]]:
