@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import per_text
-from tallyhouse.llm.columns import document_key, let, phrases, spare_name, whole_text
-from tallyhouse.plans.joins import broadcast_if_small, lookup
+from tallyhouse.llm.columns import document_key, let, phrases, whole_text
+from tallyhouse.llm.selection import join_listed
+from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
 
 WINDOW_WORDS = 13
@@ -97,10 +98,8 @@ def drop_contaminated(
     min_percent: float = MIN_PERCENT,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `find_contamination` finds clean."""
-    key = spare_name(docs, "key")
-    found = find_contamination(docs, benchmark, window, min_percent)
-    unwanted = checkpoint(found.where("contaminated").select(F.col("key").alias(key)).distinct())
-    return docs.join(broadcast_if_small(unwanted), document_key() == F.col(key), "left_anti")
+    unwanted = find_contamination(docs, benchmark, window, min_percent).where("contaminated")
+    return join_listed(docs, document_key(), unwanted.select("key"), "left_anti")
 
 
 def _fingerprint_filter(tested: DataFrame) -> Filter:

@@ -5,9 +5,12 @@ out of training, and `labels` (doc_id, quality, toxic) for some documents. Each
 `(spark, data_dir)` and returns a flat report with a row per document.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import Folder
 from tallyhouse.llm import (
     decontamination,
     language,
@@ -21,14 +24,20 @@ from tallyhouse.llm import (
 )
 from tallyhouse.llm.known_licences import built_in_licences
 from tallyhouse.plans.joins import broadcast_if_small
-from tallyhouse.plans.parallel import on_all_cores
 
 FOLDS = 5
+ROW_GROUP_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read `NAME.parquet` from `data_dir`, in enough partitions to keep all cores busy."""
-    return on_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """Read `NAME.parquet`, a file or a folder, from `data_dir`.
+
+    A small file is often a single row group, which one task would read, so it is spread first.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    found = Folder(spark, data_dir).glob(f"{name}.parquet")
+    is_small_file = len(found) == 1 and found[0].isFile() and found[0].getLen() <= ROW_GROUP_BYTES
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small_file else rows
 
 
 def is_held_out() -> Column:
@@ -51,6 +60,37 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The same in DuckDB's dialect, by comparing every window.
+BENCHMARK_CONTAMINATION_SQL = rf"""
+    WITH worded AS (
+        SELECT doc_id, item_id, regexp_extract_all(
+            translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+        ) AS words
+        FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT * FROM benchmark)
+    ), windows AS (
+        SELECT item_id::VARCHAR AS item, least(len(words), 13) AS width, unnest([
+            array_to_string(words[n:n + 12], ' ') FOR n IN range(1, greatest(len(words) - 11, 2))
+        ]) AS phrase
+        FROM worded WHERE doc_id IS NULL AND len(words) > 0
+    ), runs AS (
+        SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start, unnest([
+            array_to_string(words[n:n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)
+        ]) AS phrase
+        FROM worded, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL
+    ), hits AS (
+        SELECT doc_id, item, unnest(range(start, start + width)) AS place
+        FROM runs JOIN windows USING (phrase)
+    )
+    SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+           sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+           n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM worded WHERE doc_id IS NOT NULL)
+    LEFT JOIN hits USING (doc_id)
+    GROUP BY doc_id, n_words
+"""
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` of each document for one and a half epochs, sources weighing 3, 1, 2."""
     docs = read_corpus_table(spark, data_dir)
