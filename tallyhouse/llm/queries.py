@@ -23,7 +23,7 @@ from tallyhouse.llm import (
     simhash,
 )
 from tallyhouse.llm.known_licences import built_in_licences
-from tallyhouse.plans.joins import broadcast_if_small
+from tallyhouse.llm.selection import join_listed
 
 FOLDS = 5
 ROW_GROUP_BYTES = 128 << 20
@@ -173,5 +173,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
-    judged = quality.judge_quality(docs, docs.join(broadcast_if_small(good), "doc_id", "left_semi"))
+    judged = quality.judge_quality(docs, join_listed(docs, F.col("doc_id"), good, "left_semi"))
     return judged.select(*judged.drop("score").columns, "score")
