@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is only the space and the ASCII controls from tab to return.
+WORD = r"\S+"
 
 
 def whole_text(name: str = "text") -> Column:

@@ -6,18 +6,23 @@ per n-gram (after Xie et al., "Data selection for language models via importance
 All of it runs in Spark's own functions.
 """
 
+import re
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import WORD, let, numbers, phrases, whole_text, words_of
+from tallyhouse.llm.columns import WORD, let, whole_text, words_of
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
 
 SYMBOLS = "#*$%&|<>"
-# A token is a run of ASCII punctuation, or of anything else but white space.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++|\p{Punct}++"
+# A token is a run of ASCII punctuation, or of anything else but white space. Java tests listed
+# characters by a table, which is much faster than ranges.
+_PUNCTUATION = re.sub(".", r"\\\g<0>", string.punctuation)
+TOKEN = f"[^{_PUNCTUATION}{string.whitespace}]+|[{_PUNCTUATION}]+"
 # The weights are broadcast, 16 bytes per bucket.
 MAX_BUCKETS = 1 << 20
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -96,32 +101,50 @@ def text_statistics(text: Column, repeat_window: int) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
             "n_dup_lines": let(lines, lambda it: F.size(it) - F.size(F.array_distinct(it))),
-            "n_repeat_words": let(
-                phrases(words, repeat_window), lambda runs: _repeated_words(runs, repeat_window)
-            ),
+            "n_repeat_words": _repeated_words(words, repeat_window),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     return let(words_of(text), of_words)
 
 
-def _repeated_words(runs: Column, window: int) -> Column:
-    """The words under those `runs` that have an equal. Sorting puts equals side by side."""
+def _repeated_words(words: Column, window: int) -> Column:
+    """The number of `words` in runs of length `window` that have an equal.
 
-    def repeated(ranked: Column) -> Column:
-        def has_equal(entry: Column, rank: Column) -> Column:
-            before, after = (F.get(ranked, rank + step).run for step in (-1, 1))
-            return (entry.run == before) | (entry.run == after)
+    Spelling out every run is slow. So runs are first sorted as integers, made of a hash of three of
+    their words and their start, and only those that share a hash are compared in full.
+    """
+
+    def as_integer(first: Column, start: Column) -> Column:
+        sampled = F.hash(first, words[start + window // 2], words[start + (window - 1)])
+        return F.shiftleft(sampled.cast("long"), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ranked, has_equal).start)
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND((1 << 32) - 1).cast("int")
+        run = F.concat_ws(" ", F.slice(words, start + 1, window))
+        return F.struct(run.alias("run"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         new = F.transform(starts, lambda it, n: F.least(F.lit(window), it - F.get(starts, n - 1)))
-        return F.aggregate(new, F.lit(0), lambda total, words: total + words)
+        return F.aggregate(new, F.lit(0), lambda total, count: total + count)
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - window + 1, F.lit(0)))
+    suspects = _with_equals(F.transform(firsts, as_integer), lambda entry: F.shiftright(entry, 32))
+    repeated = _with_equals(F.transform(suspects, spelled_out), lambda entry: entry.run)
+    return let(F.sort_array(repeated.start), covered)
+
+
+def _with_equals(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The `entries` whose `key`, which leads their sort order, another one has too."""
+
+    def among(ranked: Column) -> Column:
+        def has_equal(entry: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ranked, rank + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ranked, has_equal)
 
-    entries = F.arrays_zip(runs, numbers(F.size(runs))).cast("array<struct<run:string,start:int>>")
-    any_repeat = F.size(F.array_distinct(runs)) < F.size(runs)
-    return F.when(any_repeat, let(let(F.sort_array(entries), repeated), covered)).otherwise(0)
+    return let(F.sort_array(entries), among)
 
 
 def _hashed_ngrams(texts: DataFrame, buckets: int, *carried: str) -> DataFrame:
