@@ -35,15 +35,17 @@ class QualityRules:
     It has `min_words`, at most `max_repeat_percent` of them in runs of `repeat_window` words that
     occur twice, and a score of `min_score`. At 0, its n-grams are as likely in trusted text as in
     the corpus. The trusted multinomial is smoothed with `raw_share` of the corpus's, which bounds
-    what one n-gram can cost.
+    what one n-gram can cost. Few trusted texts miss many buckets by chance, so the corpus's share
+    is never less than that of `prior_per_bucket` more n-grams for each bucket.
     """
 
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
     min_score: float = -0.1
-    buckets: int = 1 << 13
+    buckets: int = 1 << 11
     raw_share: float = 0.05
+    prior_per_bucket: float = 16.0
 
     def __post_init__(self) -> None:
         if not 1 <= self.buckets <= MAX_BUCKETS or not 0 < self.raw_share < 1:
@@ -167,8 +169,10 @@ def _log_ratios(raw: DataFrame, trusted: DataFrame, rules: QualityRules) -> Data
     )
     counts = checkpoint(raw_counts.join(trusted_counts, "bucket", "full").fillna(0))
     raw_total, trusted_total = counts.agg(F.sum("raw"), F.sum("trusted")).first()
-    ratio = F.lit(1.0)
+    weight = F.lit(0.0)
     if trusted_total:
+        prior = rules.prior_per_bucket * rules.buckets
+        share = max(rules.raw_share, prior / (prior + trusted_total))
         ratio = F.col("trusted") / F.col("raw") * (raw_total / trusted_total)
-    weight = F.log(rules.raw_share + (1 - rules.raw_share) * ratio)
+        weight = F.log(share + (1 - share) * ratio)
     return counts.where(F.col("raw") > 0).select("bucket", weight.alias("weight"))
