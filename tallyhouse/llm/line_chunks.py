@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import document_key, let, numbers
 from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.lineage import checkpoint
 
 # Only a chunk with two lines that are not blank can be removed.
 _SEVERAL_LINES = r"\A\s*+[^\n]++\n\s*+\S"
@@ -63,18 +64,17 @@ def drop_repeated_chunks(docs: DataFrame, rule: Chunking = Chunking()) -> DataFr
     last, and ties go by the text's hash. No documents give no rows; other columns are ignored.
     """
     chunks = chunks_of(F.col("text").cast("string"), rule).alias("chunks")
-    # All three uses read this one shuffle.
-    chunked = docs.select("doc_id", document_key().alias("key"), chunks).repartition("key")
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
-
+    chunked = docs.select("doc_id", document_key().alias("key"), chunks)
     hashes = F.transform("chunks", lambda it: F.when(it.rlike(_SEVERAL_LINES), F.xxhash64(it)))
-    hashed = chunked.select("doc_id", "key", F.posexplode(hashes).alias("number", "hash"))
-    hashed = hashed.where(F.col("hash").isNotNull())
+    hashed = chunked.select("key", F.posexplode(hashes).alias("number", "hash"))
+    hashed = checkpoint(hashed.dropna())
     repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
     suspects = _per_document(lookup(hashed, repeated, ["hash"], "left_semi"), "suspects")
-    marked = chunked.join(suspects, "key", "left")
+    # The texts are shuffled only here, and both uses below read this one shuffle.
+    marked = chunked.repartition("key").join(suspects, "key", "left")
 
     # Only chunks with a repeated hash are grouped by their bytes.
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
     contents = F.transform(
         "suspects", lambda n: F.struct(n.alias("number"), F.col("chunks")[n].alias("content"))
     )
