@@ -71,16 +71,7 @@ def find_contamination(
     scanned = checkpoint(scanned.select("doc_id", "key", "found.*"))
 
     hits = scanned.select("key", F.inline("stretches")).join(tested, "fingerprint", "left_semi")
-    known = _extend(tested).select("fingerprint", "phrase", "item_id").distinct()
-    shared = (
-        lookup(_extend(hits), known, ["fingerprint", "phrase"])
-        .groupBy("key")
-        .agg(
-            F.collect_set(F.struct("first", "width")).alias("windows"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
-        .select("key", "item_ids", let(_covered(F.col("windows")), _as_spans).alias("spans"))
-    )
+    shared = _compare(_extend(hits), _extend(tested))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     enough = 100 * F.col("n_hit") >= min_percent * F.col("n_words")
     return (
@@ -130,6 +121,28 @@ def _extend(stretches: DataFrame) -> DataFrame:
     return extended.withColumn("first", F.col("first") + F.col("shift")).drop("shift")
 
 
+def _compare(found: DataFrame, tested: DataFrame) -> DataFrame:
+    """The `spans` and `item_ids` of each document `key` that has windows equal to tested ones.
+
+    A phrase may occur often in a document and in many items. Its places travel only with one extra
+    row that names no item, so the two numbers add up instead of multiplying.
+    """
+    phrase = ["fingerprint", "phrase"]
+    places = F.collect_set(F.struct("first", "width")).alias("windows")
+    owners = F.explode(F.array("item_id", F.lit(None))).alias("item_id")
+    known = tested.select(*phrase, owners).distinct()
+    return (
+        lookup(found.groupBy("key", *phrase).agg(places), known, phrase)
+        .withColumn("windows", F.when(F.col("item_id").isNull(), F.col("windows")))
+        .groupBy("key")
+        .agg(
+            F.flatten(F.collect_list("windows")).alias("windows"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+        .select("key", "item_ids", let(_covered(F.col("windows")), _as_spans).alias("spans"))
+    )
+
+
 def _covered(windows: Column) -> Column:
     each = F.transform(windows, lambda it: F.sequence(it.first, it.first + it.width - 1))
     return F.sort_array(F.array_distinct(F.flatten(each)))

@@ -43,6 +43,14 @@ def test_a_twentieth_of_the_words_contaminates_and_no_window_spans_documents(spa
     assert [row.doc_id for row in by_id(kept)] == [1, 2, 3]
 
 
+def test_a_dump_of_many_items_with_one_prompt_is_not_quadratic(spark):
+    prompt = prose(1, 14)
+    items = [(number, f"{prompt} q{number}") for number in range(20_000)]
+    dump = documents(spark, ["\n".join(text for _, text in items)])
+    [row] = find_contamination(dump, frame(spark, ITEMS, items)).collect()
+    assert row.spans == [(0, 300_000)] and row.item_ids == list(range(20_000))
+
+
 def test_odd_rows_each_get_their_own_verdict(spark):
     docs, items = odd_documents(spark), [(1, prose(40, 30)), (2, "la " * 13), (3, prose(0, 5))]
     verdicts = brute_force.contamination([row[1] for row in odd_rows()], items)
