@@ -113,7 +113,8 @@ class PageTrees(HTMLParser):
             self._in_link &= self._open[-1][0] != "p"
             while (last := self._open[-1][0]) == "p" or last in ENDED_BY.get(tag, ()):
                 self._close_last()
-        elif hints & _ASIDE and tag not in UNSEEN:
+        elif hints & _ASIDE and tag not in UNSEEN and not self._open_tags["pre"]:
+            # An inline advert is a block of its own, but a comment in highlighted code is not.
             kind = _KIND["div"]
         self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
 

@@ -66,8 +66,9 @@ def test_marginals_are_those_of_summing_over_all_states():
         ("</div><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("<select><option>no</select><svg/><button>no</button>yes<![odd]>", ["yes"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A�"]),
+        ("a<i class=ad>b</i><pre>x <i class=comment># y</i></pre>", ["a", "b", "x # y"]),
     ],
-    ids=["inline", "references", "scripts", "hidden", "unclosed", "controls", "long numbers"],
+    ids="inline references scripts hidden unclosed controls numbers hints".split(),
 )
 def test_pages_are_cut_into_blocks_of_visible_text(html, blocks):
     assert list(filter(None, PageTrees([html]).texts)) == blocks
