@@ -19,12 +19,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def document_key() -> Column:
+def document_key(text_hash: Column | None = None) -> Column:
     """What identifies a document in joins. It is never null, even if the id is.
 
     The text's hash is part of it, so different texts under one id are not mixed up.
     """
-    return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text"))
+    text_hash = F.xxhash64("text") if text_hash is None else text_hash
+    return F.concat_ws(":", F.col("doc_id").cast("string"), text_hash)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

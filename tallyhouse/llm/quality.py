@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import WORD, let, whole_text, words_of
+from tallyhouse.llm.columns import WORD, document_key, let, whole_text, words_of
+from tallyhouse.llm.selection import join_listed
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
 
@@ -58,7 +59,7 @@ def judge_quality(
     """For each row of `docs`, its measures and whether it is `kept`, given `trusted` texts.
 
     Returns `doc_id`, the counts of `text_statistics`, `base_failed` for a text too short or too
-    repetitive, its `score` and `kept`. Both multinomials count every n-gram of every row.
+    repetitive, its `score`, its `key` and `kept`. Both multinomials count all n-grams of all rows.
 
     A null, empty or blank text has score 0 and is too short; long ones are read whole. A score
     equal to the limit passes. Without trusted text all scores are 0, and only the plain rules
@@ -83,11 +84,20 @@ def judge_quality(
             *measured.drop("text_hash").columns,
             ((F.col("n_words") < rules.min_words) | too_repetitive).alias("base_failed"),
             F.coalesce("score", F.lit(0.0)).alias("score"),
+            document_key(F.col("text_hash")).alias("key"),
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= rules.min_score))
     )
 
 
+def drop_poor_documents(
+    docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `judge_quality` keeps."""
+    unwanted = judge_quality(docs, trusted, rules).where(~F.col("kept"))
+    return join_listed(docs, document_key(), unwanted.select("key"), "left_anti")
+
+
 def text_statistics(text: Column, repeat_window: int) -> Column:
     """A struct of counts over a non-null text.
 

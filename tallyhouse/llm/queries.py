@@ -174,4 +174,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     good = labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
     judged = quality.judge_quality(docs, join_listed(docs, F.col("doc_id"), good, "left_semi"))
-    return judged.select(*judged.drop("score").columns, "score")
+    return judged.select(*judged.drop("score", "key").columns, "score")

@@ -110,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHash = SimHash()) -> DataFram
 
 
 def hamming_links(fingerprints: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
-    """The links `a < b` between distinct values of `fingerprint` that are close enough.
+    """The links `a < b` between close values of `fingerprint`, of which none may be repeated.
 
     A table entry's bucket is its bits under a `mask`. A probe looks there for its `target`, which
     is its fingerprint with some bits flipped. A crowded bucket is not compared but indexed again,

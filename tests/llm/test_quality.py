@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.quality import QualityRules, judge_quality
+from tallyhouse.llm.quality import QualityRules, drop_poor_documents, judge_quality
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, odd_documents, odd_rows, prose, table
 from tests.support import in_order, plan_of
@@ -61,6 +61,9 @@ def test_odd_rows_each_keep_their_row(spark):
     expected = [(row[0], *brute_force.text_statistics(row[1])) for row in odd_rows()]
     assert in_order(row[:7] for row in judge_quality(docs, docs).collect()) == in_order(expected)
     assert judge_quality(documents(spark, []), docs).collect() == []
+    kept = drop_poor_documents(docs, docs)
+    assert kept.columns == docs.columns
+    assert Counter(row.doc_id for row in kept.collect()) == {4: 4, None: 2, 2**63 - 1: 1}
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir"])
