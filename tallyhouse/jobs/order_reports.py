@@ -1,5 +1,6 @@
 """Reports of orders per status, from comma-text order exports."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tallyhouse.operators import orders
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.sinks.files import write_csv, write_text
-from tallyhouse.sources.exports import ORDERS, parse_export, tally_export
+from tallyhouse.sources.exports import ORDERS, good_rows, parse_export, tally_export
 from tallyhouse.sources.text_files import read_text
 
 
@@ -27,7 +28,8 @@ def report_orders(
     both reports, told apart by `grain`. The years are added up from the months, so the orders are
     counted once.
     """
-    counts = checkpoint(_count_orders(spark, input_folder, "month", output_folder, strict))
+    tallies = tally_orders(spark, input_folder, "month")
+    counts = _from_counts(tallies, "month", checkpoint, output_folder, strict)
     months, years = orders.in_period(counts, month, "period"), orders.add_up(counts, "year")
     reports, *_ = run_together(
         spark,
@@ -47,8 +49,8 @@ def count_statuses(
     spark: SparkSession, input_folder: str, output_folder: str, strict: bool = False
 ) -> DataFrame:
     """Write the orders per status, largest first, as CSV to `statuses`, and return them."""
-    years = _count_orders(spark, input_folder, "year", output_folder, strict)
-    counts = orders.status_ranking(years)
+    tallies = tally_orders(spark, input_folder, "year")
+    counts = _from_counts(tallies, "year", orders.status_ranking, output_folder, strict)
     write_csv(counts.drop("position"), f"{output_folder}/statuses")
     return counts
 
@@ -60,8 +62,9 @@ def report_days(
 
     `month` is text that the date field has to contain, such as `2014-07`.
     """
-    days = _count_orders(spark, input_folder, "day", output_folder, strict, month)
-    report = orders.daily_report(days, month)
+    tallies = tally_orders(spark, input_folder, "day", month)
+    of_month = partial(orders.daily_report, month=month)
+    report = _from_counts(tallies, "day", of_month, output_folder, strict)
     write_csv(report.drop("position"), f"{output_folder}/daily")
     return report
 
@@ -79,8 +82,17 @@ def tally_orders(spark: SparkSession, input_folder: str, grain: str, text: str =
     return tally_export(lines, input_folder, *orders.period_and_status(grain))
 
 
-def _count_orders(
-    spark: SparkSession, folder: str, grain: str, output_folder: str, strict: bool, text: str = ""
+def _from_counts(
+    tallies: DataFrame,
+    grain: str,
+    compute: Callable[[DataFrame], DataFrame],
+    output_folder: str,
+    strict: bool,
 ) -> DataFrame:
-    tallies = set_aside(tally_orders(spark, folder, grain, text), output_folder, strict)
-    return orders.add_up(tallies, grain)
+    """`compute` a result from the orders per period and status, while bad lines are set aside."""
+    result, _ = run_together(
+        tallies.sparkSession,
+        partial(compute, orders.add_up(good_rows(tallies), grain)),
+        partial(set_aside, tallies, output_folder, strict),
+    )
+    return result

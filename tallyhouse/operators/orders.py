@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_label, month_number, period_key
 from tallyhouse.functions.text import pad_right
 from tallyhouse.operators.records import distinct_orders
-from tallyhouse.plans.joins import with_group_values
+from tallyhouse.plans.joins import lookup, with_group_values
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
 
@@ -87,12 +87,11 @@ def status_reports(**counts: DataFrame) -> DataFrame:
 
     Within a grain, `position` puts the newest period first, and then the most orders.
     """
-    named = (
-        with_period_totals(rows).select(F.lit(grain).alias("grain"), "*")
-        for grain, rows in counts.items()
-    )
-    order = ["grain", F.desc("period"), F.desc("n"), "status"]
-    numbered = with_position(reduce(DataFrame.union, named), *order)
+    named = (rows.withColumn("grain", F.lit(grain)) for grain, rows in counts.items())
+    united, period = reduce(DataFrame.unionByName, named), ["grain", "period"]
+    totals = united.groupBy(*period).agg(F.sum("n").alias("total"))
+    reports = lookup(united, totals, period).select(*period, "total", "status", "n")
+    numbered = with_position(reports, "grain", F.desc("period"), F.desc("n"), "status")
     placed = with_group_values(numbered, "grain", before=F.min("position") - 1)
     return placed.withColumn("position", F.col("position") - F.col("before")).drop("before")
 
