@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple]:
         (None, shared, None, "b"),
         (None, prose(41, 30), "en", None),
         (None, None, "de", "b"),
-        (-(2**63), "É ß 小型\U0001f600 İ\0x y K", "de", "é"),
+        (-(2**63), "É\u00a0ß 小型\U0001f600 İ\0x\u2028y K", "de", "é"),
         (2**63 - 1, "\n".join(prose(line, 12) for line in range(100, 8100)), "en", "a"),
         (5, "z" * 1_000_000, "de", "b"),
         (6, "la " * 30_000, "en", "b"),

@@ -65,7 +65,7 @@ def test_marginals_are_those_of_summing_over_all_states():
         ("<div hidden><div>no</div>no</div><i style='display: none'><i>n</i>o</i>yes", ["yes"]),
         ("</div><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("<select><option>no</select><svg/><button>no</button>yes<![odd]>", ["yes"]),
-        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A�"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ("a<i class=ad>b</i><pre>x <i class=comment># y</i></pre>", ["a", "b", "x # y"]),
     ],
     ids="inline references scripts hidden unclosed controls numbers hints".split(),

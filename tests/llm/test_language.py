@@ -68,7 +68,7 @@ def test_the_whole_text_decides_and_ties_go_to_the_first_name(spark):
     labelled = frame(spark, DOCUMENTS, [(1, text, lang, "a") for lang, text in sentences.items()])
     model = fit_languages(labelled, iterations=2)
     late_turn = "the friends " * 5000 + "die Freunde " * 15_000
-    texts = ["THEY PLAY!!", "Ein Kind spielt", "друзья", late_turn, "42 ́", None]
+    texts = ["THEY PLAY!!", "Ein Kind spielt", "друзья", late_turn, "42 \u0301", None]
     found = by_id(identify_languages(documents(spark, texts), model))
     assert [row.lang_pred for row in found] == ["en", "de", "ru", "de", "und", "und"]
     assert [row.score for row in found[2:]] == pytest.approx([0.5, 1, 0, 0], abs=0.01)

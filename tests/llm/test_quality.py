@@ -26,7 +26,7 @@ def buckets_of(text: str, buckets: int) -> list[int]:
 
 def test_counts_are_those_of_plain_loops(spark):
     random = Random(6)
-    pieces = ["a ", "a ", "a\n", "é#\t", "\n", " \r\n", "<\U0001f600> ", " "]
+    pieces = ["a ", "a ", "a\n", "é#\t", "\n", " \r\n", "<\U0001f600> ", "\u00a0"]
     texts = ["".join(random.choices(pieces, k=random.randrange(400))) for _ in range(200)]
     run = prose(1, 9)
     texts += [f"{run} {prose(2, words)} {run}" for words in (41, 42)] + [prose(3, 19), prose(3, 20)]

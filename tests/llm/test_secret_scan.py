@@ -21,7 +21,7 @@ def random_spans(spark, texts) -> list[list[str]]:
 
 def test_known_forms_are_found_at_their_code_points(spark):
     random = Random(2)
-    pieces = ["Token", "API_KEY", "passwd", "ſecret", "toKen", "=", " : ", '"', "'", " ", "\n"]
+    pieces = ["Token", "API_KEY", "passwd", "\u017fecret", "toKen", "=", " : ", '"', "'", " ", "\n"]
     pieces += ["AKIA", "ABCD1234", "0123456789ab", "\U0001f511", "x.y", "token=", "AKIA" + "7" * 16]
     texts = ["".join(random.choices(pieces, k=30)) for _ in range(400)]
     rows = by_id(scan_secrets(documents(spark, texts)))

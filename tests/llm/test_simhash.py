@@ -43,7 +43,7 @@ def test_links_are_those_of_comparing_all_pairs(spark, rule):
 
 
 def test_fingerprints_of_short_tied_and_long_texts(spark):
-    texts = [None, " ", "One", "a\vB", "a b c", "A b c d", "É é x\x1cy z", prose(1, 40_000)]
+    texts = [None, " ", "One", "a\vB", "a b c", "A b c d", "É\u00a0é x\x1cy z", prose(1, 40_000)]
     found = by_id(find_near_duplicates(documents(spark, texts)))
     assert [row.fingerprint for row in found] == [signed(brute_force.fingerprint(t)) for t in texts]
 
