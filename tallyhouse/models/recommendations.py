@@ -66,7 +66,7 @@ def recommend(
 
     A product's `score` is the share of customers who ordered it, plus the confidence of every
     rule that leads to it from the customer's own products. Only products that a rule leads to or
-    that are among the most popular can win, so only those are scored: a bounded number per purchase.
+    that are among the most popular can win, so only those are scored: a few for each purchase.
     """
     earlier = distinct_orders(orders.dropna(subset=CUSTOMER)).where(F.col("order_day") < before)
     bought = checkpoint(

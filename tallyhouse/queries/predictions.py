@@ -61,5 +61,5 @@ def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_block_clusters(spark: SparkSession, data_dir: str, text: str | None = None) -> DataFrame:
-    """All error blocks, or those headed by `text`, clustered so that one cause shows as one group."""
+    """All error blocks, or those headed by `text`, clustered so that each cause is one group."""
     return cluster_blocks(read_table(spark, data_dir, "log_lines"), BlockRule(text))
