@@ -8,6 +8,7 @@ texts and repeated rows are treated as each stage's operator says, and no rows g
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,13 +62,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the pipeline from the command line and write a folder for each shard."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
-    arguments = parser.parse_args()
-    sharding.write_shards(run(build_session("corpus"), arguments.tables), arguments.output)
+    options = parser.parse_args(arguments)
+    sharding.write_shards(run(spark or build_session("corpus"), options.tables), options.output)
 
 
 if __name__ == "__main__":
