@@ -35,13 +35,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path,
     assert len({(row.shard, row.slot) for row in sharded}) == len(mixed)
 
 
-@pytest.mark.parametrize("is_empty", [False, True])
-def test_odd_and_empty_tables_go_through(spark, tmp_path, is_empty):
-    docs = odd_documents(spark).limit(0) if is_empty else odd_documents(spark)
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
+def write_tables(docs, folder) -> str:
+    docs.write.parquet(str(folder / "documents.parquet"))
     items = [(1, prose(41, 30)), (None, None)]
-    write_rows(tmp_path / "benchmark.parquet", "item_id bigint, text string", items)
-    result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == [*docs.columns, "shard", "slot"]
-    ids = {row.doc_id for row in result.collect()}
-    assert ids == (set() if is_empty else {-(2**63), 4, 5, 6, 2**63 - 1})
+    write_rows(folder / "benchmark.parquet", "item_id bigint, text string", items)
+    return str(folder)
+
+
+def test_odd_rows_go_from_the_command_line_into_shards(spark, tmp_path):
+    docs, output = odd_documents(spark), str(tmp_path / "out")
+    corpus_pipeline.main([write_tables(docs, tmp_path), output], spark)
+    shards = spark.read.parquet(output)
+    assert shards.columns == [*docs.columns, "slot", "shard"]
+    assert {row.doc_id for row in shards.collect()} == {-(2**63), 4, 5, 6, 2**63 - 1}
+
+
+def test_no_documents_give_no_rows(spark, tmp_path):
+    docs = odd_documents(spark).limit(0)
+    result = corpus_pipeline.run(spark, write_tables(docs, tmp_path))
+    assert result.columns == [*docs.columns, "shard", "slot"] and result.count() == 0
