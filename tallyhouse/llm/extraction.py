@@ -64,7 +64,7 @@ def _states(trees: PageTrees, main_texts: list[str]) -> np.ndarray:
     wanted = [{" ".join(line.split()) for line in text.split("\n")} - {""} for text in main_texts]
     is_wanted = np.array([text in wanted[page] for text, page in zip(trees.texts, trees.pages)])
     held = from_below(trees, is_wanted)
-    holds_all = (held > 0) & (held == held[trees.parents < 0][trees.pages])
+    holds_all = (held > 0) & (held == held[trees.roots])
     states = np.where(held > 0, CONTENT, FURNITURE)
     states[trees.parents[holds_all & ~is_wanted & (trees.parents >= 0)]] = WRAPPER
     return states

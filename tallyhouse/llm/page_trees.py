@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -87,6 +87,7 @@ class PageTrees(HTMLParser):
         columns = np.array(self._nodes, np.int64).reshape(-1, 5).T
         self.parents, self.depths, self.kinds, self.hints, self.linked = columns
         self.pages = np.cumsum(self.parents < 0) - 1
+        self.roots = np.flatnonzero(self.parents < 0)[self.pages]
 
     def _read(self, page: str) -> None:
         self.reset()
@@ -175,47 +176,37 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, boo
                 hints |= _WORD_HINT.get(word.lower(), 0)
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             hidden = True
-    # "comment-body" and "post-footer" are no content.
-    return hints & ~_BIT["content"] if hints & _ASIDE else hints, hidden
+    return hints, hidden
 
 
 def as_forest(trees: PageTrees) -> Forest:
     """The trees with features that use neither the texts' words nor their language."""
-    parents, by_depth = trees.parents, levels(trees.depths)
+    parents, roots = trees.parents, trees.roots
     chars = np.fromiter(map(len, trees.texts), np.int64, len(parents))
     plain = chars - trees.linked
     finished = [text.rstrip("\"'”»)")[-1:] in (".", "!", "?", "。") for text in trees.texts]
     longest = from_below(trees, plain, np.maximum)
-    chars, plain, runs, sentences, paragraphs, titles = (
-        from_below(trees, values)
-        for values in (
-            chars,
-            plain,
-            trees.kinds == TEXT,
-            np.array(finished, bool),
-            trees.kinds == _KIND["p"],
-            trees.kinds == _KIND["h1"],
-        )
+    chars, plain, sentences = (from_below(trees, np.array(it)) for it in (chars, plain, finished))
+    runs, paragraphs, titles, articles = (
+        from_below(trees, trees.kinds == kind)
+        for kind in (TEXT, _KIND["p"], _KIND["h1"], _KIND["article"])
     )
-    roots = np.flatnonzero(parents < 0)[trees.pages]
-    # A form or a "sidebar layout" around the title and most of the text only wraps the page.
-    wraps = (titles > 0) & (2 * plain > plain[roots]) | (runs == runs[roots]) & (paragraphs > 1)
-    own = np.where(wraps, trees.hints & _BIT["content"], trees.hints)
-
-    inherited, nearest = np.zeros_like(own), own.copy()
-    for nodes in by_depth[1:]:
-        above = parents[nodes]
-        inherited[nodes] = inherited[above] | own[above]
-        nearest[nodes] = np.where(own[nodes], own[nodes], nearest[above])
+
+    # "post-footer" is no content, but a form or a "content-sidebar-wrap" may only wrap the page.
+    content = _BIT["content"]
+    is_mixed = (trees.hints == content | _BIT["furniture"]) & (articles == articles[roots])
+    wraps = ((titles > 0) | is_mixed) & (2 * plain > plain[roots])
+    wraps |= (runs == runs[roots]) & (paragraphs > 1)
+    own = trees.hints & np.where(wraps, content, np.where(trees.hints & _ASIDE, ~content, -1))
+    inherited = np.append(_from_above(trees, own, np.bitwise_or), 0)[parents]
+    nearest = _from_above(trees, own, lambda above, here: np.where(here, here, above))
+
     is_unmarked = (inherited | own) & _ASIDE == 0
     unmarked = from_below(trees, plain * (is_unmarked & (trees.kinds == TEXT)))
-    is_announced = is_unmarked & (own & _BIT["content"] > 0)
-    announced = from_below(trees, is_announced * unmarked, np.maximum)
-    is_outside = (inherited & _BIT["content"] == 0) & (announced == 0) & (announced[roots] > 0)
+    announced = from_below(trees, unmarked * (own & content > 0), np.maximum)
     largest_child = np.zeros(len(parents) + 1, np.int64)
     np.maximum.at(largest_child, parents, unmarked)
     titles_passed = np.cumsum(trees.kinds == _KIND["h1"])
-    is_before_title = (titles_passed == titles_passed[roots]) & (titles == 0) & (titles[roots] > 0)
 
     features = [
         np.ones(len(parents)),
@@ -223,7 +214,8 @@ def as_forest(trees: PageTrees) -> Forest:
         *(hints & bit > 0 for hints in (own, inherited, nearest) for bit in _BIT.values()),
         ~is_unmarked,
         announced > 0,
-        is_outside,
+        (inherited & content == 0) & (announced == 0) & (announced[roots] > 0),
+        _is_beside_lead_article(trees, unmarked + (titles > 0) * (unmarked > 0) * unmarked[roots]),
         np.log1p(plain) / 4 - 1,
         np.log1p(longest) / 4 - 1,
         np.minimum(np.log1p(paragraphs), 2),
@@ -231,10 +223,11 @@ def as_forest(trees: PageTrees) -> Forest:
         1 - (plain + 1) / (chars + 1),
         sentences / np.maximum(runs, 1),
         unmarked / np.maximum(unmarked[roots], 1),
+        (unmarked == chars[roots]) & (unmarked > 0),
         unmarked == largest_child[parents],
         largest_child[:-1] / np.maximum(unmarked, 1),
         titles > 0,
-        is_before_title,
+        (titles_passed == titles_passed[roots]) & (titles == 0) & (titles[roots] > 0),
     ]
     return Forest(np.array(features, np.float32).T, parents, trees.depths)
 
@@ -245,3 +238,18 @@ def from_below(trees: PageTrees, values: np.ndarray, combine: np.ufunc = np.add)
     for nodes in reversed(levels(trees.depths)[1:]):
         combine.at(totals, trees.parents[nodes], totals[nodes])
     return totals
+
+
+def _from_above(trees: PageTrees, values: np.ndarray, combine: Callable) -> np.ndarray:
+    totals = values.copy()
+    for nodes in levels(trees.depths)[1:]:
+        totals[nodes] = combine(totals[trees.parents[nodes]], totals[nodes])
+    return totals
+
+
+def _is_beside_lead_article(trees: PageTrees, ranks: np.ndarray) -> np.ndarray:
+    """Whether a node is neither in nor around its page's `article` element of the highest rank."""
+    ranks = ranks * (trees.kinds == _KIND["article"])
+    highest = from_below(trees, ranks, np.maximum)
+    is_inside = _from_above(trees, ranks == highest[trees.roots], np.logical_or)
+    return (highest < highest[trees.roots]) & ~is_inside
