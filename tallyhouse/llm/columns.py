@@ -49,6 +49,16 @@ def numbers(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
 
 
+def as_spans(places: Column) -> Column:
+    """The runs `(start, end)` of consecutive integers among sorted `places`, end exclusive."""
+    after = F.transform(places, lambda place: place + 1)
+    return F.zip_with(
+        F.array_except(places, after),
+        F.array_except(after, places),
+        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+    )
+
+
 def phrases(words: Column, length: Column | int) -> Column:
     """Every run of `length` consecutive `words`, joined by spaces."""
     return F.transform(

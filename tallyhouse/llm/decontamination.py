@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import per_text
-from tallyhouse.llm.columns import document_key, let, phrases, whole_text
+from tallyhouse.llm.columns import as_spans, document_key, let, phrases, whole_text
 from tallyhouse.llm.selection import join_listed
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
@@ -139,7 +139,7 @@ def _compare(found: DataFrame, tested: DataFrame) -> DataFrame:
             F.flatten(F.collect_list("windows")).alias("windows"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        .select("key", "item_ids", let(_covered(F.col("windows")), _as_spans).alias("spans"))
+        .select("key", "item_ids", let(_covered(F.col("windows")), as_spans).alias("spans"))
     )
 
 
@@ -148,15 +148,6 @@ def _covered(windows: Column) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(each)))
 
 
-def _as_spans(places: Column) -> Column:
-    after = F.transform(places, lambda place: place + 1)
-    return F.zip_with(
-        F.array_except(places, after),
-        F.array_except(after, places),
-        lambda start, end: F.struct(start.alias("start"), end.alias("end")),
-    )
-
-
 def _split(texts: pa.Array) -> list[list[bytes]]:
     return [text.translate(_WORD_BYTES).split() for text in texts.to_pylist()]
 

@@ -1,9 +1,12 @@
-"""Removing passages of several lines that repeat anywhere in the corpus.
+"""Removing passages of whole lines that repeat anywhere in the corpus.
 
 Texts are cut into chunks of lines where a rolling hash over the lines' hashes has a local minimum.
 A cut depends only on the lines around it, so a passage is cut in the same places wherever it
-stands, and its inner chunks are equal in every copy. Its first and last few lines may share a chunk
-with their surroundings, and then stay.
+stands, and its inner chunks are equal in every copy.
+
+Its ends, or all of a short passage, would share chunks with their surroundings. But the seams
+inside a repeated passage, its pairs of adjacent lines, are more frequent in the corpus than those
+at its ends. So each stretch of frequent seams is cut once more, as if it were a text of its own.
 """
 
 from dataclasses import dataclass
@@ -12,80 +15,126 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import document_key, let, numbers
+from tallyhouse.llm.columns import as_spans, document_key, let, numbers, words_of
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.lineage import checkpoint
 
-# Only a chunk with two lines that are not blank can be removed.
-_SEVERAL_LINES = r"\A\s*+[^\n]++\n\s*+\S"
+# A chunk is one integer, its first line above its number of lines, because Spark's set functions
+# take quadratic time on arrays of structs.
+_SIZE_BITS = 32
 
 
 @dataclass(frozen=True)
 class Chunking:
     """A cut follows a line whose hash over `window` lines is below all within `radius` lines.
 
-    Chunks then have more than `radius` lines, and `2 * radius + 1` on average.
+    Chunks then have more than `radius` lines, and `2 * radius + 1` on average. One can be removed
+    if two of its lines are not blank. A line of over `passage_words` words is a whole paragraph,
+    and counts as a chunk by itself too; with `None`, no single line does.
     """
 
     window: int = 2
     radius: int = 1
+    passage_words: int | None = 50
 
     def __post_init__(self) -> None:
         if not 1 <= self.window < 64 or self.radius < 1:
             raise ValueError("the window takes 1 to 63 lines, and the radius 1 or more")
-
-
-def chunks_of(text: Column, rule: Chunking = Chunking()) -> Column:
-    """The chunks of `text`, which give the text again when joined by line feeds."""
-
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = let(hashes, lambda it: _rolling(it, rule.window))
-        return let(
-            let(rolling, lambda it: _minima(it, rule.radius)),
-            lambda cuts: F.zip_with(
-                F.array_prepend(cuts, 0),
-                F.array_append(cuts, F.size(lines)),
-                lambda start, end: F.concat_ws("\n", F.slice(lines, start + 1, end - start)),
-            ),
-        )
-
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut))
+        if self.passage_words is not None and self.passage_words < 0:
+            raise ValueError("a passage cannot have a negative number of words")
 
 
 def drop_repeated_chunks(docs: DataFrame, rule: Chunking = Chunking()) -> DataFrame:
     """For each row of `docs`, its `text` without the chunks that occurred before.
 
-    Of chunks that are equal byte for byte, the first by `doc_id` and place stays. Also returns
-    `doc_id`, `n_chunks`, and the chunks, lines and UTF-8 bytes removed. A text can become empty.
+    A chunk goes if an earlier one, by `doc_id` and place, equals it byte for byte. So the first
+    occurrence of every line stays. Also returns `doc_id`, `n_lines`, and the lines and UTF-8 bytes
+    removed. A text can become empty.
 
-    Lines end at line feeds only. Null, empty and one-line texts stay as they are, and long ones are
-    read whole. Rows equal in id and text are one document and get the same result. Null ids sort
-    last, and ties go by the text's hash. No documents give no rows; other columns are ignored.
+    Lines end at line feeds only. Null and empty texts stay as they are, and long ones are read
+    whole. Rows equal in id and text are one document and get the same result. Null ids sort last,
+    and ties go by the text's hash. No documents give no rows; other columns are ignored.
     """
-    chunks = chunks_of(F.col("text").cast("string"), rule).alias("chunks")
-    chunked = docs.select("doc_id", document_key().alias("key"), chunks)
-    hashes = F.transform("chunks", lambda it: F.when(it.rlike(_SEVERAL_LINES), F.xxhash64(it)))
-    hashed = chunked.select("key", F.posexplode(hashes).alias("number", "hash"))
-    hashed = checkpoint(hashed.dropna())
-    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
-    suspects = _per_document(lookup(hashed, repeated, ["hash"], "left_semi"), "suspects")
+    lines = F.split(F.col("text").cast("string"), "\n").alias("lines")
+    lined = docs.select("doc_id", document_key().alias("key"), lines)
+    hashed = checkpoint(_hashed_chunks(_outlines(lined), rule))
+    suspects = _per_document(_repeated(hashed), "suspects")
     # The texts are shuffled only here, and both uses below read this one shuffle.
-    marked = chunked.repartition("key").join(suspects, "key", "left")
+    marked = lined.repartition("key").join(suspects, "key", "left")
+
+    def with_content(chunk: Column) -> Column:
+        content = F.concat_ws("\n", _of("lines", chunk))
+        return F.struct(chunk.alias("chunk"), content.alias("content"))
 
     # Only chunks with a repeated hash are grouped by their bytes.
-    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "number")
-    contents = F.transform(
-        "suspects", lambda n: F.struct(n.alias("number"), F.col("chunks")[n].alias("content"))
-    )
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key", "chunk")
     firsts = (
-        marked.select("doc_id", "key", F.inline(contents))
+        marked.select("doc_id", "key", F.inline(F.transform("suspects", with_content)))
         .groupBy("content")
         .agg(F.min(place).alias("place"))
     )
     decided = marked.join(_per_document(firsts.select("place.*"), "firsts"), "key", "left")
     removed = F.array_except(*(F.coalesce(name, F.array()) for name in ("suspects", "firsts")))
-    return _rewrite(decided.withColumn("removed", removed))
+    return _rewrite(decided, removed)
+
+
+def _outlines(lined: DataFrame) -> DataFrame:
+    """For each document `key`, the `hashes` and the `words` of its lines, and its repeated `seams`.
+
+    A seam has the `number` of the line before it, and a `level` that rises when its count doubles.
+    """
+    hashes = F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes")
+    words = F.transform("lines", lambda line: F.size(words_of(line))).alias("words")
+    outlines = checkpoint(lined.select("key", hashes, words).distinct())
+
+    following = F.slice("hashes", 2, F.size("hashes"))
+    pairs = F.transform(following, lambda after, number: F.xxhash64(F.col("hashes")[number], after))
+    seam = F.struct("number", F.ceil(F.log2("count")).alias("level"))
+    seams = (
+        _repeated(outlines.select("key", F.posexplode(pairs).alias("number", "hash")))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(seam)).alias("seams"))
+    )
+    return outlines.join(seams, "key", "left").withColumn("seams", F.coalesce("seams", F.array()))
+
+
+def _hashed_chunks(outlines: DataFrame, rule: Chunking) -> DataFrame:
+    """`(key, chunk, hash)` for each chunk that could be removed. Chunks may overlap."""
+
+    def of_level(level: Column) -> Column:
+        frequent = F.filter("seams", lambda seam: seam.level >= level).number
+        stretches = let(frequent, as_spans)
+        return F.transform(stretches, lambda it: _chunk(it.start, it.end + 1))
+
+    def has_several_lines(chunk: Column) -> Column:
+        return F.size(F.array_remove(_of("words", chunk), 0)) > 1
+
+    def if_paragraph(words: Column, line: Column) -> Column:
+        return F.when(words > F.lit(rule.passage_words), _chunk(line, line + 1))
+
+    def with_hash(chunk: Column) -> Column:
+        return F.struct(chunk.alias("chunk"), F.xxhash64(_of("hashes", chunk)).alias("hash"))
+
+    frequent = F.flatten(F.transform(F.array_distinct("seams.level"), of_level))
+    stretches = F.array_union(F.array(_chunk(F.lit(0), F.size("hashes"))), frequent)
+    cut = F.flatten(F.transform(stretches, lambda stretch: _cut(stretch, rule)))
+    paragraphs = F.array_compact(F.transform("words", if_paragraph))
+    chunks = F.array_union(F.filter(cut, has_several_lines), paragraphs)
+    return outlines.select("key", F.inline(F.transform(chunks, with_hash)))
+
+
+def _cut(stretch: Column, rule: Chunking) -> Column:
+    """The chunks into which the rolling hash divides a stretch, whatever lies around it."""
+
+    def between(cuts: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(cuts, 0),
+            F.array_append(cuts, _size(stretch)),
+            lambda start, end: _chunk(_start(stretch) + start, _start(stretch) + end),
+        )
+
+    rolling = let(_of("hashes", stretch), lambda hashes: _rolling(hashes, rule.window))
+    return let(let(rolling, lambda values: _minima(values, rule.radius)), between)
 
 
 def _rolling(hashes: Column, window: int) -> Column:
@@ -112,21 +161,43 @@ def _minima(values: Column, radius: int) -> Column:
     return F.filter(numbers(F.size(values) - radius - 1), is_cut)
 
 
+def _repeated(hashed: DataFrame) -> DataFrame:
+    """The rows whose `hash` another one has too, with its `count`."""
+    return lookup(hashed, hashed.groupBy("hash").count().where(F.col("count") > 1), ["hash"])
+
+
 def _per_document(chunks: DataFrame, name: str) -> DataFrame:
-    return chunks.groupBy("key").agg(F.collect_set("number").alias(name))
-
-
-def _rewrite(decided: DataFrame) -> DataFrame:
-    chunks, zero = F.col("chunks"), F.lit(0).cast("long")
-    kept = F.array_except(F.transform(chunks, lambda _, number: number), "removed")
-    text = F.array_join(F.transform(kept, lambda number: chunks[number]), "\n")
-    lines = F.aggregate("removed", zero, lambda total, n: total + F.size(F.split(chunks[n], "\n")))
-    saved = F.octet_length(F.array_join(chunks, "\n")) - F.octet_length("text")
-    return decided.withColumn("text", text).select(
-        "doc_id",
-        "text",
-        F.coalesce(F.array_size(chunks), zero).alias("n_chunks"),
-        F.size("removed").cast("long").alias("n_removed_chunks"),
-        lines.alias("n_removed_lines"),
-        F.coalesce(saved, zero).alias("n_removed_bytes"),
-    )
+    return chunks.groupBy("key").agg(F.collect_set("chunk").alias(name))
+
+
+def _rewrite(decided: DataFrame, removed: Column) -> DataFrame:
+    lines = F.col("lines")
+    gone = F.transform(removed, lambda it: F.sequence(_start(it), _start(it) + _size(it) - 1))
+    kept = F.array_except(F.transform(lines, lambda _, number: number), F.flatten(gone))
+    text = F.array_join(F.transform("kept", lambda number: lines[number]), "\n")
+    counts = {
+        "n_lines": F.array_size(lines),
+        "n_removed_lines": F.array_size(lines) - F.array_size("kept"),
+        "n_removed_bytes": F.octet_length(F.array_join(lines, "\n")) - F.octet_length("text"),
+    }
+    named = (F.zeroifnull(count).cast("long").alias(name) for name, count in counts.items())
+    rewritten = decided.withColumn("kept", kept).withColumn("text", text)
+    return rewritten.select("doc_id", "text", *named)
+
+
+def _chunk(start: Column, end: Column) -> Column:
+    """The lines from `start`, counted from 0, to before `end`."""
+    return F.shiftleft(start.cast("long"), _SIZE_BITS) + (end - start)
+
+
+def _start(chunk: Column) -> Column:
+    return F.shiftright(chunk, _SIZE_BITS).cast("int")
+
+
+def _size(chunk: Column) -> Column:
+    return chunk.bitwiseAND((1 << _SIZE_BITS) - 1).cast("int")
+
+
+def _of(per_line: str, chunk: Column) -> Column:
+    """The chunk's part of an array with a value `per_line`."""
+    return F.slice(per_line, _start(chunk) + 1, _size(chunk))

@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import pairwise
 
 import xxhash
 
@@ -109,30 +110,48 @@ def text_statistics(text):
     )
 
 
-def chunks(text, window=2, radius=1):
-    lines = text.split("\n")
-    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines]
+def chunks(lines, first, last, window=2, radius=1):
+    """The ranges into which the rolling hash divides `lines[first:last]`."""
+    hashes = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines[first:last]]
     rolling = []
-    for number in range(len(lines)):
+    for number in range(len(hashes)):
         value = 0
         for back, earlier in enumerate(reversed(hashes[max(number - window + 1, 0) : number + 1])):
             value ^= (earlier << back | earlier >> 64 - back) % 2**64
         rolling.append(value - 2**64 * (value >= 2**63))
     cuts = [
-        n + 1
-        for n in range(radius, len(lines) - radius - 1)
+        first + n + 1
+        for n in range(radius, len(hashes) - radius - 1)
         if rolling[n] < min(rolling[n - radius : n] + rolling[n + 1 : n + radius + 1])
     ]
-    return ["\n".join(lines[start:end]) for start, end in zip([0, *cuts], [*cuts, len(lines)])]
+    return pairwise([first, *cuts, last])
 
 
-def without_repeated_chunks(texts, window=2, radius=1):
+def removable_chunks(lines, seam_counts, window, radius, passage_words):
+    counts = [seam_counts[seam] for seam in pairwise(lines)]
+    words = [len(words_of(line)) for line in lines]
+    found, rare = set(), 0
+    while rare < max(counts, default=0):
+        ends = [number for number, count in enumerate(counts, 1) if count <= rare]
+        for first, last in pairwise([0, *ends, len(lines)]):
+            cut = chunks(lines, first, last, window, radius)
+            found |= {(start, end) for start, end in cut if sum(map(bool, words[start:end])) > 1}
+        rare = max(2 * rare, 1)
+    if passage_words is not None:
+        found |= {(n, n + 1) for n, count in enumerate(words) if count > passage_words}
+    return sorted(found)
+
+
+def without_repeated_chunks(texts, window=2, radius=1, passage_words=50):
     """The texts, which are in the order of their ids, without chunks that came before."""
+    lined = [(text, (text or "").split("\n")) for text in texts]
+    seam_counts = Counter(seam for _, lines in lined for seam in pairwise(lines))
     seen = set()
-    for text in texts:
-        kept = []
-        for chunk in chunks(text or "", window, radius):
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk.split("\n")) < 2:
-                kept.append(chunk)
+    for text, lines in lined:
+        gone = set()
+        for start, end in removable_chunks(lines, seam_counts, window, radius, passage_words):
+            if (chunk := tuple(lines[start:end])) in seen:
+                gone.update(range(start, end))
             seen.add(chunk)
+        kept = [line for number, line in enumerate(lines) if number not in gone]
         yield None if text is None else "\n".join(kept)

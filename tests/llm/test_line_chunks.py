@@ -14,32 +14,45 @@ def lines(first: int, count: int) -> list[str]:
     return [prose(seed, 6) for seed in range(first, first + count)]
 
 
-@pytest.mark.parametrize("window, radius", [(2, 1), (3, 2)])
-def test_texts_are_those_of_one_pass_in_id_order(spark, window, radius):
-    random = Random(window)
+@pytest.mark.parametrize("settings", [(2, 1, 50), (3, 2, 1), (1, 1, None)])
+def test_texts_are_those_of_one_pass_in_id_order(spark, settings):
+    random = Random(settings[0])
     pool = ["", " \r", "é", "a", "A", "a\r", "b c"]
     texts = ["\n".join(random.choices(pool, k=random.randrange(60))) for _ in range(200)]
     with configured(spark, SPREAD_OUT):
-        rows = by_id(drop_repeated_chunks(documents(spark, texts), Chunking(window, radius)))
-    expected = brute_force.without_repeated_chunks(texts, window, radius)
+        rows = by_id(drop_repeated_chunks(documents(spark, texts), Chunking(*settings)))
+    expected = brute_force.without_repeated_chunks(texts, *settings)
     assert [row.text for row in rows] == list(expected) != texts
     for row, text in zip(rows, texts):
         assert row.n_removed_bytes == len(text.encode()) - len(row.text.encode())
         assert not row.text or row.n_removed_lines == text.count("\n") - row.text.count("\n")
 
 
-def test_a_passage_is_removed_wherever_it_is_shifted_to(spark):
-    passage = lines(0, 40)
+@pytest.mark.parametrize("passage", [lines(0, 40), lines(0, 2), [prose(0, 51)]], ids=len)
+def test_a_passage_is_removed_whole_wherever_it_is_shifted_to(spark, passage):
     own = [(lines(100 * n, n - 1), lines(100 * n + 50, 3)) for n in range(1, 12)]
     texts = ["\n".join([*before, *passage, *after]) for before, after in own]
     first, *later = by_id(drop_repeated_chunks(documents(spark, texts)))
     assert first.text == texts[0]
     for row, (before, after) in zip(later, own[1:]):
-        assert set(before + after) <= set(row.text.split("\n")) and row.n_removed_lines >= 30
+        assert row.text.split("\n") == before + after and row.n_removed_lines == len(passage)
+
+
+def test_a_passage_is_found_inside_texts_that_have_copies_themselves(spark):
+    own = [(lines(100 * n, 4), lines(100 * n + 50, 4)) for n in range(1, 9)]
+    texts = ["\n".join([*before, *lines(0, 3), *after]) for before, after in own]
+    rows = by_id(drop_repeated_chunks(documents(spark, texts * 2)))
+    without = ["\n".join(before + after) for before, after in own]
+    assert [row.text for row in rows] == [texts[0], *without[1:], *[""] * len(texts)]
+
+
+def test_a_short_line_that_repeats_alone_stays(spark):
+    texts = ["\n".join([*lines(10 * n, 2), "", prose(999, 50), ""]) for n in range(5)]
+    assert [row.text for row in by_id(drop_repeated_chunks(documents(spark, texts)))] == texts
 
 
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
-    monkeypatch.setattr(F, "xxhash64", lambda value: F.length(value).cast("long"))
+    monkeypatch.setattr(F, "xxhash64", lambda *_: F.lit(0).cast("long"))
     rows = by_id(drop_repeated_chunks(documents(spark, ["a\nb", "c\nd", "c\nd"])))
     assert [row.text for row in rows] == ["a\nb", "c\nd", ""]
 
@@ -55,6 +68,6 @@ def test_of_the_odd_rows_only_the_copy_without_an_id_loses_its_text(spark):
 def test_the_corpus_is_shuffled_once(spark, medium_dir):
     with configured(spark, SPREAD_OUT):
         result = queries.texts_without_repeats(spark, medium_dir)
-        assert plan_of(result).count(" AS chunks#") == 1
+        assert plan_of(result).count(" AS lines#") == 1
     expected = brute_force.without_repeated_chunks(doc["text"] for doc in table(medium_dir))
     assert [row.text for row in by_id(result)] == list(expected)
