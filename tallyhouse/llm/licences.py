@@ -41,6 +41,7 @@ _LINE_START = (
 )
 _PUNCTUATION = r"\.0(?!\d)|[^a-z\p{L}\p{N}\n]++"
 _VERSION_WORD = r"v(?:ersion)?(?=\d)"
+_PARAGRAPH_BREAK = r"\n\n++"
 
 
 def canonical_digest(text: Column) -> Column:
@@ -51,37 +52,37 @@ def canonical_digest(text: Column) -> Column:
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """For each document, which of the `known` licences `(licence, text)` it states.
 
-    Its entire text is looked up, and so is each entire paragraph and line, since a notice often
-    stands among other text. Returns `doc_id`, the sorted `licences`, `is_licence` for a text that
-    is a known one as a whole, and the text's `canonical_sha256`. If the whole text is known, its
-    parts add nothing.
+    Its entire text is looked up, and so is each entire paragraph and line, since a licence often
+    stands among other text, as at the top of a source file. One of several paragraphs is found
+    there if they all follow each other in order. Returns `doc_id`, the sorted `licences`,
+    `is_licence` for a text that is a known one as a whole, and the text's `canonical_sha256`. If
+    the whole text is known, its parts add nothing.
 
     Null and empty texts match nothing, and long ones are read whole. Known texts with one digest
     are all reported; those without a name or without words are ignored. Rows equal in id and text
     give one row, null ids are allowed, no documents give no rows, and other columns are ignored.
     """
-    named = known.where(F.col("licence").isNotNull())
-    digests = named.select(canonical_digest(whole_text()).alias("digest"), "licence")
-    digests = broadcast_if_small(digests.where(F.col("digest") != F.sha2(F.lit(""), 256)))
-
     units = F.posexplode(let(_plain_lines(whole_text()), _units)).alias("number", "unit")
-    is_whole = F.col("number") == 0
+    start = F.when(F.col("parts") > 1, F.col("number") - F.col("part")).otherwise(0)
+    copy = F.struct("licence", "known_text", "parts", start.alias("start")).alias("copy")
+    is_whole, is_known = F.col("number") == 0, F.col("licence").isNotNull()
     found = (
         docs.select("doc_id", document_key().alias("key"), "text")
         .select("doc_id", "key", units)
         .select("doc_id", "key", "number", _digest(F.col("unit")).alias("digest"))
-        .join(digests, "digest", "left")
-        .where(is_whole | F.col("licence").isNotNull())
+        .join(broadcast_if_small(_known_digests(known)), "digest", "left")
+        .where(is_whole | is_known)
         .groupBy("doc_id", "key")
         .agg(
-            F.collect_set(F.when(is_whole, F.col("licence"))).alias("as_whole"),
-            F.collect_set("licence").alias("anywhere"),
+            F.collect_set(F.when(is_whole & (F.col("parts") == 1), F.col("licence"))).alias("own"),
+            F.collect_set(F.when(is_known, F.struct(copy, "part"))).alias("matches"),
             F.max(F.when(is_whole, F.col("digest"))).alias("canonical_sha256"),
         )
-        .withColumn("is_licence", F.size("as_whole") > 0)
+        .withColumn("is_licence", F.size("own") > 0)
     )
-    licences = F.expr("sort_array(if(is_licence, as_whole, anywhere)) AS licences")
-    return found.select("doc_id", licences, "is_licence", "canonical_sha256")
+    inside = let(F.sort_array("matches"), _complete_licences)
+    licences = F.sort_array(F.when(F.col("is_licence"), F.col("own")).otherwise(inside))
+    return found.select("doc_id", licences.alias("licences"), "is_licence", "canonical_sha256")
 
 
 def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,6 +93,36 @@ def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _known_digests(known: DataFrame) -> DataFrame:
+    """A `digest` for each known text as one part, and for each `part` of it in paragraphs."""
+
+    def divisions(plain: Column) -> Column:
+        return F.array(F.array(plain), F.split(plain, _PARAGRAPH_BREAK))
+
+    digests = F.array_remove(F.transform("division", _digest), F.sha2(F.lit(""), 256))
+    return (
+        known.where(F.col("licence").isNotNull())
+        .select("licence", F.explode(let(_plain_lines(whole_text()), divisions)).alias("division"))
+        .select("licence", digests.alias("digests"))
+        .select(
+            "licence",
+            F.sha2(F.concat_ws("", "digests"), 256).alias("known_text"),
+            F.size("digests").alias("parts"),
+            F.posexplode("digests").alias("part", "digest"),
+        )
+        .distinct()
+    )
+
+
+def _complete_licences(matches: Column) -> Column:
+    """The licences of which one `copy` has all its parts among sorted, distinct `matches`."""
+
+    def has_all_parts(match: Column, rank: Column) -> Column:
+        return F.get(matches, rank + match.copy.parts - 1).copy == match.copy
+
+    return F.array_distinct(F.filter(matches, has_all_parts).copy.licence)
+
+
 def _plain_lines(text: Column) -> Column:
     """Only the letters, digits and line feeds of what is neither copyright nor list marker."""
     spelled_out = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
@@ -99,8 +130,13 @@ def _plain_lines(text: Column) -> Column:
 
 
 def _units(plain: Column) -> Column:
-    """The whole text first, then its paragraphs and lines, each once."""
-    return F.array_distinct(F.concat(F.array(plain), F.split(plain, "\n\n"), F.split(plain, "\n")))
+    """The whole text, then its paragraphs, then its lines. A null keeps each list from the last."""
+
+    def if_several(parts: Column) -> Column:
+        return F.when(F.size(parts) > 1, F.array_prepend(parts, F.lit(None))).otherwise(F.array())
+
+    divided = (let(F.split(plain, gap), if_several) for gap in (_PARAGRAPH_BREAK, "\n"))
+    return F.concat(F.array(plain), *divided)
 
 
 def _digest(plain: Column) -> Column:

@@ -34,6 +34,30 @@ def test_licences_are_known_in_any_layout_but_not_with_other_words(spark):
     assert found[1].canonical_sha256 == found[2].canonical_sha256 != found[4].canonical_sha256
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_text(spark):
+    def source_file(*paragraphs: str) -> str:
+        header = "\n\n".join(["Copyright 2020 A. Person", *map(str.strip, paragraphs)])
+        return f"/*\n{textwrap.indent(header, ' * ', lambda _: True)}\n */\nint main();"
+
+    grant, condition, disclaimer = known.MIT.split("\n\n")
+    bsd = known.BSD_CONDITIONS, known.BSD_NO_ENDORSEMENT, known.BSD_DISCLAIMER
+    unwrapped = (" ".join(it.split()) for it in ("Prose.", grant, condition, disclaimer, "More."))
+    cases = [
+        (source_file(known.MIT), ["MIT"]),
+        ("\n".join(unwrapped), ["MIT"]),
+        (source_file(*bsd), ["BSD-3-Clause"]),
+        (source_file(grant, known.MIT, known.MIT, *bsd[::2]), ["BSD-2-Clause", "MIT"]),
+        (source_file(grant, disclaimer), []),
+        (source_file(grant, disclaimer, condition), []),
+        (source_file(grant, condition, "Not for commercial use.", disclaimer), []),
+        (grant, []),
+    ]
+    docs = documents(spark, [text for text, _ in cases])
+    found = by_id(find_licences(docs, known.built_in_licences(spark)))
+    assert [row.licences for row in found] == [licences for _, licences in cases]
+    assert not any(row.is_licence for row in found)
+
+
 def test_a_folder_of_licences_is_joined_without_python_or_a_broadcast(spark, tmp_path):
     folder = write_files(tmp_path, {"Own 1.0+.txt": "Use it\nfreely.", "Twin": "USE IT FREELY"})
     with configured(spark, SPREAD_OUT):
