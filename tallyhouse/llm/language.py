@@ -4,6 +4,9 @@ Each language has its own probability for every piece of the vocabulary. A text'
 sum over all ways to cut it into pieces, so no language is judged by a tokenization made for
 another. Only letters count, in lower case. Pieces do not reach across words, so the sum is a
 product over words, and a word that occurs many times in a batch is worked out once.
+
+The best language can then be held against a model that finds all pieces equally likely. That one
+stands for those that were not learned, so a foreign text gets a low score with its least bad fit.
 """
 
 from collections.abc import Iterator
@@ -32,9 +35,13 @@ WORD_LETTERS = 200
 # inside its words, and a little to all pieces alike.
 BACK_OFF = 0.1
 SMOOTHING = 0.01
+# Prior odds of an unlearned language at which a rare word or two do not make a text foreign.
+UNLEARNED_ODDS = 1e-9
 # The model is broadcast. With 50,000 pieces, this allows over 600 languages.
 MAX_MODEL_BYTES = 256 << 20
 
+# A slighter doubt is rounded away, so that a tie between two languages scores exactly one half.
+_DECIMALS = 6
 _TEXT_BYTES = 8 << 20
 _LATTICE_BYTES = 128 << 10
 _GUESS = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
@@ -49,23 +56,33 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def guess(self, texts: pa.Array) -> list[tuple[str, float]]:
+    def guess(self, texts: pa.Array, unlearned_odds: float) -> list[tuple[str, float]]:
         """Each text's likeliest language with its posterior probability."""
         words, owners = _words(texts)
         if not self.languages or not len(words):
             return [(UNDETERMINED, 0.0)] * len(texts)
         distinct, numbers = words.dictionary, words.indices.to_numpy()
-        by_word = np.empty((len(self.languages), len(distinct)), np.float32)
+        pieces = self.log_probabilities.shape[1]
+        rivals = [*self.log_probabilities, np.full(pieces, -np.log(pieces))]
+        by_word = np.empty((len(rivals), len(distinct)), np.float32)
         for part in in_slices(distinct, _LATTICE_BYTES):
             lattice = Lattice(distinct[part], self.trie)
-            by_word[:, part] = [lattice.log_likelihoods(row) for row in self.log_probabilities]
-        joint = np.array([np.bincount(owners, row[numbers], len(texts)) for row in by_word])
+            by_word[:, part] = [lattice.log_likelihoods(row) for row in rivals]
+        joint = np.array([np.bincount(owners, row[numbers], len(texts)) for row in by_word[:-1]])
         joint += self.log_priors[:, None]
+        likeliest = joint.argmax(axis=0)
         scores = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+        if unlearned_odds > 0:
+            # Repeating a rare word makes a text no more foreign, so here each word counts once.
+            uses = pc.unique(pa.array(owners * len(distinct) + numbers)).to_numpy()
+            text, word = np.divmod(uses, len(distinct))
+            doubts = by_word[-1, word] - by_word[likeliest[text], word]
+            log_odds = np.bincount(text, doubts, len(texts)) + np.log(unlearned_odds)
+            scores *= np.exp(-np.logaddexp(0, log_odds)).round(_DECIMALS)
         lettered = pc.match_substring_regex(texts, r"\pL").to_pylist()
         return [
             (self.languages[best], score) if has_letter else (UNDETERMINED, 0.0)
-            for best, score, has_letter in zip(joint.argmax(axis=0), scores.tolist(), lettered)
+            for best, score, has_letter in zip(likeliest, scores.tolist(), lettered)
         ]
 
 
@@ -112,28 +129,35 @@ def fit_languages(
     return replace(model, log_probabilities=np.log((1 - BACK_OFF) * sharp + BACK_OFF * spread))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, unlearned_odds: float = 0.0
+) -> DataFrame:
     """For each row of `docs`, its `doc_id`, `lang_pred` and that language's probability, `score`.
 
+    For a corpus that may hold other languages too, give their prior odds, such as `UNLEARNED_ODDS`.
+    A text unlike all learned languages then gets the closest one, with a score near 0.
+
     Only the text decides, all of it. A text that is null or has no letter is `und` with score 0, as
     is any text if the model knows no language. Ties go to the first language by name. Repeated rows
     and null ids each keep their row, no documents give no rows, and other columns are ignored.
     """
-    guessed = docs.select("doc_id", _guess(docs.sparkSession, model).alias("guess"))
+    guessed = docs.select("doc_id", _guess(docs.sparkSession, model, unlearned_odds).alias("guess"))
     return guessed.select("doc_id", "guess.*")
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, unlearned_odds: float = 0.0
 ) -> DataFrame:
     """The rows of `docs`, unchanged, that have a language with a score of `min_score` or more."""
-    guess = _guess(docs.sparkSession, model)
+    guess = _guess(docs.sparkSession, model, unlearned_odds)
     return docs.where((guess.lang_pred != UNDETERMINED) & (guess.score >= min_score))
 
 
-def _guess(spark: SparkSession, model: LanguageModel) -> Column:
+def _guess(spark: SparkSession, model: LanguageModel, unlearned_odds: float) -> Column:
     shared = broadcast_model(spark, model)
-    return per_text(whole_text(), lambda texts: shared.value.guess(texts), _GUESS, _TEXT_BYTES)
+    return per_text(
+        whole_text(), lambda texts: shared.value.guess(texts, unlearned_odds), _GUESS, _TEXT_BYTES
+    )
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

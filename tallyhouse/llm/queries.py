@@ -147,7 +147,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that did not learn from the `held_out` ones."""
     docs = read_corpus_table(spark, data_dir)
-    guessed = language.identify_languages(docs, language.fit_languages(docs.where(~is_held_out())))
+    model = language.fit_languages(docs.where(~is_held_out()))
+    guessed = language.identify_languages(docs, model, language.UNLEARNED_ODDS)
     return guessed.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 

@@ -7,7 +7,12 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.language import fit_languages, identify_languages, keep_identified
+from tallyhouse.llm.language import (
+    UNLEARNED_ODDS,
+    fit_languages,
+    identify_languages,
+    keep_identified,
+)
 from tallyhouse.llm.segmentations import Lattice, PieceTrie
 from tests.llm.corpora import DOCUMENTS, by_id, documents, odd_documents, odd_rows, table
 from tests.support import frame, in_order, rows_of, write_rows
@@ -76,6 +81,18 @@ def test_the_whole_text_decides_and_ties_go_to_the_first_name(spark):
     assert [row.doc_id for row in by_id(kept)] == [0, 1, 3]
 
 
+def test_texts_in_languages_that_were_not_learned_are_rejected(spark):
+    labelled = [(1, SENTENCES[lang], lang, "a") for lang in ("en", "de")]
+    model = fit_languages(frame(spark, DOCUMENTS, labelled), iterations=2)
+    finnish = "Sää on kaunis ja lapset leikkivät ystäviensä kanssa"
+    docs = documents(spark, [SENTENCES["ru"], finnish, SENTENCES["en"] + " Иван" * 100, "Kinder"])
+    found = by_id(identify_languages(docs, model, UNLEARNED_ODDS))
+    assert {row.lang_pred for row in found} <= {"en", "de"}
+    assert [row.score for row in found] == pytest.approx([0, 0, 1, 1], abs=0.01)
+    kept = keep_identified(docs, model, unlearned_odds=UNLEARNED_ODDS)
+    assert [row.doc_id for row in by_id(kept)] == [2, 3]
+
+
 def test_odd_rows_with_letters_stay(spark):
     docs = odd_documents(spark)
     kept = keep_identified(docs, fit_languages(docs, sample_size=4, iterations=1))
