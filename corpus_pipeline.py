@@ -20,7 +20,8 @@ from tallyhouse.session import build_session
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters, and those that no language learned from `lang` clearly claims."""
-    return language.keep_identified(docs, language.fit_languages(docs.where(~is_held_out())))
+    model = language.fit_languages(docs.where(~is_held_out()))
+    return language.keep_identified(docs, model, unlearned_odds=language.UNLEARNED_ODDS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
