@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm import brute_force
 from tests.llm.corpora import odd_documents, prose, table
-from tests.support import write_rows
+from tests.support import frame, rows_of, write_rows
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path, monkeypatch):
@@ -35,6 +35,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path,
     assert len({(row.shard, row.slot) for row in sharded}) == len(mixed)
 
 
+def test_the_language_stage_drops_foreign_texts_and_those_without_letters(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    strays = [(-1, "Погода хорошая и дети играют со своими друзьями"), (-2, "12 34"), (-3, None)]
+    both = docs.unionByName(frame(spark, "doc_id bigint, text string", strays), True)
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, both, small_dir)) == rows_of(docs)
+
+
 def write_tables(docs, folder) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
     items = [(1, prose(41, 30)), (None, None)]
