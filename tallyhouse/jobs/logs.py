@@ -42,16 +42,15 @@ def search_logs(
     output_folder = output_folder or scratch_folder(spark, "search")
     # A sort reads its input twice, which would be a third pass over the files.
     found = checkpoint(search.search_with_context(read_log_tree(spark, root), rule, before, after))
-    listing = save_table(found.orderBy(*LINE_ORDER), f"{output_folder}/listing")
-
-    matches = listing.where(F.col("kind") == search.MATCH)
-    counts = {"file_matches": matches.groupBy("path"), "total_matches": matches.groupBy()}
-    per_file, total = run_together(
+    matches = found.where(F.col("kind") == search.MATCH)
+    outputs = {
+        "listing": found.orderBy(*LINE_ORDER),
+        "file_matches": matches.groupBy("path").agg(F.count("*").alias("file_matches")),
+        "total_matches": matches.agg(F.count("*").alias("total_matches")),
+    }
+    listing, per_file, total = run_together(
         spark,
-        *(
-            partial(save_table, groups.agg(F.count("*").alias(name)), f"{output_folder}/{name}")
-            for name, groups in counts.items()
-        ),
+        *(partial(save_table, rows, f"{output_folder}/{name}") for name, rows in outputs.items()),
     )
     total_matches = F.lit(total.first().total_matches).cast("long")
     return lookup(listing, per_file, ["path"]).withColumn("total_matches", total_matches)
