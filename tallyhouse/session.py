@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job or a batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Folders are listed by this many tasks instead of one each, as a table may have one per day.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of each expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state belongs on disk.
