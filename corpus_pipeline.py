@@ -1,6 +1,6 @@
 """From raw documents to balanced training shards.
 
-    python corpus_pipeline.py TABLES OUTPUT
+    python corpus_pipeline.py TABLES OUTPUT [--work FOLDER]
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of Parquet tables, and works
 on all that the stage before it kept. All but the last return the columns of `docs`. Nulls, empty
@@ -8,10 +8,13 @@ texts and repeated rows are treated as each stage's operator says, and no rows g
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import Folder
 from tallyhouse.llm import decontamination, language, mixing, sharding, simhash
 from tallyhouse.llm.queries import is_held_out, read_corpus_table
 from tallyhouse.plans.lineage import scratch_folder
@@ -19,7 +22,10 @@ from tallyhouse.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that no language learned from `lang` clearly claims."""
+    """Drop texts without letters, and those that no language learned from `lang` clearly claims.
+
+    A row with a null `lang` is judged by its text like any other. If no row has one, all go.
+    """
     model = language.fit_languages(docs.where(~is_held_out()))
     return language.keep_identified(docs, model, unlearned_odds=language.UNLEARNED_ODDS)
 
@@ -53,23 +59,57 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored in the shared folder and reread."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is stored in the shared folder and reread.
+
+    With a `work_folder` they are stored there, and a later run resumes after the last finished
+    stage. If the tables' files have changed it starts afresh; changed stages need a new folder.
+    """
+    if work_folder:
+        folder = f"{work_folder}/{_input_version(spark, sf_dir)}"
+    else:
+        folder = scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = _stored_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
 
 
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes with the path, size or time of any input file that holds rows."""
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    documents, benchmark = (
+        spark.read.parquet(f"{sf_dir}/{table}.parquet").select(F.xxhash64(*facts).alias("file"))
+        for table in ("documents", "benchmark")
+    )
+    files = documents.union(benchmark).distinct()
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor("file")))).first()[0]
+
+
+def _stored_once(spark: SparkSession, stem: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read the finished table at `stem`, after writing it if there is none.
+
+    What a stopped write left behind stays, and the next attempt goes to `stem-2`, and so on.
+    """
+    path, attempt = stem, 1
+    while (folder := Folder(spark, path)).exists():
+        if folder.glob("_SUCCESS"):
+            return spark.read.parquet(path)
+        attempt += 1
+        path = f"{stem}-{attempt}"
+    compute().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the pipeline from the command line and write a folder for each shard."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the shards")
+    parser.add_argument("--work", help="shared folder for the stages, from which a run can resume")
     options = parser.parse_args(arguments)
-    sharding.write_shards(run(spark or build_session("corpus"), options.tables), options.output)
+    sharded = run(spark or build_session("corpus"), options.tables, options.work)
+    sharding.write_shards(sharded, options.output)
 
 
 if __name__ == "__main__":
