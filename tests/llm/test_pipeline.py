@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
@@ -51,7 +52,10 @@ def write_tables(docs, folder) -> str:
 
 def test_odd_rows_go_from_the_command_line_into_shards(spark, tmp_path):
     docs, output = odd_documents(spark), str(tmp_path / "out")
-    corpus_pipeline.main([write_tables(docs, tmp_path), output], spark)
+    work = tmp_path / "work"
+    corpus_pipeline.main([write_tables(docs, tmp_path), output, "--work", str(work)], spark)
+    finished = {marker.parent.name for marker in work.glob("*/*/_SUCCESS")}
+    assert finished == {name for name, _ in corpus_pipeline.STAGES}
     shards = spark.read.parquet(output)
     assert shards.columns == [*docs.columns, "slot", "shard"]
     assert {row.doc_id for row in shards.collect()} == {-(2**63), 4, 5, 6, 2**63 - 1}
@@ -61,3 +65,29 @@ def test_no_documents_give_no_rows(spark, tmp_path):
     docs = odd_documents(spark).limit(0)
     result = corpus_pipeline.run(spark, write_tables(docs, tmp_path))
     assert result.columns == [*docs.columns, "shard", "slot"] and result.count() == 0
+
+
+def test_a_stopped_run_resumes_and_changed_tables_start_afresh(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        stop = F.raise_error("stopped while writing").cast("string")
+        return docs.withColumn("text", stop if calls.count("second") == 1 else F.upper("text"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    schema, work = "doc_id bigint, text string", tmp_path / "work"
+    tables = write_tables(frame(spark, schema, [(1, "a"), (2, "b")]), tmp_path)
+    with pytest.raises(Exception, match="stopped while writing"):
+        corpus_pipeline.run(spark, tables, str(work))
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, tables, str(work))) == [(2, "B")]
+    assert calls == ["first", "second", "second"]
+    assert {it.name for it in work.glob("*/*")} == {"first", "second", "second-2"}
+
+    frame(spark, schema, [(3, "c")]).write.mode("append").parquet(f"{tables}/documents.parquet")
+    assert rows_of(corpus_pipeline.run(spark, tables, str(work))) == [(2, "B"), (3, "C")]
