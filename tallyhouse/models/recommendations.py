@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.graphs import both_ways
-from tallyhouse.operators.pairs import pack_baskets, pairs_within
+from tallyhouse.operators.pairs import frequent_pairs, pack_baskets
 from tallyhouse.operators.records import distinct_orders, item_rows
 from tallyhouse.plans.joins import broadcast_if_small, lookup
 from tallyhouse.plans.lineage import checkpoint
@@ -21,35 +21,29 @@ CUSTOMER = "order_customer_id"
 
 @dataclass(frozen=True)
 class RuleSettings:
-    """A rule needs `min_orders` and `min_confidence`; a product keeps its best `per_product`.
+    """Every pair of products that reaches `min_orders` and `min_confidence` makes a rule.
 
     `prior_orders` are added to a product's own, so that two chance meetings make no strong rule.
     """
 
     min_orders: int = 2
     min_confidence: float = 0.02
-    per_product: int = 20
     prior_orders: int = 10
 
 
 def association_rules(items: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Rules that an order with `product_id` also holds `suggested`, with their `confidence`.
 
-    `items` has an `order_id` and a `product_id` per row. A large order counts as several orders of
-    ordinary size. So every purchase teaches about as much as any other, in linear time overall.
+    `items` has an `order_id` and a `product_id` per row. Pairs are counted exactly in orders of any
+    size, and a product has as many rules as reach the thresholds.
     """
     baskets = pack_baskets(items)
-    together = pairs_within(baskets.tiles).groupBy("a", "b").count()
-    pairs = both_ways(together.where(F.col("count") >= settings.min_orders))
-    most_first = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    best = (
-        pairs.withColumn("place", F.row_number().over(most_first))
-        .where(F.col("place") <= settings.per_product)
-        .withColumnsRenamed({"a": "product_id", "b": "suggested"})
+    pairs = both_ways(frequent_pairs(baskets, settings.min_orders)).withColumnsRenamed(
+        {"a": "product_id", "b": "suggested"}
     )
-    confidence = F.col("count") / (F.col("orders") + settings.prior_orders)
+    confidence = F.col("both_orders") / (F.col("orders") + settings.prior_orders)
     return (
-        lookup(best, baskets.product_counts(), ["product_id"])
+        lookup(pairs, baskets.product_counts(), ["product_id"])
         .where(confidence >= settings.min_confidence)
         .select("product_id", "suggested", confidence.alias("confidence"))
     )
@@ -66,7 +60,7 @@ def recommend(
 
     A product's `score` is the share of customers who ordered it, plus the confidence of every
     rule that leads to it from the customer's own products. Only products that a rule leads to or
-    that are among the most popular can win, so only those are scored: a few for each purchase.
+    that are among the most popular can win, so only those are scored.
     """
     earlier = distinct_orders(orders.dropna(subset=CUSTOMER)).where(F.col("order_day") < before)
     bought = checkpoint(

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -174,10 +175,31 @@ def test_every_customer_gets_new_products_whatever_is_ordered_later(spark, awkwa
     assert rows_of(recommend(without_later, items, date(2014, 12, 1))) == rows
 
 
-def test_giant_orders_teach_rules_in_linear_time(spark):
-    giants = spark.range(150_000).selectExpr("id % 3 AS order_id", "id div 3 AS product_id")
-    per_product = association_rules(giants).groupBy("product_id").count()
-    assert tuple(per_product.agg(F.count("*"), F.max("count")).first()) == (50_000, 20)
+@pytest.mark.parametrize("size", [17, 250])
+def test_products_always_ordered_together_all_suggest_each_other(spark, size):
+    items = spark.range(2 * size).selectExpr("id % 2 AS order_id", "id div 2 AS product_id")
+    expected = [(*pair, 2 / 12) for pair in permutations(range(size), 2)]
+    assert rows_of(association_rules(items)) == expected
+
+
+def test_only_the_thresholds_limit_the_rules_of_a_product(spark):
+    # Product 0 is in 123 orders: three with each of 40 partners, two with 41 and one with 42.
+    partners = [*range(1, 41)] * 3 + [41, 41, 42]
+    items = [(order, product) for order, other in enumerate(partners) for product in (0, other)]
+    rules = association_rules(frame(spark, "order_id bigint, product_id bigint", items))
+    assert rows_of(rules) == [
+        *((0, other, 3 / 133) for other in range(1, 41)),
+        *((other, 0, 3 / 13) for other in range(1, 41)),
+        (41, 0, 2 / 12),
+    ]
+
+
+def test_giant_orders_teach_every_rule_among_the_products_they_share(spark):
+    giants = spark.range(150_000).selectExpr(
+        "id % 3 AS order_id", "if(id < 300, id div 3, id) AS product_id"
+    )
+    expected = [(*pair, 3 / 13) for pair in permutations(range(100), 2)]
+    assert rows_of(association_rules(giants)) == expected
 
 
 def test_templates_mask_what_varies_and_keep_what_is_rare(spark):
