@@ -1,6 +1,6 @@
 """Product categories predicted from names and descriptions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import distinct_products
@@ -22,12 +22,12 @@ def predict_categories(
     """Each product's given `product_cat_id` beside the `predicted_cat_id` for its text.
 
     Products are dealt into folds, and each fold is predicted by a model of the others. So the
-    prediction is a second opinion even for a product that has a category. A text without telling
+    prediction is a second opinion even for a product that has a category. A text without known
     words gets the largest category.
 
     The model is complement naive Bayes, which copes with categories of very different size. It is
-    a table of whole words, so any number of words and categories is treated alike. A word speaks
-    for the categories that have `min_share` of its uses; its weight for the others is close to 0.
+    a table of whole words, so any number of words and categories is treated alike. Every weight
+    counts: `min_share` only saves work and never changes a prediction.
     """
     category = F.col(CATEGORY)
     text = F.lower(F.concat_ws(" ", "product_name", "product_desc"))
@@ -43,13 +43,7 @@ def predict_categories(
     sizes = _count_for_other_folds(dealt, folds).groupBy("fold")
     largest = sizes.agg(F.max_by(category, F.struct("n", category)).alias("largest"))
     weights = checkpoint(word_weights(_count_for_other_folds(uses, folds, "word"), min_share))
-    best = (
-        lookup(uses.drop(CATEGORY), broadcast_if_small(weights), ["fold", "word"])
-        .groupBy("product_id", category)
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("product_id")
-        .agg(F.max_by(category, F.struct("score", category)).alias("best"))
-    )
+    best = _best_categories(uses.select("product_id", "fold", "word"), weights)
     return lookup(dealt.join(best, "product_id", "left"), largest, ["fold"], "left").select(
         "product_id", category, F.coalesce("best", "largest").alias("predicted_cat_id")
     )
@@ -58,7 +52,8 @@ def predict_categories(
 def word_weights(counts: DataFrame, min_share: float) -> DataFrame:
     """From the `n` uses of a `word` in a category: the log of how much rarer it is in the others.
 
-    Weights are decimals, whose sums do not depend on the order of their terms.
+    Weights are decimals, whose sums do not depend on the order of their terms. One `is_major` if
+    its category has `min_share` of the word's uses.
     """
     n = F.col("n")
     totals = counts.groupBy("fold", CATEGORY).agg(F.sum(n).alias("of_category"))
@@ -66,9 +61,46 @@ def word_weights(counts: DataFrame, min_share: float) -> DataFrame:
     words = counts.groupBy("fold", "word").agg(F.sum(n).alias("of_word"))
     by_chance = F.log1p(-F.col("of_category") / (F.col("of_all") + SMOOTHING))
     weight = by_chance - F.log1p(-n / (F.col("of_word") + SMOOTHING))
-    telling = lookup(counts, words, ["fold", "word"]).where(n >= min_share * F.col("of_word"))
-    return lookup(telling, totals, ["fold", CATEGORY]).select(
-        "fold", "word", CATEGORY, weight.cast("decimal(8, 6)").alias("weight")
+    is_major = (n >= min_share * F.col("of_word")).alias("is_major")
+    return lookup(lookup(counts, words, ["fold", "word"]), totals, ["fold", CATEGORY]).select(
+        "fold", "word", CATEGORY, weight.cast("decimal(8, 6)").alias("weight"), is_major
+    )
+
+
+def _best_categories(uses: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each product's `best` category by the sum of all weights of its words.
+
+    A common word has a weight for nearly every category, but few major ones, so those come first.
+    The others can close the gap between two categories by at most their `sway`. Only a product
+    whose leader is not further ahead than that is scored again, with all weights.
+    """
+    sway = F.greatest(F.max("weight"), F.lit(0)) - F.least(F.min("weight"), F.lit(0))
+    of_words = weights.where(~F.col("is_major")).groupBy("fold", "word").agg(sway.alias("sway"))
+    sways = (
+        lookup(uses, broadcast_if_small(of_words), ["fold", "word"])
+        .groupBy("product_id")
+        .agg(F.sum("sway").alias("sway"))
+    )
+    first = checkpoint(_leaders(uses, weights.where("is_major")).join(sways, "product_id", "full"))
+    is_settled = F.col("sway").isNull() | (F.zeroifnull("lead") > F.col("sway"))
+    unsettled = broadcast_if_small(first.where(~is_settled).select("product_id"))
+    second = _leaders(uses.join(unsettled, "product_id", "left_semi"), weights)
+    return first.where(is_settled).drop("sway").unionByName(second).drop("lead")
+
+
+def _leaders(uses: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each product's `best` category by `weights`, with its `lead` over the next one and over 0."""
+    best_first = Window.partitionBy("product_id").orderBy(F.desc("score"), F.desc(CATEGORY))
+    lead = F.col("score") - F.greatest(F.lead("score").over(best_first), F.lit(0))
+    return (
+        lookup(uses, broadcast_if_small(weights), ["fold", "word"])
+        .groupBy("product_id", CATEGORY)
+        .agg(F.sum("weight").alias("score"))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= 2)
+        .withColumn("lead", lead)
+        .where(F.col("place") == 1)
+        .select("product_id", F.col(CATEGORY).alias("best"), "lead")
     )
 
 

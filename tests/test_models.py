@@ -76,6 +76,25 @@ def test_any_number_of_categories_is_told_apart_by_whole_words(spark, categories
     assert right.count() == 3 * categories
 
 
+def test_categories_that_share_all_their_words_are_told_apart(spark):
+    products = spark.range(3 * 60 * 60).selectExpr(
+        "id AS product_id",
+        "id div 3 AS product_cat_id",
+        "translate(concat('brand', id div 180), '0123456789', 'abcdefghij') AS product_name",
+        "translate(concat('kind', id div 3 % 60), '0123456789', 'abcdefghij') AS product_desc",
+        "1.0D AS product_price",
+    )
+    right = predict_categories(products).where("predicted_cat_id = product_cat_id")
+    assert right.count() == 3 * 60 * 60
+
+
+@pytest.mark.parametrize("min_share", [0.02, 0.3, 1.0])
+def test_setting_small_weights_aside_changes_no_category(spark, large_dir, min_share):
+    [products] = read_tables(spark, large_dir, "product_records")
+    with_all = rows_of(predict_categories(products, min_share=0))
+    assert rows_of(predict_categories(products, min_share=min_share)) == with_all
+
+
 def test_no_product_is_predicted_from_itself(spark):
     names = ["anvil", "broom", "comb", "drill", None]
     products = [(n, 2**40 - n, name, None, 1.0, None) for n, name in enumerate(names)] * 2
