@@ -1,20 +1,21 @@
 """How a stored table is divided into parts of bounded size, by ranges of an integer key."""
 
 import math
-from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable
-from itertools import chain, groupby
+from collections.abc import Collection, Iterable
+from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.lineage import checkpoint
+
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 # A table aims at this many parts, as long as that gives each a number of rows within the limits.
 PARTS_PER_TABLE = 256
 MIN_PART_ROWS = 1 << 12
 MAX_PART_ROWS = 1 << 22
-_SAMPLES_PER_PART = 16
 
 
 def part_size(before: int, parts: int, rows: int) -> int:
@@ -27,45 +28,109 @@ class KeyRanges:
     """Parts, each named by its lowest key. One starts at each of `lows` and multiple of `span`."""
 
     def __init__(self, key: str | None, span: int | None, lows: Iterable[int]):
+        self.key_sql = key
         self.key = F.expr(f"coalesce(CAST({key or 'NULL'} AS BIGINT), {LOWEST}L)")
         self.span = span
         self.lows = sorted({LOWEST, *lows})
 
-    def part_of(self, key: int) -> int:
-        """The part that a key belongs to."""
-        low = self.lows[bisect_right(self.lows, key) - 1]
-        return max(low, key - key % self.span) if self.span else low
-
-    def part(self) -> Column:
-        """The part that a row belongs to, by a binary search."""
-        lows = F.split(F.lit(",".join(map(str, self.lows))), ",").cast("array<bigint>")
-        steps = F.lit([1 << power for power in reversed(range(len(self.lows).bit_length()))])
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """Add the `part` that each row belongs to, by a join with the ranges."""
+        start = F.lit(LOWEST)
+        if self.span:
+            start = F.coalesce(F.try_subtract(self.key, F.pmod(self.key, F.lit(self.span))), start)
+        bounds = self._bounds()
+        if not bounds:
+            return rows.withColumn("part", start)
 
-        def advance(place: Column, step: Column) -> Column:
-            return F.when(F.get(lows, place + step) <= self.key, place + step).otherwise(place)
+        # Bins as wide as an average range give the join a key, so a row meets only nearby ranges.
+        width = sum(high - low for low, high in bounds) // len(bounds)
+        shift = min(width.bit_length(), 63)
+        bins = [
+            {"_bin": number, "_low": low, "_high": high}
+            for low, high in bounds
+            for number in range(low >> shift, (high >> shift) + 1)
+        ]
+        ranges = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(bins)))
+        key = self.key if self.span else F.least(self.key, F.lit(self.lows[-1]))
+        in_bin = F.shiftright(key, shift) == F.col("_bin")
+        placed = rows.join(ranges, in_bin & key.between(F.col("_low"), F.col("_high")), "left")
+        return placed.select(*rows.columns, F.coalesce("_low", start).alias("part"))
 
-        low = lows[F.aggregate(steps, F.lit(0), advance)] if self.lows[1:] else F.lit(LOWEST)
-        return F.greatest(low, self.key - F.pmod(self.key, F.lit(self.span))) if self.span else low
+    def counts(self, rows: DataFrame) -> dict[int, int]:
+        """The number of `rows` in each part that has any."""
+        return dict(self.with_part(rows).groupBy("part").count().collect())
 
-    def divide(self, rows: DataFrame, count: int, size: int) -> DataFrame:
-        """Add the `part` to `count` stored rows, and deal them to the tasks that write them.
+    def _bounds(self) -> list[tuple[int, int]]:
+        """The first and last key of each part that was cut off another.
 
-        First, a sample of the keys shows where to cut the parts that would get over twice `size`
-        rows. A key that fills a part alone gets one of its own, and several writers if it is huge.
+        Without a span the last part has no end, and its first key stands for all of it.
         """
-        rate = min(_SAMPLES_PER_PART / size, 1.0)
-        sample = rows.select(self.key).sample(rate, seed=0).collect() if count > 2 * size else []
-        keys = sorted(key for (key,) in sample)
-        crowded = {key: n / rate for key, n in Counter(keys).items() if n >= _SAMPLES_PER_PART}
-        cuts = {min(key + step, HIGHEST) for key in crowded for step in (0, 1)}
-        for _, in_part in groupby(keys, self.part_of):
-            if len(in_part := list(in_part)) > 2 * _SAMPLES_PER_PART:
-                cuts.update(in_part[: -_SAMPLES_PER_PART // 2 : _SAMPLES_PER_PART][1:])
-        self.lows = sorted({*self.lows, *cuts})
-
-        writers = {key: math.ceil(n / MAX_PART_ROWS) for key, n in crowded.items()}
-        several = [(key, n) for key, n in writers.items() if n > 1] or [(LOWEST, 1)]
-        of_key = F.coalesce(F.create_map(*map(F.lit, chain(*several)))[self.key], F.lit(1))
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, count // MAX_PART_ROWS)
-        writer = F.pmod(F.xxhash64(*rows.columns), of_key)
-        return rows.withColumn("part", self.part()).repartition(tasks, "part", writer)
+        if not self.span:
+            return [(low, end - 1) for low, end in pairwise([*self.lows[1:], self.lows[-1] + 1])]
+        return [
+            (low, min(end, low - low % self.span + self.span) - 1)
+            for low, end in pairwise([*self.lows[1:], HIGHEST + 1])
+            if low % self.span
+        ]
+
+
+def write_parts(
+    rows: DataFrame, url: str, ranges: KeyRanges, size: int, within: Collection[int] | None
+) -> tuple[list[int], int]:
+    """Write `rows` to a folder per part. They have to lie `within` these parts, if any are given.
+
+    Parts that would get over twice their `size` are cut first. A key that fills a part alone gets
+    one of its own, and several writers if it is huge. Returns the new `lows` and `size`.
+    """
+    if ranges.key_sql is None and within is None:
+        parted = ranges.with_part(rows.hint("rebalance"))
+    else:
+        rows = checkpoint(rows)
+        counts = ranges.counts(rows)
+        if within is not None and not set(within).issuperset(counts):
+            raise ValueError(f"rows for {url} lie outside the parts being replaced")
+        count = sum(counts.values())
+        size = part_size(size, len(ranges.lows), count)
+        pieces = _pieces_of_large_parts(rows, ranges, counts, size)
+        cuts = [piece.low for before, piece in pairwise(pieces) if before.part == piece.part]
+        crowded = Counter()
+        for piece in pieces:
+            if piece.low == piece.high:
+                crowded[piece.low] += piece.rows
+                cuts += [piece.low, min(piece.low + 1, HIGHEST)]
+        ranges = KeyRanges(ranges.key_sql, ranges.span, ranges.lows + cuts)
+        parted = _deal_to_writers(ranges.with_part(rows), count, crowded)
+    parted.write.option("maxRecordsPerFile", MAX_PART_ROWS).partitionBy("part").parquet(url)
+    return ranges.lows, size
+
+
+def _pieces_of_large_parts(
+    rows: DataFrame, ranges: KeyRanges, counts: dict[int, int], size: int
+) -> list[Row]:
+    """Let Spark cut the parts of over twice `size` rows: each piece's `low` and `high`, in order.
+
+    Slivers are not listed, so their rows stay with a neighbour.
+    """
+    large = {part: n for part, n in counts.items() if n > 2 * size}
+    if not large:
+        return []
+    pieces = (
+        ranges.with_part(rows)
+        .where(F.col("part").isin(list(large)))
+        .select("part", ranges.key.alias("key"), F.monotonically_increasing_id().alias("row"))
+        .repartitionByRange(math.ceil(sum(large.values()) / size), "key", "row")
+        .withColumn("piece", F.spark_partition_id())
+        .groupBy("part", "piece")
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
+    )
+    return sorted(pieces.where(2 * F.col("rows") >= size).collect())
+
+
+def _deal_to_writers(parted: DataFrame, count: int, crowded: dict[int, int]) -> DataFrame:
+    """Give each part to one task, or to several if it is a huge one of the `crowded` keys."""
+    writers = {key: math.ceil(n / MAX_PART_ROWS) for key, n in crowded.items()}
+    several = [(key, n) for key, n in writers.items() if n > 1] or [(LOWEST, 1)]
+    by_part = F.create_map(*(F.lit(number).cast("long") for number in chain(*several)))
+    writer = F.pmod(F.xxhash64(*parted.columns), F.coalesce(by_part[F.col("part")], F.lit(1)))
+    tasks = max(parted.sparkSession.sparkContext.defaultParallelism, count // MAX_PART_ROWS)
+    return parted.repartition(tasks, "part", writer)

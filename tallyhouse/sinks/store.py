@@ -22,7 +22,7 @@ from tallyhouse.plans.joins import broadcast_if_small, fits_broadcast, lookup
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.parallel import run_together
 from tallyhouse.plans.projection import project
-from tallyhouse.sinks.parts import KeyRanges, part_size
+from tallyhouse.sinks.parts import KeyRanges, write_parts
 
 # How many of its own versions a writer leaves in place for readers that are still at work.
 KEPT_VERSIONS = 10
@@ -80,7 +80,7 @@ class TableStore:
 
     def parts_of(self, table: Table, rows: DataFrame) -> list[int]:
         """The numbers of the parts that `rows` belong to."""
-        return [part for (part,) in rows.select(self._ranges(table).part()).distinct().collect()]
+        return list(self._ranges(table).counts(rows))
 
     def outdated(self) -> list[str]:
         """What earlier runs left that none of the last `KEPT_VERSIONS` versions uses.
@@ -114,25 +114,16 @@ class TableStore:
         folder = f"{table.name}/{self._version + 1}-{uuid.uuid4().hex}"
         self._created.add(folder)
         stored = {} if parts is None else self._state["tables"].get(table.name, {})
-        before, ranges = (KeyRanges(table.key, table.span, map(int, stored)) for _ in range(2))
-        rows = project(rows, table.schema)
-        if table.key:
-            rows, sizes = checkpoint(rows), self._state["part_rows"]
-            count = rows.count()
-            sizes[table.name] = part_size(sizes.get(table.name, 0), len(stored), count)
-            parted = ranges.divide(rows, count, sizes[table.name])
-        else:
-            parted = rows.hint("rebalance").withColumn("part", ranges.part())
-        parted.write.partitionBy("part").parquet(self._folder.url(folder))
+        ranges, sizes = KeyRanges(table.key, table.span, map(int, stored)), self._state["part_rows"]
+        rows, url = project(rows, table.schema), self._folder.url(folder)
+        lows, sizes[table.name] = write_parts(rows, url, ranges, sizes.get(table.name, 0), parts)
 
         names = self._folder.list(folder)
         written = {name.removeprefix("part="): folder for name in names if name.startswith("part=")}
-        if parts is not None and not set(parts).issuperset(map(before.part_of, map(int, written))):
-            raise ValueError(f"rows of {table.name} lie outside the parts being replaced")
         replaced = set(map(str, parts or ()))
         kept = {part: place for part, place in stored.items() if part not in replaced}
         # A part without rows has no folder, but still ends the one before it.
-        self._state["tables"][table.name] = dict.fromkeys(map(str, ranges.lows)) | kept | written
+        self._state["tables"][table.name] = dict.fromkeys(map(str, lows)) | kept | written
 
     def swap(self, table: Table, stale: DataFrame, rows: DataFrame, on: Sequence[str]) -> None:
         """Within a `batch`, drop the rows that equal one of `stale` in `on`, and add `rows`.
@@ -167,7 +158,7 @@ class TableStore:
             return
 
         arrived = checkpoint(arrived)
-        sizes = dict(arrived.groupBy(self._ranges(table).part().alias("part")).count().collect())
+        sizes = self._ranges(table).counts(arrived)
         are_few = fits_broadcast(self._spark, KEY_BYTES * sum(sizes.values()))
         keys = F.broadcast(arrived.select(key)) if are_few else arrived.select(key).distinct()
         stored = self.read(table, sizes)

@@ -157,6 +157,41 @@ def test_a_huge_key_has_many_writers_and_a_part_to_itself(spark, tmp_path, monke
     assert tables.read(GROWING).count() == 3004
 
 
+def test_cutting_a_table_collects_no_more_than_a_row_per_part(spark, tmp_path, monkeypatch):
+    rows, collected = spark.range(100_000), []
+    collect = type(rows).collect
+
+    def counting(found):
+        collected.append(len(result := collect(found)))
+        return result
+
+    monkeypatch.setattr(type(rows), "collect", counting)
+    assert merge_and_count(TableStore(spark, str(tmp_path)), tmp_path, rows) == 100_000
+    assert max(collected) <= len(data_files(tmp_path))
+
+
+def test_files_are_bounded_even_if_all_rows_are_equal(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_PART_ROWS", 100)
+    rows = spark.range(1000).selectExpr("5 AS id")
+    assert merge_and_count(TableStore(spark, str(tmp_path)), tmp_path, rows) == 1000
+    assert max(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) <= 100
+
+
+@pytest.mark.parametrize("span", [None, 1, 10, 2**40])
+@pytest.mark.parametrize(
+    "cuts", [[], [7], [-13, 0, 3, 4, 20, 25, 2**41 + 1], [parts.LOWEST + 1, parts.HIGHEST]]
+)
+def test_each_key_belongs_to_the_last_part_that_starts_up_to_it(spark, span, cuts):
+    lows = [parts.LOWEST, *cuts]
+    near = {key + step for key in [*lows, parts.HIGHEST] for step in range(-11, 12)}
+    keys = sorted(key for key in near if parts.LOWEST <= key <= parts.HIGHEST)
+    rows = frame(spark, "id bigint", [(key,) for key in keys])
+    assert rows_of(parts.KeyRanges("id", span, cuts).with_part(rows)) == [
+        (key, max(low for low in lows + ([key - key % span] if span else []) if low <= key))
+        for key in keys
+    ]
+
+
 def test_parts_grow_with_the_table_up_to_a_limit():
     sizes = [parts.part_size(0, 0, rows) for rows in (0, 10**6, 2**28, 10**12)]
     assert sizes == [4096, 4096, 2**20, 2**22]
