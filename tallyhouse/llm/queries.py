@@ -128,7 +128,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(each, ",")
 
-    return secret_scan.scan_secrets(read_corpus_table(spark, data_dir)).select(
+    return secret_scan.scan_secrets(read_corpus_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *map(counted, secret_scan.FORMS),
         F.sha2(listed(of_kinds(*secret_scan.FORMS)), 256).alias("base_sha256"),

@@ -71,17 +71,20 @@ class TokenTest:
     min_letters_per_token: float = 1.7
 
 
-def scan_secrets(docs: DataFrame, test: TokenTest = TokenTest()) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, test: TokenTest = TokenTest(), whole_matches: bool = False
+) -> DataFrame:
     """For each row of `docs`, its `doc_id` and the `spans` `(kind, start, end)` of its secrets.
 
     Kinds are those of `FORMS` and `random`, for what fails the token test and is not covered by
-    those. Places are code points from 0, the end exclusive; an assignment's span is its value.
-    Spans are sorted by start, then by kind in that order.
+    those. Places are code points from 0, the end exclusive; an assignment's span is its value, or
+    with `whole_matches` runs from its name to the end of its value. Spans are sorted by start, then
+    by kind in that order.
 
     Null and empty texts have no spans, and long ones are read whole. Repeated rows and null ids
     each keep their row, no documents give no rows, and other columns are ignored.
     """
-    find = _finder(docs.sparkSession, test)
+    find = _finder(docs.sparkSession, test, whole_matches)
     spans = per_text(whole_text(), lambda texts: list(map(find, texts.to_pylist())), _SPANS)
     return docs.select("doc_id", spans.alias("spans"))
 
@@ -104,7 +107,9 @@ def redact_secrets(
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), clean))
 
 
-def _finder(spark: SparkSession, test: TokenTest) -> Callable[[str], list[Span]]:
+def _finder(
+    spark: SparkSession, test: TokenTest, whole_matches: bool = False
+) -> Callable[[str], list[Span]]:
     encoding = tiktoken.Encoding(
         "secret-scan",
         pat_str=vocabulary.SPLIT_PATTERN,
@@ -115,7 +120,7 @@ def _finder(spark: SparkSession, test: TokenTest) -> Callable[[str], list[Span]]
 
     def find(text: str) -> list[Span]:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span(0 if whole_matches else 1))
             for kind, (pattern, least) in FORMS.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= least

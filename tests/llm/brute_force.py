@@ -74,7 +74,7 @@ def components(fingerprints, distance=3):
     return found
 
 
-def known_secrets(text):
+def known_secrets(text, whole_matches=False):
     """`(kind, start, end)` by start, then kind."""
     names = "|".join(
         "".join(f"[{it}{it.upper()}]" if it.isalpha() else it for it in name)
@@ -86,7 +86,7 @@ def known_secrets(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

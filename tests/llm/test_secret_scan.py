@@ -8,7 +8,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, odd_documents, odd_rows, table
-from tests.support import in_order
+from tests.support import in_order, write_rows
 
 
 def random_spans(spark, texts) -> list[list[str]]:
@@ -74,9 +74,22 @@ def test_odd_rows_and_empty_tables_hold_no_secrets(spark):
 def test_the_report_on_the_corpus(spark, medium_dir):
     rows = by_id(queries.secret_findings(spark, medium_dir))
     for doc, row in zip(table(medium_dir), rows, strict=True):
-        spans = brute_force.known_secrets(doc["text"])
+        spans = brute_force.known_secrets(doc["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = map([span[0] for span in spans].count, ("assign", "access", "hex"))
         assert row[1:5] == (*counts, sha256(listed.encode()).hexdigest())
         assert row.n_random or row.spans == listed
     assert any(row.spans for row in rows) and sum(row.n_random for row in rows) <= 1
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    expected = {
+        '\U0001f511 "Api_Key" : "abc.def"': (1, 0, 0, "assign:3:22"),
+        f"token={'0f' * 12} passwd=short": (1, 0, 1, "assign:0:30,hex:6:30"),
+        f"my_secret: AKIA{'7' * 16}": (1, 1, 0, "assign:3:31,access:11:31"),
+        None: (0, 0, 0, ""),
+    }
+    write_rows(tmp_path / "documents.parquet", "doc_id bigint, text string", enumerate(expected))
+    assert [row[1:6] for row in by_id(queries.secret_findings(spark, str(tmp_path)))] == [
+        (*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected.values()
+    ]
