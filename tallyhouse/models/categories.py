@@ -7,6 +7,7 @@ from tallyhouse.operators.records import distinct_products
 from tallyhouse.plans.joins import broadcast_if_small, lookup, with_group_values
 from tallyhouse.plans.lineage import checkpoint
 from tallyhouse.plans.ordering import with_position
+from tallyhouse.plans.parallel import tasks_for
 
 FOLDS = 3
 WORD_PATTERN = r"\p{L}{2,}"
@@ -89,11 +90,19 @@ def _best_categories(uses: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _leaders(uses: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each product's `best` category by `weights`, with its `lead` over the next one and over 0."""
+    """Each product's `best` category by `weights`, with its `lead` over the next one and over 0.
+
+    A use of a word gives a term for each of its weights. Terms far outnumber products, so they are
+    counted first, and their number decides how many tasks sum and rank them.
+    """
+    weights = broadcast_if_small(weights)
+    per_weight = lookup(uses.groupBy("fold", "word").count(), weights, ["fold", "word"])
+    terms = per_weight.agg(F.zeroifnull(F.sum("count"))).first()[0]
     best_first = Window.partitionBy("product_id").orderBy(F.desc("score"), F.desc(CATEGORY))
     lead = F.col("score") - F.greatest(F.lead("score").over(best_first), F.lit(0))
     return (
-        lookup(uses, broadcast_if_small(weights), ["fold", "word"])
+        lookup(uses, weights, ["fold", "word"])
+        .repartition(tasks_for(uses.sparkSession, terms), "product_id")
         .groupBy("product_id", CATEGORY)
         .agg(F.sum("weight").alias("score"))
         .withColumn("place", F.row_number().over(best_first))

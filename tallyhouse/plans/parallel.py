@@ -1,5 +1,6 @@
-"""Keeping the cores busy when the input or the output is small."""
+"""Keeping the cores busy when the input or the output is small, and tasks small when it is not."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The rows that one task is given to sort or to group in memory.
+TASK_ROWS = 1 << 20
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run actions that would each leave most of the cluster idle, and return their results.
@@ -22,3 +26,11 @@ def on_all_cores(stored: DataFrame) -> DataFrame:
     """Spread a small table or checkpoint before costly work. A large one is left as it is."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to use every core, and to give each at most `TASK_ROWS` of so many `rows`.
+
+    Spark sizes tasks by compressed bytes, which lets one hold many millions of narrow rows.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))

@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -120,6 +122,25 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action`, and return the most rows that one of its tasks read from a shuffle."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = [inner.statusStore().taskList(it, 0, 10_000) for job in jobs for it in job.stageIds]
+    return max(
+        tasks.apply(number).taskMetrics().get().shuffleReadMetrics().recordsRead()
+        for tasks in stages
+        for number in range(tasks.size())
+    )
+
+
 def run_sql(data_dir: str, sql: str):
     connection = duckdb.connect()
     for table in SCHEMAS:

@@ -19,11 +19,12 @@ from tallyhouse.models.templates import mine_templates
 from tallyhouse.models.trace_clusters import cluster_blocks
 from tallyhouse.operators.blocks import BlockRule
 from tallyhouse.operators.revenue import sales
+from tallyhouse.plans import parallel
 from tallyhouse.queries import predictions
 from tallyhouse.queries.search import ERROR_BLOCKS_SQL
 from tallyhouse.queries.sql_parts import SOLD
 from tallyhouse.sources.tables import read_tables
-from tests.support import assert_matches_sql, frame, numbered, rows_of, run_sql
+from tests.support import assert_matches_sql, frame, most_rows_in_a_task, numbered, rows_of, run_sql
 
 SALES_TABLES = ("order_records", "order_items")
 
@@ -95,6 +96,21 @@ def test_setting_small_weights_aside_changes_no_category(spark, large_dir, min_s
     assert rows_of(predict_categories(products, min_share=min_share)) == with_all
 
 
+def test_more_terms_are_scored_by_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(parallel, "TASK_ROWS", 5000)
+    products = spark.range(3000).selectExpr(
+        "id AS product_id",
+        "id % 40 AS product_cat_id",
+        "translate(concat('kind', id % 40), '0123456789', 'abcdefghij') AS product_name",
+        "'sturdy' AS product_desc",
+        "1.0D AS product_price",
+    )
+    rows = []
+    most = most_rows_in_a_task(spark, lambda: rows.extend(rows_of(predict_categories(products))))
+    assert most < 10_000
+    assert rows == [(number, number % 40, number % 40) for number in range(3000)]
+
+
 def test_no_product_is_predicted_from_itself(spark):
     names = ["anvil", "broom", "comb", "drill", None]
     products = [(n, 2**40 - n, name, None, 1.0, None) for n, name in enumerate(names)] * 2
