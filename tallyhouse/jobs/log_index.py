@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.records import LINE_ORDER
 from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.parallel import tasks_for
 from tallyhouse.sinks.store import Table, TableStore
 from tallyhouse.sources.log_tree import list_log_tree, read_log_files
 
@@ -65,11 +66,16 @@ def find_lines(spark: SparkSession, root: str, words: Sequence[str]) -> DataFram
 def word_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Each indexed `word` with the `lines` and `files` that hold it, and the first such line."""
     store = _open(spark, root)
+    postings = store.read(POSTINGS)
+    # Grouping comes first, so that a huge file brings only its distinct words to the join.
+    per_file = (
+        postings.repartition(tasks_for(spark, postings.count()), "word", "path", "run")
+        .groupBy("word", "path", "run")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+    )
     first = F.min(F.struct("path", "line_no"))
     return (
-        _standing(store, store.read(POSTINGS))
-        .groupBy("word", "path")
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+        _standing(store, per_file)
         .groupBy("word")
         .agg(
             F.sum("lines").alias("lines"),

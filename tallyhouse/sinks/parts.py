@@ -1,14 +1,14 @@
 """How a stored table is divided into parts of bounded size, by ranges of an integer key."""
 
 import math
-from collections import Counter
 from collections.abc import Collection, Iterable
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.plans import parallel
 from tallyhouse.plans.lineage import checkpoint
 
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
@@ -93,13 +93,11 @@ def write_parts(
         size = part_size(size, len(ranges.lows), count)
         pieces = _pieces_of_large_parts(rows, ranges, counts, size)
         cuts = [piece.low for before, piece in pairwise(pieces) if before.part == piece.part]
-        crowded = Counter()
         for piece in pieces:
             if piece.low == piece.high:
-                crowded[piece.low] += piece.rows
                 cuts += [piece.low, min(piece.low + 1, HIGHEST)]
         ranges = KeyRanges(ranges.key_sql, ranges.span, ranges.lows + cuts)
-        parted = _deal_to_writers(ranges.with_part(rows), count, crowded)
+        parted = _deal_to_writers(ranges.with_part(rows), count)
     parted.write.option("maxRecordsPerFile", MAX_PART_ROWS).partitionBy("part").parquet(url)
     return ranges.lows, size
 
@@ -126,11 +124,13 @@ def _pieces_of_large_parts(
     return sorted(pieces.where(2 * F.col("rows") >= size).collect())
 
 
-def _deal_to_writers(parted: DataFrame, count: int, crowded: dict[int, int]) -> DataFrame:
-    """Give each part to one task, or to several if it is a huge one of the `crowded` keys."""
-    writers = {key: math.ceil(n / MAX_PART_ROWS) for key, n in crowded.items()}
-    several = [(key, n) for key, n in writers.items() if n > 1] or [(LOWEST, 1)]
-    by_part = F.create_map(*(F.lit(number).cast("long") for number in chain(*several)))
-    writer = F.pmod(F.xxhash64(*parted.columns), F.coalesce(by_part[F.col("part")], F.lit(1)))
-    tasks = max(parted.sparkSession.sparkContext.defaultParallelism, count // MAX_PART_ROWS)
-    return parted.repartition(tasks, "part", writer)
+def _deal_to_writers(parted: DataFrame, count: int) -> DataFrame:
+    """Give each task a bounded share of the `count` rows, since a writer sorts all that it gets.
+
+    Many rows are dealt evenly in the order of their parts, so a part may have several writers.
+    """
+    tasks = parallel.tasks_for(parted.sparkSession, count)
+    if count <= parallel.TASK_ROWS:
+        return parted.repartition(tasks, "part")
+    numbered = parted.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.repartitionByRange(tasks, "part", "_row").drop("_row")

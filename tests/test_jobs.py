@@ -20,14 +20,17 @@ from tallyhouse.jobs import (
     revenue_reports,
     revenue_table,
 )
+from tallyhouse.plans import parallel
 from tallyhouse.queries.revenue import sink_csv
 from tallyhouse.sinks.files import write_avro
 from tallyhouse.sinks.store import TableStore
 from tallyhouse.sources.exports import ORDERS
 from tests.support import (
     codec_of,
+    configured,
     data_files,
     frame,
+    most_rows_in_a_task,
     numbered,
     rows_of,
     text_of,
@@ -405,3 +408,14 @@ def test_the_word_index_follows_files_that_are_indexed_again(spark, tmp_path, ou
         log_index.compact(spark, root)
     with pytest.raises(FileNotFoundError, match="no word index"):
         log_index.find_lines(spark, str(tmp_path / "first"), ["db"])
+
+
+def test_the_postings_of_a_huge_file_are_counted_by_many_tasks(spark, tmp_path, monkeypatch):
+    words, root = [f"w{number}" for number in range(200)], str(tmp_path / "index")
+    tree = write_files(tmp_path / "logs", {"huge": (" ".join(words) + "\n") * 100})
+    log_index.index_logs(spark, tree, root)
+    monkeypatch.setattr(parallel, "TASK_ROWS", 1000)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        statistics = log_index.word_statistics(spark, root)
+        assert most_rows_in_a_task(spark, statistics.collect) <= 2000
+    assert rows_of(statistics) == [(word, 100, 1, "huge", 1) for word in sorted(words)]

@@ -1,9 +1,11 @@
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.operators.records import latest
+from tallyhouse.plans import parallel
 from tallyhouse.plans.ordering import with_position
 from tallyhouse.sinks import files, parts, store
 from tallyhouse.sinks.store import Table, TableStore
@@ -157,6 +159,19 @@ def test_a_huge_key_has_many_writers_and_a_part_to_itself(spark, tmp_path, monke
     assert tables.read(GROWING).count() == 3004
 
 
+@pytest.mark.parametrize("key", ["id", "5"])
+def test_more_rows_get_more_writers_instead_of_larger_ones(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(parallel, "TASK_ROWS", 1000)
+    size = 4000 * spark.sparkContext.defaultParallelism
+    rows, tables = spark.range(size).selectExpr(f"{key} AS id"), TableStore(spark, str(tmp_path))
+    assert merge_and_count(tables, tmp_path, rows) == size
+    by_writer = Counter()
+    for file in data_files(tmp_path):
+        by_writer[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert max(by_writer.values()) < 2000
+    assert rows_of(tables.read(GROWING).select("id")) == rows_of(rows)
+
+
 def test_cutting_a_table_collects_no_more_than_a_row_per_part(spark, tmp_path, monkeypatch):
     rows, collected = spark.range(100_000), []
     collect = type(rows).collect
