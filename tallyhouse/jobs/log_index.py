@@ -1,5 +1,8 @@
 """An index from every word in a tree of logs to the lines that hold it.
 
+A posting lists the lines that hold a word within one block of a file's lines, as `offsets` from a
+`line_no`, so the word and the path are moved and stored once for all of them.
+
 Each run adds its postings in parts of their own, ordered by a hash of the word, and rewrites none
 of earlier runs. A table of files says which run's postings stand for each file. A lookup reads one
 part per word and run; `compact` merges the runs and drops the postings that no longer stand.
@@ -18,13 +21,19 @@ from tallyhouse.sources.log_tree import list_log_tree, read_log_files
 
 # Underscores, and the letters, marks and decimal digits of any script.
 WORD_PATTERN = r"[_\p{L}\p{M}\p{Nd}]+"
+# As many lines as a tinyint offset tells apart. This bounds a posting however long its file is.
+BLOCK_LINES = 128
+# A longer line starts a block of its own, so that long lines do not pile up in one task.
+LONG_LINE_BYTES = 4 << 10
 
 _RUN_SPAN = 1 << 40
 POSTINGS = Table(
     "postings",
-    "word string, path string, line_no bigint, run bigint",
+    "word string, path string, line_no bigint, offsets array<tinyint>, run bigint",
     key=f"run * {_RUN_SPAN} + pmod(xxhash64(word), {_RUN_SPAN})",
     span=_RUN_SPAN,
+    # The offsets of a full block take up to twice the memory of the other columns.
+    row_weight=3,
 )
 FILES = Table("files", "path string, run bigint", key="xxhash64(path)")
 
@@ -37,8 +46,8 @@ def index_logs(spark: SparkSession, tree: str, root: str) -> None:
     store = TableStore(spark, root)
     run = store.notes.get("runs", 0)
     files = list_log_tree(spark, tree)
-    words = F.array_distinct(F.regexp_extract_all("line", F.lit(WORD_PATTERN), 0))
-    postings = read_log_files(files, tree).withColumn("word", F.explode(words))
+    size = files.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    postings = _postings_of(read_log_files(files, tree), size)
     with store.batch():
         store.replace(POSTINGS, postings.withColumn("run", F.lit(run)), [run * _RUN_SPAN])
         store.swap(FILES, files, files.withColumn("run", F.lit(run)), ["path"])
@@ -54,8 +63,10 @@ def find_lines(spark: SparkSession, root: str, words: Sequence[str]) -> DataFram
     runs = spark.range(store.notes["runs"]).toDF("run")
     parts = store.parts_of(POSTINGS, runs.withColumn("word", F.explode(F.lit(wanted))))
     lines = (
-        store.read(POSTINGS, parts)
+        _read_postings(store, parts)
         .where(F.col("word").isin(wanted))
+        .withColumn("offset", F.explode("offsets"))
+        .withColumn("line_no", F.col("line_no") + F.col("offset"))
         .groupBy(*LINE_ORDER, "run")
         .count()
         .where(F.col("count") == len(wanted))
@@ -66,12 +77,15 @@ def find_lines(spark: SparkSession, root: str, words: Sequence[str]) -> DataFram
 def word_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Each indexed `word` with the `lines` and `files` that hold it, and the first such line."""
     store = _open(spark, root)
-    postings = store.read(POSTINGS)
+    postings = _read_postings(store).withColumns(
+        {"lines": F.size("offsets"), "line_no": F.col("line_no") + F.array_min("offsets")}
+    )
+    tasks = tasks_for(spark, postings.agg(F.zeroifnull(F.sum("lines"))).first()[0])
     # Grouping comes first, so that a huge file brings only its distinct words to the join.
     per_file = (
-        postings.repartition(tasks_for(spark, postings.count()), "word", "path", "run")
+        postings.repartition(tasks, "word", "path", "run")
         .groupBy("word", "path", "run")
-        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+        .agg(F.sum("lines").alias("lines"), F.min("line_no").alias("line_no"))
     )
     first = F.min(F.struct("path", "line_no"))
     return (
@@ -96,6 +110,31 @@ def compact(spark: SparkSession, root: str) -> None:
         store.notes["runs"] = 1
 
 
+def _postings_of(lines: DataFrame, size: int) -> DataFrame:
+    """The postings of `size` bytes of numbered lines.
+
+    Blocks are dealt out as text, before it is split, so grouping their words needs no shuffle.
+    """
+    # Two bytes can hold a word and its end, and grouping sorts a word up to twice.
+    tasks = tasks_for(lines.sparkSession, size)
+    is_long = F.octet_length("line") > LONG_LINE_BYTES
+    offset = F.when(is_long, 0).otherwise(F.col("line_no") % BLOCK_LINES).cast("tinyint")
+    words = F.array_distinct(F.regexp_extract_all("line", F.lit(WORD_PATTERN), 0))
+    return (
+        lines.withColumns({"line_no": F.col("line_no") - offset, "offset": offset})
+        .repartition(tasks, *LINE_ORDER)
+        .withColumn("word", F.explode(words))
+        .groupBy("word", *LINE_ORDER)
+        .agg(F.collect_list("offset").alias("offsets"))
+    )
+
+
+def _read_postings(store: TableStore, parts: Sequence[int] | None = None) -> DataFrame:
+    """Stored postings. In an index that was written without `offsets`, each is a single line."""
+    single = F.array(F.lit(0).cast("tinyint"))
+    return store.read(POSTINGS, parts).withColumn("offsets", F.coalesce("offsets", single))
+
+
 def _open(spark: SparkSession, root: str) -> TableStore:
     store = TableStore(spark, root)
     if not store.exists(POSTINGS):

@@ -75,23 +75,29 @@ class KeyRanges:
 
 
 def write_parts(
-    rows: DataFrame, url: str, ranges: KeyRanges, size: int, within: Collection[int] | None
+    rows: DataFrame,
+    url: str,
+    ranges: KeyRanges,
+    size: int,
+    within: Collection[int] | None,
+    row_weight: int = 1,
 ) -> tuple[list[int], int]:
     """Write `rows` to a folder per part. They have to lie `within` these parts, if any are given.
 
     Parts that would get over twice their `size` are cut first. A key that fills a part alone gets
-    one of its own, and several writers if it is huge. Returns the new `lows` and `size`.
+    one of its own, and several writers if it is huge. Each row counts `row_weight` times. Returns
+    the new `lows` and `size`.
     """
     if ranges.key_sql is None and within is None:
         parted = ranges.with_part(rows.hint("rebalance"))
     else:
         rows = checkpoint(rows)
-        counts = ranges.counts(rows)
+        counts = {part: n * row_weight for part, n in ranges.counts(rows).items()}
         if within is not None and not set(within).issuperset(counts):
             raise ValueError(f"rows for {url} lie outside the parts being replaced")
         count = sum(counts.values())
         size = part_size(size, len(ranges.lows), count)
-        pieces = _pieces_of_large_parts(rows, ranges, counts, size)
+        pieces = _pieces_of_large_parts(rows, ranges, counts, size, row_weight)
         cuts = [piece.low for before, piece in pairwise(pieces) if before.part == piece.part]
         for piece in pieces:
             if piece.low == piece.high:
@@ -103,7 +109,7 @@ def write_parts(
 
 
 def _pieces_of_large_parts(
-    rows: DataFrame, ranges: KeyRanges, counts: dict[int, int], size: int
+    rows: DataFrame, ranges: KeyRanges, counts: dict[int, int], size: int, row_weight: int
 ) -> list[Row]:
     """Let Spark cut the parts of over twice `size` rows: each piece's `low` and `high`, in order.
 
@@ -121,7 +127,7 @@ def _pieces_of_large_parts(
         .groupBy("part", "piece")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("rows"))
     )
-    return sorted(pieces.where(2 * F.col("rows") >= size).collect())
+    return sorted(pieces.where(2 * row_weight * F.col("rows") >= size).collect())
 
 
 def _deal_to_writers(parted: DataFrame, count: int) -> DataFrame:

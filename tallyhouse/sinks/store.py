@@ -35,13 +35,15 @@ class Table:
 
     A part is a range of keys with a bounded number of rows, and never reaches across a multiple of
     `span`. Changes mostly concern recent ids and times, so a batch rewrites few parts. A table
-    without a key is always written whole.
+    without a key is always written whole. When parts and writers are sized, each row counts as
+    `row_weight` narrow ones.
     """
 
     name: str
     schema: str
     key: str | None = None
     span: int | None = None
+    row_weight: int = 1
 
 
 class TableStore:
@@ -116,7 +118,9 @@ class TableStore:
         stored = {} if parts is None else self._state["tables"].get(table.name, {})
         ranges, sizes = KeyRanges(table.key, table.span, map(int, stored)), self._state["part_rows"]
         rows, url = project(rows, table.schema), self._folder.url(folder)
-        lows, sizes[table.name] = write_parts(rows, url, ranges, sizes.get(table.name, 0), parts)
+        lows, sizes[table.name] = write_parts(
+            rows, url, ranges, sizes.get(table.name, 0), parts, table.row_weight
+        )
 
         names = self._folder.list(folder)
         written = {name.removeprefix("part="): folder for name in names if name.startswith("part=")}

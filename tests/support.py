@@ -124,6 +124,15 @@ def plan_of(result: DataFrame) -> str:
 
 def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
     """Run `action`, and return the most rows that one of its tasks read from a shuffle."""
+    return max(task.shuffleReadMetrics().recordsRead() for task in _task_metrics(spark, action))
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action`, and return the rows that all of its tasks read from shuffles."""
+    return sum(task.shuffleReadMetrics().recordsRead() for task in _task_metrics(spark, action))
+
+
+def _task_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -134,11 +143,11 @@ def most_rows_in_a_task(spark: SparkSession, action: Callable[[], object]) -> in
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = [inner.statusStore().taskList(it, 0, 10_000) for job in jobs for it in job.stageIds]
-    return max(
-        tasks.apply(number).taskMetrics().get().shuffleReadMetrics().recordsRead()
+    return [
+        tasks.apply(number).taskMetrics().get()
         for tasks in stages
         for number in range(tasks.size())
-    )
+    ]
 
 
 def run_sql(data_dir: str, sql: str):

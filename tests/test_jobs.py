@@ -1,6 +1,7 @@
 """The batch jobs from files to files. All orders, products and logs here are made up."""
 
 import re
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -33,6 +34,7 @@ from tests.support import (
     most_rows_in_a_task,
     numbered,
     rows_of,
+    shuffled_rows,
     text_of,
     write_files,
     write_rows,
@@ -419,3 +421,39 @@ def test_the_postings_of_a_huge_file_are_counted_by_many_tasks(spark, tmp_path,
         statistics = log_index.word_statistics(spark, root)
         assert most_rows_in_a_task(spark, statistics.collect) <= 2000
     assert rows_of(statistics) == [(word, 100, 1, "huge", 1) for word in sorted(words)]
+
+
+def test_a_word_is_not_shuffled_once_for_each_of_its_lines(spark, tmp_path):
+    words, root = [f"w{number}" for number in range(20)], str(tmp_path / "index")
+    tree = write_files(tmp_path / "logs", {"a": (" ".join(words) + "\n") * 1000})
+    assert shuffled_rows(spark, lambda: log_index.index_logs(spark, tree, root)) < 2000
+    assert shuffled_rows(spark, log_index.word_statistics(spark, root).collect) < 1000
+
+
+def test_the_word_index_numbers_lines_across_blocks_and_around_odd_lines(spark, tmp_path):
+    root, long = str(tmp_path / "index"), "db up" + " " * log_index.LONG_LINE_BYTES
+    log_index.index_logs(spark, write_files(tmp_path / "none", {"empty": "", "bare": "-\n"}), root)
+    assert rows_of(log_index.word_statistics(spark, root)) == []
+
+    both = dict.fromkeys([127, 128, 129, 255, 257, 384], "db up db") | {256: long, 300: long}
+    text = "\n".join((both | {5: "db", 385: "up"}).get(number, "") for number in range(1, 400))
+    log_index.index_logs(spark, write_files(tmp_path / "logs", {"a": text, "copy": text}), root)
+    assert rows_of(log_index.find_lines(spark, root, ["db", "up"])) == [
+        (path, number) for path in ("a", "copy") for number in sorted(both)
+    ]
+    statistics = log_index.word_statistics(spark, root)
+    assert rows_of(statistics) == [("db", 18, 2, "a", 5), ("up", 18, 2, "a", 127)]
+
+
+def test_an_index_with_a_row_per_line_can_still_be_read_and_added_to(spark, tmp_path):
+    root, schema = str(tmp_path / "index"), "word string, path string, line_no bigint, run bigint"
+    store, by_line = TableStore(spark, root), replace(log_index.POSTINGS, schema=schema)
+    with store.batch():
+        store.replace(by_line, frame(spark, schema, [("db", "a", 3, 0), ("db", "a", 130, 0)]))
+        store.replace(log_index.FILES, frame(spark, log_index.FILES.schema, [("a", 0)]))
+        store.notes["runs"] = 1
+    log_index.index_logs(spark, write_files(tmp_path / "logs", {"b": "db"}), root)
+    for _ in range(2):
+        assert rows_of(log_index.find_lines(spark, root, "db")) == [("a", 3), ("a", 130), ("b", 1)]
+        assert rows_of(log_index.word_statistics(spark, root)) == [("db", 3, 2, "a", 3)]
+        log_index.compact(spark, root)

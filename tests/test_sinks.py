@@ -172,6 +172,18 @@ def test_more_rows_get_more_writers_instead_of_larger_ones(spark, tmp_path, monk
     assert rows_of(tables.read(GROWING).select("id")) == rows_of(rows)
 
 
+@pytest.mark.parametrize(
+    ("key", "module", "limit"), [("5", parallel, "TASK_ROWS"), ("id", parts, "MIN_PART_ROWS")]
+)
+def test_writers_and_parts_get_fewer_wide_rows(spark, tmp_path, monkeypatch, key, module, limit):
+    monkeypatch.setattr(module, limit, 1000)
+    rows = spark.range(1000 * spark.sparkContext.defaultParallelism)
+    tables = TableStore(spark, str(tmp_path))
+    with tables.batch():
+        tables.replace(Table("wide", "id bigint", key=key, row_weight=4), rows)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) < 500
+
+
 def test_cutting_a_table_collects_no_more_than_a_row_per_part(spark, tmp_path, monkeypatch):
     rows, collected = spark.range(100_000), []
     collect = type(rows).collect
