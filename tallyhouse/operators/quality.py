order_item_integrity: shuffle only the ids that each check needs

Symptom: Looking for faults in 26 MB of orders, items and products wrote and read 149 MB of shuffle.
Evidence: Every item went with its amounts through three shuffles in a row, by item (48 MB), by order (43 MB) and by product (39 MB). Sound items were dropped only after the last.
Fix: Each check now takes only its own columns. Amounts are compared in the scan, one grouping of ids finds unused and unknown keys, and items stream past the unknown keys without a sort. Copies of faulty items are counted after the filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 294 s, shuffle 1.12 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.40 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1216 -> 777 s, shuffle 9.05 -> 2.60 GB, spill 0.26 -> 0.70 GB, read 1.47 -> 2.37 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 941 -> 705 MB; with hot keys, at 1 GB of input CPU 330 -> 273 s, shuffle 1.09 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.39 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 404 -> 268 MB.

@@ -1,5 +1,7 @@
 """Checks of the exports and the logs, on their own and against each other."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,26 +67,26 @@ def integrity_problems(orders: DataFrame, items: DataFrame, products: DataFrame)
     """The orders and items that revenue reports would lose, double or misstate.
 
     One row per `problem` and order or item `id`, with the `copies` that the id has in its table.
+    Each check takes only its own columns of the items, so no amount is shuffled. Copies share their
+    faults, and are counted after the sound rows have been dropped.
     """
     repeated = F.col("copies") > 1
-    each_order = collapse_copies(orders.select("order_id"), "order_id")
-    each_order = _with_flag(each_order, "has_items", "order_id", item_rows(items))
-    order_problems = {"repeated_order": repeated, "no_items": ~F.col("has_items")}
+    rows = item_rows(items)
+    order_usage = _usage(orders, rows, "order_id")
+    product_usage = _usage(products, rows, "product_id")
+    no_items = ~F.col("has_items") | F.isnull("order_id")
+    order_problems = {"repeated_order": repeated, "no_items": no_items}
 
-    each_item = _with_flag(distinct_items(items), "has_order", "order_id", orders)
-    each_item = _with_flag(each_item, "has_product", "product_id", products)
     incomplete = F.isnull("quantity") | F.isnull("cents") | F.isnull("unit_cents")
     adds_up = F.col("cents").eqNullSafe(F.try_multiply("quantity", "unit_cents"))
-    item_problems = {
-        "repeated_item": repeated,
-        "no_order": ~F.col("has_order"),
-        "no_product": ~F.col("has_product"),
-        "missing_amount": incomplete,
-        "wrong_subtotal": ~incomplete & ~adds_up,
-    }
-    return _problem_rows(each_order, "order_id", order_problems).unionByName(
-        _problem_rows(each_item, "item_id", item_problems)
-    )
+    found = [
+        _problem_rows(order_usage.where(F.col("copies") > 0), "order_id", order_problems),
+        _problem_rows(distinct_items(items), "item_id", {"repeated_item": repeated}),
+        _faulty_items(_dangling(rows, order_usage, "order_id"), F.lit("no_order")),
+        _faulty_items(_dangling(rows, product_usage, "product_id"), F.lit("no_product")),
+        _faulty_items(rows, F.when(incomplete, "missing_amount").when(~adds_up, "wrong_subtotal")),
+    ]
+    return reduce(DataFrame.unionByName, found)
 
 
 def lost_lines(lines: DataFrame) -> DataFrame:
@@ -131,12 +133,38 @@ def _compared(date: Column) -> Column:
     )
 
 
+def _usage(records: DataFrame, items: DataFrame, key: str) -> DataFrame:
+    """Each `key` of either table, with its `copies` in `records` and whether it `has_items`."""
+    mentions = records.select(key, F.lit(False).alias("by_item")).unionByName(
+        items.select(key, F.lit(True).alias("by_item"))
+    )
+    return mentions.groupBy(key).agg(
+        F.count_if(~F.col("by_item")).alias("copies"), F.bool_or("by_item").alias("has_items")
+    )
+
+
+def _dangling(items: DataFrame, usage: DataFrame, key: str) -> DataFrame:
+    """The rows of `items` whose `key` is null or, by its `usage`, has no record."""
+    unknown = usage.where(F.col("has_items") & (F.isnull(key) | (F.col("copies") == 0)))
+    return _with_flag(items, "unknown", key, unknown).where(F.col("unknown"))
+
+
 def _with_flag(rows: DataFrame, flag: str, key: str, other: DataFrame) -> DataFrame:
-    """Add a `flag` that tells whether the row's `key` occurs in the `other` table."""
-    present = other.select(key, F.lit(True).alias(flag)).dropna().distinct()
+    """Add a `flag` that tells whether the row's `key` occurs in `other`, which has each key once.
+
+    A task holds only its share of `other`. The rows stream past it, however common their key is.
+    """
+    present = other.select(key, F.lit(True).alias(flag)).hint("shuffle_hash")
     return lookup(rows, present, [key], "left").fillna({flag: False})
 
 
+def _faulty_items(rows: DataFrame, problem: Column) -> DataFrame:
+    """The items for whose `rows` the `problem` is not null, each with its `copies`."""
+    faulty = rows.select(problem.alias("problem"), F.col("item_id").alias("id"))
+    copies = F.count("*").alias("copies")
+    return faulty.dropna(subset="problem").groupBy("problem", "id").agg(copies)
+
+
 def _problem_rows(rows: DataFrame, key: str, problems: dict[str, Column]) -> DataFrame:
     found = F.array(*(F.when(holds, name) for name, holds in problems.items()))
     listed = rows.select(F.explode(found).alias("problem"), F.col(key).alias("id"), "copies")

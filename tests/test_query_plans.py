@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tallyhouse.operators.entries import assemble_entries
-from tallyhouse.queries import estimates, orders, products, revenue, search
+from tallyhouse.queries import estimates, orders, products, quality, revenue, search
 from tallyhouse.sources.tables import read_table
 from tests.support import SPREAD_OUT, configured, plan_of
 
@@ -63,6 +63,13 @@ def test_the_eight_levels_of_the_rollup_are_not_shuffled_per_customer(plan):
     assert shuffles(after_copying) == 1
 
 
+def test_integrity_checks_neither_carry_amounts_along_nor_sort_the_items(plan):
+    found = plan(quality.order_item_integrity)
+    [with_amounts] = re.findall(r"ReadSchema: .*order_item_subtotal.*", found)
+    assert "order_id" not in with_amounts and "product_id" not in with_amounts
+    assert "Sort" not in found and found.count("ReadSchema: struct<order_id:") == 1
+
+
 def test_top_products_are_picked_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan(products.top_products_per_day))
 
