revenue_rollup: shuffle the items of ordinary orders once

Symptom: Rolling up 22 MB of orders and items wrote and read 66 MB of shuffle.
Evidence: Items were shuffled by item to drop copies (21 MB). That scattered each order, so 1.28 million partial sums had to be shuffled again by order (13 MB).
Fix: Copies share their order, so one shuffle by order now serves to drop them, to sum and to join. A sketch of fixed size finds orders with over a thousandth of the rows, and their items are still spread over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 342 -> 315 s, shuffle 0.71 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 2293 -> 865 s, shuffle 4.25 -> 2.46 GB, spill 4.61 -> 0.11 GB, read 0.86 -> 1.14 GB, longest task 137 -> 22 s, peak JVM execution memory of a task 1980 -> 1745 MB; with hot keys, at 1 GB of input CPU 387 -> 372 s, shuffle 0.64 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 571 -> 370 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import epoch_ms_to_date
@@ -50,9 +50,20 @@ def item_rows(items: DataFrame) -> DataFrame:
     )
 
 
-def distinct_items(items: DataFrame) -> DataFrame:
-    """One of the `item_rows` per item, with its `copies`."""
-    return collapse_copies(item_rows(items), "item_id")
+def distinct_items(items: DataFrame, by_order: bool = False) -> DataFrame:
+    """One of the `item_rows` per item, with its `copies`.
+
+    Copies share their order, so they also meet if the rows are shuffled `by_order`. That spares a
+    later grouping by order its shuffle, but suits only orders that are small enough for one task.
+    """
+    rows = item_rows(items)
+    if not by_order:
+        return collapse_copies(rows, "item_id")
+    in_order = Window.partitionBy("order_id").orderBy("item_id")
+    copies = F.count("*").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
+    is_first = F.row_number().over(in_order) == F.rank().over(in_order)
+    marked = rows.withColumns({"copies": copies, "is_first": is_first})
+    return marked.where(F.col("is_first")).drop("is_first")
 
 
 def distinct_products(products: DataFrame) -> DataFrame:

@@ -38,12 +38,25 @@ def item_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def sales(orders: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
+def sales(
+    orders: DataFrame,
+    items: DataFrame,
+    how: str = "inner",
+    large_orders: Sequence[int] | None = None,
+) -> DataFrame:
     """Sales in which repeated rows count once and a missing amount is 0.
 
-    With `how="left"`, orders without items stay.
+    With `how="left"`, orders without items stay. If the `large_orders` that need several tasks are
+    named, the items of all others are shuffled once instead of twice. The result is the same.
     """
-    totals = item_totals(distinct_items(items))
+    if large_orders is None:
+        totals = item_totals(distinct_items(items))
+    else:
+        order_id = F.col("order_item_order_id")
+        is_large = order_id.isin(*large_orders)
+        small = distinct_items(items.where(order_id.isNotNull() & ~is_large), by_order=True)
+        large = distinct_items(items.where(is_large))
+        totals = item_totals(small).unionByName(item_totals(large))
     joined = distinct_orders(orders).join(totals, "order_id", how)
     return joined.fillna({"cents": 0, "lines": 0, "orders": 1})
 

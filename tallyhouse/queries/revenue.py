@@ -9,6 +9,7 @@ from tallyhouse.functions import money
 from tallyhouse.jobs.revenue_reports import write_report_csv
 from tallyhouse.operators import revenue
 from tallyhouse.plans.lineage import scratch_folder
+from tallyhouse.plans.skew import common_keys
 from tallyhouse.queries.sql_parts import PAIRS, SOLD
 from tallyhouse.sinks.files import as_one_file, save_table
 from tallyhouse.sources.csv_files import read_csv
@@ -120,7 +121,9 @@ DAILY_REVENUE_BY_ZONE_SQL = f"""
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by day, month, year and overall, with and without status."""
-    return revenue.rollup(revenue.sales(*_orders_and_items(spark, data_dir)))
+    orders, items = _orders_and_items(spark, data_dir)
+    sold = revenue.sales(orders, items, large_orders=common_keys(items, "order_item_order_id"))
+    return revenue.rollup(sold)
 
 
 REVENUE_ROLLUP_SQL = f"""
