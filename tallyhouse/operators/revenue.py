revenue_rollup: shuffle sales by customer once

Symptom: Rolling up 22 MB of orders and items still wrote and read 50 MB of shuffle.
Evidence: Sales were shuffled by customer, day and status (11 MB), which merged hardly any rows, and at once again by customer (11 MB). Each was then copied to eight levels to count distinct customers.
Fix: One shuffle by customer marks each customer's first sale in a period, and only the daily sums of those marks are copied to the levels. Null customers and those with over a thousandth of the orders are spread over all tasks; the latter are counted by id, so counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 342 -> 315 s, shuffle 0.71 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 2293 -> 865 s, shuffle 4.25 -> 2.46 GB, spill 4.61 -> 0.11 GB, read 0.86 -> 1.14 GB, longest task 137 -> 22 s, peak JVM execution memory of a task 1980 -> 1745 MB; with hot keys, at 1 GB of input CPU 387 -> 372 s, shuffle 0.64 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 571 -> 370 MB.

@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import GRAINS, epoch_ms_to_date, month_number, p
 from tallyhouse.functions.money import to_amount, to_cents
 from tallyhouse.operators.records import distinct_items, distinct_orders
 from tallyhouse.plans.ordering import with_position
+from tallyhouse.plans.skew import common_keys
 
 DAILY_REPORT_STATEMENT = """
     SELECT date_from_unix_date(CAST(floor(order_date / 86400000) AS INT)) AS order_formatted_date,
@@ -132,32 +133,60 @@ def daily_revenue_in_zones(sold: DataFrame, zones: Sequence[str]) -> DataFrame:
     )
 
 
-def rollup(sold: DataFrame) -> DataFrame:
+def rollup(sold: DataFrame, busy_customers: Sequence[int] | None = None) -> DataFrame:
     """Revenue, orders and distinct customers by day, month, year and overall.
 
-    Each period has a row per status and one across statuses. Sales are reduced to a customer's
-    days and partitioned by customer before they are copied to the eight levels, so the distinct
-    counts need no shuffle of the copies.
+    Each period has a row per status and one across statuses. Sales are shuffled once, by customer,
+    to mark a customer's first one in each period. Those marks add up, so only daily sums are copied
+    to the eight levels.
+
+    The `busy_customers` are spread over all tasks instead, and counted by their ids. Any short list
+    gives the same result. Without one, `sold` is computed a second time to find them.
     """
+    if busy_customers is None:
+        busy_customers = common_keys(sold, "order_customer_id")
+    customer = F.col("order_customer_id")
+    is_spread = customer.isNull() | customer.isin(*busy_customers)
+    dealt = sold.withColumn("slice", F.when(is_spread, F.col("order_id")))
+    visits = revenue_by(dealt.repartition(customer, "slice"), customer, "slice", "order_day")
+
     periods = {
         grain: F.coalesce(period_key(F.col("order_day"), grain), F.lit("unknown"))
         for grain in GRAINS
     } | {"all": F.lit("all")}
-    levels = [
-        F.struct(F.lit(grain).alias("grain"), period.alias("period"))
-        for grain, period in periods.items()
-    ]
+    firsts, levels = {}, []
+    for all_statuses, by_status in ((False, ["order_status"]), (True, [])):
+        by_day = Window.partitionBy(customer, "slice", *by_status).orderBy("order_day")
+        for grain, period in periods.items():
+            name = "_".join(["first_in", grain, *by_status])
+            firsts[name] = ~is_spread & ~F.lag(grain).over(by_day).eqNullSafe(F.col(grain))
+            levels.append(
+                F.struct(
+                    F.lit(grain).alias("grain"),
+                    period.alias("period"),
+                    F.lit(all_statuses).alias("all_statuses"),
+                    F.col(name).alias("firsts"),
+                )
+            )
+
+    daily = (
+        visits.withColumns(periods)
+        .withColumns(firsts)
+        .groupBy("order_day", "order_status", F.when(is_spread, customer).alias("busy_customer"))
+        .agg(
+            F.sum("cents").alias("cents"),
+            F.sum("orders").alias("orders"),
+            *(F.count_if(name).alias(name) for name in firsts),
+        )
+    )
     status = F.when(~F.col("all_statuses"), F.col("order_status")).alias("order_status")
     return (
-        revenue_by(sold, "order_customer_id", "order_day")
-        .repartition("order_customer_id")
-        .select("*", F.inline(F.array(*levels)))
-        .withColumn("all_statuses", F.explode(F.lit([False, True])))
+        daily.select("*", F.inline(F.array(*levels)))
         .groupBy("grain", "period", "all_statuses", status)
         .agg(
             to_amount(F.sum("cents")).alias("total_amount"),
             F.sum("orders").alias("total_orders"),
-            F.count_distinct("order_customer_id").alias("customers"),
+            (F.sum("firsts") + F.size(F.collect_set("busy_customer"))).alias("customers"),
         )
     )
 

@@ -123,7 +123,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by day, month, year and overall, with and without status."""
     orders, items = _orders_and_items(spark, data_dir)
     sold = revenue.sales(orders, items, large_orders=common_keys(items, "order_item_order_id"))
-    return revenue.rollup(sold)
+    return revenue.rollup(sold, busy_customers=common_keys(orders, "order_customer_id"))
 
 
 REVENUE_ROLLUP_SQL = f"""

@@ -1,11 +1,14 @@
 """How the revenue rollup deals out its rows. All orders and items here are made up."""
 
+from itertools import product
+
 import pytest
 
 from tallyhouse.operators import revenue
 from tallyhouse.operators.records import distinct_items
 from tallyhouse.plans.skew import common_keys
 from tallyhouse.queries.revenue import REVENUE_ROLLUP_SQL, revenue_rollup
+from tallyhouse.sources.tables import read_tables
 from tests.awkward import write_empty_tables
 from tests.support import (
     SPREAD_OUT,
@@ -49,11 +52,25 @@ def test_sales_do_not_depend_on_which_orders_are_called_large(spark, large_order
     assert rows_of(distinct_items(items, by_order=True)) == rows_of(distinct_items(items))
 
 
+@pytest.mark.parametrize("busy_customers", [None, [], [7], [7, 8, 99]])
+def test_the_rollup_does_not_depend_on_who_is_called_busy(spark, tmp_path, busy_customers):
+    days = [None, 0, 0, DAY, 30 * DAY, 31 * DAY, 365 * DAY]
+    rows = [*product(days, [7, 8, None], ["A", "", None]), (None, 9, "A"), (DAY, 10, "B")]
+    orders = [(n, *row) for n, row in enumerate(rows)]
+    items = [item(n, n, 0.1) for n in range(len(rows)) if n % 5]
+    shop = write_shop(tmp_path, orders * 2, items * 2)
+    sold = revenue.sales(*read_tables(spark, shop, "order_records", "order_items"))
+    with configured(spark, SPREAD_OUT):
+        assert_matches_sql(revenue.rollup(sold, busy_customers), shop, REVENUE_ROLLUP_SQL)
+
+
 def test_ordinary_orders_take_few_shuffles(spark, tmp_path):
     orders = [(n, n % 400 * DAY, n, "A") for n in range(2000)]
     shop = write_shop(tmp_path, orders, [item(n, n % 2000, 1.0) for n in range(6000)])
     with configured(spark, SPREAD_OUT):
-        assert plan_of(revenue_rollup(spark, shop)).count("hashpartitioning(item_id") == 0
+        plan = plan_of(revenue_rollup(spark, shop))
+    assert plan.count("hashpartitioning(item_id") == 0
+    assert plan.count("hashpartitioning(order_customer_id") == 1
 
 
 def test_a_huge_order_and_a_busy_customer_are_shared_by_many_tasks(spark, tmp_path):
